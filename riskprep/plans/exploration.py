@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskprep.frames import aggregate, melt, project
+from riskprep.frames import aggregate, melt, project, union_all
 from riskprep.operators import profiling
 from riskprep.operators.outliers import removal_report, sequential_fences, trim
 from riskprep.runtime import concurrently
@@ -53,7 +53,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numeric columns by their correlation with the label."""
-    records = Tables(spark, data_dir).records()
+    records = _never_empty(Tables(spark, data_dir).records())
     return project(
         profiling.correlations(records, [(column, LABEL) for column in profiling.numeric_columns(records)]),
         "column_a AS column_name",
@@ -125,17 +125,23 @@ def profile_and_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     return concurrently(spark, clean, *(partial(publish, *summary) for summary in summaries.items()))[0]
 
 
+def _never_empty(records: DataFrame) -> DataFrame:
+    """Add a row of nulls. Statistics skip it, and an empty table still gets a summary per column."""
+    return union_all([records, records.sparkSession.range(1, numPartitions=1).drop("id")])
+
+
 def _shape(records: DataFrame) -> DataFrame:
     types = ", ".join(f"'{column}', '{kind}'" for column, kind in records.dtypes)
     return aggregate(records, [], n_rows="count(*)", n_columns=str(len(records.columns)), column_types=f"map({types})")
 
 
 def _numeric_summary(records: DataFrame) -> DataFrame:
-    return profiling.describe(melt(records, profiling.numeric_columns(records)), ["column_name"]).drop("n_rows")
+    values = melt(_never_empty(records), profiling.numeric_columns(records))
+    return profiling.describe(values, ["column_name"]).drop("n_rows")
 
 
 def _boxes(records: DataFrame) -> DataFrame:
-    return profiling.box_plots(melt(records, NUMERICS), ["column_name"])
+    return profiling.box_plots(melt(_never_empty(records), NUMERICS), ["column_name"])
 
 
 def _boxes_by_class(records: DataFrame) -> DataFrame:
@@ -147,5 +153,6 @@ def _correlation_matrix(records: DataFrame) -> DataFrame:
     """Compute one triangle and mirror it, which halves the work and makes the symmetry exact."""
     pairs = list(combinations_with_replacement(profiling.numeric_columns(records), 2))
     both_ways = "array_distinct(array(array(column_a, column_b), array(column_b, column_a)))"
-    mirrored = project(profiling.correlations(records, pairs), "n_pairs", "correlation", pair=f"explode({both_ways})")
+    triangle = profiling.correlations(_never_empty(records), pairs)
+    mirrored = project(triangle, "n_pairs", "correlation", pair=f"explode({both_ways})")
     return mirrored.selectExpr("pair[0] AS column_a", "pair[1] AS column_b", "n_pairs", "correlation")
