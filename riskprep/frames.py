@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskprep.functions.numbers import finite
+
 
 def _named(expressions: dict[str, str]) -> list[str]:
     return [f"{sql} AS `{name}`" for name, sql in expressions.items()]
@@ -37,6 +39,11 @@ def melt(rows: DataFrame, columns: Sequence[str], kept: Sequence[str] = ()) -> D
     return rows.unpivot(list(kept), list(columns), "column_name", "value")
 
 
+def melt_numbers(rows: DataFrame, columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`melt`, with the values as doubles, and null in place of NaN and the infinities."""
+    return project(melt(rows, columns, kept), *kept, "column_name", value=finite("double(value)"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

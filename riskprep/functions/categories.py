@@ -30,12 +30,5 @@ def start_year(period: str) -> str:
 
 
 def one_hot(value: str, levels: Sequence[str]) -> str:
-    """An int array with one entry per level, 1 at the value's own. Other values give zeros.
-
-    The array is a window onto a constant strip with a single 1, so the generated code has the same
-    size for any number of levels.
-    """
-    width = len(levels)
-    strip = f"concat(array_repeat(0, {width}), array(1), array_repeat(0, {width}))"
-    position = f"CAST(coalesce(array_position({text_array(levels)}, {value}), 0) AS INT)"
-    return f"slice({strip}, {width + 2} - {position}, {width})"
+    """An int array with one entry per level, 1 at the value's own. Other values and null give zeros."""
+    return f"transform({text_array(levels)}, level -> int(level <=> {value}))"

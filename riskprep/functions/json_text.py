@@ -1,28 +1,24 @@
-"""Expressions over JSON text, through Spark's ``VARIANT`` type, which keeps each value's JSON type."""
+"""Expressions over JSON text, and over ``VARIANT`` values, which keep their JSON type."""
 
 from __future__ import annotations
 
-from riskprep.functions.literals import text
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
-def parse_sealed(json: str) -> str:
-    """Parse a text as the array ``[text, hash of the text]``, for :func:`unsealed_object`.
+def parse_sealed(json: str, schema: str) -> str:
+    """Parse a text as a struct or map, wrapped together with its own hash for :func:`unsealed`.
 
-    Spark's parser stops after the first value and ignores whatever follows. The hash lands in second
-    place only if the text was exactly one value.
+    Spark's parser stops after the first value and ignores whatever follows. Inside the wrapper, it
+    reaches the hash only if the text was exactly one value.
     """
-    return f"try_parse_json(concat('[', {json}, ',', xxhash64({json}), ']'))"
+    wrapped = f"""concat('{{"body":[', {json}, '],"seal":', xxhash64({json}), '}}')"""
+    return f"from_json({wrapped}, 'body array<{schema}>, seal bigint, fault string', {_STRICT})"
 
 
-def unsealed_object(sealed: str, json: str) -> str:
-    """The parsed text if it is one JSON object and nothing else; otherwise null."""
-    is_whole = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({json})"
-    return rf"IF({is_whole} AND {json} RLIKE r'\A\s*+\{{', variant_get({sealed}, '$[0]'), NULL)"
-
-
-def field(document: str, key: str) -> str:
-    """The variant under a top-level key, matched exactly; SQL null if the key is absent."""
-    return f"variant_get({document}, {text(f'$.{key}')})"
+def unsealed(sealed: str, json: str) -> str:
+    """The parsed text if it is one valid JSON object and nothing else; otherwise null."""
+    is_whole = f"{sealed}.fault IS NULL AND {sealed}.seal = xxhash64({json}) AND array_size({sealed}.body) = 1"
+    return f"IF({is_whole}, {sealed}.body[0], NULL)"
 
 
 def json_type(value: str) -> str:

@@ -12,12 +12,12 @@ _DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]+
 
 def is_finite(value: str) -> str:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    return f"({value} > double('-inf') AND {value} < double('inf'))"
+    return f"(abs(double({value})) < double('inf'))"
 
 
-def finite(value: str) -> str:
-    """The value, with NaN and the infinities turned into null."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+def finite(value: str, otherwise: str = "NULL") -> str:
+    """The value, unless it is null, NaN or infinite."""
+    return f"IF({is_finite(value)}, {value}, {otherwise})"
 
 
 def parse_decimal(value: str) -> str:

@@ -2,16 +2,16 @@
 
 A row's weight follows from the rules so far, so no weight is ever stored. A pass sums the weights by
 class and input bin, which gives the exact error of every cut between bins. It also keeps the sums
-apart by the side on which rows fall for a short list of promising cuts. Reweighting by one of those
-only rescales whole sums, so rules are added without another pass for as long as a listed cut is
-nearly the best.
+apart by the side on which rows fall for a short list of cuts that are forecast to come next.
+Reweighting by one of those only rescales whole sums, so rules are added without another pass for as
+long as a listed cut is nearly the best. Fifty rules take about ten passes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +27,14 @@ from riskprep.operators.quantiles import exact_quantiles
 from riskprep.schema import LABEL
 
 _PIECES_PER_REFINED_BIN = 16
-_SHORTLIST = 6
+_SHORTLIST = 5
+_FORECAST_RULES = 30
 # Errors from here up are a coin toss, up to rounding.
 _CHANCE = 0.5 - 1e-12
 
+# An input's number and a threshold for it.
+Cut = tuple[int, float]
+
 
 class Rule(NamedTuple):
     """Predicts ``class_above`` where the input exceeds the threshold, and the other class elsewhere."""
@@ -40,6 +44,14 @@ class Rule(NamedTuple):
     threshold: float
     class_above: int
 
+    @property
+    def cut(self) -> Cut:
+        return self.input_no, self.threshold
+
+    @property
+    def is_useful(self) -> bool:
+        return 0 < self.weighted_error < _CHANCE
+
     @property
     def vote_weight(self) -> float:
         return math.log((1 - self.weighted_error) / self.weighted_error)
@@ -83,94 +95,114 @@ class AdaBoost:
         rules: list[Rule] = []
         sums = _sum_weights(examples.rows, edges, rules, [])
         while len(rules) < self.n_rules:
-            best, *runners_up = sums.best_rules()
-            floors = sums.error_floors()
-            acceptable = floors.min() + self.slack
-            if best.weighted_error > acceptable:
-                edges = sums.refined(edges, floors + self.slack / 2 < best.weighted_error)
-                sums = _sum_weights(examples.rows, edges, rules, [best, *runners_up][:_SHORTLIST])
+            bins = sums.histogram()
+            rule, floors = bins.choose(sums.shortlist, self.slack), bins.error_floors()
+            if rule.weighted_error > floors.min() + self.slack:
+                edges = bins.refined(edges, floors + self.slack / 2 < rule.weighted_error)
+                sums = _sum_weights(examples.rows, edges, rules, sums.shortlist)
                 continue
-            if not 0 < best.weighted_error < _CHANCE:
+            if not rule.is_useful:
                 break
-            # A listed cut must also beat chance by at least half as much as the best one does.
-            listed = min(sums.listed_rules(), default=None)
-            if listed and listed.weighted_error <= min(acceptable, (best.weighted_error + 0.5) / 2):
-                rules.append(listed)
-                sums.reweight(listed)
-            else:
-                rules.append(best)
-                if len(rules) < self.n_rules:
-                    sums = _sum_weights(examples.rows, edges, rules, runners_up[:_SHORTLIST])
+            rules.append(rule)
+            if rule.cut in sums.shortlist:
+                sums.reweight(rule)
+            elif len(rules) < self.n_rules:
+                sums = _sum_weights(examples.rows, edges, rules, _forecast(bins, rule, self.slack / 3))
         return Votes(rules)
 
 
-@dataclass
-class _WeightSums:
-    """Row weights by side pattern, class and occupied bin, with each bin's input and value range.
-
-    Bit k of a pattern is set for rows above the threshold of the k-th listed cut.
-    """
+@dataclass(frozen=True)
+class _Histogram:
+    """Shares of the row weight by class and occupied bin, with each bin's input and value range."""
 
-    shortlist: Sequence[Rule]
-    weights: np.ndarray
+    shares: np.ndarray
     input_no: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
-    def best_rules(self) -> list[Rule]:
-        """The best cut between bins for each input, best first."""
-        errors, rules = self._errors(), []
-        for input_no, bins in enumerate(self._bins_by_input()):
-            class_above, place = np.unravel_index(errors[:, bins].argmin(), (2, len(bins)))
-            below = self.high[bins[place]]
-            above = self.low[bins[place + 1]] if place + 1 < len(bins) else below
-            halfway = below / 2 + above / 2
-            threshold = halfway if below <= halfway < above else below
-            rules.append(Rule(float(errors[class_above, bins[place]]), input_no, float(threshold), int(class_above)))
-        return sorted(rules)
+    def choose(self, shortlist: Sequence[Cut], slack: float) -> Rule:
+        """A listed cut if it is nearly the best and beats chance half as well, else the best between bins."""
+        best = self._best_rule()
+        limit = min(self.error_floors().min() + slack, (best.weighted_error + 0.5) / 2)
+        listed = (self._rule(cut, class_above) for cut in shortlist for class_above in (0, 1))
+        return min((rule for rule in listed if rule.is_useful and rule.weighted_error <= limit), default=best)
 
     def error_floors(self) -> np.ndarray:
         """For each bin, an error that no cut inside it or at its upper end can go below.
 
         Moving a cut from the upper end into the bin corrects at most one class's weight there.
         """
-        return (self._errors() - self._shares() * (self.low < self.high)).min(axis=0)
+        return (self._errors() - self.shares * (self.low < self.high)).min(axis=0)
 
     def refined(self, edges: Sequence[np.ndarray], is_coarse: np.ndarray) -> list[np.ndarray]:
         """The edges with the marked bins cut into pieces."""
         pieces = np.linspace(self.low, self.high, _PIECES_PER_REFINED_BIN, endpoint=False, axis=1)
         return [np.union1d(old, pieces[is_coarse & (self.input_no == no)]) for no, old in enumerate(edges)]
 
-    def listed_rules(self) -> list[Rule]:
-        """The listed cuts in both directions, with their errors under the present weights."""
-        shares = self.weights.sum(axis=2) / self.weights.sum()
-        rules = (cut._replace(class_above=label) for cut in self.shortlist for label in (0, 1))
-        return [rule._replace(weighted_error=float(shares[self._is_wrong(rule)].sum())) for rule in rules]
+    def expected_after(self, rule: Rule) -> _Histogram:
+        """The histogram after reweighting by a rule, if the inputs were independent within each class."""
+        is_own = self.input_no == rule.input_no
+        own = self.shares * is_own * np.exp(rule.vote_weight * self._is_wrong(rule.cut, rule.class_above))
+        before = self.shares[:, is_own].sum(axis=1, keepdims=True)
+        others = self.shares * own.sum(axis=1, keepdims=True) / before
+        return replace(self, shares=np.where(is_own, own, others) / own.sum())
 
-    def reweight(self, rule: Rule) -> None:
-        self.weights[self._is_wrong(rule)] *= math.exp(rule.vote_weight)
-
-    def _is_wrong(self, rule: Rule) -> np.ndarray:
-        bit = [cut.input_no for cut in self.shortlist].index(rule.input_no)
-        is_above = (np.arange(len(self.weights)) >> bit) & 1
-        return is_above[:, None] != (np.arange(2) == rule.class_above)
+    def _best_rule(self) -> Rule:
+        class_above, place = np.unravel_index(self._errors().argmin(), self.shares.shape)
+        input_no, below = self.input_no[place], self.high[place]
+        above = self.low[(self.input_no == input_no) & (self.low > below)].min(initial=np.inf)
+        halfway = below / 2 + above / 2
+        return self._rule((int(input_no), float(halfway if below <= halfway < above else below)), int(class_above))
 
-    def _shares(self) -> np.ndarray:
-        return self.weights.sum(axis=0) / self.weights.sum()
+    def _rule(self, cut: Cut, class_above: int) -> Rule:
+        return Rule(float(self.shares[self._is_wrong(cut, class_above)].sum()), *cut, class_above)
 
-    def _bins_by_input(self) -> list[np.ndarray]:
-        return [np.flatnonzero(self.input_no == no) for no in range(self.input_no.max() + 1)]
+    def _is_wrong(self, cut: Cut, class_above: int) -> np.ndarray:
+        input_no, threshold = cut
+        return (self.input_no == input_no) & ((self.low > threshold) != (np.arange(2) == class_above)[:, None])
 
     def _errors(self) -> np.ndarray:
         """The error of a cut at each bin's upper end, by the class predicted above it."""
-        shares = self._shares()
-        errors = np.empty_like(shares)
-        for bins in self._bins_by_input():
-            below = shares[:, bins].cumsum(axis=1)
-            errors[:, bins] = below + (below[:, -1:] - below)[::-1]
+        errors = np.empty_like(self.shares)
+        for input_no in np.unique(self.input_no):
+            below = self.shares[:, self.input_no == input_no].cumsum(axis=1)
+            errors[:, self.input_no == input_no] = below + (below[:, -1:] - below)[::-1]
         return errors
 
 
+@dataclass(frozen=True)
+class _WeightSums:
+    """Row weights by side pattern, class and bin. Bit k of a pattern is set above the k-th listed cut."""
+
+    shortlist: Sequence[Cut]
+    weights: np.ndarray
+    input_no: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def histogram(self) -> _Histogram:
+        # Every row is counted once per input, so the bins of any one input hold the whole weight.
+        total = self.weights[..., self.input_no == 0].sum()
+        return _Histogram(self.weights.sum(axis=0) / total, self.input_no, self.low, self.high)
+
+    def reweight(self, rule: Rule) -> None:
+        is_above = (np.arange(len(self.weights)) >> self.shortlist.index(rule.cut)) & 1
+        self.weights[is_above[:, None] != (np.arange(2) == rule.class_above)] *= math.exp(rule.vote_weight)
+
+
+def _forecast(bins: _Histogram, rule: Rule, slack: float) -> list[Cut]:
+    """The cuts that are likely to follow a rule. A wrong forecast costs a pass, never accuracy."""
+    cuts: list[Cut] = []
+    for _ in range(_FORECAST_RULES):
+        bins = bins.expected_after(rule)
+        rule = bins.choose(cuts, slack)
+        if rule.cut not in cuts:
+            cuts.append(rule.cut)
+        if len(cuts) == _SHORTLIST or not rule.is_useful:
+            break
+    return cuts
+
+
 def _quantile_edges(examples: Examples, n_bins: int) -> list[np.ndarray]:
     """Upper bin ends at even quantiles. A quantile, which may be a common value, has a bin to itself."""
     values = examples.rows.selectExpr("posexplode(inputs) AS (place, value)")
@@ -180,7 +212,7 @@ def _quantile_edges(examples: Examples, n_bins: int) -> list[np.ndarray]:
 
 
 def _sum_weights(
-    rows: DataFrame, edges: Sequence[np.ndarray], rules: Sequence[Rule], shortlist: Sequence[Rule]
+    rows: DataFrame, edges: Sequence[np.ndarray], rules: Sequence[Rule], shortlist: Sequence[Cut]
 ) -> _WeightSums:
     """One pass. Its result is bounded by the bins and the short list, not by the rows."""
     starts = np.cumsum([0, *(len(ends) + 1 for ends in edges)])
@@ -194,8 +226,8 @@ def _sum_weights(
             for rule in rules:
                 is_wrong = (columns[rule.input_no] > rule.threshold) != (labels == rule.class_above)
                 log_weight += rule.vote_weight * is_wrong
-            for bit, cut in enumerate(shortlist):
-                pattern += (columns[cut.input_no] > cut.threshold) * (1 << bit)
+            for bit, (input_no, threshold) in enumerate(shortlist):
+                pattern += (columns[input_no] > threshold) * (1 << bit)
             weight, first_cell = np.exp(log_weight), (2 * pattern + labels) * shape[2]
             for values, ends, start in zip(columns, edges, starts[:-1], strict=True):
                 bins = start + ends.searchsorted(values)
@@ -213,5 +245,5 @@ def _sum_weights(
     ranges = cells.groupby(bin_no).agg({"low": "min", "high": "max"})
     weights = np.zeros((*shape[:2], len(ranges)))
     weights[pattern, label, ranges.index.get_indexer(bin_no)] = cells["weight"]
-    input_no = starts.searchsorted(ranges.index, side="right") - 1
-    return _WeightSums(shortlist, weights, input_no, ranges["low"].to_numpy(), ranges["high"].to_numpy())
+    inputs = starts.searchsorted(ranges.index, side="right") - 1
+    return _WeightSums(shortlist, weights, inputs, ranges["low"].to_numpy(), ranges["high"].to_numpy())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
 from pyspark.ml.functions import array_to_vector
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from riskprep.errors import ValidationError
 from riskprep.frames import project
-from riskprep.runtime import materialize_and_measure
+from riskprep.runtime import materialize, materialize_and_measure
 from riskprep.schema import LABEL
 
 SEED = 101
 
+_MIN_PARTITION_ROWS = 500
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -45,6 +47,15 @@ class Examples:
             raise ValidationError("There are no labelled rows to train on.")
         return cls(frozen, **sizes)
 
+    def on_all_cores(self) -> Examples:
+        """The same rows on more partitions if cores would idle, for learners that do much work per row."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        wanted = min(cores, self.n_rows // _MIN_PARTITION_ROWS)
+        if wanted <= self.rows.rdd.getNumPartitions():
+            return self
+        spread = self.rows.repartition(wanted).sortWithinPartitions("inputs", LABEL)
+        return replace(self, rows=materialize(spread))
+
     def require_both_classes(self) -> None:
         if self.n_positive in (0, self.n_rows):
             raise ValidationError("The train set lacks one of the two classes.")

@@ -48,13 +48,13 @@ class ExtraTrees:
     seed: int = SEED
 
     def fit(self, examples: Examples) -> Forest:
-        random = np.random.default_rng(self.seed)
-        low, high = (np.tile(ends, (self.n_trees, 1, 1)) for ends in bounding_box(examples.rows, "inputs"))
+        rows, random = examples.on_all_cores().rows, np.random.default_rng(self.seed)
+        low, high = (np.tile(ends, (self.n_trees, 1, 1)) for ends in bounding_box(rows, "inputs"))
         shares = np.full((self.n_trees, 1), examples.n_positive / examples.n_rows)
         levels: list[_Cuts] = []
         for _ in range(self.max_depth):
             candidates = self._draw(random, low, high)
-            cuts, shares = self._choose(candidates, _count_sides(examples.rows, levels, candidates), shares)
+            cuts, shares = self._choose(candidates, _count_sides(rows, levels, candidates), shares)
             low, high = _narrow(low, high, cuts)
             levels.append(cuts)
         return Forest.from_nodes(_node_table(levels, shares))

@@ -8,8 +8,8 @@ from pyspark.ml import classification
 from pyspark.sql import DataFrame
 
 from riskprep.frames import project
-from riskprep.functions.literals import number
-from riskprep.functions.numbers import sigmoid, sum_of
+from riskprep.functions.literals import number, number_array
+from riskprep.functions.numbers import sigmoid
 from riskprep.learners.base import Classifier, Examples
 
 
@@ -23,8 +23,8 @@ class Margin(Classifier):
     intercept: float
 
     def margin(self) -> str:
-        terms = [f"{number(weight)} * inputs[{place}]" for place, weight in enumerate(self.weights)]
-        return sum_of([number(self.intercept), *terms])
+        terms = f"zip_with(inputs, {number_array(self.weights)}, (input, weight) -> input * weight)"
+        return f"aggregate({terms}, {number(self.intercept)}, (total, term) -> total + term)"
 
     def with_score(self, rows: DataFrame) -> DataFrame:
         return project(rows, "*", score=self.margin())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from riskprep.frames import aggregate, melt, project
+from riskprep.frames import aggregate, melt, melt_numbers, project
 from riskprep.functions.literals import number, number_array, text_array
 from riskprep.functions.numbers import finite, rescale, signed_log
 from riskprep.operators.quantiles import exact_quantiles
@@ -39,10 +39,10 @@ class CompactPreparation:
 
     @classmethod
     def fit(cls, train: DataFrame, numerics: Sequence[str] = NUMERICS) -> CompactPreparation:
-        """Fit on rows with a label of 0 or 1 and without NaN."""
+        """Fit on rows with a label of 0 or 1."""
         spreads, levels, prior = concurrently(
             train.sparkSession,
-            lambda: exact_quantiles(melt(train, numerics), "column_name", _PERCENTILES),
+            lambda: exact_quantiles(melt_numbers(train, numerics), "column_name", _PERCENTILES),
             lambda: _commonest_levels(train),
             lambda: aggregate(train, [], prior=f"coalesce(avg({LABEL}), 0D)").first().prior,
         )
@@ -77,7 +77,7 @@ class CompactPreparation:
 def _tamed(column: str, low: float | None, q1: float, median: float, q3: float, high: float) -> str:
     if low is None:
         return "0D"
-    clipped = f"least(greatest(coalesce({finite(column)}, {number(median)}), {number(low)}), {number(high)})"
+    clipped = f"least(greatest({finite(column, number(median))}, {number(low)}), {number(high)})"
     log_q1, log_median, log_q3 = (math.copysign(math.log1p(abs(value)), value) for value in (q1, median, q3))
     return rescale(signed_log(clipped), log_median, log_q3 - log_q1)
 

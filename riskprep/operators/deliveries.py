@@ -14,7 +14,7 @@ from riskprep.functions.numbers import parse_decimal
 from riskprep.operators.documents import with_numbers
 from riskprep.frames import aggregate, derive, project
 from riskprep.operators.joins import lookup
-from riskprep.schema import DECLARED_NAMES, RECORD_COLUMNS
+from riskprep.schema import CATEGORIES, DECLARED_NAMES, KEY, RECORD_COLUMNS
 
 FILE = ("delivery_id", "file_name")
 LINE = (*FILE, "line_no")
@@ -42,14 +42,15 @@ def typed_lines(lines: DataFrame, data_lines: DataFrame | None = None) -> DataFr
     """
     places = f"transform({text_array(DECLARED_NAMES.values())}, name -> array_position(names, name) - 1)"
     layouts = project(headers(lines), *FILE, n_columns="array_size(names)", places=f"CAST({places} AS ARRAY<INT>)")
+    split = _with_cells(lines if data_lines is None else data_lines, layouts)
     cells = project(
-        _with_cells(lines if data_lines is None else data_lines, layouts),
+        derive(split, cells="transform(places, place -> get(cells, place))"),
         *LINE,
         "line_text",
         "is_loadable",
-        **{column: f"get(cells, places[{index}])" for index, column in enumerate(RECORD_COLUMNS)},
+        **{column: f"get(cells, {index})" for index, column in enumerate(RECORD_COLUMNS)},
     )
-    return with_numbers(derive(cells, **{column: without_na_words(column) for column in RECORD_COLUMNS}))
+    return with_numbers(derive(cells, **{column: without_na_words(column) for column in (KEY, *CATEGORIES)}))
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from riskprep.functions.categories import code_of, word_of
-from riskprep.functions.json_text import field, json_type, parse_sealed, string_value, unsealed_object
+from riskprep.functions.json_text import json_type, parse_sealed, string_value, unsealed
 from riskprep.functions.literals import text, text_array
 from riskprep.functions.numbers import finite, is_finite, parse_decimal, truncate_to_int
 from riskprep.frames import aggregate, derive, project, small_table, union_all
@@ -18,12 +20,14 @@ _BODY_COLUMNS = (LABEL, *FEATURES)
 _WHOLE_NUMBERS = (LABEL, "anchor_age")
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add ``document``: the parsed ``doc_json``, or null if that is not a valid JSON object."""
+def parse_documents(documents: DataFrame, schema: str) -> DataFrame:
+    """Add ``document``: ``doc_json`` parsed as a struct or map, or null if it is not a valid JSON object.
+
+    A field of type string gets the text of any JSON value, and one of type variant its type as well.
+    """
+    sealed = project(documents, "*", sealed=parse_sealed("doc_json", schema))
     # Filters are not pushed through a generator, so none of them can repeat the parsing.
-    sealed = project(documents, "*", sealed=parse_sealed("doc_json"))
-    parsed = f"explode(array({unsealed_object('sealed', 'doc_json')}))"
-    return project(sealed, *documents.columns, document=parsed)
+    return project(sealed, *documents.columns, document=f"explode(array({unsealed('sealed', 'doc_json')}))")
 
 
 def with_numbers(texts: DataFrame) -> DataFrame:
@@ -39,13 +43,14 @@ def typed_records(documents: DataFrame) -> DataFrame:
     Numbers may be JSON numbers or decimal text, and categories must be JSON strings. Keys must be
     spelled as declared, and all other keys are dropped.
     """
-    texts = {}
-    for column in _BODY_COLUMNS:
-        value = field("document", DECLARED_NAMES[column])
-        is_category = column in CATEGORIES
-        texts[column] = f"nullif({string_value(value)}, '{MISSING_WORD}')" if is_category else f"string({value})"
-    parsed = parse_documents(documents)
-    return with_numbers(project(parsed, *documents.columns, is_readable="document IS NOT NULL", **texts))
+    kinds = {column: "variant" if column in CATEGORIES else "string" for column in _BODY_COLUMNS}
+    values = {column: f"document.{DECLARED_NAMES[column]}" for column in kinds}
+    parsed = parse_documents(documents, _struct_of(kinds))
+    fields = project(parsed, *documents.columns, is_readable="document IS NOT NULL", **values)
+    texts = derive(
+        fields, **{column: string_value(column) if column in CATEGORIES else f"string({column})" for column in values}
+    )
+    return with_numbers(derive(texts, **{column: f"nullif({column}, '{MISSING_WORD}')" for column in CATEGORIES}))
 
 
 def read_labels(documents: DataFrame) -> DataFrame:
@@ -54,10 +59,10 @@ def read_labels(documents: DataFrame) -> DataFrame:
     The states are 'usable', 'missing', 'unreadable' and 'no_document'.
     """
     raw = project(
-        parse_documents(documents),
+        parse_documents(documents, _struct_of({LABEL: "string"})),
         KEY,
         is_readable="document IS NOT NULL",
-        raw_label=f"string({field('document', DECLARED_NAMES[LABEL])})",
+        raw_label=f"document.{DECLARED_NAMES[LABEL]}",
     )
     read = project(raw, "*", as_number=parse_decimal("raw_label"), as_word=code_of("raw_label", LABEL_WORDS))
     labelled = project(read, "*", **{LABEL: f"coalesce(as_word, {truncate_to_int('as_number')})"})
@@ -78,9 +83,7 @@ def read_labels(documents: DataFrame) -> DataFrame:
 
 def key_census(documents: DataFrame) -> DataFrame:
     """How many readable documents have each top-level key with each JSON type."""
-    entries = parse_documents(documents).selectExpr(
-        "explode(CAST(document AS MAP<STRING, VARIANT>)) AS (doc_key, value)"
-    )
+    entries = parse_documents(documents, "map<string, variant>").selectExpr("explode(document) AS (doc_key, value)")
     typed = project(entries, "doc_key", json_type=json_type("value"))
     counts = aggregate(typed, ["doc_key", "json_type"], n_documents="count(*)")
     return project(counts, "*", is_declared=f"array_contains({text_array(DECLARED_NAMES.values())}, doc_key)")
@@ -89,9 +92,9 @@ def key_census(documents: DataFrame) -> DataFrame:
 def value_quality(documents: DataFrame) -> DataFrame:
     """Per declared key, how many readable documents lack it or hold a missing, valid or bad value."""
     names = [DECLARED_NAMES[column] for column in _BODY_COLUMNS]
-    readable = parse_documents(documents).where("document IS NOT NULL")
-    entries = ", ".join(f"struct({text(name)}, {field('document', name)})" for name in names)
-    values = readable.selectExpr(f"inline(array({entries})) AS (column_name, value)")
+    documents = parse_documents(documents, _struct_of(dict.fromkeys(_BODY_COLUMNS, "variant")))
+    entries = ", ".join(f"struct({text(name)} AS column_name, document.{name} AS value)" for name in names)
+    values = documents.where("document IS NOT NULL").selectExpr(f"inline(array({entries}))")
 
     is_category = f"array_contains({text_array(CATEGORIES)}, column_name)"
     may_have_fraction = f"NOT array_contains({text_array(_WHOLE_NUMBERS)}, column_name)"
@@ -118,3 +121,8 @@ def value_quality(documents: DataFrame) -> DataFrame:
         n_bad_type=f"sum(IF(NOT (is_absent OR is_missing OR {is_valid}), n_documents, 0))",
         n_distinct=f"count_if({is_valid})",
     )
+
+
+def _struct_of(kinds: Mapping[str, str]) -> str:
+    """The schema that reads these columns, each under its declared name."""
+    return f"struct<{', '.join(f'{DECLARED_NAMES[column]}: {kind}' for column, kind in kinds.items())}>"

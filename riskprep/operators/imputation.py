@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from riskprep.functions.literals import number, text
 from riskprep.functions.numbers import finite
-from riskprep.frames import aggregate, derive, melt
+from riskprep.frames import aggregate, derive, melt, melt_numbers
 from riskprep.operators.quantiles import exact_quantiles
 from riskprep.runtime import concurrently
 
@@ -26,7 +26,7 @@ class Fills:
 
     def expressions(self) -> dict[str, str]:
         """Each column with its gaps filled. NaN and the infinities are gaps too."""
-        numbers = {name: f"coalesce({finite(name)}, {number(fill)})" for name, fill in self.medians.items()}
+        numbers = {name: finite(name, number(fill)) for name, fill in self.medians.items()}
         return numbers | {name: f"coalesce({name}, {text(fill)})" for name, fill in self.modes.items()}
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def fit_fills(rows: DataFrame, numerics: Sequence[str], categories: Sequence[str
 
 
 def _medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    spreads = exact_quantiles(melt(rows, columns), "column_name", [0.5])
+    spreads = exact_quantiles(melt_numbers(rows, columns), "column_name", [0.5])
     return {column: spreads[column].quantiles[0] if spreads else None for column in columns}
 
 

@@ -1,4 +1,7 @@
-"""Outlier trimming by the quartile rule: values beyond 1.5 IQR from the quartiles are outliers."""
+"""Outlier trimming by the quartile rule: values beyond 1.5 IQR from the quartiles are outliers.
+
+NaN and the infinities count as null.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskprep.functions.literals import number
-from riskprep.frames import melt, small_table
+from riskprep.functions.numbers import finite, is_finite
+from riskprep.frames import melt_numbers, project, small_table
 from riskprep.operators.quantiles import QuantileMethod, Spread, exact_quantiles
 
 REACH = 1.5
@@ -46,12 +50,12 @@ class Fence:
     def keeps(self, keep_nulls: bool = False) -> str:
         """A SQL condition for the rows that stay. It is plain enough to reach a Parquet scan."""
         inside = f"{self.column} >= {number(self.lower)} AND {self.column} <= {number(self.upper)}"
-        return f"({self.column} IS NULL OR {inside})" if keep_nulls else f"({inside})"
+        return f"({is_finite(self.column)} IS NOT TRUE OR {inside})" if keep_nulls else f"({inside})"
 
 
 def independent_fences(rows: DataFrame, columns: Sequence[str]) -> list[Fence]:
     """The fence of each column over all rows, in one pass."""
-    spreads = exact_quantiles(melt(rows, columns), "column_name", _OUTER_QUARTILES)
+    spreads = exact_quantiles(melt_numbers(rows, columns), "column_name", _OUTER_QUARTILES)
     return [Fence.around(column, spreads.get(column)) for column in columns]
 
 
@@ -106,7 +110,8 @@ def _values_seen(
         f"WHEN {guess.keeps(keep_nulls)} IS NOT TRUE THEN {step}" for step, guess in enumerate(guesses, 1)
     )
     n_steps = f"CASE {exits} ELSE {len(columns)} END" if guesses else len(columns)
-    return rows.selectExpr(f"posexplode(slice(array({', '.join(columns)}), 1, {n_steps})) AS (step, value)")
+    values = rows.selectExpr(f"posexplode(slice(array({', '.join(columns)}), 1, {n_steps})) AS (step, value)")
+    return project(values, "step", value=finite("value"))
 
 
 def _n_confirmed(guesses: Sequence[Fence], fences: Sequence[Fence]) -> int:

@@ -106,8 +106,9 @@ class Preprocessor:
         }
 
     def training_rows(self, train: DataFrame) -> DataFrame:
-        """The labelled rows within the fences, filled but not yet encoded or scaled."""
-        return trim(self.fills.apply(train).where(_HAS_LABEL), self.fences)
+        """The labelled rows that lie within the fences once they are filled, still unchanged."""
+        filled = self.fills.expressions()
+        return trim(train.where(_HAS_LABEL), [replace(fence, column=filled[fence.column]) for fence in self.fences])
 
 
 def prepare_sets(

@@ -119,13 +119,13 @@ def box_plots(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's correlation of each pair of columns over the rows that have both, in one pass."""
     firsts, seconds = zip(*pairs, strict=True)
-    sides = project(rows, xs=f"array({', '.join(firsts)})", ys=f"array({', '.join(seconds)})")
-    paired = project(
-        sides.selectExpr("ys", "posexplode(xs) AS (pair_no, first_value)"),
-        "pair_no",
-        x="IF(ys[pair_no] IS NULL, NULL, first_value)",
-        y="IF(first_value IS NULL, NULL, ys[pair_no])",
+    columns = list(dict.fromkeys(firsts + seconds))
+    x_places, y_places = (", ".join(str(columns.index(name)) for name in side) for side in (firsts, seconds))
+    numbered = project(rows, numbers=f"array({', '.join(columns)})").selectExpr(
+        "numbers", f"posexplode(array({x_places})) AS (pair_no, x_place)"
     )
+    sides = project(numbered, "pair_no", x="numbers[x_place]", y=f"numbers[array({y_places})[pair_no]]")
+    paired = project(sides, "pair_no", x="IF(y IS NULL, NULL, x)", y="IF(x IS NULL, NULL, y)")
     return project(
         aggregate(paired, ["pair_no"], n_pairs="count(x)", estimate=pearson("x", "y")),
         column_a=f"{text_array(firsts)}[pair_no]",

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskprep.functions.numbers import rescale, signed_log
-from riskprep.frames import aggregate, melt
+from riskprep.frames import aggregate, melt_numbers
 
 # Columns with a larger skewness count as having a long right tail.
 SKEWNESS_LIMIT = 1.0
@@ -18,7 +18,7 @@ SKEWNESS_LIMIT = 1.0
 
 @dataclass(frozen=True)
 class Moments:
-    """Extremes and population moments of a column's non-null values; None where undefined."""
+    """Extremes and population moments of a column's finite values; None where undefined."""
 
     n_values: int = 0
     low: float | None = None
@@ -56,11 +56,11 @@ def fit_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of each column, in one pass."""
     varies = "min(value) < max(value)"
     summary = aggregate(
-        melt(rows, columns),
+        melt_numbers(rows, columns),
         ["column_name"],
         n_values="count(value)",
-        low="CAST(min(value) AS DOUBLE)",
-        high="CAST(max(value) AS DOUBLE)",
+        low="min(value)",
+        high="max(value)",
         mean=f"IF({varies}, avg(value), min(value))",
         deviation=f"IF(NOT {varies}, 0D, stddev_pop(value))",
         skewness=f"IF({varies}, skewness(value), NULL)",

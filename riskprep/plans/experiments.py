@@ -95,7 +95,7 @@ def train_adaboost(spark: SparkSession, data_dir: str, output_dir: str | None =
     preprocessor, labelled = Preprocessor.fit(sets.where(IS_TRAIN)), sets.where(HAS_BINARY_LABEL)
     fills, columns = preprocessor.fills, preprocessor.usable_numerics()
     inputs = f"array({', '.join(columns)})"
-    examples = Examples.of(preprocessor.training_rows(labelled.where(IS_TRAIN)), KEY, inputs)
+    examples = Examples.of(fills.apply(preprocessor.training_rows(labelled.where(IS_TRAIN))), KEY, inputs)
     trial = Trial(fills.expressions(), inputs, examples, fills.apply(labelled.where(IS_TEST)))
     model = trial.fit(AdaBoost())
     trial.publish(model, Workspace.open(spark, output_dir), "vote_margin")

@@ -70,7 +70,7 @@ def ingest_collection(
     own folder, and returns the rows of both sets as stored.
     """
     run = Workspace.open(spark, output_dir).for_run(run_id)
-    return project(ingest(run, Tables(spark, data_dir)["curated_documents"]), KEY, SPLIT, LABEL, *FEATURES)
+    return project(ingest(run, Tables(spark, data_dir).documents()), KEY, SPLIT, LABEL, *FEATURES)
 
 
 def validate_train_test_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the collection's real schema: every top-level key, its JSON types and how often."""
-    return key_census(Tables(spark, data_dir)["curated_documents"])
+    return key_census(Tables(spark, data_dir).documents())
 
 
 def document_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def document_quality_report(spark: SparkSession, data_dir: str, output_dir: str
 
     Writes ``document_quality``.
     """
-    report = value_quality(Tables(spark, data_dir)["curated_documents"])
+    report = value_quality(Tables(spark, data_dir).documents())
     return Workspace.open(spark, output_dir).write("document_quality", report)
 
 
@@ -115,7 +115,7 @@ def clean_target_labels(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     workspace = Workspace.open(spark, output_dir)
     labels, outcomes = observed(
-        read_labels(Tables(spark, data_dir)["curated_documents"]),
+        read_labels(Tables(spark, data_dir).documents()),
         **{f"n_{state}": f"count_if(label_state = '{state}')" for state in _LABEL_STATES},
     )
     stored = workspace.write("labels", labels)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskprep.errors import ValidationError
 from riskprep.frames import aggregate, project, small_table, union_all
 from riskprep.functions.categories import gender_code, start_year
-from riskprep.functions.numbers import truncate_to_int
+from riskprep.functions.numbers import finite, truncate_to_int
 from riskprep.operators import encoding
 from riskprep.operators.deliveries import LINE, typed_lines
 from riskprep.operators.imputation import fit_fills
@@ -40,8 +40,8 @@ from riskprep.sources.workspace import Workspace
 
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated records with their ``data_split``, which is the same in every job."""
-    return with_split(Tables(spark, data_dir).records(), KEY)
+    """The curated records as stored, with their ``data_split``, which is the same in every job."""
+    return with_split(Tables(spark, data_dir)["curated_records"], KEY)
 
 
 def write_features(
@@ -96,7 +96,7 @@ def impute_missing(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the values used to ``fill_values``.
     """
-    records = Tables(spark, data_dir).records()
+    records = Tables(spark, data_dir)["curated_records"]
     fills = fit_fills(records, NUMERICS, CATEGORIES)
     Workspace.open(spark, output_dir).write_json("fill_values", asdict(fills))
     return fills.apply(records)
@@ -107,9 +107,8 @@ def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A record that lacks one of the measures is removed too.
     """
-    tables = Tables(spark, data_dir)
-    # No fence keeps NaN or an infinity, so the stored values can be filtered right in the scan.
-    return trim(tables["curated_records"], sequential_fences(tables.records(), MEASURE_COLUMNS))
+    records = Tables(spark, data_dir)["curated_records"]
+    return trim(records, sequential_fences(records, MEASURE_COLUMNS))
 
 
 def approx_trim_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,7 +116,7 @@ def approx_trim_outliers(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Writes ``trimmed_records``, and returns each step's quartiles, fences and exact row counts.
     """
-    records = Tables(spark, data_dir).records()
+    records = Tables(spark, data_dir)["curated_records"]
     fences = sequential_fences(records, MEASURE_COLUMNS, quantiles=sketched_quantiles)
     return removal_report(fences, Workspace.open(spark, output_dir).write("trimmed_records", trim(records, fences)))
 
@@ -128,7 +127,7 @@ def outlier_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     'training' is the rule of ``trim_outliers``, with losses as a share of the whole table.
     'exploration' is that of ``profile_and_clean``, with losses as a share of the rows entering the step.
     """
-    records = Tables(spark, data_dir).records()
+    records = Tables(spark, data_dir)["curated_records"]
 
     def report(rule: str, columns: Sequence[str], keep_nulls: bool) -> DataFrame:
         fences = sequential_fences(records, columns, keep_nulls)
@@ -192,7 +191,8 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     fitted = fit_moments(sets.where(IS_TRAIN), NUMERICS)
     used = {column: {"mean": moments.mean, "deviation": moments.deviation} for column, moments in fitted.items()}
     Workspace.open(spark, output_dir).write_json("standardization", used)
-    return project(sets, KEY, SPLIT, **{column: moments.standardized(column) for column, moments in fitted.items()})
+    scaled = {column: moments.standardized(finite(column)) for column, moments in fitted.items()}
+    return project(sets, KEY, SPLIT, **scaled)
 
 
 def transform_features(

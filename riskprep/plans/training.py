@@ -58,7 +58,7 @@ def training_run(
     after its last finished stage. Returns the scores of the labelled test documents.
     """
     run = Workspace.open(spark, output_dir).for_run(run_id)
-    sets = ingest(run, Tables(spark, data_dir)["curated_documents"])
+    sets = ingest(run, Tables(spark, data_dir).documents())
     whole_label = f"IF({LABEL} > -1 AND {LABEL} < 2, CAST({LABEL} AS INT), NULL)"
     return _finish_run(run, derive(sets, **{LABEL: whole_label}), KEY, STANDARD, forest, MIN_TRAIN_ACCURACY)
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -72,14 +71,13 @@ def materialize_and_measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame,
     return materialize(rows), observation.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for a loop of passes. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that would leave most cores idle, ahead of costly work per row.
+
+    A large table has many more partitions than there are cores, and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

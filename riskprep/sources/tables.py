@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskprep.errors import ValidationError
 from riskprep.functions.numbers import finite
-from riskprep.runtime import concurrently
+from riskprep.runtime import concurrently, on_all_cores
 from riskprep.schema import MEASURE_COLUMNS, RECORD_COLUMNS
 
 _FEATURES = f"""{", ".join(f"{column} double" for column in MEASURE_COLUMNS)},
@@ -96,6 +96,10 @@ class Tables:
         lab, bedside = (self.stream(name, files_per_batch) for name in EVENT_TABLES)
         return lab.selectExpr(*EVENT_COLUMNS).union(bedside.selectExpr(*EVENT_COLUMNS))
 
+    def documents(self) -> DataFrame:
+        """The curated documents, spread out for parsing."""
+        return on_all_cores(self["curated_documents"])
+
     def records(self) -> DataFrame:
         """The curated records, with NaN and the infinities turned into null."""
         return self["curated_records"].selectExpr(

@@ -12,5 +12,6 @@ from riskprep.sources.workspace import Workspace
 
 def frozen_fences(workspace: Workspace, name: str, tables: Tables, columns: Sequence[str]) -> dict[str, Fence]:
     """Outlier fences of the curated records, fitted at a stream's first start and reused after that."""
-    saved = workspace.json_once(name, lambda: list(map(asdict, independent_fences(tables.records(), columns))))
+    records = tables["curated_records"]
+    saved = workspace.json_once(name, lambda: list(map(asdict, independent_fences(records, columns))))
     return {fields["column"]: Fence(**fields) for fields in saved}

@@ -77,9 +77,9 @@ def stream_high_readings(
     """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, output_dir)
     fences = frozen_fences(workspace, "reading_fences", tables, MEASURE_COLUMNS)
-    limits = " ".join(f"WHEN '{name}' THEN {number(fences[max_column(name)].upper)}" for name in MEASURES)
+    limits = ", ".join(f"'{name}', {number(fences[max_column(name)].upper)}" for name in MEASURES)
     reading = ["subject_id", "measure_name", "charttime", "valuenum"]
-    compared = project(_arriving_readings(tables, pace), *reading, upper_fence=f"CASE measure_name {limits} END")
+    compared = project(_arriving_readings(tables, pace), *reading, upper_fence=f"map({limits})[measure_name]")
     flagged = compared.where("valuenum > upper_fence").dropDuplicates(reading)
     return append_to_table(flagged, workspace, "high_readings", pace)
 
