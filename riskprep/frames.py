@@ -7,7 +7,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*map(F.expr, _named(aggregates)))
 
 
+def measure(rows: DataFrame, /, **aggregates: str) -> Row:
+    """Fetch aggregates over all rows."""
+    return aggregate(rows, [], **aggregates).collect()[0]
+
+
 def melt(rows: DataFrame, columns: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column, as ``column_name`` and ``value``. Nulls keep their row."""
     return rows.unpivot(list(kept), list(columns), "column_name", "value")

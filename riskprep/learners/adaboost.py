@@ -23,7 +23,7 @@ from riskprep.frames import aggregate, project
 from riskprep.functions.literals import number
 from riskprep.functions.numbers import sum_of
 from riskprep.learners.base import Classifier, Examples
-from riskprep.operators.quantiles import exact_quantiles
+from riskprep.operators.quantiles import rough_quantiles
 from riskprep.schema import LABEL
 
 _PIECES_PER_REFINED_BIN = 16
@@ -206,7 +206,7 @@ def _forecast(bins: _Histogram, rule: Rule, slack: float) -> list[Cut]:
 def _quantile_edges(examples: Examples, n_bins: int) -> list[np.ndarray]:
     """Upper bin ends at even quantiles. A quantile, which may be a common value, has a bin to itself."""
     values = examples.rows.selectExpr("posexplode(inputs) AS (place, value)")
-    spreads = exact_quantiles(values, "place", np.linspace(0, 1, n_bins + 1))
+    spreads = rough_quantiles(values, "place", np.linspace(0, 1, n_bins + 1))
     found = (spreads[place].quantiles for place in range(examples.n_inputs))
     return [np.union1d(quantiles, np.nextafter(quantiles, -np.inf)) for quantiles in found]
 

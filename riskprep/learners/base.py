@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskprep.errors import ValidationError
-from riskprep.frames import project
-from riskprep.runtime import materialize, materialize_and_measure
+from riskprep.frames import measure, project
+from riskprep.runtime import materialize
 from riskprep.schema import LABEL
 
 SEED = 101
@@ -37,15 +37,11 @@ class Examples:
         checkpoint, a lost executor's rows come back in the same order, without redoing the preparation.
         """
         ordered = project(rows, key, LABEL, inputs=inputs).repartition(key).sortWithinPartitions(key)
-        frozen, sizes = materialize_and_measure(
-            ordered.drop(key),
-            n_rows="count(*)",
-            n_positive=f"count_if({LABEL} = 1)",
-            n_inputs="max(array_size(inputs))",
-        )
-        if not sizes["n_rows"]:
+        frozen = materialize(ordered.drop(key))
+        sizes = measure(frozen, n_rows="count(*)", n_positive=f"sum({LABEL})", n_inputs="max(array_size(inputs))")
+        if not sizes.n_rows:
             raise ValidationError("There are no labelled rows to train on.")
-        return cls(frozen, **sizes)
+        return cls(frozen, *sizes)
 
     def on_all_cores(self) -> Examples:
         """The same rows on more partitions if cores would idle, for learners that do much work per row."""

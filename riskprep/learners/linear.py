@@ -1,16 +1,24 @@
-"""Linear classifiers, fitted by Spark ML and applied as a plain expression."""
+"""Linear classifiers, which score rows by a plain expression."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import classification
 from pyspark.sql import DataFrame
 
-from riskprep.frames import project
+from riskprep.arrays import to_matrix
+from riskprep.frames import aggregate, project
 from riskprep.functions.literals import number, number_array
 from riskprep.functions.numbers import sigmoid
 from riskprep.learners.base import Classifier, Examples
+from riskprep.schema import LABEL
+
+# Newton's error after a step is of the order of that step's square.
+_LAST_STEP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -41,23 +49,43 @@ class Logistic(Margin):
 
 @dataclass(frozen=True)
 class LogisticRegression:
-    """Minimises the sum of log losses plus ``penalty`` times half the sum of squared weights."""
+    """Minimises the sum of log losses plus ``penalty`` times half the sum of squared weights.
+
+    Rare dummies make this problem badly conditioned: Spark ML's L-BFGS needs over a hundred passes to
+    pin their weights down, and Newton's method fewer than ten. Newton's matrix grows with the square of
+    the inputs, though, so beyond ``max_newton_inputs`` Spark ML takes over.
+    """
 
     penalty: float = 1.0
-    max_iterations: int = 500
-    tolerance: float = 1e-8
+    max_newton_inputs: int = 500
 
     def fit(self, examples: Examples) -> Logistic:
         examples.require_both_classes()
+        if examples.n_inputs <= self.max_newton_inputs:
+            *weights, intercept = self._newton(examples).tolist()
+            return Logistic(weights, intercept)
+        # Spark ML averages the losses, and by default penalises standardized weights.
         fitted = classification.LogisticRegression(
-            # Spark ML averages the losses, and by default penalises standardized weights.
-            regParam=self.penalty / examples.n_rows,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
+            regParam=self.penalty / examples.n_rows, standardization=False, maxIter=500, tol=1e-8
         ).fit(examples.as_vectors())
         return Logistic(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
+    def _newton(self, examples: Examples) -> np.ndarray:
+        """The weights followed by the intercept. A step that overshoots is halved."""
+        ridge = np.append(np.full(examples.n_inputs, self.penalty), 0.0)
+        weights, step, least_loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
+        while True:
+            trial = weights - step
+            loss, gradient, hessian = _log_loss_terms(examples.rows, trial)
+            loss += ridge @ trial**2 / 2
+            if loss < least_loss:
+                weights, least_loss = trial, loss
+                step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
+            else:
+                step = step / 2
+            if np.abs(step).max() < _LAST_STEP:
+                return weights - step
+
 
 @dataclass(frozen=True)
 class LinearSvm:
@@ -72,3 +100,24 @@ class LinearSvm:
         estimator = classification.LinearSVC(regParam=self.penalty, maxIter=self.max_iterations, tol=self.tolerance)
         fitted = estimator.fit(examples.as_vectors())
         return Margin(fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+
+def _log_loss_terms(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass: the summed log loss at these weights, with its gradient and Hessian."""
+    size = len(weights)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size**2)
+        for batch in batches:
+            labels = batch[LABEL].to_numpy()
+            inputs = np.column_stack([to_matrix(batch["inputs"]), np.ones(len(labels))])
+            margins = inputs @ weights
+            chances = (1 + np.tanh(margins / 2)) / 2
+            loss = (np.logaddexp(0, margins) - labels * margins).sum()
+            hessian = (inputs.T * (chances * (1 - chances))) @ inputs
+            sums += np.concatenate([[loss], inputs.T @ (chances - labels), hessian.ravel()])
+        yield pa.record_batch({"cell": np.arange(len(sums)), "term": sums})
+
+    summed = aggregate(rows.mapInArrow(sum_partition, "cell bigint, term double"), ["cell"], term="sum(term)")
+    terms = summed.toArrow().sort_by("cell")["term"].to_numpy()
+    return terms[0], terms[1 : 1 + size], terms[1 + size :].reshape(size, size)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from riskprep.frames import aggregate, melt, melt_numbers, project
+from riskprep.frames import aggregate, measure, melt, melt_numbers, project
 from riskprep.functions.literals import number, number_array, text_array
 from riskprep.functions.numbers import finite, rescale, signed_log
 from riskprep.operators.quantiles import exact_quantiles
@@ -44,7 +44,7 @@ class CompactPreparation:
             train.sparkSession,
             lambda: exact_quantiles(melt_numbers(train, numerics), "column_name", _PERCENTILES),
             lambda: _commonest_levels(train),
-            lambda: aggregate(train, [], prior=f"coalesce(avg({LABEL}), 0D)").first().prior,
+            lambda: measure(train, prior=f"coalesce(avg({LABEL}), 0D)").prior,
         )
         numbers = {name: _tamed(name, *spreads[name].quantiles) if spreads else "0D" for name in numerics}
         categories = {

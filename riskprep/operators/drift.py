@@ -6,10 +6,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskprep.frames import aggregate, melt, project, union_all
+from riskprep.frames import aggregate, melt_numbers, project, union_all
 from riskprep.functions.numbers import is_finite
 from riskprep.operators.outliers import Fence
-from riskprep.operators.quantiles import value_frequencies
 from riskprep.operators.running import running_totals
 
 
@@ -21,9 +20,10 @@ def distribution_gaps(recent: DataFrame, training: DataFrame, period: str, colum
     The training values are therefore ranked once, not once per period.
     """
     keys = [period, "column_name"]
-    own = running_totals(value_frequencies(melt(recent, columns, [period]), keys), keys, ["value"], ["n_values"])
+    counts = aggregate(melt_numbers(recent, columns, [period]), [*keys, "value"], n_values="count(value)")
+    own = running_totals(counts, keys, ["value"], ["n_values"])
 
-    trained_on = project(melt(training, columns), "*", n_training="IF(value IS NULL, 0, 1)")
+    trained_on = project(melt_numbers(training, columns), "*", n_training="IF(value IS NULL, 0, 1)")
     asked_for = project(own, "column_name", "value", n_training="0")
     axis = aggregate(union_all([trained_on, asked_for]), ["column_name", "value"], n_training="sum(n_training)")
     ranks = running_totals(

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprep.frames import aggregate, project
-from riskprep.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize, materialize_and_measure
+from riskprep.frames import aggregate, measure, project
+from riskprep.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize
 
 # Any key that is not among this many of the largest holds under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -23,8 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     on = list(on)
     row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {8 * len(table.columns)}"
-    table, size = materialize_and_measure(table, n_bytes=f"coalesce(sum({row_bytes}), 0)")
-    if size["n_bytes"] <= BROADCAST_BYTES.of(rows.sparkSession):
+    table = materialize(table)
+    if measure(table, n_bytes=f"coalesce(sum({row_bytes}), 0)").n_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
         # Hot keys of a stream are not known beforehand; the batch size bounds them instead.

@@ -20,7 +20,7 @@ from riskprep.arrays import to_matrix
 from riskprep.frames import aggregate, project, small_table
 from riskprep.operators.regions import Regions
 from riskprep.operators.scaling import bounding_box
-from riskprep.runtime import ROWS_PER_TASK, materialize, materialize_and_measure
+from riskprep.runtime import ROWS_PER_TASK, materialize
 
 # These two bound the sample that draws the regions, and every table with a row per region.
 _MAX_REGIONS = 1 << 15
@@ -42,13 +42,13 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int) -> DataFram
     # limit before the shuffle too, so a flood of copies never meets in one task.
     copy_no = "row_number() OVER (PARTITION BY position ORDER BY payload)"
     distinct = project(points, "payload", "position", copy_no=copy_no).where(f"copy_no <= {k}").drop("copy_no")
-    points, size = materialize_and_measure(distinct, n_rows="count(*)")
-    if not size["n_rows"]:
+    points = materialize(distinct)
+    if not (n_points := points.count()):
         raise ValueError("There are no points to search.")
 
     # Searching costs far more per row than sorting does.
-    task_rows = max(ROWS_PER_TASK.of(points.sparkSession) // 8, 32 * k)
-    regions = _draw_regions(points, size["n_rows"], task_rows)
+    task_rows = max(ROWS_PER_TASK.of(points.sparkSession) // 4, 32 * k)
+    regions = _draw_regions(points, n_points, task_rows)
 
     def home(positions: pa.Array) -> pa.Array:
         return pa.array(regions.homes(to_matrix(positions)))

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from riskprep.frames import melt_numbers, project, small_table
 from riskprep.functions.literals import number
 from riskprep.functions.numbers import finite, is_finite
-from riskprep.frames import melt_numbers, project, small_table
 from riskprep.operators.quantiles import QuantileMethod, Spread, exact_quantiles
 
 REACH = 1.5
@@ -111,7 +111,7 @@ def _values_seen(
     )
     n_steps = f"CASE {exits} ELSE {len(columns)} END" if guesses else len(columns)
     values = rows.selectExpr(f"posexplode(slice(array({', '.join(columns)}), 1, {n_steps})) AS (step, value)")
-    return project(values, "step", value=finite("value"))
+    return project(values, "step", value=finite("double(value)"))
 
 
 def _n_confirmed(guesses: Sequence[Fence], fences: Sequence[Fence]) -> int:

@@ -11,13 +11,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType, NumericType
 
-from riskprep.functions.literals import number, number_array, text, text_array
-from riskprep.functions.numbers import finite, pearson
 from riskprep.frames import aggregate, melt, project
+from riskprep.functions.literals import number_array, text, text_array
+from riskprep.functions.numbers import finite, pearson
 from riskprep.operators.joins import lookup
 from riskprep.operators.outliers import FENCE_COLUMNS
-from riskprep.operators.quantiles import QUARTILES, ranked_quantile, value_frequencies
-from riskprep.operators.running import running_totals
+from riskprep.operators.quantiles import QUARTILES, group_summaries
 from riskprep.operators.scaling import fit_moments
 
 # Distinct counts use 2^14 registers, for a standard error of 0.8%.
@@ -81,38 +80,17 @@ def category_counts(rows: DataFrame, columns: Sequence[str], label: str) -> Data
     return aggregate(categories, ["column_name", "category", label], n_rows="count(*)")
 
 
-def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts, mean, sample deviation, extremes and exact quartiles of ``value``, from one scan."""
-    frequencies = project(value_frequencies(values, keys), "*", mass="value * n_values")
-    ranked = running_totals(frequencies, keys, ["value"], ["n_values", "mass"])
-    squares = "IF(min(value) = max(value), 0D, sum(n_values * pow(value - mean, 2)))"
-    return aggregate(
-        project(ranked, "*", mean="try_divide(mass_total, n_values_total)"),
-        keys,
-        n_rows="sum(n_rows)",
-        n_values="sum(n_values)",
-        mean_value="max(mean)",
-        std_value=f"sqrt(try_divide({squares}, sum(n_values) - 1))",
-        min_value="min(value)",
-        **{name: ranked_quantile(share) for name, share in QUARTILES.items()},
-        max_value="max(value)",
-    )
-
-
 def box_plots(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of ``value``, from one scan. Keys must not be null."""
-    ranked = running_totals(value_frequencies(values, keys), keys, ["value"], ["n_values"])
-    boxes = aggregate(ranked, keys, **{name: ranked_quantile(share) for name, share in QUARTILES.items()})
-    fenced = lookup(project(ranked, *keys, "value", "n_values"), project(boxes, "*", **FENCE_COLUMNS), keys)
+    """Quartiles, whiskers and outlier counts of ``value`` in each group. Keys must not be null."""
     return aggregate(
-        fenced,
+        lookup(values, project(group_summaries(values, keys), *keys, *QUARTILES, **FENCE_COLUMNS), keys),
         keys,
-        n_values="sum(n_values)",
+        n_values="count(value)",
         **{name: f"max({name})" for name in QUARTILES},
         whisker_low="least(max(q1), min(IF(value >= lower_fence, value, NULL)))",
         whisker_high="greatest(max(q3), max(IF(value <= upper_fence, value, NULL)))",
-        n_below="sum(IF(value < lower_fence, n_values, 0))",
-        n_above="sum(IF(value > upper_fence, n_values, 0))",
+        n_below="count_if(value < lower_fence)",
+        n_above="count_if(value > upper_fence)",
     )
 
 
@@ -147,7 +125,7 @@ def equal_bins(rows: DataFrame, histograms: Sequence[tuple[str, int]]) -> DataFr
     low = _per_plot(r.low - (0 if r.width else 0.5) if r.n_values else None for r in ranges)
     width = _per_plot(r.width or 1.0 for r in ranges)
 
-    # Adding half a billionth rounds to 9 decimals first, so a value on an edge opens its bin.
+    # Adding half a billionth amounts to rounding at 9 decimals, so a value on an edge opens its bin.
     position = f"{n_bins} * (value - {low}) / {width} + 5e-10"
     binned = project(
         _plotted_values(rows, columns), "plot_no", bin_no=f"least(CAST({position} AS INT), {n_bins} - 1)"

@@ -1,32 +1,42 @@
 """Exact quantiles that never gather a column's values in one place.
 
-Spark's ``percentile`` merges every distinct value of a group into one task's memory. Here values are
-counted first, which shrinks clinical data to a few thousand rows however large it is, and the counts
-are ranked by :func:`running_totals`, which spreads them out if they are many after all.
+Spark's ``percentile`` merges every distinct value of a group into one task's memory. Here a first pass
+counts values into narrow buckets and notes each one's extremes, so only counts are shuffled. For
+readings of limited precision, the bucket with a wanted rank holds a single value, and that settles it.
+Any other wanted bucket is looked into by further passes.
 
-All functions take the numbers in a column ``value`` without NaN. Quantile p lies at position
+All functions take doubles in a column ``value``, finite or null. Quantile p lies at position
 ``(n - 1) * p`` of the n sorted non-null values, interpolated linearly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskprep.frames import aggregate, project, small_table, union_all
 from riskprep.functions.literals import number, number_array
-from riskprep.frames import aggregate, project
+from riskprep.functions.numbers import signed_log
+from riskprep.operators.joins import lookup
 from riskprep.operators.running import running_totals
-from riskprep.runtime import COLLECTED_ROWS
+from riskprep.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 # A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the rows in rank.
 SKETCH_ACCURACY = 10_000
 
+# The first buckets are a thousandth wide on a log scale, so the range of doubles bounds their number.
+_FIRST_BUCKET = f"floor({signed_log('value')} * 1024)"
+_PIECES_PER_BUCKET = 4096
+_BUCKET_SUMMARY = {"n_rows": "count(*)", "n_values": "count(value)", "low": "min(value)", "high": "max(value)"}
+
 
 class Spread(NamedTuple):
     """A group's row count, nulls included, and its quantiles, which are None without values."""
@@ -38,43 +48,48 @@ class Spread(NamedTuple):
 QuantileMethod = Callable[[DataFrame, str, Sequence[float]], dict[Any, Spread]]
 
 
-def value_frequencies(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and distinct value. The null value has its ``n_rows``, but no ``n_values``."""
-    doubles = project(values, *keys, value="CAST(value AS DOUBLE)")
-    return aggregate(doubles, [*keys, "value"], n_rows="count(*)", n_values="count(value)")
-
-
-def ranked_quantile(share: float) -> str:
-    """Aggregate: a quantile from value frequencies that have running totals of ``n_values``."""
-    position = f"(n_values_total - 1) * {number(share)}"
-    below, above = (
-        f"min(IF(n_values_before + n_values > {nearest}({position}), value, NULL))"
-        for nearest in ("floor", "ceil")
-    )
-    weight = f"max({position} - floor({position}))"
-    return f"IF({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
-
+class _Target(NamedTuple):
+    """The value of this rank, from 0, among a group's values from low to high. It is found when they meet."""
 
-def group_quantiles(frequencies: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """One row per group of :func:`value_frequencies`, with ``n_rows`` and the named quantiles."""
-    ranked = running_totals(frequencies, keys, ["value"], ["n_values"])
-    quantiles = {name: ranked_quantile(share) for name, share in shares.items()}
-    return aggregate(ranked, keys, n_rows="sum(n_rows)", **quantiles)
+    low: float
+    high: float
+    rank: int
 
 
 def exact_quantiles(values: DataFrame, key: str, shares: Sequence[float]) -> dict[Any, Spread]:
     """Fetch the quantiles of a fixed, small set of groups, such as the columns of a table.
 
-    A short frequency table is fetched and resolved at once; a long one is ranked on the cluster.
+    Each further pass cuts the buckets that are still in question 4096 times finer.
     """
-    frequencies = value_frequencies(values, [key])
-    limit = COLLECTED_ROWS.of(values.sparkSession)
-    fetched = frequencies.limit(limit + 1).toArrow()
-    if len(fetched) <= limit:
-        return {group: _resolve(counts, shares) for group, counts in fetched.to_pandas().groupby(key)}
-    named = {f"quantile_{index}": share for index, share in enumerate(shares)}
-    groups = group_quantiles(frequencies, [key], named).collect()
-    return {group: Spread(n_rows, quantiles) for group, n_rows, *quantiles in groups}
+    groups = _count_buckets(values, key, _FIRST_BUCKET)
+    positions = {group: _positions(buckets, shares) for group, buckets in groups.items()}
+    targets = {
+        (group, rank): _narrow(groups[group], rank)
+        for group in groups
+        for position in positions[group]
+        for rank in (math.floor(position), math.ceil(position))
+    }
+    while unfound := {wanted: target for wanted, target in targets.items() if target.low < target.high}:
+        finer = _finer_buckets(values, key, {(group, low, high) for (group, _), (low, high, _) in unfound.items()})
+        for (group, rank), target in unfound.items():
+            targets[group, rank] = _narrow(finer[group, target.low, target.high], target.rank)
+
+    def quantile(group: Any, position: float) -> float:
+        below, above = (targets[group, rank].low for rank in (math.floor(position), math.ceil(position)))
+        return below if below == above else below * (1 - position % 1) + above * (position % 1)
+
+    return {
+        group: _spread(buckets, [quantile(group, position) for position in positions[group]], shares)
+        for group, buckets in groups.items()
+    }
+
+
+def rough_quantiles(values: DataFrame, key: str, shares: Sequence[float]) -> dict[Any, Spread]:
+    """Values near the quantiles, from the first pass of :func:`exact_quantiles`. They never vary by run."""
+    return {
+        group: _spread(buckets, [_narrow(buckets, round(place)).high for place in _positions(buckets, shares)], shares)
+        for group, buckets in _count_buckets(values, key, _FIRST_BUCKET).items()
+    }
 
 
 def sketch(value: str, shares: Sequence[float]) -> str:
@@ -83,19 +98,93 @@ def sketch(value: str, shares: Sequence[float]) -> str:
 
 
 def sketched_quantiles(values: DataFrame, key: str, shares: Sequence[float]) -> dict[Any, Spread]:
-    """Like :func:`exact_quantiles`, but estimated, so that no value is ever shuffled."""
-    groups = aggregate(values, [key], n_rows="count(*)", found=sketch("CAST(value AS DOUBLE)", shares))
+    """Like :func:`exact_quantiles`, but estimated to within a known rank, always in one pass."""
+    groups = aggregate(values, [key], n_rows="count(*)", found=sketch("value", shares))
     return {group: Spread(n_rows, found or [None] * len(shares)) for group, n_rows, found in groups.collect()}
 
 
-def _resolve(frequencies: pd.DataFrame, shares: Sequence[float]) -> Spread:
-    n_rows = int(frequencies["n_rows"].sum())
-    present = frequencies.dropna(subset="value").sort_values("value")
-    if present.empty:
-        return Spread(n_rows, [None] * len(shares))
-    values, ends = present["value"].to_numpy(), present["n_values"].to_numpy().cumsum()
-    positions = (ends[-1] - 1) * np.asarray(shares)
-    below = values[ends.searchsorted(np.floor(positions), side="right")]
-    above = values[ends.searchsorted(np.ceil(positions), side="right")]
-    weights = positions % 1
-    return Spread(n_rows, np.where(below == above, below, below * (1 - weights) + above * weights).tolist())
+def group_summaries(values: DataFrame, keys: Sequence[str], shares: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Counts, mean, sample deviation, extremes and the named exact quantiles, for any number of groups.
+
+    Nothing is fetched, and only the values of buckets that are in question get ranked, across the
+    cluster. Keys must not be null.
+    """
+    bucket, group = [*keys, "bucket"], f"PARTITION BY {', '.join(keys)}"
+    bucketed = project(values, *keys, "value", bucket=_FIRST_BUCKET)
+    buckets = project(
+        aggregate(bucketed, bucket, **_BUCKET_SUMMARY, centre="avg(value)", variance="var_pop(value)"),
+        "*",
+        n_before=f"sum(n_values) OVER ({group} ORDER BY bucket) - n_values",
+        n_total=f"sum(n_values) OVER ({group})",
+        mean=f"try_divide(sum(n_values * centre) OVER ({group}), sum(n_values) OVER ({group}))",
+    )
+    is_wanted = " OR ".join(
+        f"({_position(share)} > n_before - 1 AND {_position(share)} < n_before + n_values)" for share in shares.values()
+    )
+    buckets = materialize(project(buckets, "*", in_question=f"low < high AND ({is_wanted})"))
+    unsettled = project(buckets.where("in_question"), *bucket, "n_before", "n_total")
+
+    steps = [project(buckets, "*", value="IF(in_question, NULL, low)", n_through="n_before + n_values")]
+    if not unsettled.isEmpty():
+        inside = lookup(bucketed, unsettled, bucket)
+        counted = aggregate(inside, inside.columns, copies="count(*)")
+        ranked = running_totals(counted, bucket, ["value"], ["copies"])
+        steps.append(project(ranked, *keys, "value", "n_total", n_through="n_before + copies_before + copies"))
+
+    squares = "IF(min(low) = max(high), 0D, sum(n_values * (variance + pow(centre - mean, 2))))"
+    return aggregate(
+        union_all(steps),
+        keys,
+        n_rows="sum(n_rows)",
+        n_values="sum(n_values)",
+        mean_value="max(mean)",
+        std_value=f"sqrt(try_divide({squares}, sum(n_values) - 1))",
+        min_value="min(low)",
+        **{name: _quantile_of_steps(share) for name, share in shares.items()},
+        max_value="max(high)",
+    )
+
+
+def _position(share: float) -> str:
+    return f"(n_total - 1) * {number(share)}"
+
+
+def _quantile_of_steps(share: float) -> str:
+    """Aggregate: a quantile from rows that say how many values lie at or below their own."""
+    position = _position(share)
+    below, above = (f"min(IF(n_through > {nearest}({position}), value, NULL))" for nearest in ("floor", "ceil"))
+    weight = f"max({position} - floor({position}))"
+    return f"IF({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
+
+
+def _finer_buckets(values: DataFrame, key: str, spans: set[tuple[Any, float, float]]) -> dict[Any, pd.DataFrame]:
+    """Count the values of each ``(group, low, high)`` into even pieces."""
+    numbered = dict(enumerate(spans))
+    schema = f"span_no int, {key} {dict(values.dtypes)[key]}, span_low double, span_high double"
+    table = small_table(values.sparkSession, ((span_no, *span) for span_no, span in numbered.items()), schema)
+    inside = values.join(F.broadcast(table), key).where("value >= span_low AND value <= span_high")
+    piece = f"floor((value - span_low) / (span_high - span_low) * {_PIECES_PER_BUCKET})"
+    pieces = _count_buckets(inside, "span_no", piece)
+    return {span: pieces[span_no] for span_no, span in numbered.items()}
+
+
+def _count_buckets(values: DataFrame, key: str, bucket: str) -> dict[Any, pd.DataFrame]:
+    """Per group, the counts and extremes of its buckets in rising order. ``bucket`` must never fall."""
+    buckets = aggregate(project(values, key, "value", bucket=bucket), [key, "bucket"], **_BUCKET_SUMMARY)
+    return dict(iter(buckets.toArrow().to_pandas().sort_values("bucket").groupby(key)))
+
+
+def _positions(buckets: pd.DataFrame, shares: Sequence[float]) -> list[float]:
+    n_values = int(buckets["n_values"].sum())
+    return [(n_values - 1) * float(share) for share in shares] if n_values else []
+
+
+def _narrow(buckets: pd.DataFrame, rank: int) -> _Target:
+    sizes = buckets["n_values"].to_numpy()
+    place = int(np.searchsorted(sizes.cumsum(), rank, side="right"))
+    low, high, rank = float(buckets["low"].iat[place]), float(buckets["high"].iat[place]), rank - sizes[:place].sum()
+    return _Target(high if rank == sizes[place] - 1 else low, low if rank == 0 else high, rank)
+
+
+def _spread(buckets: pd.DataFrame, quantiles: list[float], shares: Sequence[float]) -> Spread:
+    return Spread(int(buckets["n_rows"].sum()), quantiles or [None] * len(shares))

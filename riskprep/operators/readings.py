@@ -10,12 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from riskprep.frames import aggregate, project, union_all
 from riskprep.functions.literals import text
 from riskprep.functions.numbers import is_finite
-from riskprep.frames import aggregate, project, union_all
 from riskprep.operators.joins import lookup
 from riskprep.operators.outliers import FENCE_COLUMNS
-from riskprep.operators.quantiles import group_quantiles, value_frequencies
+from riskprep.operators.quantiles import group_summaries
 from riskprep.runtime import INLINED_ITEMS
 from riskprep.schema import MEASURE_COLUMNS, MEASURES, max_column
 
@@ -82,7 +82,7 @@ def fenced_maxima(readings: DataFrame) -> DataFrame:
     """Each patient's highest reading per measure, with and without that measure's outliers."""
     values = project(readings, "subject_id", "measure_name", value="valuenum")
     measure = ["measure_name"]
-    quartiles = group_quantiles(value_frequencies(values, measure), measure, {"q1": 0.25, "q3": 0.75})
+    quartiles = group_summaries(values, measure, {"q1": 0.25, "q3": 0.75})
     inside = "(value >= lower_fence AND value <= upper_fence)"
     return aggregate(
         lookup(values, project(quartiles, *measure, **FENCE_COLUMNS), measure),

@@ -12,9 +12,12 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
+from riskprep.frames import aggregate, derive, measure, project
 from riskprep.functions.literals import number_array
-from riskprep.frames import aggregate, derive, project
-from riskprep.runtime import ROWS_PER_TASK, materialize_and_measure
+from riskprep.runtime import ROWS_PER_TASK, materialize
+
+# Slices reach their tasks by hash, which evens out only if each task gets several.
+_SLICES_PER_TASK = 16
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -27,17 +30,18 @@ def running_totals(
     ``order`` must tell the rows of a group apart, and its first column must be a number that seldom
     repeats within a group, as after counting by value. Null keys form groups like any others.
     """
-    rows, size = materialize_and_measure(rows, n_rows="count(*)")
-    n_slices = math.ceil(size["n_rows"] / ROWS_PER_TASK.of(rows.sparkSession))
-    if n_slices <= 1:
+    rows = materialize(rows)
+    n_tasks = math.ceil(rows.count() / ROWS_PER_TASK.of(rows.sparkSession))
+    if n_tasks <= 1:
         return project(rows, "*", **_sums_before(keys, order, amounts), **_totals(keys, amounts))
 
+    n_slices = _SLICES_PER_TASK * min(n_tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sliced = derive(
         _with_slice_no(rows, order[0], n_slices),
         slice_no="CAST(coalesce(slice_no, -1) AS INT)",
         group_key=f"struct({', '.join(keys)})",
     )
-    slice_key = ["group_key", "slice_no"]
+    slice_key = ["slice_no", "group_key"]
     carried = project(
         aggregate(sliced, slice_key, **{amount: f"sum({amount})" for amount in amounts}),
         *slice_key,
@@ -81,7 +85,7 @@ def _with_slice_no(rows: DataFrame, column: str, n_slices: int) -> DataFrame:
     """
     shares = number_array(step / n_slices for step in range(1, n_slices))
     estimate = f"percentile_approx(CAST({column} AS DOUBLE), {shares}, {max(1000, 4 * n_slices)})"
-    cuts = aggregate(rows, [], cuts=estimate).first().cuts or [0.0]
+    cuts = measure(rows, cuts=estimate).cuts or [0.0]
     splits = sorted({-math.inf, *cuts, math.inf})
     return Bucketizer(splits=splits, inputCol=column, outputCol="slice_no").transform(rows)
 

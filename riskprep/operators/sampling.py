@@ -11,11 +11,10 @@ from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from riskprep.frames import aggregate, measure, project
 from riskprep.functions.literals import text
-from riskprep.frames import aggregate, project
-from riskprep.runtime import COLLECTED_ROWS, materialize_and_measure
+from riskprep.runtime import COLLECTED_ROWS, materialize
 from riskprep.schema import SPLIT
 
 TEST_SHARE = 0.25
@@ -63,7 +62,7 @@ def sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer."""
     order = draw_order(key, f"{seed}:")
     if size <= COLLECTED_ROWS.of(rows.sparkSession):
-        drawn = project(rows, "*", ticket=order).orderBy(F.expr("ticket")).limit(size)
+        drawn = project(rows, "*", ticket=order).orderBy("ticket").limit(size)
         return drawn.drop("ticket")
     return rows.where(first_drawn(rows, order, lambda _: size))
 
@@ -71,9 +70,10 @@ def sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 def with_balance(rows: DataFrame, key: str, label: str, eligible: str = "true") -> DataFrame:
     """Add ``is_kept``: true for all eligible rows of the smaller class and as many of the larger."""
     classes = [f"({eligible} AND {label} = {value})" for value in (0, 1)]
-    rows, sizes = materialize_and_measure(rows, n_0=f"count_if{classes[0]}", n_1=f"count_if{classes[1]}")
-    smaller, larger = classes if sizes["n_0"] <= sizes["n_1"] else reversed(classes)
-    is_drawn = first_drawn(rows.where(larger), draw_order(key), lambda _: min(sizes.values()))
+    rows = materialize(rows)
+    sizes = measure(rows, n_0=f"count_if{classes[0]}", n_1=f"count_if{classes[1]}")
+    smaller, larger = classes if sizes.n_0 <= sizes.n_1 else reversed(classes)
+    is_drawn = first_drawn(rows.where(larger), draw_order(key), lambda _: min(sizes))
     return project(rows, "*", is_kept=f"{smaller} OR ({larger} AND {is_drawn})")
 
 

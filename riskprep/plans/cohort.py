@@ -10,7 +10,7 @@ from riskprep.frames import aggregate, project
 from riskprep.operators.cohort import admitted, case_codes, labelled_patients, matched_pairs, with_features, with_label
 from riskprep.operators.joins import lookup
 from riskprep.operators.readings import first_day_maxima, maxima, to_readings
-from riskprep.operators.sampling import with_balance
+from riskprep.operators.sampling import with_balance, with_split
 from riskprep.runtime import concurrently, materialize
 from riskprep.schema import (
     EXTRA_MEASURES,
@@ -49,6 +49,11 @@ def balanced_cohort(tables: Tables, extra_measures: Sequence[str] = ()) -> DataF
     return project(cohort, "subject_id", LABEL, *FEATURES, *map(max_column, extra_measures))
 
 
+def split_cohort(cohort: DataFrame) -> DataFrame:
+    """Add ``data_split``. The salt keeps it independent of the draw that balanced the cohort."""
+    return with_split(cohort, "subject_id", salt="split:")
+
+
 def build_balanced_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the training table: one row per patient, with as many controls as heart attack cases.
 

@@ -75,8 +75,8 @@ def evaluate_and_promote(spark: SparkSession, data_dir: str, output_dir: str | N
     if its F1 is more than 0.02 higher. Writes ``evaluation``, and adds the accepted models to
     ``registry`` unless they are there already.
     """
-    models = Tables(spark, data_dir)["saved_models"]
-    return promote(Workspace.open(spark, output_dir), models, split_records(spark, data_dir).where(IS_TEST))
+    tables = Tables(spark, data_dir)
+    return promote(Workspace.open(spark, output_dir), tables["saved_models"], split_records(tables).where(IS_TEST))
 
 
 def promote(workspace: Workspace, models: DataFrame, test: DataFrame) -> DataFrame:

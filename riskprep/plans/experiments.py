@@ -1,4 +1,4 @@
-"""Jobs that try other kinds of model on the curated records.
+"""Jobs that try other kinds of model, on the curated records unless they say otherwise.
 
 All use the usual split and the records labelled 0 or 1, and fit on train rows only. A job for a single
 learner writes ``test_scores``, ``metrics`` and ``model``, which includes its preparation.
@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskprep.frames import project, small_table
+from riskprep.frames import project, small_table, union_all
 from riskprep.learners.adaboost import AdaBoost
 from riskprep.learners.base import Examples, Learner
 from riskprep.learners.bayes import NaiveBayes
@@ -24,14 +24,16 @@ from riskprep.operators.metrics import CONFUSION, RATES, ranking_metrics
 from riskprep.operators.neighbors import nearest_neighbors
 from riskprep.operators.preprocessing import Preprocessor
 from riskprep.operators.sampling import with_split
+from riskprep.plans.cohort import balanced_cohort, split_cohort
 from riskprep.plans.preparation import split_records
 from riskprep.plans.trial import Trial, standard_features
-from riskprep.runtime import concurrently
-from riskprep.schema import HAS_BINARY_LABEL, IS_TEST, IS_TRAIN, KEY, LABEL, SPLIT
+from riskprep.runtime import concurrently, materialize
+from riskprep.schema import EXTRA_MEASURES, HAS_BINARY_LABEL, IS_TEST, IS_TRAIN, KEY, LABEL, NUMERICS, SPLIT, max_column
+from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 
 COMPARED_LEARNERS: Mapping[str, Learner] = {
-    "logistic": LogisticRegression(tolerance=1e-5),
+    "logistic": LogisticRegression(),
     "forest": RandomForest(n_trees=50, max_depth=8),
     "boosted": GradientBoosting(),
     "bayes": NaiveBayes(),
@@ -41,31 +43,31 @@ COMPARED_LEARNERS: Mapping[str, Learner] = {
 
 def train_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a logistic regression as the linear baseline, and give each test row its risk."""
-    trial = Trial.standard(split_records(spark, data_dir), with_categories=True)
+    trial = Trial.standard(split_records(Tables(spark, data_dir)), with_categories=True)
     return trial.publish(trial.fit(LogisticRegression()), Workspace.open(spark, output_dir))
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a linear support vector classifier, and give each test row its margin."""
-    trial = Trial.standard(split_records(spark, data_dir), with_categories=True)
+    trial = Trial.standard(split_records(Tables(spark, data_dir)), with_categories=True)
     return trial.publish(trial.fit(LinearSvm()), Workspace.open(spark, output_dir), "margin")
 
 
 def train_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train Gaussian naive Bayes on the numeric features, and give each test row its log odds."""
-    trial = Trial.standard(split_records(spark, data_dir), with_categories=False)
+    trial = Trial.standard(split_records(Tables(spark, data_dir)), with_categories=False)
     return trial.publish(trial.fit(NaiveBayes()), Workspace.open(spark, output_dir), "log_odds")
 
 
 def train_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a support vector classifier with a Gaussian kernel, and give each test row its margin."""
-    trial = Trial.compact(split_records(spark, data_dir))
+    trial = Trial.compact(split_records(Tables(spark, data_dir)))
     return trial.publish(trial.fit(KernelSvm()), Workspace.open(spark, output_dir), "margin")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train gradient-boosted trees, and give each test row its risk."""
-    trial = Trial.compact(split_records(spark, data_dir))
+    trial = Trial.compact(split_records(Tables(spark, data_dir)))
     return trial.publish(trial.fit(GradientBoosting()), Workspace.open(spark, output_dir))
 
 
@@ -75,13 +77,13 @@ def train_categorical_boosting(spark: SparkSession, data_dir: str, output_dir: s
     While training, a row sees only the labels of rows drawn before it. Test rows and later requests see
     those of the whole train set.
     """
-    trial = Trial.compact(split_records(spark, data_dir), ordered=True)
+    trial = Trial.compact(split_records(Tables(spark, data_dir)), ordered=True)
     return trial.publish(trial.fit(GradientBoosting()), Workspace.open(spark, output_dir))
 
 
 def train_extra_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train extremely randomised trees, and give each test row its risk."""
-    trial = Trial.compact(split_records(spark, data_dir))
+    trial = Trial.compact(split_records(Tables(spark, data_dir)))
     return trial.publish(trial.fit(ExtraTrees()), Workspace.open(spark, output_dir))
 
 
@@ -91,7 +93,7 @@ def train_adaboost(spark: SparkSession, data_dir: str, output_dir: str | None =
     It learns from the train rows of ``transform_features``, filled but unscaled, so that thresholds are
     in each feature's own unit and a clinician can read the ensemble.
     """
-    sets = split_records(spark, data_dir)
+    sets = split_records(Tables(spark, data_dir))
     preprocessor, labelled = Preprocessor.fit(sets.where(IS_TRAIN)), sets.where(HAS_BINARY_LABEL)
     fills, columns = preprocessor.fills, preprocessor.usable_numerics()
     inputs = f"array({', '.join(columns)})"
@@ -115,7 +117,7 @@ def classify_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -
 
     Similarity is Euclidean distance over the scaled numerics of ``transform_features``. The search is exact.
     """
-    preprocessor, features = standard_features(split_records(spark, data_dir))
+    preprocessor, features = standard_features(split_records(Tables(spark, data_dir)))
     patient, position = f"struct({KEY}, {LABEL})", f"array({', '.join(preprocessor.usable_numerics())})"
     found = nearest_neighbors(
         project(features.where(IS_TEST), query_id=patient, position=position),
@@ -141,7 +143,7 @@ def compare_learners(
 
     Writes all ``test_scores``, each learner's metrics and settings to ``comparison``, and the best ``model``.
     """
-    workspace, trial = Workspace.open(spark, output_dir), Trial.compact(split_records(spark, data_dir))
+    workspace, trial = Workspace.open(spark, output_dir), Trial.compact(split_records(Tables(spark, data_dir)))
     fitted = concurrently(spark, *(partial(trial.fit, learner) for learner in learners.values()))
     models = dict(zip(learners, fitted, strict=True))
     scores = workspace.write("test_scores", trial.score_each(models, "learner"))
@@ -162,6 +164,23 @@ def compare_learners(
     return comparison
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show what the nine further measures, such as troponin, would add to the model's eight.
+
+    The same boosted trees are trained on the balanced hospital cohort with and without them. Writes the
+    ``test_scores`` of both, and returns the test metrics of the 'core' and the 'extended' features.
+    """
+    sets = split_cohort(materialize(balanced_cohort(Tables(spark, data_dir), EXTRA_MEASURES)))
+    feature_sets = {"core": NUMERICS, "extended": (*NUMERICS, *map(max_column, EXTRA_MEASURES))}
+
+    def test_scores(name: str) -> DataFrame:
+        trial = Trial.compact(sets, "subject_id", feature_sets[name])
+        return trial.score_each({name: trial.fit(GradientBoosting())}, "feature_set")
+
+    scores = union_all(concurrently(spark, *(partial(test_scores, name) for name in feature_sets)))
+    return ranking_metrics(Workspace.open(spark, output_dir).write("test_scores", scores), ["feature_set"])
+
+
 def tune_boosted_trees(
     spark: SparkSession,
     data_dir: str,
@@ -174,7 +193,7 @@ def tune_boosted_trees(
     A quarter of train is held out for validation. Each depth is fitted once, since a smaller ensemble
     is the start of a larger one. Writes ``candidates``, and the refitted model like any other.
     """
-    workspace, sets = Workspace.open(spark, output_dir), split_records(spark, data_dir)
+    workspace, sets = Workspace.open(spark, output_dir), split_records(Tables(spark, data_dir))
     train = sets.where(f"{IS_TRAIN} AND {HAS_BINARY_LABEL}").drop(SPLIT)
     search, final = concurrently(
         spark, lambda: Trial.compact(with_split(train, KEY, salt="validation:")), lambda: Trial.compact(sets)

@@ -8,9 +8,10 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskprep.frames import aggregate, melt, project, union_all
+from riskprep.frames import aggregate, melt_numbers, project, union_all
 from riskprep.operators import profiling
 from riskprep.operators.outliers import removal_report, sequential_fences, trim
+from riskprep.operators.quantiles import group_summaries
 from riskprep.runtime import concurrently
 from riskprep.schema import CATEGORIES, KEY, LABEL, NUMERICS
 from riskprep.sources.tables import Tables
@@ -43,7 +44,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column: count, mean, spread, extremes and exact quartiles."""
-    return _numeric_summary(Tables(spark, data_dir).records())
+    return _numeric_summary(Tables(spark, data_dir)["curated_records"])
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,12 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the numbers behind each numeric feature's box plot: quartiles, whiskers and outliers."""
-    return _boxes(Tables(spark, data_dir).records())
+    return _boxes(Tables(spark, data_dir)["curated_records"])
 
 
 def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each numeric feature's box plot within each class, to compare cases with controls."""
-    return _boxes_by_class(Tables(spark, data_dir).records())
+    return _boxes_by_class(Tables(spark, data_dir)["curated_records"])
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,16 +137,16 @@ def _shape(records: DataFrame) -> DataFrame:
 
 
 def _numeric_summary(records: DataFrame) -> DataFrame:
-    values = melt(_never_empty(records), profiling.numeric_columns(records))
-    return profiling.describe(values, ["column_name"]).drop("n_rows")
+    values = melt_numbers(_never_empty(records), profiling.numeric_columns(records))
+    return group_summaries(values, ["column_name"]).drop("n_rows")
 
 
 def _boxes(records: DataFrame) -> DataFrame:
-    return profiling.box_plots(melt(_never_empty(records), NUMERICS), ["column_name"])
+    return profiling.box_plots(melt_numbers(_never_empty(records), NUMERICS), ["column_name"])
 
 
 def _boxes_by_class(records: DataFrame) -> DataFrame:
-    values = melt(records.where(f"{LABEL} IS NOT NULL"), NUMERICS, [LABEL])
+    values = melt_numbers(records.where(f"{LABEL} IS NOT NULL"), NUMERICS, [LABEL])
     return profiling.box_plots(values, ["column_name", LABEL])
 
 

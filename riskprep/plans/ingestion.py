@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskprep.frames import derive, project
+from riskprep.frames import derive, measure, project
 from riskprep.operators.deliveries import LINE, inferred_types, typed_lines
 from riskprep.operators.documents import key_census, read_labels, typed_records, value_quality
 from riskprep.operators.sampling import with_split
 from riskprep.operators.validation import header_differences, validate_deliveries
-from riskprep.runtime import observed
 from riskprep.schema import DECLARED_NAMES, FEATURES, KEY, LABEL, RECORD_COLUMNS, SPLIT
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
@@ -114,10 +113,7 @@ def clean_target_labels(spark: SparkSession, data_dir: str, output_dir: str | No
     outcome to ``labels``, and how many were missing or unreadable to ``label_report``.
     """
     workspace = Workspace.open(spark, output_dir)
-    labels, outcomes = observed(
-        read_labels(Tables(spark, data_dir).documents()),
-        **{f"n_{state}": f"count_if(label_state = '{state}')" for state in _LABEL_STATES},
-    )
-    stored = workspace.write("labels", labels)
-    workspace.write_json("label_report", outcomes.get)
+    stored = workspace.write("labels", read_labels(Tables(spark, data_dir).documents()))
+    outcomes = measure(stored, **{f"n_{state}": f"count_if(label_state = '{state}')" for state in _LABEL_STATES})
+    workspace.write_json("label_report", outcomes.asDict())
     return stored.where("label_state = 'usable'").drop("label_state")

@@ -39,9 +39,9 @@ from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 
 
-def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_records(tables: Tables) -> DataFrame:
     """The curated records as stored, with their ``data_split``, which is the same in every job."""
-    return with_split(Tables(spark, data_dir)["curated_records"], KEY)
+    return with_split(tables["curated_records"], KEY)
 
 
 def write_features(
@@ -78,7 +78,7 @@ def split_train_test(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``sets``, with one partition folder for each, and their class counts to ``split_report``.
     """
     workspace = Workspace.open(spark, output_dir)
-    sets = workspace.write("sets", split_records(spark, data_dir), partition_by=SPLIT)
+    sets = workspace.write("sets", split_records(Tables(spark, data_dir)), partition_by=SPLIT)
     workspace.write_json("split_report", _set_sizes(sets))
     return project(sets, KEY, LABEL, SPLIT)
 
@@ -187,7 +187,7 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     Writes the means and deviations to ``standardization``.
     """
-    sets = split_records(spark, data_dir)
+    sets = split_records(Tables(spark, data_dir))
     fitted = fit_moments(sets.where(IS_TRAIN), NUMERICS)
     used = {column: {"mean": moments.mean, "deviation": moments.deviation} for column, moments in fitted.items()}
     Workspace.open(spark, output_dir).write_json("standardization", used)
@@ -205,14 +205,15 @@ def transform_features(
     Refuses records whose columns fail validation. Writes ``features``, ``preprocessor`` and
     ``transformation_report``.
     """
-    columns = Tables(spark, data_dir).as_stored("curated_records").columns
+    tables = Tables(spark, data_dir)
+    columns = tables.as_stored("curated_records").columns
     refuse_if_failed(validate_columns(columns, columns))
-    return write_features(Workspace.open(spark, output_dir), split_records(spark, data_dir), recipe=recipe)
+    return write_features(Workspace.open(spark, output_dir), split_records(tables), recipe=recipe)
 
 
 def transform_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare train and test without trimming, and with every statistic taken from train alone."""
-    sets = split_records(spark, data_dir)
+    sets = split_records(Tables(spark, data_dir))
     return prepare_sets(sets.where(IS_TRAIN), sets.where(IS_TEST), [KEY, SPLIT], LEAK_FREE)[1]
 
 
@@ -249,8 +250,8 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``preprocessor``, and returns its statistics, one per row, as read back from there.
     """
-    workspace = Workspace.open(spark, output_dir)
-    workspace.write_json("preprocessor", Preprocessor.fit(split_records(spark, data_dir).where(IS_TRAIN)).to_dict())
+    workspace, sets = Workspace.open(spark, output_dir), split_records(Tables(spark, data_dir))
+    workspace.write_json("preprocessor", Preprocessor.fit(sets.where(IS_TRAIN)).to_dict())
     saved = Preprocessor.from_dict(workspace.read_json("preprocessor"))
     numbers = [
         *((column, "median", median) for column, median in saved.fills.medians.items()),
@@ -269,8 +270,9 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def prepare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn scoring requests into model features in the training layout, by statistics fitted on train."""
-    preprocessor = Preprocessor.fit(split_records(spark, data_dir).where(IS_TRAIN))
-    requests = project(Tables(spark, data_dir)["score_requests"], "request_id", *FEATURES).distinct()
+    tables = Tables(spark, data_dir)
+    preprocessor = Preprocessor.fit(split_records(tables).where(IS_TRAIN))
+    requests = project(tables["score_requests"], "request_id", *FEATURES).distinct()
     return project(requests, "request_id", **preprocessor.expressions())
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprep.frames import project
-from riskprep.functions.numbers import finite
 from riskprep.operators.cohort import with_features
 from riskprep.operators.drift import distribution_gaps
 from riskprep.operators.timelines import daily_features
@@ -73,10 +72,5 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Per numeric feature it gives both means and the largest gap between the two distributions.
     """
     tables = Tables(spark, data_dir)
-    requests = project(
-        tables["score_requests"],
-        "request_id",
-        month_start="trunc(CAST(sent_at AS DATE), 'month')",
-        **{column: finite(column) for column in NUMERICS},
-    )
-    return distribution_gaps(requests.dropDuplicates(["request_id"]), tables.records(), "month_start", NUMERICS)
+    dated = project(tables["score_requests"], "request_id", *NUMERICS, month_start="trunc(date(sent_at), 'month')")
+    return distribution_gaps(dated.distinct(), tables["curated_records"], "month_start", NUMERICS)

@@ -7,13 +7,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskprep.frames import aggregate, derive, project, union_all
+from riskprep.frames import aggregate, derive, measure, project, union_all
 from riskprep.functions.literals import text
 from riskprep.functions.numbers import finite, is_finite, pearson
 from riskprep.operators.cohort import labelled_patients
 from riskprep.operators.integrity import integrity_counts
-from riskprep.operators.profiling import describe, sketch_columns
-from riskprep.operators.quantiles import sketch
+from riskprep.operators.profiling import sketch_columns
+from riskprep.operators.quantiles import group_summaries, sketch
 from riskprep.operators.readings import fenced_maxima, to_readings
 from riskprep.plans.cohort import readings
 from riskprep.runtime import concurrently
@@ -88,7 +88,7 @@ def describe_event_items(spark: SparkSession, data_dir: str) -> DataFrame:
     values = union_all(
         project(tables[name], "itemid", table_name=text(name), value=finite("valuenum")) for name in EVENT_TABLES
     )
-    summary = describe(values, ["table_name", "itemid"])
+    summary = group_summaries(values, ["table_name", "itemid"])
     labelled = summary.join(project(tables["d_items"], "itemid", "item_label"), "itemid", "left")
     return project(labelled, "table_name", "itemid", "item_label", *summary.columns[2:])
 
@@ -164,7 +164,7 @@ def _plan_increments(workspace: Workspace, events: DataFrame, n_increments: int)
     """
     plan = workspace.read_json("increments") if workspace.has("increments") else {"end": None, "conditions": []}
     fresh = events.where(f"storetime >= {plan['end']}") if plan["end"] else events
-    start, end = aggregate(fresh, [], earliest="min(storetime)", latest="max(storetime)").first()
+    start, end = measure(fresh, earliest="min(storetime)", latest="max(storetime)")
     if start is None:
         plan["conditions"].append("storetime IS NULL")
     else:

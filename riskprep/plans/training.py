@@ -7,18 +7,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskprep.errors import ModelRejected
-from riskprep.frames import aggregate, derive, project
+from riskprep.frames import derive, measure, project
 from riskprep.learners.base import Examples
 from riskprep.learners.ensembles import RandomForest
 from riskprep.learners.model import RiskModel
 from riskprep.operators.metrics import metrics_report
 from riskprep.operators.preprocessing import LEAK_FREE, STANDARD, Recipe
-from riskprep.operators.sampling import with_split
 from riskprep.operators.validation import refuse_if_failed, validate_columns
-from riskprep.plans.cohort import balanced_cohort
+from riskprep.plans.cohort import balanced_cohort, split_cohort
 from riskprep.plans.evaluation import promote
 from riskprep.plans.ingestion import ingest
 from riskprep.plans.preparation import load_features, split_records, transform_features, write_features
+from riskprep.runtime import on_all_cores
 from riskprep.schema import HAS_BINARY_LABEL, IS_TEST, IS_TRAIN, KEY, LABEL, SPLIT
 from riskprep.sources.registry import Registry, forest_inputs, model_row, newest_model_id
 from riskprep.sources.tables import Tables
@@ -82,28 +82,27 @@ def source_to_model_run(
 
 
 def retrain_and_promote(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: RandomForest = PRODUCTION_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    forest: RandomForest = PRODUCTION_FOREST,
 ) -> DataFrame:
     """Train a new forest on the curated records, and let it challenge the live model.
 
     The champion is the live model of the output folder's ``registry``, or the newest saved model while
     that is empty. The rule and the report are those of ``evaluate_and_promote``.
     """
-    workspace = Workspace.open(spark, output_dir)
-    run, registry = workspace.for_run(), Registry(workspace)
+    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, output_dir)
+    run, registry = workspace.for_run(run_id), Registry(workspace)
     train_forest(spark, data_dir, run.root, forest)
     trees = RiskModel.from_dict(run.read_json("model")).classifier
 
-    known = registry.models() if registry.published_ids() else Tables(spark, data_dir)["saved_models"]
+    known = registry.models() if registry.published_ids() else tables["saved_models"]
     champion_id, now = newest_model_id(known), datetime.now(UTC).replace(tzinfo=None)
     challenger = model_row(spark, champion_id + 1, now, load_features(run)[0], trees)
     contestants = run.write("contestants", known.where(f"model_id = {champion_id}L").union(challenger))
-    return promote(workspace, contestants, split_records(spark, data_dir).where(IS_TEST))
-
-
-def split_cohort(cohort: DataFrame) -> DataFrame:
-    """Add ``data_split``. The salt keeps it independent of the draw that balanced the cohort."""
-    return with_split(cohort, "subject_id", salt="split:")
+    return promote(workspace, contestants, split_records(tables).where(IS_TEST))
 
 
 def _finish_run(
@@ -125,8 +124,8 @@ def _train_and_save(workspace: Workspace, key: str, forest: RandomForest, min_ac
     trees = forest.fit(Examples.of(features.where(IS_TRAIN), key, inputs))
     model = RiskModel(preprocessor.expressions(), inputs, trees, vars(forest))
 
-    scores = workspace.write("scores", model.score_prepared(features, key, SPLIT, LABEL))
-    accuracy = aggregate(scores.where(IS_TRAIN), [], accuracy=f"avg(int(prediction = {LABEL}))").first().accuracy
+    scores = workspace.write("scores", model.score_prepared(on_all_cores(features), key, SPLIT, LABEL))
+    accuracy = measure(scores.where(IS_TRAIN), accuracy=f"avg(int(prediction = {LABEL}))").accuracy
     if accuracy < min_accuracy:
         raise ModelRejected(f"Train accuracy {accuracy:.4f} is below the required {min_accuracy}.")
     test_metrics = metrics_report(project(scores.where(IS_TEST), LABEL, "prediction", score="risk_score"))

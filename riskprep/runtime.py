@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-ROWS_PER_TASK = Limit("spark.riskprep.rowsPerTask", 1_000_000)
+ROWS_PER_TASK = Limit("spark.riskprep.rowsPerTask", 500_000)
 COLLECTED_ROWS = Limit("spark.riskprep.maxCollectedRows", 100_000)
 BROADCAST_BYTES = Limit("spark.riskprep.maxBroadcastBytes", 64 << 20)
 INLINED_ITEMS = Limit("spark.riskprep.maxInlinedItems", 256)
@@ -52,25 +51,12 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskprep/{purpose}-{uuid.uuid4().hex}"
 
 
-def observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that the next action computes on the side, saving a pass."""
-    observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
-    return rows.observe(observation, *aggregates), observation
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize rows and evaluate SQL aggregates over them in the same pass."""
-    rows, observation = observed(rows, **metrics)
-    return materialize(rows), observation.get
-
-
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that would leave most cores idle, ahead of costly work per row.
 

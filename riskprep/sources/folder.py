@@ -12,6 +12,7 @@ class Folder:
     """Lists a folder and reads and adds small files in it. It never removes or replaces one."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -97,9 +97,6 @@ class Registry:
     def models(self) -> DataFrame:
         return self.workspace.read_appended(self.name)
 
-    def live_model(self) -> RiskModel:
-        return load_model(self.models())
-
     def publish(self, models: DataFrame, ids: Sequence[int]) -> None:
         """Add those of the given models that are not published yet, all in one step."""
         if new_ids := sorted(set(ids) - set(self.published_ids())):

@@ -1,10 +1,10 @@
 """The output folder of a job.
 
-Outputs are replaced by adding a version, never by overwriting: ``<root>/<name>/v00001/`` holds a
-table's files and ``<root>/<name>/v00001.json``, written last, marks the version as complete. Readers
-take the newest complete version. A job that stops halfway thus leaves the last output readable, a
-restarted job can tell what is finished, and no job ever deletes anything. Each name has one writer
-at a time.
+Outputs are replaced by adding a version, never by overwriting: ``<root>/<name>/version=1/`` holds a
+table's files, and ``<root>/<name>/version=1.json``, written last, marks the version as complete.
+Readers take the newest complete version. A job that stops halfway thus leaves the last output
+readable, a restarted job can tell what is finished, and no job ever deletes anything. Each name has
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from riskprep.runtime import new_shared_path
 from riskprep.sources.folder import Folder
 
-_VERSION = re.compile(r"v(\d+)(\.json)?")
+_VERSION = re.compile(r"version=(\d+)(\.json)?")
 
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 # Spark trims CSV cells on the way out unless it is told not to.
@@ -52,7 +52,7 @@ class Workspace:
         return Workspace(self.spark, self.path(f"runs/{run_id}"))
 
     def path(self, name: str, version: int | None = None) -> str:
-        return f"{self.root}/{name}" if version is None else f"{self.root}/{name}/v{version:05d}"
+        return f"{self.root}/{name}" if version is None else f"{self.root}/{name}/version={version}"
 
     def versions(self, name: str) -> list[int]:
         """The complete versions of an output, oldest first."""
@@ -99,7 +99,7 @@ class Workspace:
         self._complete(name, self._next_version(name), document)
 
     def read_json(self, name: str, version: int | None = None) -> Any:
-        return json.loads(self._folder(name).read_text(f"v{version or self._newest(name):05d}.json"))
+        return json.loads(self._folder(name).read_text(f"version={version or self._newest(name)}.json"))
 
     def json_once(self, name: str, build: Callable[[], Any]) -> Any:
         """A document as stored, building and writing it first unless an earlier attempt did."""
@@ -123,11 +123,13 @@ class Workspace:
         return 1 + max((int(entry[1]) for entry in self._entries(name)), default=0)
 
     def _complete(self, name: str, version: int, document: Any) -> None:
-        self._folder(name).add_text(f"v{version:05d}.json", json.dumps(document))
+        self._folder(name).add_text(f"version={version}.json", json.dumps(document))
 
     def _load(self, name: str, versions: Sequence[int], manifest: Mapping[str, Any]) -> DataFrame:
         paths = [self.path(name, version) for version in versions]
         schema = StructType.fromJson(manifest["schema"])
-        options = _READ_OPTIONS.get(manifest["format"], {})
+        options = dict(_READ_OPTIONS.get(manifest["format"], {}))
+        if len(paths) > 1:
+            options["basePath"] = self.path(name)
         rows = self.spark.read.load(paths, manifest["format"], schema, **options)
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)

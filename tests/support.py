@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import uuid
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -15,9 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskprep.sources.folder import Folder
 from riskprep.sources.tables import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(output: str, after: int = 0, once_published: bool = False):
+    """Stop a job as it publishes an output, having let ``after`` earlier versions of it through.
+
+    The data files are written by then. The version is complete only with ``once_published``.
+    """
+    add_text, n_passed = Folder.add_text, count()
+
+    def add_or_stop(folder: Folder, name: str, content: str) -> None:
+        must_stop = folder.path.endswith(f"/{output}") and next(n_passed) >= after
+        if once_published or not must_stop:
+            add_text(folder, name, content)
+        if must_stop:
+            raise Stopped
+
+    with patch.object(Folder, "add_text", add_or_stop):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict):
     """Change session settings for the length of a block."""
