@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data-dir", required=True, help="the folder with the input tables")
     parser.add_argument("--output-dir", help="the folder to write to; by default a new one in spark.checkpoint.dir")
     parser.add_argument("--run-id", help="the name of the run to start or resume")
+    parser.add_argument("--registry-dir", help="the output folder of a promotion, to score with its live model")
     parser.add_argument("--delivery-id", type=int, help="the one delivery to transform")
     parser.add_argument(
         "--every",

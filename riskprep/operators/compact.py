@@ -23,8 +23,9 @@ from riskprep.schema import CATEGORIES, LABEL, NUMERICS
 
 # A category's share of cases is drawn toward the overall share as if by this many extra rows.
 PRIOR_ROWS = 20
-# Levels beyond this many of a column's commonest are treated like unseen ones.
-KNOWN_LEVELS = 512
+# A level with a smaller share of the train rows gets the overall share, like an unseen one. A column
+# therefore has at most 2,000 levels of its own, however many spellings it holds.
+MIN_LEVEL_SHARE = 0.0005
 
 _PERCENTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
@@ -40,11 +41,10 @@ class CompactPreparation:
     @classmethod
     def fit(cls, train: DataFrame, numerics: Sequence[str] = NUMERICS) -> CompactPreparation:
         """Fit on rows with a label of 0 or 1."""
-        spreads, levels, prior = concurrently(
+        spreads, (prior, levels) = concurrently(
             train.sparkSession,
             lambda: exact_quantiles(melt_numbers(train, numerics), "column_name", _PERCENTILES),
-            lambda: _commonest_levels(train),
-            lambda: measure(train, prior=f"coalesce(avg({LABEL}), 0D)").prior,
+            lambda: _label_statistics(train),
         )
         numbers = {name: _tamed(name, *spreads[name].quantiles) if spreads else "0D" for name in numerics}
         categories = {
@@ -82,11 +82,12 @@ def _tamed(column: str, low: float | None, q1: float, median: float, q3: float,
     return rescale(signed_log(clipped), log_median, log_q3 - log_q1)
 
 
-def _commonest_levels(train: DataFrame) -> list[Row]:
+def _label_statistics(train: DataFrame) -> tuple[float, list[Row]]:
+    """The overall share of cases, and the rows and cases of every level that is not rare."""
+    n_rows, prior = measure(train, n_rows="count(*)", prior=f"coalesce(avg({LABEL}), 0D)")
     values = melt(train, CATEGORIES, [LABEL])
-    counts = aggregate(values, ["column_name", "value"], n_rows="count(*)", n_cases=f"sum({LABEL})")
-    ranked = project(counts, "*", rank="row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value)")
-    return ranked.where(f"rank <= {KNOWN_LEVELS}").collect()
+    levels = aggregate(values, ["column_name", "value"], n_rows="count(*)", n_cases=f"sum({LABEL})")
+    return prior, levels.where(f"n_rows >= {number(n_rows * MIN_LEVEL_SHARE)}").collect()
 
 
 def _share_lookup(column: str, levels: Sequence[Row], prior: float) -> str:

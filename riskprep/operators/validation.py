@@ -12,10 +12,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from riskprep.errors import ValidationError
-from riskprep.frames import aggregate, project
+from riskprep.frames import aggregate, measure, project
 from riskprep.functions.literals import text, text_array
 from riskprep.operators.deliveries import FILE, file_summaries
-from riskprep.schema import DECLARED_NAMES, FEATURES, ROLES
+from riskprep.schema import DECLARED_NAMES, FEATURES, IS_TRAIN, ROLES, SPLIT
 
 # What a failed check of each set adds to the report's message.
 MESSAGES = {
@@ -34,6 +34,18 @@ def validate_columns(train: Sequence[str], test: Sequence[str]) -> dict[str, Any
     return {"validation_status": not failed, "message": message, "missing_features": missing}
 
 
+def validate_sets(sets: DataFrame, essential: Sequence[str]) -> dict[str, Any]:
+    """The report for rows with a ``data_split``, with how many train rows have each feature.
+
+    Typed rows have a column even for a key that no document had, so an ``essential`` column also counts
+    as missing if train has no value in it.
+    """
+    columns = sets.drop(SPLIT).columns
+    n_filled = measure(sets.where(IS_TRAIN), **{column: f"count({column})" for column in columns}).asDict()
+    in_train = [column for column in columns if n_filled[column] or column not in essential]
+    return validate_columns(in_train, columns) | {"n_filled_in_train": n_filled}
+
+
 def refuse_if_failed(report: Mapping[str, Any]) -> None:
     if not report["validation_status"]:
         raise ValidationError(report["message"])

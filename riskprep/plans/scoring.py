@@ -11,19 +11,22 @@ from riskprep.operators.drift import distribution_gaps
 from riskprep.operators.timelines import daily_features
 from riskprep.plans.cohort import candidates, readings
 from riskprep.schema import FEATURES, LABEL, NUMERICS
-from riskprep.sources.registry import load_model, newest_model_id
+from riskprep.sources.registry import load_model, newest_model_id, serving_models
 from riskprep.sources.tables import Tables, require_columns
 from riskprep.sources.workspace import Workspace
 
 
-def predict_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Score raw requests with the newest saved model and the preprocessing saved with it.
 
     Every request gets one score, however often it was sent and whatever values it lacks. Fails if the
-    requests lack a feature column. Writes ``predictions``.
+    requests lack a feature column. Writes ``predictions``. With the output folder of a promotion as
+    ``registry_dir``, its live model is used instead.
     """
     tables = Tables(spark, data_dir)
-    requests, models = tables.as_stored("score_requests"), tables["saved_models"]
+    requests, models = tables.as_stored("score_requests"), serving_models(tables, registry_dir)
     require_columns(requests, ["request_id", *FEATURES], "score_requests")
     model_id = newest_model_id(models)
     # Retries are dropped after scoring, when a row is down to a few bytes.

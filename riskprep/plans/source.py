@@ -150,9 +150,9 @@ def merge_patient_maxima(
         last_time="charttime",
     )
     stored = MergeTable(workspace, "patient_maxima", ["subject_id", "measure_name"], _MAXIMA_RULES, fold_every=1)
-    for increment_no, condition in enumerate(_plan_increments(workspace, events, n_increments)):
-        if not stored.has_merged(increment_no):
-            stored.merge(increment_no, aggregate(events.where(condition), stored.keys, **_MAXIMA_RULES))
+    n_merged = stored.last_merged() + 1 if stored.exists() else 0
+    for increment_no, condition in enumerate(_plan_increments(workspace, events, n_increments)[n_merged:], n_merged):
+        stored.merge(increment_no, aggregate(events.where(condition), stored.keys, **_MAXIMA_RULES))
     return stored.read()
 
 

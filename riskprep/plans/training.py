@@ -13,7 +13,7 @@ from riskprep.learners.ensembles import RandomForest
 from riskprep.learners.model import RiskModel
 from riskprep.operators.metrics import metrics_report
 from riskprep.operators.preprocessing import LEAK_FREE, STANDARD, Recipe
-from riskprep.operators.validation import refuse_if_failed, validate_columns
+from riskprep.operators.validation import refuse_if_failed, validate_sets
 from riskprep.plans.cohort import balanced_cohort, split_cohort
 from riskprep.plans.evaluation import promote
 from riskprep.plans.ingestion import ingest
@@ -109,8 +109,7 @@ def _finish_run(
     run: Workspace, sets: DataFrame, key: str, recipe: Recipe, forest: RandomForest, min_accuracy: float
 ) -> DataFrame:
     """Validate, transform and train, skipping the stages that are finished."""
-    columns = sets.drop(SPLIT).columns
-    refuse_if_failed(run.json_once("validation_report", lambda: validate_columns(columns, columns)))
+    refuse_if_failed(run.json_once("validation_report", lambda: validate_sets(sets, recipe.trimmed)))
     if not run.has("transformation_report"):
         write_features(run, sets, [key], recipe)
     scores = run.read("scores") if run.has("model") else _train_and_save(run, key, forest, min_accuracy)

@@ -31,9 +31,12 @@ class MergeTable:
     def exists(self) -> bool:
         return self.workspace.has(self.name)
 
+    def last_merged(self) -> int | None:
+        """The number of the newest increment in the table. Increments are merged in rising order."""
+        return self.workspace.notes(self.name)["increment_no"] if self.exists() else None
+
     def has_merged(self, increment_no: int) -> bool:
-        """Whether an increment is in the table. Increments are merged in rising order."""
-        return self.exists() and increment_no <= self.workspace.notes(self.name)["increment_no"]
+        return (last := self.last_merged()) is not None and increment_no <= last
 
     def merge(self, increment_no: int, rows: DataFrame) -> None:
         """Merge rows that hold each key once, unless that increment is merged already."""

@@ -25,7 +25,7 @@ from riskprep.learners.trees import Forest
 from riskprep.operators.encoding import dummy_levels
 from riskprep.operators.preprocessing import Preprocessor
 from riskprep.schema import FEATURES
-from riskprep.sources.tables import SCHEMAS
+from riskprep.sources.tables import SCHEMAS, Tables
 from riskprep.sources.workspace import Workspace
 
 
@@ -103,6 +103,11 @@ class Registry:
             self.workspace.write(self.name, models.where(f"model_id IN ({', '.join(map(str, new_ids))})"))
 
 
+def serving_models(tables: Tables, registry_dir: str | None) -> DataFrame:
+    """The models that were published to this output folder, or without one the ``saved_models``."""
+    return Registry(Workspace.open(tables.spark, registry_dir)).models() if registry_dir else tables["saved_models"]
+
+
 def _input_expression(spec: Mapping[str, Any]) -> str:
     column, fill_number = spec["column_name"], number(spec["fill_number"])
     if column not in FEATURES:
@@ -110,8 +115,7 @@ def _input_expression(spec: Mapping[str, Any]) -> str:
     filled_text = f"coalesce({column}, {text(spec['fill_text'])})"
     match spec["input_kind"]:
         case "scaled":
-            filled = f"coalesce({finite(column)}, {fill_number})"
-            return rescale(filled, spec["scale_min"], spec["scale_max"] - spec["scale_min"])
+            return rescale(finite(column, fill_number), spec["scale_min"], spec["scale_max"] - spec["scale_min"])
         case "gender":
             return gender_code(filled_text)
         case "year":

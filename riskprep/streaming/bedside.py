@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskprep.frames import aggregate, project, union_all
 from riskprep.functions.literals import number
-from riskprep.operators.joins import lookup
+from riskprep.operators.joins import LookupTable
 from riskprep.operators.readings import maxima, to_readings
 from riskprep.operators.timelines import stay_starts, turning_point_features, turning_points
 from riskprep.runtime import materialize
@@ -100,11 +100,11 @@ def stream_early_warning(
     history = MergeTable(workspace, "turning_points", ["subject_id", "charttime"], _KEEP_HIGHEST)
 
     def reassess(readings: DataFrame, batch_no: int) -> DataFrame:
-        patients, admissions = tables["patients"], tables["admissions"]
         arrived = materialize(maxima(readings, history.keys))
-        earlier = union_all([stay_starts(admissions), *([history.read()] if history.exists() else [])])
-        of_touched = lookup(earlier, project(arrived, "subject_id").distinct(), ["subject_id"], "semi")
-        points = materialize(turning_points(union_all([arrived, of_touched])))
+        touched = LookupTable(project(arrived, "subject_id").distinct(), ["subject_id"])
+        patients, admissions = (touched.join(tables[name], "semi") for name in ("patients", "admissions"))
+        earlier = [touched.join(history.read(), "semi")] if history.exists() else []
+        points = materialize(turning_points(union_all([arrived, stay_starts(admissions), *earlier])))
         history.merge(batch_no, points.drop("admittime"))
 
         scored = model.score(turning_point_features(points, patients, admissions), *history.keys)

@@ -10,7 +10,7 @@ from riskprep.plans.ingestion import sorted_documents
 from riskprep.runtime import concurrently
 from riskprep.schema import CATEGORIES, FEATURES, KEY, LABEL, NUMERICS
 from riskprep.sources.merge_table import MergeTable
-from riskprep.sources.registry import load_model, newest_model_id
+from riskprep.sources.registry import load_model, newest_model_id, serving_models
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 from riskprep.streaming.baselines import frozen_fences
@@ -32,16 +32,20 @@ def stream_ingest_documents(
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score requests as they arrive, answering each once however far apart its retries are.
 
-    The newest saved model is loaded once, at the start. Appends to ``request_scores``.
+    The model is chosen as in ``predict_batch`` and loaded once, at the start. Appends to ``request_scores``.
     """
     tables = Tables(spark, data_dir)
-    model_id = newest_model_id(tables["saved_models"])
-    requests = tables.stream("score_requests", pace.files_per_batch)
-    scored = load_model(tables["saved_models"], model_id).score(requests, "request_id", "sent_at")
+    models = serving_models(tables, registry_dir)
+    model_id, requests = newest_model_id(models), tables.stream("score_requests", pace.files_per_batch)
+    scored = load_model(models, model_id).score(requests, "request_id", "sent_at")
     answers = project(scored, "request_id", "sent_at", f"{model_id}L AS model_id", "risk_score", "prediction")
     workspace = Workspace.open(spark, output_dir)
     return append_to_table(answers.dropDuplicates(["request_id"]), workspace, "request_scores", pace)

@@ -30,7 +30,7 @@ def medium_data() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory) -> str:
+def awkward_data(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     for table, rows in awkward_tables().items():
         add_rows(folder, table, rows[::2])
@@ -39,7 +39,7 @@ def awkward_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_data(tmp_path_factory) -> str:
+def empty_data(spark, tmp_path_factory) -> str:
     """Only the item dictionary and the models have rows."""
     folder, tables = tmp_path_factory.mktemp("empty"), awkward_tables()
     for table in SCHEMAS:
@@ -47,6 +47,18 @@ def empty_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def degenerate_data(spark, tmp_path_factory) -> str:
+    """Some columns of the curated records are constant, and some have no value at all."""
+    folder, tables = tmp_path_factory.mktemp("degenerate"), awkward_tables()
+    for record in tables["curated_records"]:
+        record.update(glucose_max=0.1, anchor_age=None, race=None, insurance="only", anchor_year_group=None)
+    for table, rows in tables.items():
+        add_rows(folder, table, rows[::2])
+        add_rows(folder, table, rows[1::2])
+    return str(folder)
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     """A folder for the tables that one test builds."""

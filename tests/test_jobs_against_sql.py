@@ -87,6 +87,9 @@ JOBS = {
     bedside.stream_early_warning: bedside_sql.FIRST_WARNINGS,
 }
 
+# The jobs that fit statistics to the curated records.
+RECORD_JOBS = [job for job, sql in JOBS.items() if "curated_records" in sql]
+
 
 def job_name(job) -> str:
     return job.__name__
@@ -106,3 +109,8 @@ def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_data, jo
 @pytest.mark.parametrize("job", [job for job in JOBS if job is not experiments.train_naive_bayes], ids=job_name)
 def test_on_empty_tables(spark, empty_data, job):
     assert_matches_sql(job(spark, empty_data), JOBS[job], empty_data)
+
+
+@pytest.mark.parametrize("job", RECORD_JOBS, ids=job_name)
+def test_on_constant_and_empty_columns(spark, degenerate_data, job):
+    assert_matches_sql(job(spark, degenerate_data), JOBS[job], degenerate_data)

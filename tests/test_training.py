@@ -7,9 +7,8 @@ import pytest
 from riskprep.errors import ModelRejected, ValidationError
 from riskprep.learners.ensembles import RandomForest
 from riskprep.learners.model import RiskModel
-from riskprep.plans import cohort_sql, experiments, ingestion, ingestion_sql, preparation, preparation_sql, training
+from riskprep.plans import cohort_sql, experiments, ingestion_sql, preparation, preparation_sql, scoring, training
 from riskprep.schema import NUMERICS
-from riskprep.sources.registry import Registry, load_model
 from riskprep.sources.tables import Tables
 from tests.support import Stopped, add_rows, assert_same_rows, auc, run_sql, stopping_at, table_rows
 
@@ -156,13 +155,14 @@ def test_a_stopped_run_resumes_without_redoing_stages(spark, medium_data, worksp
         assert len(workspace.for_run("nightly").versions(stage)) == 1
 
 
-def test_a_run_stops_before_transformation_if_validation_fails(spark, small_data, workspace):
-    run = workspace.for_run("broken")
-    run.write("sets", ingestion.ingest_collection(spark, small_data).drop("race"))
-    with pytest.raises(ValidationError):
-        training.training_run(spark, small_data, workspace.root, "broken")
-    assert run.read_json("validation_report")["missing_features"]["train"] == ["race"]
-    assert not run.has("features")
+def test_a_run_stops_before_transformation_if_a_key_was_renamed(spark, small_data, data_dir, workspace):
+    documents = table_rows(small_data, "curated_documents")
+    renamed = [{**row, "doc_json": row["doc_json"].replace("HR_max", "pulse_max")} for row in documents]
+    add_rows(data_dir, "curated_documents", renamed)
+    with pytest.raises(ValidationError, match="Columns are missing in training dataframe."):
+        training.training_run(spark, data_dir, workspace.root, "broken")
+    assert workspace.for_run("broken").read_json("validation_report")["missing_features"]["train"] == ["hr_max"]
+    assert not workspace.for_run("broken").has("features")
 
 
 def test_a_resumed_source_run_does_not_need_the_source(spark, small_data, data_dir, workspace):
@@ -186,7 +186,7 @@ def test_a_promoted_forest_scores_the_same_from_the_registry(spark, small_data,
     assert {row.model_id: row.is_live for row in first} == {40: False, 41: True}
     assert {row.model_id: row.is_live for row in second} == {41: True, 42: False}
     trained = RiskModel.from_dict(workspace.for_run("first").read_json("model"))
-    published = load_model(Registry(workspace).models())
     for folder in (small_data, awkward_data):
-        answers = [model.score(Tables(spark, folder)["score_requests"], "request_id") for model in (trained, published)]
-        assert_same_rows(answers[0].toArrow(), answers[1].toArrow())
+        published = scoring.predict_batch(spark, folder, registry_dir=workspace.root).drop("model_id")
+        direct = trained.score(Tables(spark, folder)["score_requests"], "request_id").distinct()
+        assert_same_rows(published.toArrow(), direct.toArrow())
