@@ -62,6 +62,22 @@ def metrics_report(predictions: DataFrame) -> dict[str, float | None]:
     return found[0].asDict() if found else {}
 
 
+def calibration_bands(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each tenth of the score range that has rows, their mean ``score`` and their share of cases.
+
+    Band 0 starts at a score of 0, and band 9 includes a score of 1.
+    """
+    banded = project(scores, "*", band_no="CAST(least(greatest(score, 0D) * 10, 9D) AS INT)")
+    return aggregate(
+        banded,
+        [*keys, "band_no"],
+        n_rows="count(*)",
+        mean_score="avg(score)",
+        case_share=f"avg({LABEL})",
+        squared_error=f"avg(pow(score - {LABEL}, 2))",
+    )
+
+
 def sketched_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Class sizes and an estimate of the AUC of ``score``, without ranking the scores.
 

@@ -8,11 +8,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskprep.frames import melt, project, small_table
+from riskprep.frames import derive, melt, project, small_table
+from riskprep.functions.literals import text_array
 from riskprep.functions.numbers import is_finite
-from riskprep.operators.metrics import confusion_metrics, ranking_metrics, sketched_auc, sweep_thresholds
+from riskprep.operators.metrics import (
+    calibration_bands,
+    confusion_metrics,
+    ranking_metrics,
+    sketched_auc,
+    sweep_thresholds,
+)
 from riskprep.plans.preparation import split_records
-from riskprep.runtime import concurrently
+from riskprep.runtime import concurrently, on_all_cores
 from riskprep.schema import CATEGORIES, FEATURES, HAS_BINARY_LABEL, IS_TEST, LABEL
 from riskprep.sources.registry import Registry, load_model, model_ids
 from riskprep.sources.tables import Tables
@@ -59,6 +66,28 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_thresholds(_logged_examples(spark, data_dir), ["run_name"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each experiment's scores can be read as chances, as a doctor would read them.
+
+    In a well calibrated experiment, each band's share of cases is close to its mean score.
+    """
+    return calibration_bands(_logged_examples(spark, data_dir), ["run_name"])
+
+
+def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the newest saved model does when a feature is missing and its fill value stands in.
+
+    That tells which results are worth waiting for before a patient is scored. One scan scores every
+    labelled record as it is, for the row 'none', and once without each feature.
+    """
+    tables = Tables(spark, data_dir)
+    labelled = on_all_cores(tables["curated_records"].where(HAS_BINARY_LABEL))
+    copies = project(labelled, "*", missing_feature=f"explode({text_array(['none', *FEATURES])})")
+    blanked = derive(copies, **{name: f"IF(missing_feature = '{name}', NULL, {name})" for name in FEATURES})
+    scored = load_model(tables["saved_models"]).score(blanked, "missing_feature", LABEL)
+    return confusion_metrics(scored, ["missing_feature"])
+
+
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how well the newest saved model does in each demographic and admission group."""
     tables = Tables(spark, data_dir)

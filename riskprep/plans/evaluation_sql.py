@@ -1,7 +1,7 @@
 """What the evaluation jobs return, in DuckDB SQL."""
 
-from riskprep.plans.shared_sql import CONFUSION, PRECISION_AND_RECALL, RATES, SETS, long_form, scoring
-from riskprep.schema import CATEGORIES
+from riskprep.plans.shared_sql import CONFUSION, PRECISION_AND_RECALL, RATES, SETS, each, long_form, scoring
+from riskprep.schema import CATEGORIES, FEATURES
 
 _EXAMPLES = "examples AS (SELECT DISTINCT * FROM run_predictions WHERE heart_flag IN (0, 1) AND isfinite(logged_score))"
 
@@ -31,6 +31,20 @@ THRESHOLD_SWEEP = f"""
         coalesce(fp / nullif(fp + tn, 0), 0) AS false_alarm_rate
     FROM alerts GROUP BY run_name, threshold_pct"""
 
+CALIBRATION_BANDS = f"""
+    WITH {_EXAMPLES}
+    SELECT run_name, least(greatest(floor(logged_score * 10), 0), 9)::INT AS band_no, count(*) AS n_rows,
+        avg(logged_score) AS mean_score, avg(heart_flag) AS case_share,
+        avg((logged_score - heart_flag) ** 2) AS squared_error
+    FROM examples GROUP BY ALL"""
+
+MISSING_FEATURE_IMPACT = f"""
+    WITH RECURSIVE blanked AS (
+        SELECT *, 'none' AS missing_feature FROM curated_records UNION ALL
+        {each("SELECT * REPLACE (NULL AS @), '@' FROM curated_records", FEATURES, " UNION ALL ")}),
+    {scoring("blanked WHERE heart_flag IN (0, 1)")}
+    SELECT missing_feature, {CONFUSION}, {RATES} FROM scored GROUP BY missing_feature"""
+
 SUBGROUP_METRICS = f"""
     WITH RECURSIVE {scoring("curated_records WHERE heart_flag IN (0, 1)")}
     SELECT column_name, value AS category, {CONFUSION}, {RATES}

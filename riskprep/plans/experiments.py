@@ -20,15 +20,28 @@ from riskprep.learners.ensembles import GradientBoosting, RandomForest
 from riskprep.learners.extra_trees import ExtraTrees
 from riskprep.learners.kernel_svm import KernelSvm
 from riskprep.learners.linear import LinearSvm, LogisticRegression
+from riskprep.operators.joins import lookup
 from riskprep.operators.metrics import CONFUSION, RATES, ranking_metrics
 from riskprep.operators.neighbors import nearest_neighbors
 from riskprep.operators.preprocessing import Preprocessor
 from riskprep.operators.sampling import with_split
-from riskprep.plans.cohort import balanced_cohort, split_cohort
+from riskprep.plans.cohort import balanced_cohort, first_day_features, split_cohort
 from riskprep.plans.preparation import split_records
 from riskprep.plans.trial import Trial, standard_features
 from riskprep.runtime import concurrently, materialize
-from riskprep.schema import EXTRA_MEASURES, HAS_BINARY_LABEL, IS_TEST, IS_TRAIN, KEY, LABEL, NUMERICS, SPLIT, max_column
+from riskprep.schema import (
+    ADMISSION_CATEGORIES,
+    DEMOGRAPHICS,
+    EXTRA_MEASURES,
+    HAS_BINARY_LABEL,
+    IS_TEST,
+    IS_TRAIN,
+    KEY,
+    LABEL,
+    NUMERICS,
+    SPLIT,
+    max_column,
+)
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 
@@ -112,6 +125,21 @@ def train_adaboost(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def train_first_day_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train a logistic regression that tells heart attack stays from others by their first 24 hours.
+
+    Maxima over a patient's whole history include values taken after the event, so they flatter an early
+    warning; this shows what can be known in time. Patients are split, not stays, so that nobody is in
+    both sets. Returns the risk of each test stay.
+    """
+    tables = Tables(spark, data_dir)
+    patients = split_cohort(project(tables["patients"], "subject_id", *DEMOGRAPHICS))
+    categories = project(tables["admissions"], "hadm_id", *ADMISSION_CATEGORIES)
+    stays = lookup(first_day_features(spark, data_dir).join(categories, "hadm_id"), patients, ["subject_id"])
+    trial = Trial.compact(materialize(stays), "hadm_id")
+    return trial.publish(trial.fit(LogisticRegression()), Workspace.open(spark, output_dir))
+
+
 def classify_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Classify each test patient by the vote of the five most similar train patients.
 

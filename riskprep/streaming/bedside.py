@@ -16,7 +16,7 @@ from riskprep.sources.registry import load_model, newest_model_id
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 from riskprep.streaming.baselines import frozen_fences
-from riskprep.streaming.runner import CATCH_UP, Pace, append_to_table, merge_into_table
+from riskprep.streaming.runner import CATCH_UP, Pace, append_to_table, first_arrivals, merge_into_table
 
 _KEEP_HIGHEST = {column: f"max({column})" for column in MEASURE_COLUMNS}
 _HOUR_RULES = {
@@ -63,7 +63,7 @@ def stream_hourly_vitals(
         )
 
     table = MergeTable(Workspace.open(spark, output_dir), "hourly_vitals", hour, _HOUR_RULES)
-    distinct = readings.dropDuplicates(["subject_id", "itemid", "charttime", "valuenum"])
+    distinct = first_arrivals(readings, ["subject_id", "itemid", "charttime", "valuenum"])
     hours = merge_into_table(distinct, table, batch_hours, pace)
     return project(hours, *hour, "n_readings", "min_value", "max_value", mean_value="total / n_readings")
 
@@ -80,7 +80,7 @@ def stream_high_readings(
     limits = ", ".join(f"'{name}', {number(fences[max_column(name)].upper)}" for name in MEASURES)
     reading = ["subject_id", "measure_name", "charttime", "valuenum"]
     compared = project(_arriving_readings(tables, pace), *reading, upper_fence=f"map({limits})[measure_name]")
-    flagged = compared.where("valuenum > upper_fence").dropDuplicates(reading)
+    flagged = first_arrivals(compared.where("valuenum > upper_fence"), reading)
     return append_to_table(flagged, workspace, "high_readings", pace)
 
 

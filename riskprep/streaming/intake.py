@@ -14,7 +14,7 @@ from riskprep.sources.registry import load_model, newest_model_id, serving_model
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 from riskprep.streaming.baselines import frozen_fences
-from riskprep.streaming.runner import CATCH_UP, Pace, append_to_table, merge_into_table
+from riskprep.streaming.runner import CATCH_UP, Pace, append_to_table, first_arrivals, merge_into_table
 
 
 def stream_ingest_documents(
@@ -48,7 +48,7 @@ def stream_score_requests(
     scored = load_model(models, model_id).score(requests, "request_id", "sent_at")
     answers = project(scored, "request_id", "sent_at", f"{model_id}L AS model_id", "risk_score", "prediction")
     workspace = Workspace.open(spark, output_dir)
-    return append_to_table(answers.dropDuplicates(["request_id"]), workspace, "request_scores", pace)
+    return append_to_table(first_arrivals(answers, ["request_id"]), workspace, "request_scores", pace)
 
 
 def stream_request_quality(
@@ -73,5 +73,5 @@ def stream_request_quality(
 
     sums = {name: f"sum({name})" for name in ("n_requests", "n_missing", "n_unusual")}
     table = MergeTable(workspace, "request_quality", ["sent_day", "column_name"], sums)
-    first_sendings = tables.stream("score_requests", pace.files_per_batch).dropDuplicates(["request_id"])
+    first_sendings = first_arrivals(tables.stream("score_requests", pace.files_per_batch), ["request_id"])
     return merge_into_table(first_sendings, table, daily_counts, pace)

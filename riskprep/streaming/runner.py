@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,6 +38,21 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however far apart its copies arrive.
+
+    Unlike a table, a stream is not deduplicated before the shuffle. Thinning out copies in each Arrow
+    batch first keeps a flood of them, as from a stuck monitor, from piling up in one task.
+    """
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(keys).to_pandas().duplicated()))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+
+
 def append_to_table(
     rows: DataFrame, workspace: Workspace, name: str, pace: Pace, partition_by: str | None = None
 ) -> DataFrame:

@@ -72,6 +72,8 @@ JOBS = {
     evaluation.classification_metrics: evaluation_sql.RUN_METRICS,
     evaluation.roc_auc: evaluation_sql.RUN_AUCS,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    evaluation.score_calibration: evaluation_sql.CALIBRATION_BANDS,
+    evaluation.missing_feature_impact: evaluation_sql.MISSING_FEATURE_IMPACT,
     evaluation.subgroup_metrics: evaluation_sql.SUBGROUP_METRICS,
     evaluation.evaluate_and_promote: evaluation_sql.PROMOTIONS,
     scoring.predict_batch: scoring_sql.PREDICTIONS,

@@ -19,7 +19,7 @@ from riskprep.sources.registry import Registry
 from riskprep.sources.tables import SCHEMAS, Tables
 from riskprep.sources.workspace import Workspace
 from tests.awkward_tables import CSV_HEADER
-from tests.support import Stopped, add_rows, assert_matches_sql, settings, stopping_at, table_rows
+from tests.support import Stopped, add_rows, assert_matches_sql, assert_same_rows, settings, stopping_at, table_rows
 
 
 def test_a_failed_write_leaves_the_last_version_readable(spark, workspace):
@@ -33,6 +33,17 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, workspace):
     assert workspace.versions("numbers") == [1, 3]
 
 
+@pytest.mark.parametrize(
+    ("job", "output"), [(cohort.build_balanced_cohort, "cohort"), (source.extract_source_tables, "labevents")]
+)
+def test_a_rerun_replaces_an_output_with_the_same_rows(spark, small_data, workspace, job, output):
+    job(spark, small_data, workspace.root)
+    first = workspace.read(output).toArrow()
+    job(spark, small_data, workspace.root)
+    assert workspace.versions(output) == [1, 2]
+    assert_same_rows(workspace.read(output).toArrow(), first)
+
+
 def test_default_outputs_go_to_the_shared_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -13,6 +13,7 @@ from riskprep.sources.tables import Tables
 from tests.support import Stopped, add_rows, assert_same_rows, auc, run_sql, stopping_at, table_rows
 
 SMALL_FOREST = RandomForest(n_trees=10, max_depth=4)
+IS_TEST_PATIENT = "row_number() OVER (ORDER BY md5('split:' || subject_id)) <= ceil(count(*) OVER () / 4)"
 
 
 def labelled(sql: str, data_dir: str, split: str = "test") -> pd.DataFrame:
@@ -120,6 +121,14 @@ def test_feature_sets_are_compared_on_the_same_patients(spark, medium_data, work
         assert 0.75 <= row.auc == pytest.approx(auc(*scores[row.feature_set][["heart_flag", "score"]].T.to_numpy()))
 
 
+def test_the_first_day_model_is_tested_on_all_stays_of_its_own_patients(spark, medium_data):
+    scores = experiments.train_first_day_model(spark, medium_data).toArrow()
+    test_stays = f"""SELECT hadm_id, heart_flag FROM ({cohort_sql.FIRST_DAY_FEATURES})
+        WHERE subject_id IN (SELECT subject_id FROM patients QUALIFY {IS_TEST_PATIENT})"""
+    assert_same_rows(scores.select(["hadm_id", "heart_flag"]), run_sql(test_stays, medium_data))
+    assert auc(scores["heart_flag"], scores["risk_score"]) >= 0.7
+
+
 def test_the_forest_does_well_and_scores_the_same_after_reloading(spark, medium_data, workspace):
     scores = training.train_forest(spark, medium_data, workspace.root)
 
@@ -171,8 +180,7 @@ def test_a_resumed_source_run_does_not_need_the_source(spark, small_data, data_d
 
     scores = training.source_to_model_run(spark, data_dir, workspace.root, "first", SMALL_FOREST)
 
-    test_patients = f"""SELECT subject_id, heart_flag FROM ({cohort_sql.BALANCED_COHORT})
-        QUALIFY row_number() OVER (ORDER BY md5('split:' || subject_id)) <= ceil(count(*) OVER () / 4)"""
+    test_patients = f"SELECT subject_id, heart_flag FROM ({cohort_sql.BALANCED_COHORT}) QUALIFY {IS_TEST_PATIENT}"
     assert_same_rows(scores.select("subject_id", "heart_flag").toArrow(), run_sql(test_patients, small_data))
 
 
