@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from riskprep.frames import aggregate, project, small_table, union_all
 from riskprep.functions.literals import number, number_array
-from riskprep.functions.numbers import signed_log
 from riskprep.operators.joins import lookup
 from riskprep.operators.running import running_totals
 from riskprep.runtime import materialize
@@ -32,8 +31,9 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 # A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the rows in rank.
 SKETCH_ACCURACY = 10_000
 
-# The first buckets are a thousandth wide on a log scale, so the range of doubles bounds their number.
-_FIRST_BUCKET = f"floor({signed_log('value')} * 1024)"
+# The first buckets are 0.001 wide at 0, 0.15 wide at 100, and so much wider far out that all doubles
+# together fall into fewer than 74,000. That bounds what a group fetches or puts into a window.
+_FIRST_BUCKET = "floor(signum(value) * log1p(log1p(abs(value)) / 8) * 8192)"
 _PIECES_PER_BUCKET = 4096
 _BUCKET_SUMMARY = {"n_rows": "count(*)", "n_values": "count(value)", "low": "min(value)", "high": "max(value)"}
 
@@ -124,6 +124,7 @@ def group_summaries(values: DataFrame, keys: Sequence[str], shares: Mapping[str,
     buckets = materialize(project(buckets, "*", in_question=f"low < high AND ({is_wanted})"))
     unsettled = project(buckets.where("in_question"), *bucket, "n_before", "n_total")
 
+    # A settled bucket stands for its values; one in question is replaced by them.
     steps = [project(buckets, "*", value="IF(in_question, NULL, low)", n_through="n_before + n_values")]
     if not unsettled.isEmpty():
         inside = lookup(bucketed, unsettled, bucket)
@@ -180,6 +181,7 @@ def _positions(buckets: pd.DataFrame, shares: Sequence[float]) -> list[float]:
 
 
 def _narrow(buckets: pd.DataFrame, rank: int) -> _Target:
+    """Find the bucket that holds a rank. Its first and last value are known, as its extremes."""
     sizes = buckets["n_values"].to_numpy()
     place = int(np.searchsorted(sizes.cumsum(), rank, side="right"))
     low, high, rank = float(buckets["low"].iat[place]), float(buckets["high"].iat[place]), rank - sizes[:place].sum()

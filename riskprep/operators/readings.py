@@ -55,7 +55,8 @@ def first_day_maxima(admissions: DataFrame, readings: DataFrame) -> DataFrame:
 
     Joining by patient would pair each of their stays with each of their readings. But any 24 hours
     are the end of one calendar day and the start of the next. So each stay drops two markers among
-    the readings, and running maxima within single days answer all markers in two sweeps.
+    the readings, and running maxima within single days answer all markers in two sweeps. Readings
+    are reduced to one row per instant first, so a window holds one patient's instants of one day.
     """
     stay = ("subject_id", "hadm_id", "admittime")
     markers = project(admissions, *stay, charttime="explode(array(admittime, admittime + INTERVAL 24 HOURS))")

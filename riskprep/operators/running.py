@@ -60,7 +60,8 @@ def running_totals(
 def running_maxima(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_before``, the largest value at any earlier time of the same key, else null.
 
-    The rows must hold each key and time once. Slices are calendar days.
+    The rows must hold each key and time once. Slices are calendar days, so even a key with a row for
+    every second puts only 86,400 rows into a window.
     """
 
     def maxima_before(partition: str, order: str, suffix: str) -> dict[str, str]:

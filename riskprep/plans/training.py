@@ -24,6 +24,7 @@ from riskprep.sources.registry import Registry, forest_inputs, model_row, newest
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 
+# The settings of the forest that goes live.
 PRODUCTION_FOREST = RandomForest(n_trees=200, max_depth=10, min_leaf_rows=6, impurity="entropy", seed=101)
 
 # A forest that cannot even fit its own train set this well points to broken data.

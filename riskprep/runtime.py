@@ -36,14 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, which has a single machine, falls back on a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="riskprep-")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="riskprep-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:

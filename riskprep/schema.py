@@ -4,9 +4,12 @@ KEY = "record_id"
 LABEL = "heart_flag"
 SPLIT = "data_split"
 
+# The measures that models use: four lab values, then heart rate and the three cuff pressures.
 LAB_MEASURES = ("creatinine", "glucose", "ast", "alt")
 VITAL_MEASURES = ("hr", "nbps", "nbpd", "nbpm")
 MEASURES = LAB_MEASURES + VITAL_MEASURES
+
+# Further measures that the extended feature table has.
 EXTRA_MEASURES = (
     "sodium",
     "potassium",

@@ -61,11 +61,12 @@ def settings(spark: SparkSession, values: dict):
 
 
 def add_rows(data_dir: str | Path, table: str, rows: list[dict]) -> None:
-    """Add one Parquet file to a table's folder. Columns that a row does not name are null."""
+    """Add one Parquet file to a table's folder, all at once. Columns that a row does not name are null."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{uuid.uuid4().hex}.parquet")
 
 
 def table_rows(data_dir: str | Path, table: str) -> list[dict]:

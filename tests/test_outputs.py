@@ -3,6 +3,7 @@
 import csv
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,13 +14,14 @@ from riskprep.frames import small_table
 from riskprep.operators.preprocessing import Recipe
 from riskprep.plans import cohort, evaluation, exploration, ingestion, ingestion_sql, preparation, scoring, source
 from riskprep.plans.source_sql import MERGED_PATIENT_MAXIMA
+from riskprep.runtime import shared_folder
 from riskprep.sources.files import read_collection_export, read_record_csv
 from riskprep.sources.merge_table import MergeTable
 from riskprep.sources.registry import Registry
 from riskprep.sources.tables import SCHEMAS, Tables
 from riskprep.sources.workspace import Workspace
 from tests.awkward_tables import CSV_HEADER
-from tests.support import Stopped, add_rows, assert_matches_sql, assert_same_rows, settings, stopping_at, table_rows
+from tests.support import Stopped, add_rows, assert_matches_sql, assert_same_rows, stopping_at, table_rows
 
 
 def test_a_failed_write_leaves_the_last_version_readable(spark, workspace):
@@ -44,12 +46,21 @@ def test_a_rerun_replaces_an_output_with_the_same_rows(spark, small_data, worksp
     assert_same_rows(workspace.read(output).toArrow(), first)
 
 
-def test_default_outputs_go_to_the_shared_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            roots = {Workspace.open(spark, None).root for _ in range(2)}
+def test_default_outputs_get_new_folders_in_the_shared_one(spark):
+    roots = {Workspace.open(spark, None).root for _ in range(2)}
     assert len(roots) == 2
-    assert all(root.startswith(str(tmp_path)) for root in roots)
+    assert all(root.startswith(shared_folder(spark)) for root in roots)
+
+
+def test_a_cluster_uses_the_folder_that_it_names_and_no_other():
+    def cluster(conf: dict[str, str]) -> Mock:
+        return Mock(conf=conf, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+
+    session = cluster({"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert shared_folder(session) == "hdfs:///scratch"
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster({}))
 
 
 def test_merges_count_once_across_folds(spark, workspace):

@@ -1,5 +1,6 @@
 """Streams end with the same table whatever the arrival order, batch sizes and stops."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -88,6 +89,23 @@ def test_late_readings_withdraw_and_move_a_warning(spark, data_dir, workspace):
     assert warning_days((1, 2, 250.0), (2, 2, 120.0)) == {2: 2, 3: 5}
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, awkward_data, inbox, workspace):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(bedside.stream_patient_maxima, spark, inbox, workspace.root, Pace(interval="1 second"))
+        while not spark.streams.active and not job.done():
+            wait([job], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            for table in ("labevents", "chartevents"):
+                add_rows(inbox, table, table_rows(awkward_data, table))
+                query.processAllAvailable()
+            # A trigger that listed the folder just before the last file came can end the first wait early.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), bedside_sql.PATIENT_MAXIMA, awkward_data)
+
+
 def test_clock_hours_do_not_depend_on_the_session_time_zone(spark, awkward_data):
     # The events cover the hour that this zone skipped in March 2021.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
