@@ -150,7 +150,9 @@ def _improve(distances: np.ndarray, chosen: np.ndarray, queries: np.ndarray, poi
         for start in range(0, len(members), _BLOCK_QUERIES):
             asking = members[start : start + _BLOCK_QUERIES]
             nearest = block[_closest(queries[asking], points[block], k)]
-            merged = np.hstack([distances[asking], ((queries[asking, None] - points[nearest]) ** 2).sum(axis=2)])
+            # A distance that overflows must still beat the infinity that stands for no neighbour yet.
+            gaps = np.nan_to_num(((queries[asking, None] - points[nearest]) ** 2).sum(axis=2))
+            merged = np.hstack([distances[asking], gaps])
             order = merged.argsort(axis=1, kind="stable")[:, :k]
             chosen[asking] = np.take_along_axis(np.hstack([chosen[asking], nearest]), order, axis=1)
             distances[asking] = np.take_along_axis(merged, order, axis=1)

@@ -174,3 +174,9 @@ def test_nearest_neighbors_are_exact_among_copies_ties_and_outliers(spark, n_poi
         distances = np.linalg.norm(points - queries[query_id], axis=1)
         assert len(set(neighbors)) == min(5, n_points)
         assert distances[neighbors] == pytest.approx(np.sort(distances)[:5], abs=1e-10)
+
+
+def test_a_query_too_far_away_to_measure_still_gets_neighbors(spark):
+    queries = small_table(spark, [(0, [1e300])], "query_id int, position array<double>")
+    points = spark.range(9).selectExpr("id AS payload", "array(double(id)) AS position")
+    assert len(nearest_neighbors(queries, points, k=5).first().neighbors) == 5
