@@ -40,8 +40,12 @@ def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence[Any]]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields plain columns in the order of ``schema``."""
-    layout = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (to_batch(columns, layout) for columns in kernel(batches)), schema)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(columns), schema=layout) for columns in kernel(batches))
+
+    return rows.mapInArrow(in_batches, schema)
 
 
 def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence[Any]], schema: str) -> DataFrame:
@@ -62,10 +66,10 @@ def annotate(
 
     Only the texts go to Python, and nothing is shuffled.
     """
-    layout = arrow_schema(schema)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(texts: pa.Array) -> pa.Array:
-        parts = [to_batch(kernel(texts[part]), layout) for part in chunks(texts, chunk_bytes)]
+        parts = [pa.record_batch(list(kernel(texts[part])), schema=layout) for part in chunks(texts, chunk_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
     # Were it marked deterministic, Catalyst would run the kernel a second time for a filter on its result.
@@ -73,11 +77,3 @@ def annotate(
     result = f"result_{uuid.uuid4().hex}"
     fields = {name: F.col(result)[name] for name in layout.names}
     return rows.withColumn(result, computed).withColumns(fields).drop(result)
-
-
-def arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def to_batch(columns: Sequence[Any], layout: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), schema=layout)
