@@ -26,7 +26,10 @@ UNDETERMINED = "und"
 _PASSAGE_CHARACTERS = 256
 # Texts are compressed in segments. Further into a text, its own beginning would serve better than any dictionary.
 _SEGMENT_BYTES = 2048
-_LEVEL = 3
+# Zstandard stores a very short text as it is and seeks no match in its last bytes. Trailing zeros prevent both.
+_PADDING = bytes(32)
+# Left to itself, Zstandard picks its settings by a dictionary's size, which would favour some languages.
+_SETTINGS = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 4, "window_log": 18, "hash_log": 17, "chain_log": 17}
 
 
 def fit_language_dictionaries(
@@ -98,13 +101,17 @@ class _Classifier:
         """One row per language and one column per text."""
         n_segments = -(-texts.sizes // _SEGMENT_BYTES)
         starts = np.repeat(texts.starts, n_segments) + _SEGMENT_BYTES * ranges(0, n_segments)
-        segments = Ragged(texts.values, np.append(starts, len(texts.values))).to_binary().to_pylist()
+        unpadded = Ragged(texts.values, np.append(starts, len(texts.values))).to_binary()
+        segments = pc.binary_join_element_wise(unpadded, _PADDING, b"").to_pylist()
         sizes = (np.fromiter(map(len, map(each.compress, segments)), np.int64) for each in self._compressors)
         return np.array([Ragged(of_segments, offsets_of(n_segments)).sums() for of_segments in sizes])
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         """Built on first use in a task, as compressors cannot be pickled."""
-        raw = zstandard.DICT_TYPE_RAWCONTENT
-        loaded = [zstandard.ZstdCompressionDict(content, dict_type=raw) for content in self._dictionaries.values()]
-        return [zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False) for dictionary in loaded]
+        settings, compressors = zstandard.ZstdCompressionParameters(**_SETTINGS), []
+        for content in self._dictionaries.values():
+            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(compression_params=settings)
+            compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
+        return compressors
