@@ -77,7 +77,7 @@ class _Verifier:
     def __init__(self, texts: DataFrame, threshold: float, shingle_words: int, block_load: int) -> None:
         self._texts, self._block_load = texts, block_load
         self._count_links = partial(_count_links, threshold, shingle_words)
-        self._core_members = partial(_core_members, threshold, shingle_words)
+        self._core_members = lambda block: _core_members(threshold, shingle_words, block)
 
     def links(self, members: DataFrame) -> DataFrame:
         """Rows that connect a set's ``doc_id`` to an ``other_id`` of its class and add ``n_partners`` to its count."""
