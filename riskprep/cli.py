@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +18,18 @@ from riskprep.plans import (
     ingestion,
     preparation,
     scoring,
+    serving,
     source,
     training,
 )
+from riskprep.plans.training import RunSettings
+from riskprep.schema import TableSpec
 from riskprep.session import build_session
 from riskprep.sources.workspace import Workspace
 from riskprep.streaming import bedside, intake
 from riskprep.streaming.runner import Pace
 
-_MODULES = (source, cohort, ingestion, exploration, preparation, training, experiments, evaluation, scoring)
+_MODULES = (source, cohort, ingestion, exploration, preparation, training, experiments, evaluation, serving, scoring)
 _STREAM_MODULES = (intake, bedside)
 
 
@@ -35,6 +40,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in (*_MODULES, *_STREAM_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -73,6 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--run-id", help="the name of the run to start or resume")
     parser.add_argument("--registry-dir", help="the output folder of a promotion, to score with its live model")
     parser.add_argument("--delivery-id", type=int, help="the one delivery to transform")
+    parser.add_argument("--export", help="a file or folder of JSON lines in the data folder, to train from")
+    parser.add_argument("--table", help="the table in the data folder to train on")
+    parser.add_argument("--spec", type=_from_json(TableSpec), metavar="FILE", help="JSON with the columns' roles")
+    parser.add_argument("--settings", type=_from_json(RunSettings), metavar="FILE", help="JSON with a run's settings")
+    parser.add_argument("--test-share", type=float, help="the share of the rows to hold out for testing")
+    parser.add_argument("--min-accuracy", type=float, help="the train accuracy below which no model is saved")
+    parser.add_argument("--min-f1-gain", type=float, help="by how much a challenger's F1 must beat the champion's")
+    parser.add_argument(
+        "--upgrade-model", action="store_true", default=None, help="switch a resumed stream to the model now live"
+    )
     parser.add_argument(
         "--every",
         dest="pace",
@@ -81,3 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         help="keep a stream running, looking for new files this often, such as '1 minute'",
     )
     return parser
+
+
+def _from_json(kind: type) -> Callable[[str], object]:
+    return lambda path: kind(**json.loads(Path(path).read_text()))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from riskprep.functions.literals import text, text_array
+from riskprep.functions.literals import text
 from riskprep.schema import GENDER_CODES, OTHER_GENDER_CODE
 
 
@@ -29,6 +29,6 @@ def start_year(period: str) -> str:
     return f"CAST(regexp_substr({period}, '[0-9]{{4}}') AS DOUBLE)"
 
 
-def one_hot(value: str, levels: Sequence[str]) -> str:
-    """An int array with one entry per level, 1 at the value's own. Other values and null give zeros."""
-    return f"transform({text_array(levels)}, level -> int(level <=> {value}))"
+def one_hot(place: str, width: int) -> str:
+    """An int array of ``width`` zeros, at least one, with a 1 at this place from 1. Place 0 leaves all zeros."""
+    return f"array_insert(array_repeat(0, {width - 1}), greatest({place}, 1), least({place}, 1))"

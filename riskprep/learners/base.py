@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
@@ -17,7 +18,11 @@ from riskprep.schema import LABEL
 
 SEED = 101
 
-_MIN_PARTITION_ROWS = 500
+# Learners draw random numbers by partition. So that a seed gives the same model on any cluster, the
+# number of partitions follows from the number of rows alone.
+_PARTITION_ROWS = 100_000
+_SPREAD_PARTITIONS = 8
+_MIN_SPREAD_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -36,17 +41,15 @@ class Examples:
         Learners pass over the rows many times and draw random numbers by row position. From the
         checkpoint, a lost executor's rows come back in the same order, without redoing the preparation.
         """
-        ordered = project(rows, key, LABEL, inputs=inputs).repartition(key).sortWithinPartitions(key)
-        frozen = materialize(ordered.drop(key))
-        sizes = measure(frozen, n_rows="count(*)", n_positive=f"sum({LABEL})", n_inputs="max(array_size(inputs))")
-        if not sizes.n_rows:
+        if not (n_rows := rows.count()):
             raise ValidationError("There are no labelled rows to train on.")
-        return cls(frozen, *sizes)
+        dealt = project(rows, LABEL, key=key, inputs=inputs).repartition(math.ceil(n_rows / _PARTITION_ROWS), "key")
+        frozen = materialize(dealt.sortWithinPartitions("key").drop("key"))
+        return cls(frozen, n_rows, *measure(frozen, n_positive=f"sum({LABEL})", n_inputs="max(array_size(inputs))"))
 
-    def on_all_cores(self) -> Examples:
-        """The same rows on more partitions if cores would idle, for learners that do much work per row."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(cores, self.n_rows // _MIN_PARTITION_ROWS)
+    def spread(self) -> Examples:
+        """The same rows on more partitions if there are few, for learners that do much work per row."""
+        wanted = min(_SPREAD_PARTITIONS, self.n_rows // _MIN_SPREAD_ROWS)
         if wanted <= self.rows.rdd.getNumPartitions():
             return self
         spread = self.rows.repartition(wanted).sortWithinPartitions("inputs", LABEL)

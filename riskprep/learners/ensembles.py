@@ -36,7 +36,7 @@ class RandomForest:
             seed=self.seed,
             # Remembering each row's node spares walking every tree from its root at each level.
             cacheNodeIds=True,
-        ).fit(examples.on_all_cores().as_vectors())
+        ).fit(examples.spread().as_vectors())
         weights = "nodeData.impurityStats"
         share = f"coalesce(try_divide(get({weights}, 1), {weights}[0] + get({weights}, 1)), 0D)"
         return Forest.from_nodes(_nodes(examples.rows.sparkSession, fitted, share))

@@ -48,7 +48,7 @@ class ExtraTrees:
     seed: int = SEED
 
     def fit(self, examples: Examples) -> Forest:
-        rows, random = examples.on_all_cores().rows, np.random.default_rng(self.seed)
+        rows, random = examples.spread().rows, np.random.default_rng(self.seed)
         low, high = (np.tile(ends, (self.n_trees, 1, 1)) for ends in bounding_box(rows, "inputs"))
         shares = np.full((self.n_trees, 1), examples.n_positive / examples.n_rows)
         levels: list[_Cuts] = []

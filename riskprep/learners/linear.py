@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.ml import classification
 from pyspark.sql import DataFrame
 
 from riskprep.arrays import to_matrix
+from riskprep.errors import ModelRejected
 from riskprep.frames import aggregate, project
 from riskprep.functions.literals import number, number_array
 from riskprep.functions.numbers import sigmoid
@@ -19,6 +20,8 @@ from riskprep.schema import LABEL
 
 # Newton's error after a step is of the order of that step's square.
 _LAST_STEP = 1e-3
+# Conjugate gradients stop when this share of the squared residual is left.
+_STEP_MISFIT = 1e-4
 
 
 @dataclass(frozen=True)
@@ -51,73 +54,108 @@ class Logistic(Margin):
 class LogisticRegression:
     """Minimises the sum of log losses plus ``penalty`` times half the sum of squared weights.
 
-    Rare dummies make this problem badly conditioned: Spark ML's L-BFGS needs over a hundred passes to
-    pin their weights down, and Newton's method fewer than ten. Newton's matrix grows with the square of
-    the inputs, though, so beyond ``max_newton_inputs`` Spark ML takes over.
+    Rare dummies make this problem badly conditioned: Spark ML's L-BFGS needs over a hundred passes to pin their
+    weights down, and Newton's method fewer than ten. Newton's matrix grows with the square of the inputs, so only
+    that of the first ``dense_inputs`` is summed. If there are more, conjugate gradients complete each step, at one
+    pass per iteration. The fit ends at the same optimum either way.
     """
 
     penalty: float = 1.0
-    max_newton_inputs: int = 500
+    dense_inputs: int = 500
 
     def fit(self, examples: Examples) -> Logistic:
+        """A step that overshoots is halved. The intercept is the first weight."""
         examples.require_both_classes()
-        if examples.n_inputs <= self.max_newton_inputs:
-            *weights, intercept = self._newton(examples).tolist()
-            return Logistic(weights, intercept)
-        # Spark ML averages the losses, and by default penalises standardized weights.
-        fitted = classification.LogisticRegression(
-            regParam=self.penalty / examples.n_rows, standardization=False, maxIter=500, tol=1e-8
-        ).fit(examples.as_vectors())
-        return Logistic(fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-    def _newton(self, examples: Examples) -> np.ndarray:
-        """The weights followed by the intercept. A step that overshoots is halved."""
-        ridge = np.append(np.full(examples.n_inputs, self.penalty), 0.0)
+        ridge = np.append(0.0, np.full(examples.n_inputs, self.penalty))
         weights, step, least_loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
         while True:
-            trial = weights - step
-            loss, gradient, hessian = _log_loss_terms(examples.rows, trial)
-            loss += ridge @ trial**2 / 2
-            if loss < least_loss:
-                weights, least_loss = trial, loss
-                step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
+            here = _LogLoss(examples.rows, weights - step, ridge, min(1 + self.dense_inputs, len(ridge)))
+            if here.loss < least_loss:
+                weights, least_loss, step = weights - step, here.loss, here.newton_step()
             else:
                 step = step / 2
             if np.abs(step).max() < _LAST_STEP:
-                return weights - step
+                intercept, *slopes = (weights - step).tolist()
+                return Logistic(slopes, intercept)
 
 
 @dataclass(frozen=True)
 class LinearSvm:
-    """Minimises the mean hinge loss plus a penalty on the squares of the standardized weights."""
+    """Minimises the mean hinge loss plus a penalty on the squares of the standardized weights.
+
+    The fit runs until it meets the ``tolerance``, and fails if ``max_iterations`` are not enough for that.
+    """
 
     penalty: float = 0.01
-    max_iterations: int = 30
+    max_iterations: int = 1000
     tolerance: float = 1e-4
 
     def fit(self, examples: Examples) -> Margin:
         examples.require_both_classes()
         estimator = classification.LinearSVC(regParam=self.penalty, maxIter=self.max_iterations, tol=self.tolerance)
         fitted = estimator.fit(examples.as_vectors())
+        if fitted.summary().totalIterations >= self.max_iterations:
+            raise ModelRejected(f"The support vector fit did not converge in {self.max_iterations} iterations.")
         return Margin(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
-def _log_loss_terms(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass: the summed log loss at these weights, with its gradient and Hessian."""
-    size = len(weights)
+class _LogLoss:
+    """The penalised loss at some weights, with its gradient and the leading block and diagonal of its Hessian."""
+
+    def __init__(self, rows: DataFrame, weights: np.ndarray, ridge: np.ndarray, n_dense: int) -> None:
+        def terms(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            margins = inputs @ weights
+            loss, curved = (np.logaddexp(0, margins) - labels * margins).sum(), inputs.T * _curvatures(margins)
+            gradient, diagonal = inputs.T @ (_chances(margins) - labels), (curved * inputs.T).sum(axis=1)
+            return np.concatenate([[loss], gradient, diagonal, (curved[:n_dense] @ inputs[:, :n_dense]).ravel()])
+
+        (loss,), gradient, diagonal, block = np.split(_sum_over(rows, terms), 1 + len(weights) * np.arange(3))
+        self._rows, self._weights, self._ridge = rows, weights, ridge
+        self.loss, self._gradient = loss + ridge @ weights**2 / 2, gradient + ridge * weights
+        self._block = block.reshape(n_dense, n_dense) + np.diag(ridge[:n_dense])
+        self._tail = (diagonal + ridge)[n_dense:]
+
+    def newton_step(self) -> np.ndarray:
+        """The inverse Hessian times the gradient, by conjugate gradients with the known parts as preconditioner."""
+        residual, direction = self._gradient, self._roughly_solved(self._gradient)
+        if not len(self._tail):
+            return direction
+        step, misfit = np.zeros_like(residual), residual @ direction
+        goal = _STEP_MISFIT * misfit
+        while misfit > goal:
+            curved = self._hessian_times(direction)
+            length = misfit / (direction @ curved)
+            step, residual = step + length * direction, residual - length * curved
+            solved = self._roughly_solved(residual)
+            direction, misfit = solved + residual @ solved / misfit * direction, residual @ solved
+        return step
+
+    def _roughly_solved(self, vector: np.ndarray) -> np.ndarray:
+        head, tail = np.split(vector, [len(self._block)])
+        return np.append(np.linalg.solve(self._block, head), tail / self._tail)
+
+    def _hessian_times(self, vector: np.ndarray) -> np.ndarray:
+        weights = self._weights
+        summed = _sum_over(self._rows, lambda inputs, _: inputs.T @ (_curvatures(inputs @ weights) * (inputs @ vector)))
+        return summed + self._ridge * vector
+
+
+def _chances(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+def _curvatures(margins: np.ndarray) -> np.ndarray:
+    return _chances(margins) * _chances(-margins)
+
+
+def _sum_over(rows: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One pass: the sum of the vectors that ``terms`` makes of each batch's inputs, after a 1, and labels."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size**2)
+        sums = np.zeros(1)
         for batch in batches:
-            labels = batch[LABEL].to_numpy()
-            inputs = np.column_stack([to_matrix(batch["inputs"]), np.ones(len(labels))])
-            margins = inputs @ weights
-            chances = (1 + np.tanh(margins / 2)) / 2
-            loss = (np.logaddexp(0, margins) - labels * margins).sum()
-            hessian = (inputs.T * (chances * (1 - chances))) @ inputs
-            sums += np.concatenate([[loss], inputs.T @ (chances - labels), hessian.ravel()])
+            sums = sums + terms(np.insert(to_matrix(batch["inputs"]), 0, 1, axis=1), batch[LABEL].to_numpy())
         yield pa.record_batch({"cell": np.arange(len(sums)), "term": sums})
 
     summed = aggregate(rows.mapInArrow(sum_partition, "cell bigint, term double"), ["cell"], term="sum(term)")
-    terms = summed.toArrow().sort_by("cell")["term"].to_numpy()
-    return terms[0], terms[1 : 1 + size], terms[1 + size :].reshape(size, size)
+    return summed.toArrow().sort_by("cell")["term"].to_numpy()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -16,6 +16,7 @@ from riskprep.learners.bayes import GaussianOdds
 from riskprep.learners.kernel_svm import KernelMargin
 from riskprep.learners.linear import Logistic, Margin
 from riskprep.learners.trees import BoostedTrees, Forest
+from riskprep.operators.level_tables import LevelJoin, with_levels
 
 _KINDS = {kind.__name__: kind for kind in (BoostedTrees, Forest, GaussianOdds, KernelMargin, Logistic, Margin, Votes)}
 
@@ -26,25 +27,35 @@ class RiskModel:
 
     Both are SQL expressions with the fitted statistics as constants. Scoring is therefore row by row
     and works on streams too. A saved model is code: load it only from a folder that you trust.
-    ``settings`` records how the classifier was trained.
+    ``settings`` records how the classifier was trained. ``joins`` name the stored tables of categories with
+    very many levels. ``input_widths`` says how many neighbouring inputs each raw column feeds, for
+    explanations. ``cutoff`` may replace the classifier's own score above which class 1 is predicted.
     """
 
     preparation: Mapping[str, str]
     inputs: str
     classifier: Classifier
     settings: Mapping[str, Any] = field(default_factory=dict)
+    joins: Sequence[LevelJoin] = ()
+    input_widths: Mapping[str, int] = field(default_factory=dict)
+    cutoff: float | None = None
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """Raw records with their features replaced by the prepared ones."""
+        return derive(with_levels(records, self.joins), **self.preparation)
 
     def score(self, records: DataFrame, *kept: str, name: str = "risk_score") -> DataFrame:
         """The kept columns of raw records, unchanged, with each row's score and ``prediction``."""
         if not self.preparation:
             return self.score_prepared(records, *kept, name=name)
-        prepared = derive(records, **self.preparation, raw=f"struct({', '.join(kept)})")
+        prepared = self.prepare(project(records, "*", raw=f"struct({', '.join(kept)})"))
         return project(self.score_prepared(prepared, "raw", name=name), "raw.*", name, "prediction")
 
     def score_prepared(self, rows: DataFrame, *kept: str, name: str = "risk_score") -> DataFrame:
         """Like :meth:`score`, for rows that are prepared already."""
         scored = self.classifier.with_score(project(rows, *kept, inputs=self.inputs))
-        return project(scored, *kept, **{name: "score"}, prediction=f"int(score > {number(self.classifier.cutoff)})")
+        cutoff = self.classifier.cutoff if self.cutoff is None else self.cutoff
+        return project(scored, *kept, **{name: "score"}, prediction=f"int(score > {number(cutoff)})")
 
     def to_dict(self) -> dict[str, Any]:
         return {
@@ -53,9 +64,19 @@ class RiskModel:
             "kind": type(self.classifier).__name__,
             "settings": dict(self.settings),
             "parameters": vars(self.classifier),
+            "joins": [join._asdict() for join in self.joins],
+            "input_widths": dict(self.input_widths),
+            "cutoff": self.cutoff,
         }
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> RiskModel:
-        classifier = _KINDS[saved["kind"]](**saved["parameters"])
-        return cls(saved["preparation"], saved["inputs"], classifier, saved["settings"])
+        return cls(
+            saved["preparation"],
+            saved["inputs"],
+            _KINDS[saved["kind"]](**saved["parameters"]),
+            saved["settings"],
+            [LevelJoin(**join) for join in saved.get("joins", [])],
+            saved.get("input_widths", {}),
+            saved.get("cutoff"),
+        )

@@ -56,24 +56,6 @@ class Trees(Classifier):
             value=nodes["value"].fillna(0.0).tolist(),
         )
 
-    def to_nodes(self) -> pd.DataFrame:
-        """The reverse of :meth:`from_nodes`."""
-        position = np.arange(len(self.left))
-        tree_no = np.searchsorted(self.roots, position, side="right") - 1
-        root = np.asarray(self.roots)[tree_no]
-        is_leaf = position == self.left
-        return pd.DataFrame(
-            {
-                "tree_no": tree_no,
-                "node_no": position - root,
-                "input_no": pd.Series(self.input_no, dtype="Int32").mask(is_leaf),
-                "threshold": pd.Series(self.threshold).mask(is_leaf),
-                "left_no": pd.Series(self.left - root, dtype="Int32").mask(is_leaf),
-                "right_no": pd.Series(self.right - root, dtype="Int32").mask(is_leaf),
-                "value": pd.Series(self.value).where(is_leaf),
-            }
-        )
-
     def leaf_sum(self) -> Column:
         """The sum of the values of the leaves that a row's ``inputs`` reach, one per tree."""
         roots, input_no, threshold, value = map(np.asarray, (self.roots, self.input_no, self.threshold, self.value))

@@ -11,47 +11,48 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from riskprep.frames import aggregate, measure, melt, melt_numbers, project
 from riskprep.functions.literals import number, number_array, text_array
 from riskprep.functions.numbers import finite, rescale, signed_log
+from riskprep.operators.level_tables import LevelJoin, joined_number, store_levels
 from riskprep.operators.quantiles import exact_quantiles
 from riskprep.operators.running import running_totals
-from riskprep.runtime import concurrently
+from riskprep.runtime import INLINED_ITEMS, concurrently
 from riskprep.schema import CATEGORIES, LABEL, NUMERICS
+from riskprep.sources.workspace import Workspace
 
 # A category's share of cases is drawn toward the overall share as if by this many extra rows.
 PRIOR_ROWS = 20
-# A level with a smaller share of the train rows gets the overall share, like an unseen one. A column
-# therefore has at most 2,000 levels of its own, however many spellings it holds.
-MIN_LEVEL_SHARE = 0.0005
 
 _PERCENTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
 @dataclass(frozen=True)
 class CompactPreparation:
-    """The expression for each prepared feature, and the share of cases in the train rows."""
+    """The expression for each prepared feature, the share of cases in the train rows, and any joins to make first.
+
+    Every level keeps its own statistic, however rare it is. A few become constants; more are stored and joined.
+    """
 
     numbers: dict[str, str]
     categories: dict[str, str]
     prior: float
+    joins: list[LevelJoin]
 
     @classmethod
-    def fit(cls, train: DataFrame, numerics: Sequence[str] = NUMERICS) -> CompactPreparation:
-        """Fit on rows with a label of 0 or 1."""
-        spreads, (prior, levels) = concurrently(
+    def fit(
+        cls, train: DataFrame, numerics: Sequence[str] = NUMERICS, workspace: Workspace | None = None
+    ) -> CompactPreparation:
+        """Fit on rows with a label of 0 or 1. A table of levels, if one is needed, is written to the workspace."""
+        spreads, (categories, prior, joins) = concurrently(
             train.sparkSession,
             lambda: exact_quantiles(melt_numbers(train, numerics), "column_name", _PERCENTILES),
-            lambda: _label_statistics(train),
+            lambda: _label_statistics(train, workspace),
         )
         numbers = {name: _tamed(name, *spreads[name].quantiles) if spreads else "0D" for name in numerics}
-        categories = {
-            name: _share_lookup(name, [level for level in levels if level.column_name == name], prior)
-            for name in CATEGORIES
-        }
-        return cls(numbers, categories, prior)
+        return cls(numbers, categories, prior, joins)
 
     def expressions(self) -> dict[str, str]:
         return self.numbers | self.categories
@@ -82,17 +83,21 @@ def _tamed(column: str, low: float | None, q1: float, median: float, q3: float,
     return rescale(signed_log(clipped), log_median, log_q3 - log_q1)
 
 
-def _label_statistics(train: DataFrame) -> tuple[float, list[Row]]:
-    """The overall share of cases, and the rows and cases of every level that is not rare."""
-    n_rows, prior = measure(train, n_rows="count(*)", prior=f"coalesce(avg({LABEL}), 0D)")
-    values = melt(train, CATEGORIES, [LABEL])
-    levels = aggregate(values, ["column_name", "value"], n_rows="count(*)", n_cases=f"sum({LABEL})")
-    return prior, levels.where(f"n_rows >= {number(n_rows * MIN_LEVEL_SHARE)}").collect()
+def _label_statistics(train: DataFrame, workspace: Workspace | None) -> tuple[dict[str, str], float, list[LevelJoin]]:
+    """Per category, how far a value's smoothed share of cases lies above the overall one. Null is a level too."""
+    prior = measure(train, prior=f"coalesce(avg({LABEL}), 0D)").prior
+    lift = f"(sum({LABEL}) - count(*) * {number(prior)}) / (count(*) + {PRIOR_ROWS})"
+    levels = aggregate(melt(train, CATEGORIES, [LABEL]), ["column_name", "value"], number=lift)
+    limit = INLINED_ITEMS.of(train.sparkSession)
+    if len(found := levels.limit(limit + 1).collect()) <= limit:
+        lifts = {name: {row.value: row.number for row in found if row.column_name == name} for name in CATEGORIES}
+        return {name: _inlined(name, lifts[name]) for name in CATEGORIES}, prior, []
+    table = store_levels(levels, workspace)
+    joined = {name: f"coalesce({joined_number(name)}, 0D)" for name in CATEGORIES}
+    return joined, prior, [LevelJoin(table, name, name) for name in CATEGORIES]
 
 
-def _share_lookup(column: str, levels: Sequence[Row], prior: float) -> str:
-    """How far a value's smoothed share of cases lies above the overall one. Null is a level too."""
-    lifts = {row.value: (row.n_cases - row.n_rows * prior) / (row.n_rows + PRIOR_ROWS) for row in levels}
+def _inlined(column: str, lifts: dict[str | None, float]) -> str:
     for_null = lifts.pop(None, 0.0)
     table = f"map_from_arrays({text_array(lifts)}, {number_array(lifts.values())})"
     return f"IF({column} IS NULL, {number(for_null)}, coalesce(try_element_at({table}, {column}), 0D))"

@@ -8,44 +8,90 @@ from pyspark.sql import DataFrame
 
 from riskprep.frames import aggregate, melt_numbers, project, union_all
 from riskprep.functions.numbers import is_finite
+from riskprep.operators.joins import lookup
 from riskprep.operators.outliers import Fence
+from riskprep.operators.quantiles import FIRST_BUCKET
 from riskprep.operators.running import running_totals
+from riskprep.runtime import materialize
+
+_BUCKET = ["column_name", "bucket"]
 
 
 def distribution_gaps(recent: DataFrame, training: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
     """Counts, means and the exact Kolmogorov-Smirnov distance to the training values.
 
-    There is one row per period and column. Between two of a period's values its own distribution is
-    flat while the training one only rises, so the widest gap lies at or just below one of its values.
-    The training values are therefore ranked once, not once per period.
+    There is one row per period and column. Both sides are counted into narrow buckets, which gives the exact gap at
+    each bucket's edges and a bound on the gap inside it. Only the values of the few buckets whose bound exceeds the
+    widest gap at an edge are read again and ranked.
     """
     keys = [period, "column_name"]
-    counts = aggregate(melt_numbers(recent, columns, [period]), [*keys, "value"], n_values="count(value)")
-    own = running_totals(counts, keys, ["value"], ["n_values"])
-
-    trained_on = project(melt_numbers(training, columns), "*", n_training="IF(value IS NULL, 0, 1)")
-    asked_for = project(own, "column_name", "value", n_training="0")
-    axis = aggregate(union_all([trained_on, asked_for]), ["column_name", "value"], n_training="sum(n_training)")
-    ranks = running_totals(
-        project(axis, "*", mass="value * n_training"), ["column_name"], ["value"], ["n_training", "mass"]
-    )
-
-    # A struct key also matches the null value, which keeps periods that have no other.
-    point = "struct(column_name, value)"
-    both = project(own, "*", point=point).join(
-        project(ranks, "*", point=point).drop("column_name", "value"), "point"
+    sides = [
+        project(melt_numbers(recent, columns, [period]), "*", is_recent="true"),
+        project(melt_numbers(training, columns), "*", is_recent="false"),
+    ]
+    values = project(union_all(sides), "*", bucket=f"coalesce({FIRST_BUCKET}, 0)")
+    buckets = project(
+        _bucket_counts(values, period),
+        "*",
+        gap=f"greatest(abs({_gap('0', '0')}), abs({_gap('n_recent', 'n_training')}))",
+        bound=f"IF(varies AND n_training > 0, greatest({_gap('n_recent', '0')}, -{_gap('0', 'n_training')}), 0D)",
     )
-    below = "try_divide(n_values_before, n_values_total) - try_divide(n_training_before, n_training_total)"
-    through = """try_divide(n_values_before + n_values, n_values_total)
-        - try_divide(n_training_before + n_training, n_training_total)"""
+    buckets = materialize(project(buckets, "*", in_question=f"bound > max(gap) OVER (PARTITION BY {', '.join(keys)})"))
+    unsettled = buckets.where("in_question")
     return aggregate(
-        both,
+        buckets if unsettled.isEmpty() else union_all([buckets, _gaps_inside(values, unsettled, period)]),
         keys,
-        n_values="sum(n_values)",
-        mean_value="try_divide(sum(value * n_values), sum(n_values))",
-        training_mean="max(try_divide(mass_total, n_training_total))",
-        max_cdf_gap=f"max(greatest(abs({below}), abs({through})))",
+        n_values="sum(n_recent)",
+        mean_value="try_divide(sum(mass), sum(n_recent))",
+        training_mean="max(training_mean)",
+        max_cdf_gap="max(gap)",
+    )
+
+
+def _gap(n_recent: str, n_training: str) -> str:
+    """The difference between the two distributions once so many of a bucket's values on each side are passed."""
+    recent = f"try_divide(recent_below + {n_recent}, recent_size)"
+    return f"({recent} - try_divide(training_below + {n_training}, training_size))"
+
+
+def _bucket_counts(values: DataFrame, period: str) -> DataFrame:
+    """Each period's buckets, with how many recent and training values lie in them, below them and anywhere."""
+
+    def ranks(side: str, partition: str) -> dict[str, str]:
+        return {
+            f"{side}_below": f"sum(n_{side}) OVER (PARTITION BY {partition} ORDER BY bucket) - n_{side}",
+            f"{side}_size": f"sum(n_{side}) OVER (PARTITION BY {partition})",
+        }
+
+    summary = {"n": "count(value)", "low": "min(value)", "high": "max(value)", "mass": "sum(value)"}
+    counts = materialize(aggregate(values, ["is_recent", period, *_BUCKET], **summary))
+    axis = aggregate(
+        counts,
+        _BUCKET,
+        n_training="sum(IF(is_recent, 0, n))",
+        mass="sum(IF(is_recent, 0D, mass))",
+        varies="min(low) < max(high)",
+    )
+    mean = "try_divide(sum(mass) OVER (PARTITION BY column_name), sum(n_training) OVER (PARTITION BY column_name))"
+    axis = project(axis, *_BUCKET, "n_training", "varies", training_mean=mean, **ranks("training", "column_name"))
+    own = project(counts.where("is_recent"), period, *_BUCKET, "mass", n_recent="n")
+    return project(own, "*", **ranks("recent", f"{period}, column_name")).join(axis, _BUCKET)
+
+
+def _gaps_inside(values: DataFrame, buckets: DataFrame, period: str) -> DataFrame:
+    """The gap at every value within some buckets of some periods."""
+    question = f"struct({period}, recent_below, recent_size, training_below, training_size)"
+    asked = aggregate(buckets, _BUCKET, questions=f"collect_list({question})")
+    inside = project(lookup(values, asked, _BUCKET), "*", question="explode(questions)")
+    counted = aggregate(
+        inside.where(f"value IS NOT NULL AND (NOT is_recent OR {period} <=> question.{period})"),
+        ["question", *_BUCKET, "value"],
+        n_recent="count_if(is_recent)",
+        n_training="count_if(NOT is_recent)",
     )
+    ranked = running_totals(counted, ["question", *_BUCKET], ["value"], ["n_recent", "n_training"])
+    gap = _gap("n_recent_before + n_recent", "n_training_before + n_training")
+    return project(project(ranked, "*", "question.*"), period, "column_name", gap=f"abs({gap})")
 
 
 def value_checks(

@@ -3,50 +3,86 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskprep.errors import ValidationError
-from riskprep.frames import melt
-from riskprep.functions.categories import one_hot
-from riskprep.functions.literals import text
+from riskprep.frames import aggregate, melt, project, small_table
+from riskprep.functions.categories import code_of, one_hot
+from riskprep.functions.literals import text_array
+from riskprep.operators.level_tables import LevelJoin, joined_number, store_levels
+from riskprep.operators.running import running_totals
+from riskprep.runtime import COLLECTED_ROWS
+from riskprep.sources.workspace import Workspace
 
-# Every level widens every row, so more levels than this mean that a column is not a category.
-MAX_LEVELS = 100_000
 
-Levels = Mapping[str, Sequence[str]]
+@dataclass(frozen=True)
+class Levels:
+    """The distinct non-null values of some columns, numbered from 0 by code point.
 
-
-def fit_levels(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """The distinct non-null values of each column, ascending by code point."""
-    found = melt(rows, columns).where("value IS NOT NULL").distinct().limit(max_levels + 1).collect()
-    if len(found) > max_levels:
-        raise ValidationError(f"{', '.join(columns)}: over {max_levels} levels are too many to encode.")
-    return {column: sorted(value for name, value in found if name == column) for column in columns}
-
-
-def dummy_levels(levels: Levels) -> list[tuple[str, str]]:
-    """The column and level of each entry of :func:`dummies`, in order."""
-    return [(column, level) for column, known in levels.items() for level in known[1:]]
-
-
-def dummy_names(levels: Levels) -> list[str]:
-    return [f"{column}_{level}" for column, level in dummy_levels(levels)]
-
-
-def dummies(levels: Levels, values: Mapping[str, str] | None = None) -> str:
-    """An int array of all columns' entries. Baseline, null and unseen values set none.
-
-    ``values`` may give the expression to encode in place of a column, such as its filled form.
+    They are ``listed`` and become constants of the plan if they are few enough to fetch. Otherwise they stay in a
+    stored ``table`` that is joined. Methods take ``values``, the expression to encode for each column.
     """
-    parts = (one_hot((values or {}).get(column, column), known[1:]) for column, known in levels.items())
-    return f"concat({', '.join(parts)})"
-
 
-def set_dummy_names(levels: Levels) -> str:
-    """The names of the entries that are 1, for the rows that the levels were fitted on."""
-    names = (
-        f"IF({column} > {text(min(known, default=None))}, concat('{column}_', {column}), NULL)"
-        for column, known in levels.items()
-    )
-    return f"array_compact(array({', '.join(names)}))"
+    sizes: dict[str, int]
+    listed: dict[str, list[str]] | None = None
+    table: str | None = None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str], workspace: Workspace | None = None) -> Levels:
+        """A table of levels, if one is needed, is written to the workspace."""
+        if not columns:
+            return cls({}, {})
+        distinct = melt(rows, columns).where("value IS NOT NULL").distinct()
+        limit = COLLECTED_ROWS.of(rows.sparkSession)
+        if len(found := distinct.limit(limit + 1).collect()) <= limit:
+            listed = {column: sorted(value for name, value in found if name == column) for column in columns}
+            return cls({column: len(levels) for column, levels in listed.items()}, listed)
+
+        placed = project(distinct.orderBy("value"), "*", place="monotonically_increasing_id()", n_levels="1")
+        ranked = running_totals(placed, ["column_name"], ["place"], ["n_levels"])
+        table = store_levels(project(ranked, "column_name", "value", number="int(n_levels_before)"), workspace)
+        sizes = dict(aggregate(rows.sparkSession.read.parquet(table), ["column_name"], size="count(*)").collect())
+        return cls({column: sizes.get(column, 0) for column in columns}, table=table)
+
+    @property
+    def widths(self) -> dict[str, int]:
+        """How many entries each column has."""
+        return {column: max(size - 1, 0) for column, size in self.sizes.items()}
+
+    def joins(self, values: Mapping[str, str]) -> list[LevelJoin]:
+        """What rows must be joined to before the expressions below apply."""
+        return [LevelJoin(self.table, column, values[column]) for column in self.sizes] if self.table else []
+
+    def dummies(self, values: Mapping[str, str]) -> str:
+        """An int array of all columns' entries. Baseline, null and unseen values set none."""
+        parts = [one_hot(self._number(column, values), width) for column, width in self.widths.items() if width]
+        return f"concat({', '.join(parts)})" if parts else "CAST(array() AS ARRAY<INT>)"
+
+    def set_names(self, values: Mapping[str, str]) -> str:
+        """The names of the entries that are 1."""
+        names = (f"IF({self._number(name, values)} > 0, '{name}_' || {values[name]}, NULL)" for name in self.sizes)
+        return f"array_compact(array({', '.join(names)}))"
+
+    def listed_names(self) -> list[str]:
+        """The names of the entries in order, if the levels are listed; :meth:`entries` has them in any case."""
+        return [f"{column}_{level}" for column, levels in (self.listed or {}).items() for level in levels[1:]]
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Every level's ``column_name``, ``value`` and ``number``."""
+        if self.table:
+            return spark.read.parquet(self.table)
+        found = ((name, level, number) for name, levels in self.listed.items() for number, level in enumerate(levels))
+        return small_table(spark, found, "column_name string, value string, number int")
+
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """Every entry's ``entry_no``, from 0, and ``name``."""
+        starts = dict(zip(self.sizes, accumulate(self.widths.values(), initial=0), strict=False))
+        entry_no = f"{code_of('column_name', starts)} + number - 1"
+        return project(self.rows(spark).where("number > 0"), entry_no=entry_no, name="column_name || '_' || value")
+
+    def _number(self, column: str, values: Mapping[str, str]) -> str:
+        if self.table:
+            return f"coalesce({joined_number(column)}, 0)"
+        return f"coalesce(int(array_position({text_array(self.listed[column][1:])}, {values[column]})), 0)"

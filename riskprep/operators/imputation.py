@@ -27,7 +27,7 @@ class Fills:
     def expressions(self) -> dict[str, str]:
         """Each column with its gaps filled. NaN and the infinities are gaps too."""
         numbers = {name: finite(name, number(fill)) for name, fill in self.medians.items()}
-        return numbers | {name: f"coalesce({name}, {text(fill)})" for name, fill in self.modes.items()}
+        return numbers | {name: f"coalesce(string({name}), {text(fill)})" for name, fill in self.modes.items()}
 
     def apply(self, rows: DataFrame) -> DataFrame:
         return derive(rows, **self.expressions())
@@ -46,6 +46,8 @@ def _medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]
 
 def _modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The commonest value of each column; ties go to the smallest by code point."""
+    if not columns:
+        return {}
     counts = aggregate(melt(rows, columns), ["column_name", "value"], n_rows="count(*)")
     present = counts.where("value IS NOT NULL")
     found = dict(aggregate(present, ["column_name"], mode="min(struct(-n_rows, value)).value").collect())

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from riskprep.frames import aggregate, project, small_table, union_all
+from riskprep.frames import aggregate, derive, project, small_table, union_all
 from riskprep.functions.literals import text
 from riskprep.operators.joins import lookup
 
@@ -38,7 +38,12 @@ def integrity_counts(tables: Mapping[str, DataFrame], patients: DataFrame, admis
 
 
 def _distinct_links(name: str, rows: DataFrame) -> DataFrame:
-    """What each distinct row points to, and when. An admission must itself begin within its stay."""
+    """What each distinct row points to, and when. An admission must itself begin within its stay.
+
+    Long notes are compared by their SHA-256 digest, so they are not shuffled.
+    """
+    notes = [column for column, kind in rows.dtypes if kind == "string"]
+    rows = derive(rows, **{note: f"IF(octet_length({note}) < 64, {note}, sha2({note}, 256))" for note in notes})
     times = [column for column in ("charttime", "admittime") if column in rows.columns]
     return project(
         aggregate(rows, rows.columns, n_copies="count(*)"),

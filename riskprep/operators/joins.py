@@ -7,49 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprep.frames import aggregate, measure, project
-from riskprep.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize
+from riskprep.frames import measure
+from riskprep.runtime import BROADCAST_BYTES, materialize
 
-# Any key that is not among this many of the largest holds under 0.01% of the rows.
-_MAX_HOT_KEYS = 10_000
 
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that holds each key once; ``how`` is 'inner', 'left', 'semi' or 'anti'.
 
-class LookupTable:
-    """A table that holds each key once, computed and measured once for any number of joins.
-
-    A small table is broadcast, so the other side is not shuffled at all. Of a large one only the rows of
-    the hottest keys are broadcast, and the other keys go through a shuffle that no single key can swamp.
+    The table is computed once and measured. A small one is broadcast, so the rows are not shuffled at all. A
+    large one is shuffled straight from its checkpoint, which is the shape in which adaptive execution splits
+    the rows of a hot key over many tasks. The rows are read once and never copied.
     """
-
-    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
-        self._table, self._on = materialize(table), list(on)
-        row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {8 * len(table.columns)}"
-        n_bytes = measure(self._table, n_bytes=f"coalesce(sum({row_bytes}), 0)").n_bytes
-        self._is_small = n_bytes <= BROADCAST_BYTES.of(table.sparkSession)
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to the table; ``how`` is 'inner', 'left', 'semi' or 'anti'."""
-        if self._is_small:
-            return rows.join(F.broadcast(self._table), self._on, how)
-        if rows.isStreaming:
-            # Hot keys of a stream are not known beforehand; the batch size bounds them instead.
-            return rows.join(self._table, self._on, how)
-        return self._join_hot_keys_apart(materialize(rows), how)
-
-    def _join_hot_keys_apart(self, rows: DataFrame, how: str) -> DataFrame:
-        # Structs compare equal where their fields are null, so a flood of null keys is found as well.
-        key = f"struct({', '.join(self._on)})"
-        sizes = aggregate(project(rows, hot_key=key), ["hot_key"], n_rows="count(*)")
-        crowded = sizes.where(f"n_rows > {ROWS_PER_TASK.of(rows.sparkSession)}")
-        hottest = crowded.orderBy(F.desc("n_rows")).limit(_MAX_HOT_KEYS).select("hot_key")
-        hot_keys, is_hot = F.broadcast(materialize(hottest)), F.expr(f"{key} = hot_key")
-
-        hot_table = F.broadcast(self._table.join(hot_keys, is_hot, "semi"))
-        hot = rows.join(hot_keys, is_hot, "semi").join(hot_table, self._on, how)
-        others = rows.join(hot_keys, is_hot, "anti").join(self._table, self._on, how)
-        return hot.unionByName(others)
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A single join to a :class:`LookupTable`."""
-    return LookupTable(table, on).join(rows, how)
+    table = materialize(table)
+    row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {8 * len(table.columns)}"
+    n_bytes = measure(table, n_bytes=f"coalesce(sum({row_bytes}), 0)").n_bytes
+    is_small = n_bytes <= BROADCAST_BYTES.of(table.sparkSession)
+    return rows.join(F.broadcast(table) if is_small else table, list(on), how)

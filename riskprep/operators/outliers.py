@@ -6,9 +6,9 @@ NaN and the infinities count as null.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskprep.frames import melt_numbers, project, small_table
 from riskprep.functions.literals import number
@@ -41,7 +41,7 @@ class Fence:
 
     @classmethod
     def around(cls, column: str, spread: Spread | None) -> Fence:
-        n_rows, (q1, q3) = spread or Spread(0, (None, None))
+        n_rows, (q1, q3, *_) = spread or Spread(0, (None, None))
         if q1 is None:
             return cls(column, n_rows)
         reach = REACH * (q3 - q1)
@@ -64,6 +64,8 @@ def sequential_fences(
     columns: Sequence[str],
     keep_nulls: bool = False,
     quantiles: QuantileMethod = exact_quantiles,
+    rank_tolerance: float = 0.0,
+    independent: Sequence[Fence] = (),
 ) -> list[Fence]:
     """The fence of each column over the rows that the fences of the columns before it keep.
 
@@ -71,13 +73,19 @@ def sequential_fences(
     using the last pass's fences as guesses for the earlier ones. A fence is final once every guess
     before it has proved right, so each pass settles at least one, and the result is that of the
     literal rule. Fences hardly move when a few rows do, so some three passes settle them all.
+
+    With a ``rank_tolerance``, a guess is also right if its quartiles are off by at most that share of the rows.
+    A caller that has the :func:`independent_fences` already can pass them, which saves the first pass.
     """
-    settled: list[Fence] = []
-    guesses: list[Fence] = []
+    margins = [share + side * rank_tolerance for share in _OUTER_QUARTILES for side in (-1, 1) if rank_tolerance]
+    settled, guesses = list(independent[:1]), list(independent[1:])
     while remaining := columns[len(settled) :]:
         values = _values_seen(trim(rows, settled, keep_nulls), remaining, guesses, keep_nulls)
-        spreads = quantiles(values, "step", _OUTER_QUARTILES)
+        spreads = quantiles(values, "step", [*_OUTER_QUARTILES, *margins])
         fences = [Fence.around(column, spreads.get(step)) for step, column in enumerate(remaining)]
+        for step, guess in enumerate(guesses if rank_tolerance else []):
+            if None not in (guess.q1, fences[step].q1) and _lies_within(guess, *spreads[step].quantiles[2:]):
+                fences[step] = replace(guess, n_rows=fences[step].n_rows)
         n_final = 1 + _n_confirmed(guesses, fences)
         settled, guesses = settled + fences[:n_final], fences[n_final:]
     return settled
@@ -88,11 +96,11 @@ def trim(rows: DataFrame, fences: Sequence[Fence], keep_nulls: bool = False) ->
     return rows.where(" AND ".join(fence.keeps(keep_nulls) for fence in fences)) if fences else rows
 
 
-def removal_report(fences: Sequence[Fence], survivors: DataFrame) -> DataFrame:
+def removal_report(spark: SparkSession, fences: Sequence[Fence], n_survivors: int) -> DataFrame:
     """One row per step of :func:`sequential_fences`, with the rows that enter and leave it."""
-    sizes = [*(fence.n_rows for fence in fences), survivors.count()]
+    sizes = [*(fence.n_rows for fence in fences), n_survivors]
     return small_table(
-        survivors.sparkSession,
+        spark,
         (
             (step_no, fence.column, fence.q1, fence.q3, fence.lower, fence.upper, fence.n_rows, sizes[step_no])
             for step_no, fence in enumerate(fences, 1)
@@ -114,6 +122,10 @@ def _values_seen(
     return project(values, "step", value=finite("double(value)"))
 
 
+def _lies_within(fence: Fence, q1_low: float, q1_high: float, q3_low: float, q3_high: float) -> bool:
+    return q1_low <= fence.q1 <= q1_high and q3_low <= fence.q3 <= q3_high
+
+
 def _n_confirmed(guesses: Sequence[Fence], fences: Sequence[Fence]) -> int:
     """How many of the leading guesses proved right."""
     for step, guess in enumerate(guesses):

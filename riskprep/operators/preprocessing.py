@@ -2,10 +2,12 @@
 
 Fitting runs a few aggregations and keeps only their small results. Applying is a single projection
 with those results as constants: it needs no shuffle, and works on a stream as it does on a table.
+Only a category with more levels than can be fetched adds a join.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -13,15 +15,20 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from riskprep.errors import ValidationError
-from riskprep.frames import aggregate, project
+from riskprep.frames import measure, project
 from riskprep.functions.categories import gender_code, start_year
-from riskprep.functions.literals import text
-from riskprep.operators.encoding import dummies, dummy_names, fit_levels
+from riskprep.functions.literals import number, text
+from riskprep.functions.numbers import signed_log
+from riskprep.operators.encoding import Levels
 from riskprep.operators.imputation import Fills, fit_fills
+from riskprep.operators.level_tables import LevelJoin, with_levels
 from riskprep.operators.outliers import Fence, sequential_fences, trim
 from riskprep.operators.scaling import Moments, fit_moments
 from riskprep.runtime import concurrently
-from riskprep.schema import ADMISSION_CATEGORIES, CATEGORIES, LABEL, MEASURE_COLUMNS, NUMERICS
+from riskprep.schema import CATEGORIES, GENDER, LABEL, MEASURE_COLUMNS, NUMERICS, PERIOD
+from riskprep.sources.workspace import Workspace
+
+SCALINGS = {"min_max": Moments.min_max_scaled, "standard": Moments.standardized}
 
 _HAS_LABEL = f"{LABEL} IS NOT NULL"
 
@@ -32,20 +39,35 @@ class Recipe:
 
     With ``test_fits_itself``, the test set is filled with its own medians and modes, and its own
     smallest value of each category counts as a baseline too. Without it, the test set has no say in
-    any statistic.
+    any statistic. ``correct_skew`` logs those scaled columns that have a long right tail before they are
+    scaled; numerics that are not scaled are only filled. Of the categories, gender becomes a code, the
+    period of first contact a year, and all others dummies.
     """
 
     scaled: Sequence[str] = NUMERICS
     trimmed: Sequence[str] = MEASURE_COLUMNS
     test_fits_itself: bool = True
+    numeric: Sequence[str] = NUMERICS
+    categorical: Sequence[str] = CATEGORIES
+    correct_skew: bool = False
+    scaling: str = "min_max"
 
     def __post_init__(self) -> None:
         if not self.scaled:
             raise ValidationError("No columns are configured for scaling.")
+        if strays := sorted({*self.scaled, *self.trimmed} - set(self.numeric)):
+            raise ValidationError(f"Only numeric columns can be scaled or trimmed, not {', '.join(strays)}.")
+        if self.scaling not in SCALINGS:
+            raise ValidationError(f"The scaling must be one of {', '.join(SCALINGS)}.")
+
+    @property
+    def one_hot(self) -> list[str]:
+        return [column for column in self.categorical if column not in (GENDER, PERIOD)]
 
 
 STANDARD = Recipe()
 LEAK_FREE = Recipe(trimmed=(), test_fits_itself=False)
+NUMERICS_ONLY = Recipe(categorical=())
 
 
 @dataclass(frozen=True)
@@ -55,22 +77,25 @@ class Preprocessor:
     fills: Fills
     fences: list[Fence]
     ranges: dict[str, Moments]
-    levels: dict[str, list[str]]
+    levels: Levels
+    skewed: list[str]
+    scaling: str
     baselines: dict[str, str | None] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, train: DataFrame, recipe: Recipe = STANDARD) -> Preprocessor:
-        """Fit on a train set. Unlabelled rows count toward the fill values and nothing else."""
-        fills = fit_fills(train, NUMERICS, CATEGORIES)
+    def fit(cls, train: DataFrame, recipe: Recipe = STANDARD, workspace: Workspace | None = None) -> Preprocessor:
+        """Fit on a train set. Unlabelled rows count toward the fill values and nothing else.
+
+        Pass the workspace in which the result will be saved, so that any table of levels lies there too.
+        """
+        fills = fit_fills(train, recipe.numeric, recipe.categorical)
         labelled = fills.apply(train).where(_HAS_LABEL)
         fences = sequential_fences(labelled, recipe.trimmed)
         kept = trim(labelled, fences)
-        ranges, levels = concurrently(
-            train.sparkSession,
-            lambda: fit_moments(kept, recipe.scaled),
-            lambda: fit_levels(kept, ADMISSION_CATEGORIES),
+        (skewed, ranges), levels = concurrently(
+            train.sparkSession, lambda: _fit_scaling(kept, recipe), lambda: Levels.fit(kept, recipe.one_hot, workspace)
         )
-        return cls(fills, fences, ranges, levels)
+        return cls(fills, fences, ranges, levels, skewed, recipe.scaling)
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Preprocessor:
@@ -78,59 +103,96 @@ class Preprocessor:
             Fills(**saved["fills"]),
             [Fence(**fence) for fence in saved["fences"]],
             {column: Moments(**moments) for column, moments in saved["ranges"].items()},
-            saved["levels"],
+            Levels(**saved["levels"]),
+            saved["skewed"],
+            saved["scaling"],
             saved["baselines"],
         )
 
     def to_dict(self) -> dict[str, Any]:
-        return asdict(self) | {"feature_order": self.feature_names()}
+        return asdict(self) | {"feature_order": [*self._plain_features(), *self.levels.listed_names()]}
 
-    def feature_names(self) -> list[str]:
-        return [*NUMERICS, "gender", "anchor_year", *dummy_names(self.levels)]
+    def n_features(self) -> int:
+        return len(self._plain_features()) + sum(self.levels.widths.values())
 
     def usable_numerics(self) -> list[str]:
-        """The numerics that had values to scale by; the others are null in every row."""
-        return [column for column, moments in self.ranges.items() if moments.n_values]
+        """The numerics, scaled or not, that had values to fit on; the others are null in every row."""
+        unfitted = [column for column, moments in self.ranges.items() if not moments.n_values]
+        return [name for name, median in self.fills.medians.items() if median is not None and name not in unfitted]
+
+    def joins(self) -> list[LevelJoin]:
+        """What raw records must be joined to before :meth:`expressions` apply; usually nothing."""
+        return self.levels.joins(self._encoded_values())
 
     def expressions(self) -> dict[str, str]:
         """The feature columns, in their order, as expressions over a raw record."""
-        filled = self.fills.expressions()
-        numbers = {column: filled[column] for column in NUMERICS}
-        scaled = {column: moments.min_max_scaled(filled[column]) for column, moments in self.ranges.items()}
-        masked = {name: f"nullif({filled[name]}, {text(level)})" for name, level in self.baselines.items()}
-        return {
-            **(numbers | scaled),
-            "gender": gender_code(filled["gender"]),
-            "anchor_year": start_year(filled["anchor_year_group"]),
-            "dummies": dummies(self.levels, filled | masked),
-        }
+        return self._plain_features() | {"dummies": self.levels.dummies(self._encoded_values())}
+
+    def apply(self, records: DataFrame, *kept: str, **last: str) -> DataFrame:
+        """The kept columns of raw records, their features, and any columns that are to come last."""
+        return project(with_levels(records, self.joins()), *kept, **self.expressions(), **last)
+
+    def all_inputs(self) -> tuple[str, dict[str, int]]:
+        """An array of every usable feature of a prepared row, and how many of its entries each raw column feeds."""
+        inputs = {column: column for column in self.usable_numerics()}
+        if GENDER in self.fills.modes:
+            inputs[GENDER] = GENDER
+        if PERIOD in self.fills.modes:
+            # A period that names no year takes that of the commonest period, else 0.
+            usual = re.search("[0-9]{4}", self.fills.modes[PERIOD])
+            inputs[PERIOD] = f"coalesce(anchor_year, {number(float(usual[0]) if usual else 0.0)})"
+        return f"concat(array({', '.join(inputs.values())}), dummies)", dict.fromkeys(inputs, 1) | self.levels.widths
 
     def training_rows(self, train: DataFrame) -> DataFrame:
         """The labelled rows that lie within the fences once they are filled, still unchanged."""
         filled = self.fills.expressions()
         return trim(train.where(_HAS_LABEL), [replace(fence, column=filled[fence.column]) for fence in self.fences])
 
+    def _plain_features(self) -> dict[str, str]:
+        filled, scale = self.fills.expressions(), SCALINGS[self.scaling]
+        features = {column: filled[column] for column in self.fills.medians}
+        features |= {column: signed_log(filled[column]) for column in self.skewed}
+        features |= {column: scale(moments, features[column]) for column, moments in self.ranges.items()}
+        if GENDER in self.fills.modes:
+            features[GENDER] = gender_code(filled[GENDER])
+        if PERIOD in self.fills.modes:
+            features["anchor_year"] = start_year(filled[PERIOD])
+        return features
+
+    def _encoded_values(self) -> dict[str, str]:
+        filled = self.fills.expressions()
+        return filled | {name: f"nullif({filled[name]}, {text(level)})" for name, level in self.baselines.items()}
+
 
 def prepare_sets(
-    train: DataFrame, test: DataFrame, kept: Sequence[str], recipe: Recipe = STANDARD
+    train: DataFrame,
+    test: DataFrame,
+    kept: Sequence[str],
+    recipe: Recipe = STANDARD,
+    workspace: Workspace | None = None,
 ) -> tuple[Preprocessor, DataFrame]:
     """Fit on train and return the features of both sets: the kept columns first, the label last."""
-    if recipe.test_fits_itself:
-        steps = (lambda: Preprocessor.fit(train, recipe), lambda: _own_statistics(test))
-        for_train, own_statistics = concurrently(train.sparkSession, *steps)
-        for_test = replace(for_train, **own_statistics)
-    else:
-        for_train = for_test = Preprocessor.fit(train, recipe)
-
-    def features(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-        return project(rows, *kept, **preprocessor.expressions(), **{LABEL: LABEL})
-
-    train_features = features(for_train.training_rows(train), for_train)
-    return for_train, train_features.union(features(test.where(_HAS_LABEL), for_test))
-
-
-def _own_statistics(test: DataFrame) -> dict[str, Any]:
-    fills = fit_fills(test, NUMERICS, CATEGORIES)
-    smallest = {column: f"min({column})" for column in ADMISSION_CATEGORIES}
-    baselines = aggregate(fills.apply(test).where(_HAS_LABEL), [], **smallest).first()
-    return {"fills": fills, "baselines": baselines.asDict()}
+    for_train, own_statistics = concurrently(
+        train.sparkSession,
+        lambda: Preprocessor.fit(train, recipe, workspace),
+        lambda: _own_statistics(test, recipe) if recipe.test_fits_itself else {},
+    )
+    train_features = for_train.apply(for_train.training_rows(train), *kept, **{LABEL: LABEL})
+    test_features = replace(for_train, **own_statistics).apply(test.where(_HAS_LABEL), *kept, **{LABEL: LABEL})
+    return for_train, train_features.union(test_features)
+
+
+def _fit_scaling(rows: DataFrame, recipe: Recipe) -> tuple[list[str], dict[str, Moments]]:
+    """The columns to be logged, and the moments of all scaled columns after that."""
+    fitted = fit_moments(rows, recipe.scaled)
+    skewed = [column for column, moments in fitted.items() if recipe.correct_skew and moments.is_skewed]
+    if skewed:
+        fitted |= fit_moments(project(rows, **{column: signed_log(column) for column in skewed}), skewed)
+    return skewed, fitted
+
+
+def _own_statistics(test: DataFrame, recipe: Recipe) -> dict[str, Any]:
+    fills = fit_fills(test, recipe.numeric, recipe.categorical)
+    smallest = {column: f"min({column})" for column in recipe.one_hot}
+    baselines = measure(fills.apply(test).where(_HAS_LABEL), **smallest).asDict() if smallest else {}
+    return {"fills": fills, "baselines": baselines}

@@ -6,7 +6,7 @@ Numeric columns must not hold NaN or infinities; turn those into null first.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType, NumericType
@@ -16,8 +16,8 @@ from riskprep.functions.literals import number_array, text, text_array
 from riskprep.functions.numbers import finite, pearson
 from riskprep.operators.joins import lookup
 from riskprep.operators.outliers import FENCE_COLUMNS
-from riskprep.operators.quantiles import QUARTILES, group_summaries
-from riskprep.operators.scaling import fit_moments
+from riskprep.operators.quantiles import QUARTILES
+from riskprep.operators.scaling import Moments, fit_moments
 
 # Distinct counts use 2^14 registers, for a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -37,8 +37,13 @@ def completeness(rows: DataFrame) -> DataFrame:
     kinds = dict.fromkeys(rows.columns, "text") | dict.fromkeys(numeric_columns(rows), "numeric")
     entries = ", ".join(f"struct({text(name)}, '{kind}', count({name}))" for name, kind in kinds.items())
     counts = aggregate(rows, [], n_rows="count(*)", entries=f"array({entries})")
+    return ranked_completeness(counts.selectExpr("n_rows", "inline(entries) AS (column_name, column_kind, n_filled)"))
+
+
+def ranked_completeness(counts: DataFrame) -> DataFrame:
+    """:func:`completeness` from one row of counts per column."""
     return project(
-        counts.selectExpr("n_rows", "inline(entries) AS (column_name, column_kind, n_filled)"),
+        counts,
         "column_name",
         "column_kind",
         "n_rows",
@@ -63,10 +68,10 @@ def sketch_columns(rows: DataFrame) -> DataFrame:
     return summary.selectExpr("inline(entries) AS (column_name, n_rows, n_missing, approx_distinct)")
 
 
-def class_shares(rows: DataFrame, label: str) -> DataFrame:
+def class_shares(rows: DataFrame, label: str, weight: str = "1") -> DataFrame:
     """Size, share and rank of each class. Only the per-class counts meet in one task."""
     return project(
-        aggregate(rows.where(f"{label} IS NOT NULL"), [label], n_rows="count(*)"),
+        aggregate(rows.where(f"{label} IS NOT NULL"), [label], n_rows=f"sum({weight})"),
         "*",
         share_pct="100 * n_rows / sum(n_rows) OVER ()",
         class_rank=f"row_number() OVER (ORDER BY n_rows DESC, {label})",
@@ -80,20 +85,33 @@ def category_counts(rows: DataFrame, columns: Sequence[str], label: str) -> Data
     return aggregate(categories, ["column_name", "category", label], n_rows="count(*)")
 
 
-def box_plots(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of ``value`` in each group. Keys must not be null."""
+def box_plots(values: DataFrame, keys: Sequence[str], summaries: DataFrame, weight: str = "1") -> DataFrame:
+    """Quartiles, whiskers and outlier counts of ``value`` in each group, given the groups' ``group_summaries``."""
     return aggregate(
-        lookup(values, project(group_summaries(values, keys), *keys, *QUARTILES, **FENCE_COLUMNS), keys),
+        lookup(values, project(summaries, *keys, *QUARTILES, **FENCE_COLUMNS), keys),
         keys,
-        n_values="count(value)",
+        n_values=f"sum(IF(value IS NULL, 0, {weight}))",
         **{name: f"max({name})" for name in QUARTILES},
         whisker_low="least(max(q1), min(IF(value >= lower_fence, value, NULL)))",
         whisker_high="greatest(max(q3), max(IF(value <= upper_fence, value, NULL)))",
-        n_below="count_if(value < lower_fence)",
-        n_above="count_if(value > upper_fence)",
+        n_below=f"sum(IF(value < lower_fence, {weight}, 0))",
+        n_above=f"sum(IF(value > upper_fence, {weight}, 0))",
     )
 
 
+def condensed(values: DataFrame, keys: Sequence[str], summaries: DataFrame, bin_counts: Iterable[int]) -> DataFrame:
+    """A few values per group, each with a ``weight``, that give the same box and histograms as all its values.
+
+    Values that no fence and no bin edge separates are stood in for by the smallest and the largest of them.
+    """
+    known = lookup(values, project(summaries, *keys, "min_value", "max_value", **FENCE_COLUMNS), keys)
+    cell = {f"bin_of_{n}": _bin_no(str(n), "min_value", "nullif(max_value - min_value, 0)") for n in bin_counts}
+    cell["side"] = "int(value > upper_fence) - int(value < lower_fence)"
+    extremes = {"n": "count(value)", "low": "min(value)", "high": "max(value)"}
+    cells = aggregate(project(known, *keys, "value", **cell), [*keys, *cell], **extremes)
+    return cells.selectExpr(*keys, "stack(2, low, n, high, 0L) AS (value, weight)")
+
+
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's correlation of each pair of columns over the rows that have both, in one pass."""
     firsts, seconds = zip(*pairs, strict=True)
@@ -113,24 +131,24 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     )
 
 
-def equal_bins(rows: DataFrame, histograms: Sequence[tuple[str, int]]) -> DataFrame:
-    """Count each ``(column, n_bins)`` into equal bins between its extremes, empty bins included.
+def equal_bins(
+    values: DataFrame, histograms: Sequence[tuple[str, int]], extremes: Mapping[str, Moments], weight: str = "1"
+) -> DataFrame:
+    """Count the ``value`` of each ``(column_name, n_bins)`` into equal bins between its extremes, empty bins included.
 
     The last bin includes its upper edge, and a constant column gets a range of 1 around its value.
     """
     columns = [column for column, _ in histograms]
-    fitted = fit_moments(rows, list(dict.fromkeys(columns)))
-    ranges = [fitted[column] for column in columns]
+    ranges = [extremes[column] for column in columns]
     n_bins = f"array({', '.join(str(size) for _, size in histograms)})[plot_no]"
     low = _per_plot(r.low - (0 if r.width else 0.5) if r.n_values else None for r in ranges)
     width = _per_plot(r.width or 1.0 for r in ranges)
 
-    # Adding half a billionth amounts to rounding at 9 decimals, so a value on an edge opens its bin.
-    position = f"{n_bins} * (value - {low}) / {width} + 5e-10"
-    binned = project(
-        _plotted_values(rows, columns), "plot_no", bin_no=f"least(CAST({position} AS INT), {n_bins} - 1)"
-    )
-    counts = aggregate(binned, ["plot_no", "bin_no"], n_values="count(*)")
+    places = {name: [str(place) for place, column in enumerate(columns) if column == name] for name in columns}
+    cases = " ".join(f"WHEN {text(name)} THEN array({', '.join(found)})" for name, found in places.items())
+    plotted = project(values.where("value IS NOT NULL"), "*", plot_no=f"explode(CASE column_name {cases} END)")
+    binned = project(plotted, "*", bin_no=_bin_no(n_bins, low, width))
+    counts = aggregate(binned, ["plot_no", "bin_no"], n_values=f"sum({weight})")
     plots = aggregate(counts, ["plot_no"], counts="map_from_entries(collect_list(struct(bin_no, n_values)))")
     return project(
         project(plots, "*", bin_no=f"explode(sequence(0, {n_bins} - 1))"),
@@ -178,6 +196,11 @@ def kernel_densities(rows: DataFrame, columns: Sequence[str], n_points: int = 20
     )
 
 
+def _bin_no(n_bins: str, low: str, width: str) -> str:
+    """Adding half a billionth amounts to rounding at 9 decimals, so a value on an edge opens its bin."""
+    return f"least(CAST({n_bins} * (value - {low}) / {width} + 5e-10 AS INT), {n_bins} - 1)"
+
+
 def _plotted_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (plot_no, value)")
     return values.where("value IS NOT NULL")

@@ -33,7 +33,7 @@ SKETCH_ACCURACY = 10_000
 
 # The first buckets are 0.001 wide at 0, 0.15 wide at 100, and so much wider far out that all doubles
 # together fall into fewer than 74,000. That bounds what a group fetches or puts into a window.
-_FIRST_BUCKET = "floor(signum(value) * log1p(log1p(abs(value)) / 8) * 8192)"
+FIRST_BUCKET = "floor(signum(value) * log1p(log1p(abs(value)) / 8) * 8192)"
 _PIECES_PER_BUCKET = 4096
 _BUCKET_SUMMARY = {"n_rows": "count(*)", "n_values": "count(value)", "low": "min(value)", "high": "max(value)"}
 
@@ -61,7 +61,7 @@ def exact_quantiles(values: DataFrame, key: str, shares: Sequence[float]) -> dic
 
     Each further pass cuts the buckets that are still in question 4096 times finer.
     """
-    groups = _count_buckets(values, key, _FIRST_BUCKET)
+    groups = _count_buckets(values, key, FIRST_BUCKET)
     positions = {group: _positions(buckets, shares) for group, buckets in groups.items()}
     targets = {
         (group, rank): _narrow(groups[group], rank)
@@ -88,7 +88,7 @@ def rough_quantiles(values: DataFrame, key: str, shares: Sequence[float]) -> dic
     """Values near the quantiles, from the first pass of :func:`exact_quantiles`. They never vary by run."""
     return {
         group: _spread(buckets, [_narrow(buckets, round(place)).high for place in _positions(buckets, shares)], shares)
-        for group, buckets in _count_buckets(values, key, _FIRST_BUCKET).items()
+        for group, buckets in _count_buckets(values, key, FIRST_BUCKET).items()
     }
 
 
@@ -110,7 +110,7 @@ def group_summaries(values: DataFrame, keys: Sequence[str], shares: Mapping[str,
     cluster. Keys must not be null.
     """
     bucket, group = [*keys, "bucket"], f"PARTITION BY {', '.join(keys)}"
-    bucketed = project(values, *keys, "value", bucket=_FIRST_BUCKET)
+    bucketed = project(values, *keys, "value", bucket=FIRST_BUCKET)
     buckets = project(
         aggregate(bucketed, bucket, **_BUCKET_SUMMARY, centre="avg(value)", variance="var_pop(value)"),
         "*",

@@ -8,9 +8,13 @@ from riskprep.frames import aggregate, derive, project, union_all
 from riskprep.operators.joins import lookup
 from riskprep.operators.readings import maxima
 from riskprep.operators.running import running_maxima
+from riskprep.runtime import materialize
 from riskprep.schema import ADMISSION_CATEGORIES, DEMOGRAPHICS, MEASURE_COLUMNS
 
-_LATEST_STAY = f"max(struct(admittime, hadm_id, {', '.join(ADMISSION_CATEGORIES)}))"
+# Stays in this form order by their start, and then by their id.
+STAY = f"struct(admittime, hadm_id, {', '.join(ADMISSION_CATEGORIES)})"
+
+_LATEST_STAY = f"max({STAY})"
 _STAY_CATEGORIES = tuple(f"stay.{column}" for column in ADMISSION_CATEGORIES)
 
 
@@ -33,18 +37,37 @@ def daily_features(readings: DataFrame, patients: DataFrame, admissions: DataFra
     return features.join(project(patients, "subject_id", *DEMOGRAPHICS), "subject_id")
 
 
-def stay_starts(admissions: DataFrame) -> DataFrame:
-    """Admissions as entries for :func:`turning_points`."""
-    return project(admissions, "subject_id", "admittime", charttime="admittime")
+def stay_turning_points(admissions: DataFrame, readings: DataFrame) -> DataFrame:
+    """The times at which a stay's own maxima change, by ``hadm_id`` and ``charttime``, with those maxima.
+
+    A stay has its patient's readings from its start to its end, if it has one. Pairing every stay with every reading
+    would be too much for a patient with many of both. So stays meet the maxima of whole days first, and only a day
+    that can raise one of the stay's maxima is opened.
+    """
+    so_far = {name: f"greatest({name}, {name}_before)" for name in MEASURE_COLUMNS}
+    rises = " OR ".join(f"{highest} IS DISTINCT FROM {name}_before" for name, highest in so_far.items())
+    day, stays = ["subject_id", "chart_day"], project(admissions, "subject_id", "hadm_id", "admittime", "dischtime")
+    moments = materialize(project(maxima(readings, ["subject_id", "charttime"]), "*", chart_day="date(charttime)"))
+    days = materialize(aggregate(moments, day, **{name: f"max({name})" for name in so_far})).join(stays, "subject_id")
+    during = days.where("chart_day BETWEEN date(admittime) AND coalesce(date(dischtime), chart_day)")
+
+    # The first day's maxima may come from before the stay, so they rule no later day out.
+    earlier = "OVER (PARTITION BY hadm_id ORDER BY chart_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reached = {f"{name}_before": f"max(IF(chart_day > date(admittime), {name}, NULL)) {earlier}" for name in so_far}
+    opened = project(project(during, "*", **reached).where(rises), *stays.columns, "chart_day")
+
+    inside = moments.join(opened, day).where("charttime BETWEEN admittime AND coalesce(dischtime, charttime)")
+    inside = materialize(project(inside, "hadm_id", "charttime", *MEASURE_COLUMNS))
+    turns = running_maxima(inside, "hadm_id", "charttime", MEASURE_COLUMNS).where(rises)
+    return project(turns, "hadm_id", "charttime", **so_far)
 
 
 def turning_points(entries: DataFrame) -> DataFrame:
     """The reading times at which a patient's features change, with the maxima and ``admittime`` then.
 
-    Entries are :func:`stay_starts` and rows of measure values by ``subject_id`` and ``charttime``.
-    Features change when a reading sets a new maximum or is the first since an admission. A reading
-    that does neither never will, whatever arrives later, so the turning points can stand in for all
-    the readings that they came from.
+    Entries have a ``subject_id`` and a ``charttime``, with the measures read then and, if a stay began then, its
+    ``admittime``. Features change when a reading sets a new maximum or is the first since an admission, so
+    no other reading needs to be scored.
     """
     tracked = (*MEASURE_COLUMNS, "admittime")
     moments = aggregate(entries, ["subject_id", "charttime"], **{name: f"max({name})" for name in tracked})

@@ -15,7 +15,17 @@ from riskprep.errors import ValidationError
 from riskprep.frames import aggregate, measure, project
 from riskprep.functions.literals import text, text_array
 from riskprep.operators.deliveries import FILE, file_summaries
-from riskprep.schema import DECLARED_NAMES, FEATURES, IS_TRAIN, ROLES, SPLIT
+from riskprep.operators.profiling import numeric_columns
+from riskprep.schema import (
+    ALL_MEASURE_COLUMNS,
+    DECLARED_NAMES,
+    FEATURES,
+    IS_TRAIN,
+    RECORD_TABLE,
+    ROLES,
+    SPLIT,
+    TableSpec,
+)
 
 # What a failed check of each set adds to the report's message.
 MESSAGES = {
@@ -24,26 +34,36 @@ MESSAGES = {
 }
 
 
-def validate_columns(train: Sequence[str], test: Sequence[str]) -> dict[str, Any]:
-    """The report for the column names of two tables."""
-    sets = {"train": train, "test": test}
-    missing = {name: [column for column in FEATURES if column not in found] for name, found in sets.items()}
-    failed = [name for name, found in sets.items() if len(found) != len(DECLARED_NAMES)]
+def validate_columns(train: Sequence[str], test: Sequence[str], spec: TableSpec = RECORD_TABLE) -> dict[str, Any]:
+    """The report for the column names of two tables. Here the key and the label must be present too."""
+    sets, required = {"train": train, "test": test}, (spec.key, spec.label, *spec.features)
+    missing = {name: [column for column in required if column not in found] for name, found in sets.items()}
+    failed = [name for name, found in sets.items() if len(found) != len(spec.columns)]
     failed += [name for name in sets if missing[name]]
     message = " ".join(MESSAGES[name] for name in failed)
     return {"validation_status": not failed, "message": message, "missing_features": missing}
 
 
-def validate_sets(sets: DataFrame, essential: Sequence[str]) -> dict[str, Any]:
-    """The report for rows with a ``data_split``, with how many train rows have each feature.
+def validate_sets(sets: DataFrame, spec: TableSpec, essential: Sequence[str]) -> dict[str, Any]:
+    """The report for stored rows with a ``data_split``, with how many train rows have each feature.
 
-    Typed rows have a column even for a key that no document had, so an ``essential`` column also counts
-    as missing if train has no value in it.
+    Typed rows have a column even for a key that no document had, so an ``essential`` column also counts as missing
+    if train has no value in it. The sets also fail if a numeric feature is stored as something else, or if the spec
+    has measures and train has a value for none of them.
     """
     columns = sets.drop(SPLIT).columns
-    n_filled = measure(sets.where(IS_TRAIN), **{column: f"count({column})" for column in columns}).asDict()
-    in_train = [column for column in columns if n_filled[column] or column not in essential]
-    return validate_columns(in_train, columns) | {"n_filled_in_train": n_filled}
+    present = [column for column in (spec.key, spec.label, *spec.features) if column in columns]
+    n_filled = measure(sets.where(IS_TRAIN), **{column: f"count({column})" for column in present}).asDict()
+    empty = [column for column in present if not n_filled[column]]
+    report = validate_columns([name for name in columns if name not in essential or name not in empty], columns, spec)
+
+    complaints = [report["message"]] if report["message"] else []
+    if mistyped := [name for name in spec.numeric if name in present and name not in numeric_columns(sets)]:
+        complaints.append(f"Columns are not numeric: {', '.join(mistyped)}.")
+    if (measures := set(spec.numeric) & set(ALL_MEASURE_COLUMNS)) and measures <= set(empty):
+        complaints.append("No measure has a value in the train set.")
+    verdict = {"validation_status": not complaints, "message": " ".join(complaints)}
+    return report | verdict | {"n_filled_in_train": n_filled, "empty_in_train": empty}
 
 
 def refuse_if_failed(report: Mapping[str, Any]) -> None:

@@ -10,7 +10,7 @@ from riskprep.frames import aggregate, project
 from riskprep.operators.cohort import admitted, case_codes, labelled_patients, matched_pairs, with_features, with_label
 from riskprep.operators.joins import lookup
 from riskprep.operators.readings import first_day_maxima, maxima, to_readings
-from riskprep.operators.sampling import with_balance, with_split
+from riskprep.operators.sampling import TEST_SHARE, with_balance, with_split
 from riskprep.runtime import concurrently, materialize
 from riskprep.schema import (
     EXTRA_MEASURES,
@@ -25,6 +25,9 @@ from riskprep.schema import (
 from riskprep.sources.tables import HOSPITAL_TABLES, Tables
 from riskprep.sources.workspace import Workspace
 
+# Keeps a split independent of the draw that balanced the cohort.
+SPLIT_SALT = "split:"
+
 
 def readings(tables: Tables, measures: Sequence[str] | None = MEASURES) -> DataFrame:
     """The readings of both event tables; those of every measure if ``measures`` is None."""
@@ -49,9 +52,16 @@ def balanced_cohort(tables: Tables, extra_measures: Sequence[str] = ()) -> DataF
     return project(cohort, "subject_id", LABEL, *FEATURES, *map(max_column, extra_measures))
 
 
-def split_cohort(cohort: DataFrame) -> DataFrame:
-    """Add ``data_split``. The salt keeps it independent of the draw that balanced the cohort."""
-    return with_split(cohort, "subject_id", salt="split:")
+def all_patient_features(tables: Tables, extra_measures: Sequence[str] = EXTRA_MEASURES) -> DataFrame:
+    """Every patient with their label and features."""
+    patients, measures = labelled_patients(tables["patients"], tables["diagnoses_icd"]), (*MEASURES, *extra_measures)
+    features = with_features(patients, tables["admissions"], readings(tables, measures), measures)
+    return project(features, "subject_id", LABEL, *FEATURES, *map(max_column, extra_measures))
+
+
+def split_cohort(cohort: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """Add ``data_split``."""
+    return with_split(cohort, "subject_id", test_share, SPLIT_SALT)
 
 
 def build_balanced_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -137,11 +147,7 @@ def patient_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
 
     Nobody is left out and nothing is balanced. Writes ``patient_features``.
     """
-    tables, measures = Tables(spark, data_dir), MEASURES + EXTRA_MEASURES
-    patients = labelled_patients(tables["patients"], tables["diagnoses_icd"])
-    features = with_features(patients, tables["admissions"], readings(tables, measures), measures)
-    ordered = project(features, "subject_id", LABEL, *FEATURES, *map(max_column, EXTRA_MEASURES))
-    return Workspace.open(spark, output_dir).write("patient_features", ordered)
+    return Workspace.open(spark, output_dir).write("patient_features", all_patient_features(Tables(spark, data_dir)))
 
 
 def first_day_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that measure logged experiments and saved models, and decide which model goes live."""
+"""Jobs that measure logged experiments and saved models, and decide which model goes live.
+
+A job that takes a ``registry_dir`` measures the live model of that registry instead of the newest saved one.
+"""
 
 from __future__ import annotations
 
@@ -21,7 +24,7 @@ from riskprep.operators.metrics import (
 from riskprep.plans.preparation import split_records
 from riskprep.runtime import concurrently, on_all_cores
 from riskprep.schema import CATEGORIES, FEATURES, HAS_BINARY_LABEL, IS_TEST, LABEL
-from riskprep.sources.registry import Registry, load_model, model_ids
+from riskprep.sources.registry import Registry, live_model, load_model, model_ids
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 
@@ -74,7 +77,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_bands(_logged_examples(spark, data_dir), ["run_name"])
 
 
-def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_feature_impact(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Show how the newest saved model does when a feature is missing and its fill value stands in.
 
     That tells which results are worth waiting for before a patient is scored. One scan scores every
@@ -84,38 +87,42 @@ def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = on_all_cores(tables["curated_records"].where(HAS_BINARY_LABEL))
     copies = project(labelled, "*", missing_feature=f"explode({text_array(['none', *FEATURES])})")
     blanked = derive(copies, **{name: f"IF(missing_feature = '{name}', NULL, {name})" for name in FEATURES})
-    scored = load_model(tables["saved_models"]).score(blanked, "missing_feature", LABEL)
+    _, model = live_model(tables, registry_dir)
+    scored = model.score(blanked, "missing_feature", LABEL)
     return confusion_metrics(scored, ["missing_feature"])
 
 
-def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def subgroup_metrics(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Check how well the newest saved model does in each demographic and admission group."""
     tables = Tables(spark, data_dir)
     labelled = tables["curated_records"].where(HAS_BINARY_LABEL)
-    scored = load_model(tables["saved_models"]).score(labelled, LABEL, *CATEGORIES)
+    _, model = live_model(tables, registry_dir)
+    scored = model.score(labelled, LABEL, *CATEGORIES)
     groups = melt(scored, CATEGORIES, [LABEL, "prediction"]).withColumnRenamed("value", "category")
     return confusion_metrics(groups.where("category IS NOT NULL"), ["column_name", "category"])
 
 
-def evaluate_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_f1_gain: float = MIN_F1_GAIN
+) -> DataFrame:
     """Compare each saved model with the champion before it, and publish only those clearly better.
 
     All models score the same test records. The oldest is the first champion, and a later one takes over
-    if its F1 is more than 0.02 higher. Writes ``evaluation``, and adds the accepted models to
+    if its F1 is more than ``min_f1_gain`` higher. Writes ``evaluation``, and adds the accepted models to
     ``registry`` unless they are there already.
     """
-    tables = Tables(spark, data_dir)
-    return promote(Workspace.open(spark, output_dir), tables["saved_models"], split_records(tables).where(IS_TEST))
+    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, output_dir)
+    return promote(workspace, tables["saved_models"], split_records(tables).where(IS_TEST), min_f1_gain)
 
 
-def promote(workspace: Workspace, models: DataFrame, test: DataFrame) -> DataFrame:
+def promote(workspace: Workspace, models: DataFrame, test: DataFrame, min_f1_gain: float = MIN_F1_GAIN) -> DataFrame:
     """Hold the contest of :func:`evaluate_and_promote` among any models, on any raw records."""
     ids, test = model_ids(models), test.where(HAS_BINARY_LABEL)
     results: dict[int, tuple[int, float]] = {}
     for start in range(0, len(ids), _MODELS_PER_PASS):
         results |= _test_models(models, ids[start : start + _MODELS_PER_PASS], test)
 
-    verdicts = judge_challengers({model_id: f1_score for model_id, (_, f1_score) in results.items()})
+    verdicts = judge_challengers({model_id: f1_score for model_id, (_, f1_score) in results.items()}, min_f1_gain)
     accepted = [model_id for model_id in ids if verdicts[model_id].accepted]
     report = small_table(
         workspace.spark,
@@ -128,11 +135,11 @@ def promote(workspace: Workspace, models: DataFrame, test: DataFrame) -> DataFra
     return report
 
 
-def judge_challengers(f1_scores: Mapping[int, float]) -> dict[int, Verdict]:
+def judge_challengers(f1_scores: Mapping[int, float], min_f1_gain: float = MIN_F1_GAIN) -> dict[int, Verdict]:
     """Let the models challenge each other in the order of their ids."""
     verdicts, champion = {}, None
     for model_id, f1_score in sorted(f1_scores.items()):
-        wins = champion is None or round(f1_score - f1_scores[champion], 9) > MIN_F1_GAIN
+        wins = champion is None or round(f1_score - f1_scores[champion], 9) > min_f1_gain
         verdicts[model_id] = Verdict(champion, f1_scores.get(champion), wins)
         champion = model_id if wins else champion
     return verdicts

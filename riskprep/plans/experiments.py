@@ -1,7 +1,7 @@
 """Jobs that try other kinds of model, on the curated records unless they say otherwise.
 
 All use the usual split and the records labelled 0 or 1, and fit on train rows only. A job for a single
-learner writes ``test_scores``, ``metrics`` and ``model``, which includes its preparation.
+learner writes ``sets``, ``test_scores``, ``metrics`` and ``model``, which includes its preparation.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ from riskprep.learners.linear import LinearSvm, LogisticRegression
 from riskprep.operators.joins import lookup
 from riskprep.operators.metrics import CONFUSION, RATES, ranking_metrics
 from riskprep.operators.neighbors import nearest_neighbors
-from riskprep.operators.preprocessing import Preprocessor
+from riskprep.operators.preprocessing import NUMERICS_ONLY, Preprocessor
 from riskprep.operators.sampling import with_split
 from riskprep.plans.cohort import balanced_cohort, first_day_features, split_cohort
-from riskprep.plans.preparation import split_records
-from riskprep.plans.trial import Trial, standard_features
+from riskprep.plans.preparation import stored_sets
+from riskprep.plans.trial import Trial, labelled_features
 from riskprep.runtime import concurrently, materialize
 from riskprep.schema import (
     ADMISSION_CATEGORIES,
@@ -56,32 +56,37 @@ COMPARED_LEARNERS: Mapping[str, Learner] = {
 
 def train_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a logistic regression as the linear baseline, and give each test row its risk."""
-    trial = Trial.standard(split_records(Tables(spark, data_dir)), with_categories=True)
-    return trial.publish(trial.fit(LogisticRegression()), Workspace.open(spark, output_dir))
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    trial = Trial.standard(sets, workspace, with_categories=True)
+    return trial.publish(trial.fit(LogisticRegression()), workspace)
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a linear support vector classifier, and give each test row its margin."""
-    trial = Trial.standard(split_records(Tables(spark, data_dir)), with_categories=True)
-    return trial.publish(trial.fit(LinearSvm()), Workspace.open(spark, output_dir), "margin")
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    trial = Trial.standard(sets, workspace, with_categories=True)
+    return trial.publish(trial.fit(LinearSvm()), workspace, "margin")
 
 
 def train_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train Gaussian naive Bayes on the numeric features, and give each test row its log odds."""
-    trial = Trial.standard(split_records(Tables(spark, data_dir)), with_categories=False)
-    return trial.publish(trial.fit(NaiveBayes()), Workspace.open(spark, output_dir), "log_odds")
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    trial = Trial.standard(sets, workspace, with_categories=False)
+    return trial.publish(trial.fit(NaiveBayes()), workspace, "log_odds")
 
 
 def train_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a support vector classifier with a Gaussian kernel, and give each test row its margin."""
-    trial = Trial.compact(split_records(Tables(spark, data_dir)))
-    return trial.publish(trial.fit(KernelSvm()), Workspace.open(spark, output_dir), "margin")
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    trial = Trial.compact(sets, workspace)
+    return trial.publish(trial.fit(KernelSvm()), workspace, "margin")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train gradient-boosted trees, and give each test row its risk."""
-    trial = Trial.compact(split_records(Tables(spark, data_dir)))
-    return trial.publish(trial.fit(GradientBoosting()), Workspace.open(spark, output_dir))
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    trial = Trial.compact(sets, workspace)
+    return trial.publish(trial.fit(GradientBoosting()), workspace)
 
 
 def train_categorical_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,14 +95,16 @@ def train_categorical_boosting(spark: SparkSession, data_dir: str, output_dir: s
     While training, a row sees only the labels of rows drawn before it. Test rows and later requests see
     those of the whole train set.
     """
-    trial = Trial.compact(split_records(Tables(spark, data_dir)), ordered=True)
-    return trial.publish(trial.fit(GradientBoosting()), Workspace.open(spark, output_dir))
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    trial = Trial.compact(sets, workspace, ordered=True)
+    return trial.publish(trial.fit(GradientBoosting()), workspace)
 
 
 def train_extra_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train extremely randomised trees, and give each test row its risk."""
-    trial = Trial.compact(split_records(Tables(spark, data_dir)))
-    return trial.publish(trial.fit(ExtraTrees()), Workspace.open(spark, output_dir))
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    trial = Trial.compact(sets, workspace)
+    return trial.publish(trial.fit(ExtraTrees()), workspace)
 
 
 def train_adaboost(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,14 +113,14 @@ def train_adaboost(spark: SparkSession, data_dir: str, output_dir: str | None =
     It learns from the train rows of ``transform_features``, filled but unscaled, so that thresholds are
     in each feature's own unit and a clinician can read the ensemble.
     """
-    sets = split_records(Tables(spark, data_dir))
-    preprocessor, labelled = Preprocessor.fit(sets.where(IS_TRAIN)), sets.where(HAS_BINARY_LABEL)
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    preprocessor, labelled = Preprocessor.fit(sets.where(IS_TRAIN), NUMERICS_ONLY), sets.where(HAS_BINARY_LABEL)
     fills, columns = preprocessor.fills, preprocessor.usable_numerics()
     inputs = f"array({', '.join(columns)})"
     examples = Examples.of(fills.apply(preprocessor.training_rows(labelled.where(IS_TRAIN))), KEY, inputs)
     trial = Trial(fills.expressions(), inputs, examples, fills.apply(labelled.where(IS_TEST)))
     model = trial.fit(AdaBoost())
-    trial.publish(model, Workspace.open(spark, output_dir), "vote_margin")
+    trial.publish(model, workspace, "vote_margin")
     return small_table(
         spark,
         (
@@ -130,14 +137,16 @@ def train_first_day_model(spark: SparkSession, data_dir: str, output_dir: str |
 
     Maxima over a patient's whole history include values taken after the event, so they flatter an early
     warning; this shows what can be known in time. Patients are split, not stays, so that nobody is in
-    both sets. Returns the risk of each test stay.
+    both sets; stays of unknown patients train the model, without demographics. Few stays are heart attacks,
+    so one is predicted wherever the risk exceeds their share in train. Returns the risk of each test stay.
     """
-    tables = Tables(spark, data_dir)
+    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, output_dir)
     patients = split_cohort(project(tables["patients"], "subject_id", *DEMOGRAPHICS))
     categories = project(tables["admissions"], "hadm_id", *ADMISSION_CATEGORIES)
-    stays = lookup(first_day_features(spark, data_dir).join(categories, "hadm_id"), patients, ["subject_id"])
-    trial = Trial.compact(materialize(stays), "hadm_id")
-    return trial.publish(trial.fit(LogisticRegression()), Workspace.open(spark, output_dir))
+    stays = lookup(first_day_features(spark, data_dir).join(categories, "hadm_id"), patients, ["subject_id"], "left")
+    trial = Trial.compact(materialize(stays.fillna({SPLIT: "train"})), workspace, "hadm_id")
+    model = replace(trial.fit(LogisticRegression()), cutoff=trial.examples.n_positive / trial.examples.n_rows)
+    return trial.publish(model, workspace)
 
 
 def classify_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -145,7 +154,8 @@ def classify_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -
 
     Similarity is Euclidean distance over the scaled numerics of ``transform_features``. The search is exact.
     """
-    preprocessor, features = standard_features(split_records(Tables(spark, data_dir)))
+    sets, workspace = _sets_and_workspace(spark, data_dir, None)
+    preprocessor, features = labelled_features(sets, NUMERICS_ONLY, workspace)
     patient, position = f"struct({KEY}, {LABEL})", f"array({', '.join(preprocessor.usable_numerics())})"
     found = nearest_neighbors(
         project(features.where(IS_TEST), query_id=patient, position=position),
@@ -171,7 +181,8 @@ def compare_learners(
 
     Writes all ``test_scores``, each learner's metrics and settings to ``comparison``, and the best ``model``.
     """
-    workspace, trial = Workspace.open(spark, output_dir), Trial.compact(split_records(Tables(spark, data_dir)))
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
+    trial = Trial.compact(sets, workspace)
     fitted = concurrently(spark, *(partial(trial.fit, learner) for learner in learners.values()))
     models = dict(zip(learners, fitted, strict=True))
     scores = workspace.write("test_scores", trial.score_each(models, "learner"))
@@ -198,15 +209,16 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | N
     The same boosted trees are trained on the balanced hospital cohort with and without them. Writes the
     ``test_scores`` of both, and returns the test metrics of the 'core' and the 'extended' features.
     """
+    workspace = Workspace.open(spark, output_dir)
     sets = split_cohort(materialize(balanced_cohort(Tables(spark, data_dir), EXTRA_MEASURES)))
     feature_sets = {"core": NUMERICS, "extended": (*NUMERICS, *map(max_column, EXTRA_MEASURES))}
 
     def test_scores(name: str) -> DataFrame:
-        trial = Trial.compact(sets, "subject_id", feature_sets[name])
+        trial = Trial.compact(sets, workspace, "subject_id", feature_sets[name])
         return trial.score_each({name: trial.fit(GradientBoosting())}, "feature_set")
 
     scores = union_all(concurrently(spark, *(partial(test_scores, name) for name in feature_sets)))
-    return ranking_metrics(Workspace.open(spark, output_dir).write("test_scores", scores), ["feature_set"])
+    return ranking_metrics(workspace.write("test_scores", scores), ["feature_set"])
 
 
 def tune_boosted_trees(
@@ -221,10 +233,12 @@ def tune_boosted_trees(
     A quarter of train is held out for validation. Each depth is fitted once, since a smaller ensemble
     is the start of a larger one. Writes ``candidates``, and the refitted model like any other.
     """
-    workspace, sets = Workspace.open(spark, output_dir), split_records(Tables(spark, data_dir))
+    sets, workspace = _sets_and_workspace(spark, data_dir, output_dir)
     train = sets.where(f"{IS_TRAIN} AND {HAS_BINARY_LABEL}").drop(SPLIT)
     search, final = concurrently(
-        spark, lambda: Trial.compact(with_split(train, KEY, salt="validation:")), lambda: Trial.compact(sets)
+        spark,
+        lambda: Trial.compact(with_split(train, KEY, salt="validation:"), workspace),
+        lambda: Trial.compact(sets, workspace),
     )
     aucs = _validation_aucs(search, depths, sizes)
     best_depth, best_size = best = min(aucs, key=lambda setting: (-(aucs[setting] or 0), setting))
@@ -240,6 +254,11 @@ def tune_boosted_trees(
     return workspace.write("candidates", small_table(spark, results, schema))
 
 
+def _sets_and_workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Workspace]:
+    workspace = Workspace.open(spark, output_dir)
+    return stored_sets(Tables(spark, data_dir), workspace), workspace
+
+
 def _validation_aucs(search: Trial, depths: Sequence[int], sizes: Sequence[int]) -> dict[tuple[int, int], float | None]:
     learners = (GradientBoosting(n_trees=max(sizes), max_depth=depth) for depth in depths)
     longest = concurrently(search.held_out.sparkSession, *(partial(search.fit, learner) for learner in learners))

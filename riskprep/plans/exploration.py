@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from riskprep.frames import aggregate, melt_numbers, project, union_all
+from riskprep.frames import aggregate, derive, melt, melt_numbers, project, small_table, union_all
 from riskprep.operators import profiling
-from riskprep.operators.outliers import removal_report, sequential_fences, trim
-from riskprep.operators.quantiles import group_summaries
-from riskprep.runtime import concurrently
+from riskprep.operators.outliers import Fence, removal_report, sequential_fences, trim
+from riskprep.operators.quantiles import Spread, group_summaries
+from riskprep.operators.scaling import Moments, fit_moments
+from riskprep.runtime import concurrently, materialize
 from riskprep.schema import CATEGORIES, KEY, LABEL, NUMERICS
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 
 HISTOGRAMS = (*((column, 40) for column in NUMERICS), ("anchor_age", 30))
 
+# A profile summarises each column per scope: a class, or all of them under a number that no label can have.
+_GROUP = ["column_name", "scope"]
+_ALL_CLASSES = 1 << 32
+_IS_OVERALL = f"scope = {_ALL_CLASSES}"
+_N_ADDED_ROWS = 1
+
 
 def preview_records(spark: SparkSession, data_dir: str, n_records: int = 5) -> DataFrame:
     """Show the records with the smallest ids, together with the shape of the whole table."""
@@ -44,7 +51,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column: count, mean, spread, extremes and exact quartiles."""
-    return _numeric_summary(Tables(spark, data_dir)["curated_records"])
+    return _numeric_summary(Tables(spark, data_dir)["curated_records"]).drop("n_rows")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +73,19 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the numbers behind each numeric feature's box plot: quartiles, whiskers and outliers."""
-    return _boxes(Tables(spark, data_dir)["curated_records"])
+    return _boxes(melt_numbers(_never_empty(Tables(spark, data_dir)["curated_records"]), NUMERICS), ["column_name"])
 
 
 def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each numeric feature's box plot within each class, to compare cases with controls."""
-    return _boxes_by_class(Tables(spark, data_dir)["curated_records"])
+    labelled = Tables(spark, data_dir)["curated_records"].where(f"{LABEL} IS NOT NULL")
+    return _boxes(melt_numbers(labelled, NUMERICS, [LABEL]), ["column_name", LABEL])
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every numeric feature into 40 equal bins, and age into 30 as well."""
-    return profiling.equal_bins(Tables(spark, data_dir).records(), HISTOGRAMS)
+    records = Tables(spark, data_dir)["curated_records"]
+    return profiling.equal_bins(melt_numbers(records, NUMERICS), HISTOGRAMS, fit_moments(records, NUMERICS))
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,57 +106,97 @@ def profile_and_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the tables under ``profile/`` and ``cleaned_records`` as CSV, and returns the cleaned records.
     """
     workspace, records = Workspace.open(spark, output_dir), Tables(spark, data_dir).records()
+    scopes = f"explode(IF({LABEL} IS NULL, array({_ALL_CLASSES}), array({_ALL_CLASSES}, {LABEL})))"
+    values = melt_numbers(project(_never_empty(records), "*", scope=scopes), (LABEL, *NUMERICS), ["scope"])
+
+    # These two small tables feed nearly all of the profile, and the first step of the trimming.
+    summaries, words, _ = concurrently(
+        spark,
+        lambda: materialize(group_summaries(values, _GROUP)),
+        lambda: materialize(_word_counts(records)),
+        lambda: workspace.write("profile/correlations", _correlation_matrix(records)),
+    )
+    overall = {row.column_name: row for row in summaries.where(_IS_OVERALL).collect()}
+    n_records = overall[LABEL].n_rows - _N_ADDED_ROWS
+    return concurrently(
+        spark,
+        lambda: _clean(workspace, records, overall, n_records),
+        lambda: _publish(workspace, **_plots(values, summaries, overall)),
+        lambda: _publish(workspace, shape=_shape(records, n_records), **_tallies(summaries, words, n_records)),
+    )[0]
+
+
+def _publish(workspace: Workspace, **tables: DataFrame) -> None:
+    writes = (partial(workspace.write, f"profile/{name}", rows) for name, rows in tables.items())
+    concurrently(workspace.spark, *writes)
+
+
+def _clean(workspace: Workspace, records: DataFrame, overall: Mapping[str, Row], n_records: int) -> DataFrame:
+    columns = profiling.numeric_columns(records)
+    independent = [Fence.around(name, Spread(n_records, (overall[name].q1, overall[name].q3))) for name in columns]
+    fences = sequential_fences(records, columns, keep_nulls=True, independent=independent)
+    cleaned = trim(records, fences, keep_nulls=True)
+
+    def profile_again() -> None:
+        summary = materialize(_numeric_summary(cleaned))
+        removed = removal_report(workspace.spark, fences, summary.first().n_rows - _N_ADDED_ROWS)
+        _publish(workspace, numeric_summary_after=summary.drop("n_rows"), rows_removed=removed)
+
+    concurrently(workspace.spark, profile_again, lambda: workspace.write("cleaned_records", cleaned, "csv"))
+    return cleaned
+
+
+def _plots(values: DataFrame, summaries: DataFrame, overall: Mapping[str, Row]) -> dict[str, DataFrame]:
+    """Both kinds of boxes and the histograms, from one more pass over the values."""
+    features = summaries.where(f"column_name != '{LABEL}'")
+    few = materialize(profiling.condensed(values, _GROUP, features, {n_bins for _, n_bins in HISTOGRAMS}))
+    boxes = profiling.box_plots(few, _GROUP, features, "weight")
+    by_class = derive(boxes.where(f"NOT {_IS_OVERALL}"), scope="int(scope)")
+    extremes = {name: Moments(row.n_values, row.min_value, row.max_value) for name, row in overall.items()}
+    return {
+        "boxes": boxes.where(_IS_OVERALL).drop("scope"),
+        "boxes_by_class": by_class.withColumnRenamed("scope", LABEL),
+        "histograms": profiling.equal_bins(few.where(_IS_OVERALL), HISTOGRAMS, extremes, "weight"),
+    }
 
-    def publish(name: str, summarise: Callable[[DataFrame], DataFrame], rows: DataFrame = records) -> None:
-        workspace.write(f"profile/{name}", summarise(rows))
-
-    def clean() -> DataFrame:
-        fences = sequential_fences(records, profiling.numeric_columns(records), keep_nulls=True)
-        cleaned = trim(records, fences, keep_nulls=True)
-        concurrently(
-            spark,
-            lambda: publish("numeric_summary_after", _numeric_summary, cleaned),
-            lambda: publish("rows_removed", partial(removal_report, fences), cleaned),
-            lambda: workspace.write("cleaned_records", cleaned, "csv"),
-        )
-        return cleaned
-
-    summaries = {
-        "shape": _shape,
-        "columns": profiling.completeness,
-        "classes": partial(profiling.class_shares, label=LABEL),
-        "numeric_summary_before": _numeric_summary,
-        "boxes": _boxes,
-        "boxes_by_class": _boxes_by_class,
-        "histograms": partial(profiling.equal_bins, histograms=HISTOGRAMS),
-        "correlations": _correlation_matrix,
-        "categories": partial(profiling.category_counts, columns=CATEGORIES, label=LABEL),
+
+def _word_counts(records: DataFrame) -> DataFrame:
+    """How many records of each class have each value of each text column. Of the key only its presence counts."""
+    words = melt(derive(_never_empty(records), **{KEY: f"left({KEY}, 0)"}), (KEY, *CATEGORIES), [LABEL])
+    return aggregate(words, ["column_name", "value", LABEL], n_rows="count(*)").withColumnRenamed("value", "category")
+
+
+def _tallies(summaries: DataFrame, words: DataFrame, n_records: int) -> dict[str, DataFrame]:
+    """The parts of the profile that need no pass of their own."""
+    overall, n_words = summaries.where(_IS_OVERALL), "sum(IF(category IS NULL, 0, n_rows))"
+    filled = [
+        project(overall, "column_name", column_kind="'numeric'", n_filled="n_values"),
+        aggregate(words, ["column_name"], column_kind="'text'", n_filled=n_words),
+    ]
+    return {
+        "columns": profiling.ranked_completeness(project(union_all(filled), "*", n_rows=f"{n_records}L")),
+        "classes": profiling.class_shares(words.where(f"column_name = '{KEY}'"), LABEL, "n_rows"),
+        "numeric_summary_before": overall.drop("scope", "n_rows"),
+        "categories": words.where(f"column_name != '{KEY}'").dropna(),
     }
-    return concurrently(spark, clean, *(partial(publish, *summary) for summary in summaries.items()))[0]
 
 
 def _never_empty(records: DataFrame) -> DataFrame:
     """Add a row of nulls. Statistics skip it, and an empty table still gets a summary per column."""
-    return union_all([records, records.sparkSession.range(1, numPartitions=1).drop("id")])
+    return union_all([records, records.sparkSession.range(_N_ADDED_ROWS, numPartitions=1).drop("id")])
 
 
-def _shape(records: DataFrame) -> DataFrame:
-    types = ", ".join(f"'{column}', '{kind}'" for column, kind in records.dtypes)
-    return aggregate(records, [], n_rows="count(*)", n_columns=str(len(records.columns)), column_types=f"map({types})")
+def _shape(records: DataFrame, n_records: int) -> DataFrame:
+    schema = "n_rows bigint, n_columns int, column_types map<string, string>"
+    return small_table(records.sparkSession, [(n_records, len(records.columns), records.dtypes)], schema)
 
 
 def _numeric_summary(records: DataFrame) -> DataFrame:
-    values = melt_numbers(_never_empty(records), profiling.numeric_columns(records))
-    return group_summaries(values, ["column_name"]).drop("n_rows")
-
-
-def _boxes(records: DataFrame) -> DataFrame:
-    return profiling.box_plots(melt_numbers(_never_empty(records), NUMERICS), ["column_name"])
+    return group_summaries(melt_numbers(_never_empty(records), profiling.numeric_columns(records)), ["column_name"])
 
 
-def _boxes_by_class(records: DataFrame) -> DataFrame:
-    values = melt_numbers(records.where(f"{LABEL} IS NOT NULL"), NUMERICS, [LABEL])
-    return profiling.box_plots(values, ["column_name", LABEL])
+def _boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return profiling.box_plots(values, keys, group_summaries(values, keys))
 
 
 def _correlation_matrix(records: DataFrame) -> DataFrame:

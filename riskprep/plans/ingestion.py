@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskprep.frames import derive, measure, project
 from riskprep.operators.deliveries import LINE, inferred_types, typed_lines
 from riskprep.operators.documents import key_census, read_labels, typed_records, value_quality
-from riskprep.operators.sampling import with_split
+from riskprep.operators.sampling import TEST_SHARE, with_split
 from riskprep.operators.validation import header_differences, validate_deliveries
 from riskprep.schema import DECLARED_NAMES, FEATURES, KEY, LABEL, RECORD_COLUMNS, SPLIT
 from riskprep.sources.tables import Tables
@@ -53,11 +53,11 @@ def sorted_documents(documents: DataFrame) -> DataFrame:
     return sections.drop("is_readable")
 
 
-def ingest(run: Workspace, documents: DataFrame) -> DataFrame:
+def ingest(run: Workspace, documents: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """Write a run's ``snapshot`` and its train and test ``sets``, skipping what is finished."""
     snapshot = run.table_once("snapshot", lambda: sorted_documents(documents), partition_by="section")
     records = project(snapshot.where("section = 'feature_store'"), *RECORD_COLUMNS)
-    return run.table_once("sets", lambda: with_split(records, KEY), partition_by=SPLIT)
+    return run.table_once("sets", lambda: with_split(records, KEY, test_share), partition_by=SPLIT)
 
 
 def ingest_collection(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,15 @@ from riskprep.errors import ValidationError
 from riskprep.frames import aggregate, project, small_table, union_all
 from riskprep.functions.categories import gender_code, start_year
 from riskprep.functions.numbers import finite, truncate_to_int
-from riskprep.operators import encoding
 from riskprep.operators.deliveries import LINE, typed_lines
+from riskprep.operators.encoding import Levels
 from riskprep.operators.imputation import fit_fills
 from riskprep.operators.joins import lookup
+from riskprep.operators.level_tables import with_levels
 from riskprep.operators.outliers import removal_report, sequential_fences, trim
 from riskprep.operators.preprocessing import LEAK_FREE, STANDARD, Preprocessor, Recipe, prepare_sets
 from riskprep.operators.quantiles import sketched_quantiles
-from riskprep.operators.sampling import sample, with_split
+from riskprep.operators.sampling import TEST_SHARE, sample, with_split
 from riskprep.operators.scaling import fit_moments
 from riskprep.operators.validation import refuse_if_failed, validate_columns
 from riskprep.plans.ingestion import validate_train_test_files
@@ -38,33 +40,64 @@ from riskprep.schema import (
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 
+# Together with the error of the sketch, this keeps an estimated quartile within 0.1% of the rows.
+_GUESS_TOLERANCE = 0.0008
 
-def split_records(tables: Tables) -> DataFrame:
+
+def split_records(tables: Tables, test_share: float = TEST_SHARE) -> DataFrame:
     """The curated records as stored, with their ``data_split``, which is the same in every job."""
-    return with_split(tables["curated_records"], KEY)
+    return with_split(tables["curated_records"], KEY, test_share)
+
+
+def stored_sets(tables: Tables, workspace: Workspace | None = None, test_share: float = TEST_SHARE) -> DataFrame:
+    """:func:`split_records`, written once as ``sets``, so that each of a job's many passes reads only its own set."""
+    workspace = workspace or Workspace.open(tables.spark, None)
+    return workspace.write("sets", split_records(tables, test_share), partition_by=SPLIT)
 
 
 def write_features(
-    workspace: Workspace, sets: DataFrame, keys: Sequence[str] = (KEY,), recipe: Recipe = STANDARD
+    workspace: Workspace, sets: DataFrame, keys: Sequence[str] = (KEY,), recipe: Recipe = STANDARD, **origin: Any
 ) -> DataFrame:
     """The transformation stage: write ``preprocessor``, ``features`` and ``transformation_report``.
 
-    The report comes last and marks the stage as finished.
+    The report comes last and marks the stage as finished. It also records the recipe and the sets' ``origin``.
     """
-    preprocessor, features = prepare_sets(sets.where(IS_TRAIN), sets.where(IS_TEST), [*keys, SPLIT], recipe)
+    preprocessor, features = prepare_sets(sets.where(IS_TRAIN), sets.where(IS_TEST), [*keys, SPLIT], recipe, workspace)
     stored = workspace.write("features", features, partition_by=SPLIT)
     workspace.write_json("preprocessor", preprocessor.to_dict())
     sizes = _set_sizes(stored)
     report = {
         "sets": sizes,
-        "n_features": len(preprocessor.feature_names()),
+        "n_features": preprocessor.n_features(),
         "rows_trimmed": preprocessor.fences[0].n_rows - sizes["train"]["n_rows"] if preprocessor.fences else 0,
         "versions": {name: workspace.versions(name)[-1] for name in ("preprocessor", "features")},
+        "recipe": asdict(recipe),
+        "origin": origin,
     }
     workspace.write_json("transformation_report", report)
     return stored
 
 
+def refresh_features(tables: Tables, workspace: Workspace) -> None:
+    """Run ``transform_features`` unless the workspace holds the features of these very files.
+
+    Features of other files are built again with the settings that they had.
+    """
+    report = workspace.read_json("transformation_report") if workspace.has("transformation_report") else {}
+    if not (origin := report.get("origin")):
+        transform_features(tables.spark, tables.data_dir, workspace.root)
+    elif origin["files"] != tables.files("curated_records"):
+        recipe = Recipe(**report["recipe"])
+        transform_features(tables.spark, tables.data_dir, workspace.root, recipe, origin["test_share"])
+
+
+def accepted_lines(lines: DataFrame, report: DataFrame) -> DataFrame:
+    """The typed lines, with their ``data_split``, of the train and test files of the deliveries that passed."""
+    passed = project(report.where("validation_status"), "delivery_id")
+    accepted = lookup(lines.where("file_name IN ('train.csv', 'test.csv')"), passed, ["delivery_id"], "semi")
+    return project(typed_lines(accepted), "*", **{SPLIT: "substring_index(file_name, '.', 1)"})
+
+
 def load_features(workspace: Workspace) -> tuple[Preprocessor, DataFrame]:
     """What the last finished :func:`write_features` left: the preprocessor and its feature table."""
     versions = workspace.read_json("transformation_report")["versions"]
@@ -72,13 +105,15 @@ def load_features(workspace: Workspace) -> tuple[Preprocessor, DataFrame]:
     return preprocessor, workspace.read("features", [versions["features"]])
 
 
-def split_train_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the records into train and test, with exactly a quarter in test, the same on every run.
+def split_train_test(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_share: float = TEST_SHARE
+) -> DataFrame:
+    """Split the records into train and test, by default with exactly a quarter in test, the same on every run.
 
     Writes ``sets``, with one partition folder for each, and their class counts to ``split_report``.
     """
     workspace = Workspace.open(spark, output_dir)
-    sets = workspace.write("sets", split_records(Tables(spark, data_dir)), partition_by=SPLIT)
+    sets = stored_sets(Tables(spark, data_dir), workspace, test_share)
     workspace.write_json("split_report", _set_sizes(sets))
     return project(sets, KEY, LABEL, SPLIT)
 
@@ -117,8 +152,9 @@ def approx_trim_outliers(spark: SparkSession, data_dir: str, output_dir: str | N
     Writes ``trimmed_records``, and returns each step's quartiles, fences and exact row counts.
     """
     records = Tables(spark, data_dir)["curated_records"]
-    fences = sequential_fences(records, MEASURE_COLUMNS, quantiles=sketched_quantiles)
-    return removal_report(fences, Workspace.open(spark, output_dir).write("trimmed_records", trim(records, fences)))
+    fences = sequential_fences(records, MEASURE_COLUMNS, quantiles=sketched_quantiles, rank_tolerance=_GUESS_TOLERANCE)
+    survivors = Workspace.open(spark, output_dir).write("trimmed_records", trim(records, fences))
+    return removal_report(spark, fences, survivors.count())
 
 
 def outlier_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +169,7 @@ def outlier_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
         fences = sequential_fences(records, columns, keep_nulls)
         whole = fences[0].n_rows if rule == "training" else "rows_before"
         return project(
-            removal_report(fences, trim(records, fences, keep_nulls)),
+            removal_report(spark, fences, trim(records, fences, keep_nulls).count()),
             f"'{rule}' AS trim_rule",
             "step_no",
             "column_name",
@@ -155,18 +191,18 @@ def outlier_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the categories as numbers: a gender code, a start year and one-hot ``dummies``.
 
-    Nothing is filled. Writes the names of the dummies' entries, in order, to ``dummy_names``.
+    Nothing is filled. Writes the number and name of each entry of the dummies to ``dummy_names``.
     """
-    records = Tables(spark, data_dir)["curated_records"]
-    levels = encoding.fit_levels(records, ADMISSION_CATEGORIES)
-    Workspace.open(spark, output_dir).write_json("dummy_names", encoding.dummy_names(levels))
+    records, workspace = Tables(spark, data_dir)["curated_records"], Workspace.open(spark, output_dir)
+    levels, values = Levels.fit(records, ADMISSION_CATEGORIES, workspace), {name: name for name in ADMISSION_CATEGORIES}
+    workspace.write("dummy_names", levels.entries(spark))
     return project(
-        records,
+        with_levels(records, levels.joins(values)),
         KEY,
         gender=gender_code("gender"),
         anchor_year=start_year("anchor_year_group"),
-        dummies=encoding.dummies(levels),
-        set_names=encoding.set_dummy_names(levels),
+        dummies=levels.dummies(values),
+        set_names=levels.set_names(values),
     )
 
 
@@ -196,24 +232,30 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def transform_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    recipe: Recipe = STANDARD,
+    test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Turn the records into train and test features: fill, drop unlabelled, trim, encode and scale.
 
     Only train is trimmed, and it alone fixes the dummies and the scaling. Under the standard recipe
     the test set is filled from itself; see ``transform_without_leakage`` for the strict alternative.
-    Refuses records whose columns fail validation. Writes ``features``, ``preprocessor`` and
+    Refuses records whose columns fail validation. Writes ``sets``, ``features``, ``preprocessor`` and
     ``transformation_report``.
     """
     tables = Tables(spark, data_dir)
     columns = tables.as_stored("curated_records").columns
     refuse_if_failed(validate_columns(columns, columns))
-    return write_features(Workspace.open(spark, output_dir), split_records(tables), recipe=recipe)
+    workspace, files = Workspace.open(spark, output_dir), tables.files("curated_records")
+    sets = stored_sets(tables, workspace, test_share)
+    return write_features(workspace, sets, recipe=recipe, files=files, test_share=test_share)
 
 
 def transform_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare train and test without trimming, and with every statistic taken from train alone."""
-    sets = split_records(Tables(spark, data_dir))
+    sets = stored_sets(Tables(spark, data_dir))
     return prepare_sets(sets.where(IS_TRAIN), sets.where(IS_TEST), [KEY, SPLIT], LEAK_FREE)[1]
 
 
@@ -234,14 +276,8 @@ def transform_deliveries(
             raise ValidationError(f"There is no delivery {delivery_id}.")
         refuse_if_failed(verdict.asDict())
 
-    passed = project(report.where("validation_status"), "delivery_id")
-    accepted = lookup(lines.where("file_name IN ('train.csv', 'test.csv')"), passed, ["delivery_id"], "semi")
-    sets = project(
-        typed_lines(accepted).where("is_loadable"),
-        *LINE,
-        *FEATURES,
-        **{LABEL: truncate_to_int(LABEL), SPLIT: "substring_index(file_name, '.', 1)"},
-    )
+    loadable = accepted_lines(lines, report).where("is_loadable")
+    sets = project(loadable, *LINE, *FEATURES, SPLIT, **{LABEL: truncate_to_int(LABEL)})
     return write_features(workspace, materialize(sets), LINE)
 
 
@@ -250,8 +286,9 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``preprocessor``, and returns its statistics, one per row, as read back from there.
     """
-    workspace, sets = Workspace.open(spark, output_dir), split_records(Tables(spark, data_dir))
-    workspace.write_json("preprocessor", Preprocessor.fit(sets.where(IS_TRAIN)).to_dict())
+    workspace = Workspace.open(spark, output_dir)
+    train = stored_sets(Tables(spark, data_dir), workspace).where(IS_TRAIN)
+    workspace.write_json("preprocessor", Preprocessor.fit(train, workspace=workspace).to_dict())
     saved = Preprocessor.from_dict(workspace.read_json("preprocessor"))
     numbers = [
         *((column, "median", median) for column, median in saved.fills.medians.items()),
@@ -262,18 +299,17 @@ def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None
     ]
     statistics = [(column, statistic, 0, value, None) for column, statistic, value in numbers]
     statistics += [(column, "mode", 0, None, mode) for column, mode in saved.fills.modes.items()]
-    for column, levels in saved.levels.items():
-        statistics += [(column, "level", level_no, None, level) for level_no, level in enumerate(levels)]
+    levels = saved.levels.rows(spark).withColumnsRenamed({"number": "level_no", "value": "text_value"})
     schema = "column_name string, statistic string, level_no int, number_value double, text_value string"
-    return small_table(spark, statistics, schema)
+    return union_all([small_table(spark, statistics, schema), project(levels, "*", statistic="'level'")])
 
 
 def prepare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn scoring requests into model features in the training layout, by statistics fitted on train."""
     tables = Tables(spark, data_dir)
-    preprocessor = Preprocessor.fit(split_records(tables).where(IS_TRAIN))
+    preprocessor = Preprocessor.fit(stored_sets(tables).where(IS_TRAIN))
     requests = project(tables["score_requests"], "request_id", *FEATURES).distinct()
-    return project(requests, "request_id", **preprocessor.expressions())
+    return preprocessor.apply(requests, "request_id")
 
 
 def _set_sizes(sets: DataFrame) -> dict[str, dict[str, int]]:

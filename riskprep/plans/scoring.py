@@ -1,20 +1,32 @@
-"""Jobs that apply the newest saved model, and that watch whether its inputs are changing."""
+"""Jobs that apply a model, explain and backtest it, and watch whether its inputs are changing.
+
+The model is the newest saved one, or with the output folder of a promotion as ``registry_dir``, its live model.
+"""
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskprep.frames import project
-from riskprep.operators.cohort import with_features
+from riskprep.frames import aggregate, project, small_table, union_all
+from riskprep.functions.literals import number
+from riskprep.operators.cohort import with_features, with_label
 from riskprep.operators.drift import distribution_gaps
-from riskprep.operators.timelines import daily_features
+from riskprep.operators.explanations import feature_contributions
+from riskprep.operators.joins import lookup
+from riskprep.operators.quantiles import group_summaries
+from riskprep.operators.timelines import daily_features, stay_turning_points
 from riskprep.plans.cohort import candidates, readings
-from riskprep.schema import FEATURES, LABEL, NUMERICS
-from riskprep.sources.registry import load_model, newest_model_id, serving_models
+from riskprep.runtime import materialize
+from riskprep.schema import ADMISSION_CATEGORIES, DEMOGRAPHICS, FEATURES, LABEL, NUMERICS
+from riskprep.sources.registry import live_model
 from riskprep.sources.tables import Tables, require_columns
 from riskprep.sources.workspace import Workspace
 
+ALERT_PERCENTS = range(10, 100, 10)
+
 
 def predict_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
@@ -22,25 +34,68 @@ def predict_batch(
     """Score raw requests with the newest saved model and the preprocessing saved with it.
 
     Every request gets one score, however often it was sent and whatever values it lacks. Fails if the
-    requests lack a feature column. Writes ``predictions``. With the output folder of a promotion as
-    ``registry_dir``, its live model is used instead.
+    requests lack a feature column. Writes ``predictions``.
     """
     tables = Tables(spark, data_dir)
-    requests, models = tables.as_stored("score_requests"), serving_models(tables, registry_dir)
+    requests = tables.as_stored("score_requests")
     require_columns(requests, ["request_id", *FEATURES], "score_requests")
-    model_id = newest_model_id(models)
+    model_id, model = live_model(tables, registry_dir)
     # Retries are dropped after scoring, when a row is down to a few bytes.
-    scored = load_model(models, model_id).score(requests, "request_id").dropDuplicates(["request_id"])
+    scored = model.score(requests, "request_id").dropDuplicates(["request_id"])
     answers = project(scored, "request_id", f"{model_id}L AS model_id", "risk_score", "prediction")
     return Workspace.open(spark, output_dir).write("predictions", answers)
 
 
-def daily_patient_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_risk_scores(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Show a doctor how much each of the 15 features raised or lowered each request's risk score.
+
+    A contribution is the feature's Shapley value against a request with every feature missing, whose score is
+    ``base_score``. A missing feature thus contributes 0, and a category counts as one feature. Retries count once.
+    """
+    tables = Tables(spark, data_dir)
+    model_id, model = live_model(tables, registry_dir)
+    requests = project(tables["score_requests"], "request_id", *FEATURES).distinct()
+    explained = feature_contributions(model, requests, "request_id", FEATURES)
+    return project(explained, "request_id", "column_name", f"{model_id}L AS model_id", *explained.columns[2:])
+
+
+def backtest_early_warning(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Replay every stay through the model: per alert threshold, how many cases and controls are warned, and how soon.
+
+    A stay is scored on the maxima of its own readings so far, and warned when the score first exceeds the threshold.
+    For each threshold and class it counts all stays, those with a reading and those warned, and gives the exact
+    median of the hours from admission to warning.
+    """
+    tables, group = Tables(spark, data_dir), ["threshold_pct", LABEL]
+    _, model = live_model(tables, registry_dir)
+    admissions = project(tables["admissions"], "hadm_id", "subject_id", "admittime", "dischtime", *ADMISSION_CATEGORIES)
+    stays = lookup(admissions, project(tables["patients"], "subject_id", *DEMOGRAPHICS), ["subject_id"], "left")
+    points = stay_turning_points(admissions, readings(tables)).join(stays, "hadm_id")
+    timed = project(points, "*", hours="double(CAST(charttime - admittime AS DECIMAL(24, 6))) / 3600")
+    warnings = (f"min(IF(round(risk_score, 9) > {number(percent / 100)}, hours, NULL))" for percent in ALERT_PERCENTS)
+    warned = aggregate(model.score(timed, "hadm_id", "hours"), ["hadm_id"], hours=f"array({', '.join(warnings)})")
+
+    labelled = with_label(admissions, tables["diagnoses_icd"], ["hadm_id", "subject_id"])
+    per_stay = materialize(project(labelled.join(warned, "hadm_id", "left"), LABEL, "hours"))
+    entries = ", ".join(f"{percent}, hours[{place}]" for place, percent in enumerate(ALERT_PERCENTS))
+    outcomes = per_stay.selectExpr("*", f"stack({len(ALERT_PERCENTS)}, {entries}) AS (threshold_pct, value)")
+    counts = {"n_stays": "count(*)", "n_scored": "count(hours)", "n_warned": "count(value)"}
+    parts = [
+        small_table(spark, product(ALERT_PERCENTS, (0, 1)), f"threshold_pct int, {LABEL} int"),
+        aggregate(outcomes, group, **counts),
+        project(group_summaries(outcomes, group, {"median_hours": 0.5}), *group, "median_hours"),
+    ]
+    totals = {name: f"coalesce(sum({name}), 0)" for name in counts}
+    return aggregate(union_all(parts), group, **totals, median_hours="max(median_hours)")
+
+
+def daily_patient_risk(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Trace each patient's risk day by day, using only what had been charted by the end of that day."""
     tables = Tables(spark, data_dir)
+    _, model = live_model(tables, registry_dir)
     days = daily_features(readings(tables), tables["patients"], tables["admissions"])
     return project(
-        load_model(tables["saved_models"]).score(days, "subject_id", "chart_day"),
+        model.score(days, "subject_id", "chart_day"),
         "subject_id",
         "chart_day",
         "risk_score",
@@ -49,15 +104,20 @@ def daily_patient_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_patients(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_patients: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_patients: int = 100,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score all admitted patients without a heart attack diagnosis, and list those at highest risk.
 
     Writes the scores of all of them to ``patient_scores``.
     """
     tables = Tables(spark, data_dir)
+    _, model = live_model(tables, registry_dir)
     features = with_features(candidates(tables).where(f"{LABEL} = 0"), tables["admissions"], readings(tables))
-    scored = load_model(tables["saved_models"]).score(features, "subject_id")
+    scored = model.score(features, "subject_id")
     stored = Workspace.open(spark, output_dir).write("patient_scores", scored)
     # Scores that differ only by rounding count as tied.
     comparable = project(stored, "*", level="round(risk_score, 9)")

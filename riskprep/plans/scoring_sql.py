@@ -1,6 +1,16 @@
 """What the scoring and drift jobs return, in DuckDB SQL."""
 
-from riskprep.plans.shared_sql import MAXIMA, PATIENT_FEATURES, READINGS, RECORDS, REQUESTS, each, long_form, scoring
+from riskprep.plans.shared_sql import (
+    LABELLED_PATIENTS,
+    MAXIMA,
+    PATIENT_FEATURES,
+    READINGS,
+    RECORDS,
+    REQUESTS,
+    each,
+    long_form,
+    scoring,
+)
 from riskprep.schema import ADMISSION_CATEGORIES, DEMOGRAPHICS, MEASURE_COLUMNS, NUMERICS
 
 
@@ -33,6 +43,29 @@ TOP_RISKS = f"""
     SELECT subject_id, row_number() OVER (ORDER BY round(risk_score, 9) DESC, subject_id)::INT AS risk_rank, risk_score
     FROM scored QUALIFY risk_rank <= 100"""
 
+WARNING_BACKTEST = f"""
+    WITH RECURSIVE {READINGS}, {LABELLED_PATIENTS},
+    stays AS (
+        SELECT a.*, {each("@", DEMOGRAPHICS)},
+            EXISTS (FROM case_codes c WHERE c.hadm_id = a.hadm_id AND c.subject_id = a.subject_id)::INT AS heart_flag
+        FROM admissions a LEFT JOIN patients USING (subject_id)),
+    moments AS (
+        SELECT hadm_id, charttime, {MAXIMA} FROM stays JOIN model_readings USING (subject_id)
+        WHERE charttime BETWEEN admittime AND coalesce(dischtime, charttime) GROUP BY ALL),
+    states AS (
+        SELECT stays.*, charttime, {each("max(@) OVER history AS @", MEASURE_COLUMNS)}
+        FROM stays JOIN moments USING (hadm_id) WINDOW history AS (PARTITION BY hadm_id ORDER BY charttime)),
+    {scoring("states")},
+    grid AS (FROM (SELECT 10 * range::INT AS threshold_pct FROM range(1, 10)), (VALUES (0), (1)) v (heart_flag)),
+    outcomes AS (
+        SELECT threshold_pct, heart_flag, hadm_id, count(charttime) > 0 AS is_scored,
+            min(epoch_us(charttime) - epoch_us(stays.admittime))
+                FILTER (round(risk_score, 9) > threshold_pct / 100) / 3.6e9 AS hours
+        FROM grid LEFT JOIN stays USING (heart_flag) LEFT JOIN scored USING (hadm_id, heart_flag) GROUP BY ALL)
+    SELECT threshold_pct, heart_flag, count(hadm_id) AS n_stays, count(*) FILTER (is_scored) AS n_scored,
+        count(hours) AS n_warned, median(hours) AS median_hours
+    FROM outcomes GROUP BY ALL"""
+
 REQUEST_DRIFT = f"""
     WITH {RECORDS}, {REQUESTS},
     sent AS (

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -135,42 +137,48 @@ def merge_patient_maxima(
     """Keep the stored ``patient_maxima`` up to date by merging in events instead of rebuilding it.
 
     The table has each patient's highest reading per measure, when it was first seen, and their latest
-    reading time. Events are taken in increments by ``storetime``, which are planned in ``increments``.
-    Run again on the same output folder, the job goes on with the first unmerged increment and then
-    with whatever has been stored since.
+    reading time. A run reads only the event files that are new or changed, however old their rows are, and
+    cuts those rows into increments by ``storetime``; ``increments`` records both. Run again on the same
+    output folder, the job first goes on with any increment that is still unmerged.
     """
-    workspace = Workspace.open(spark, output_dir)
-    events = project(
-        readings(Tables(spark, data_dir), None),
-        "subject_id",
-        "measure_name",
-        "storetime",
-        max_value="valuenum",
-        max_time="charttime",
-        last_time="charttime",
-    )
-    stored = MergeTable(workspace, "patient_maxima", ["subject_id", "measure_name"], _MAXIMA_RULES, fold_every=1)
-    n_merged = stored.last_merged() + 1 if stored.exists() else 0
-    for increment_no, condition in enumerate(_plan_increments(workspace, events, n_increments)[n_merged:], n_merged):
-        stored.merge(increment_no, aggregate(events.where(condition), stored.keys, **_MAXIMA_RULES))
+    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, output_dir)
+    stored = MergeTable(workspace, "patient_maxima", ["subject_id", "measure_name"], _MAXIMA_RULES)
+    names = (*EVENT_TABLES, "d_items")
+    present = dict(zip(names, concurrently(spark, *(partial(tables.files, name) for name in names)), strict=True))
+
+    def readings_in(files: Mapping[str, str]) -> DataFrame:
+        parts = (tables.from_files(name, sorted(files.keys() & present[name].keys())) for name in EVENT_TABLES)
+        found = to_readings(union_all(project(part, *EVENT_COLUMNS) for part in parts), tables["d_items"])
+        return project(found, "*", max_value="valuenum", max_time="charttime", last_time="charttime")
+
+    def carry_out(plan: Mapping[str, Any], events: DataFrame) -> None:
+        for increment_no, condition in enumerate(plan["conditions"], plan["first_no"]):
+            stored.merge(increment_no, aggregate(events.where(condition), stored.keys, **_MAXIMA_RULES))
+
+    plans = [workspace.read_json("increments", version) for version in workspace.versions("increments")]
+    if plans:
+        carry_out(plans[-1], readings_in(plans[-1]["files"]))
+    # Under another item dictionary, old files may hold new readings. Merging a reading twice does no harm.
+    merged = {file for plan in plans if plan["items"] == present["d_items"] for file in plan["files"].items()}
+    fresh = dict(file for name in EVENT_TABLES for file in present[name].items() if file not in merged)
+    if fresh or not plans:
+        events = readings_in(fresh)
+        plan = {
+            "files": fresh,
+            "items": present["d_items"],
+            "first_no": sum(len(earlier["conditions"]) for earlier in plans),
+            "conditions": _increment_conditions(events, n_increments),
+        }
+        workspace.write_json("increments", plan)
+        carry_out(plan, events)
     return stored.read()
 
 
-def _plan_increments(workspace: Workspace, events: DataFrame, n_increments: int) -> list[str]:
-    """Extend the stored plan by the events since its end, and return one SQL condition per increment.
-
-    The last increment also takes the events without a time. A new plan starts at the old one's end,
-    not after it: merging an event twice does no harm, and more may have been stored at that instant.
-    """
-    plan = workspace.read_json("increments") if workspace.has("increments") else {"end": None, "conditions": []}
-    fresh = events.where(f"storetime >= {plan['end']}") if plan["end"] else events
-    start, end = measure(fresh, earliest="min(storetime)", latest="max(storetime)")
+def _increment_conditions(events: DataFrame, n_increments: int) -> list[str]:
+    """SQL conditions that cut all events into even spans of ``storetime``. The last takes those without one."""
+    start, end = measure(events, earliest="min(storetime)", latest="max(storetime)")
     if start is None:
-        plan["conditions"].append("storetime IS NULL")
-    else:
-        cuts = [f"TIMESTAMP_NTZ '{start + (end - start) * part // n_increments}'" for part in range(n_increments)]
-        plan["conditions"] += [f"storetime >= {since} AND storetime < {until}" for since, until in pairwise(cuts)]
-        plan["conditions"].append(f"storetime >= {cuts[-1]} OR storetime IS NULL")
-        plan["end"] = f"TIMESTAMP_NTZ '{end}'"
-    workspace.write_json("increments", plan)
-    return plan["conditions"]
+        return ["true"]
+    cuts = [f"TIMESTAMP_NTZ '{start + (end - start) * part // n_increments}'" for part in range(n_increments)]
+    spans = [f"storetime >= {since} AND storetime < {until}" for since, until in pairwise(cuts)]
+    return [*spans, f"storetime >= {cuts[-1]} OR storetime IS NULL"]

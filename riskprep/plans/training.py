@@ -1,8 +1,9 @@
-"""Jobs that train the production model, a random forest, from records, documents or hospital tables."""
+"""Jobs that train the production model, a random forest, from records, documents, files or any wide table."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +12,30 @@ from riskprep.frames import derive, measure, project
 from riskprep.learners.base import Examples
 from riskprep.learners.ensembles import RandomForest
 from riskprep.learners.model import RiskModel
+from riskprep.operators.deliveries import LINE
 from riskprep.operators.metrics import metrics_report
 from riskprep.operators.preprocessing import LEAK_FREE, STANDARD, Recipe
-from riskprep.operators.validation import refuse_if_failed, validate_sets
-from riskprep.plans.cohort import balanced_cohort, split_cohort
-from riskprep.plans.evaluation import promote
+from riskprep.operators.sampling import TEST_SHARE, with_split
+from riskprep.operators.validation import refuse_if_failed, validate_deliveries, validate_sets
+from riskprep.plans.cohort import SPLIT_SALT, all_patient_features, balanced_cohort, split_cohort
 from riskprep.plans.ingestion import ingest
-from riskprep.plans.preparation import load_features, split_records, transform_features, write_features
-from riskprep.runtime import on_all_cores
-from riskprep.schema import HAS_BINARY_LABEL, IS_TEST, IS_TRAIN, KEY, LABEL, SPLIT
-from riskprep.sources.registry import Registry, forest_inputs, model_row, newest_model_id
-from riskprep.sources.tables import Tables
+from riskprep.plans.preparation import accepted_lines, load_features, refresh_features, write_features
+from riskprep.runtime import concurrently, materialize, on_all_cores
+from riskprep.schema import (
+    COHORT_TABLE,
+    FEATURES,
+    HAS_BINARY_LABEL,
+    IS_TEST,
+    IS_TRAIN,
+    KEY,
+    LABEL,
+    PATIENT_TABLE,
+    RECORD_TABLE,
+    SPLIT,
+    TableSpec,
+)
+from riskprep.sources.files import read_collection_export, read_deliveries
+from riskprep.sources.tables import Tables, require_columns
 from riskprep.sources.workspace import Workspace
 
 # The settings of the forest that goes live.
@@ -31,19 +45,35 @@ PRODUCTION_FOREST = RandomForest(n_trees=200, max_depth=10, min_leaf_rows=6, imp
 MIN_TRAIN_ACCURACY = 0.6
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """How :func:`train_on_table` splits, prepares and judges. ``scaling`` is 'standard' or 'min_max'."""
+
+    test_share: float = TEST_SHARE
+    trimmed: Sequence[str] = ()
+    correct_skew: bool = True
+    scaling: str = "standard"
+    min_accuracy: float = MIN_TRAIN_ACCURACY
+
+
 def train_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: RandomForest = PRODUCTION_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: RandomForest = PRODUCTION_FOREST,
+    min_accuracy: float = MIN_TRAIN_ACCURACY,
 ) -> DataFrame:
     """Train the random forest on the transformed records, check it against the accuracy gate and save it.
 
-    It loads the features that ``transform_features`` left in the output folder, and runs that job first
-    if there are none. Below the gate it fails and saves no model. Writes ``scores``, ``metrics`` and
-    ``model``, and returns the scores of train and test.
+    It loads the features that ``transform_features`` left in the output folder, and runs that job first if there
+    are none or the records' files have changed since. Below the gate it fails and saves no model. Writes
+    ``scores``, ``metrics`` and ``model``, and returns the scores of train and test.
     """
     workspace = Workspace.open(spark, output_dir)
-    if not workspace.has("transformation_report"):
-        transform_features(spark, data_dir, workspace.root)
-    return _train_and_save(workspace, KEY, forest, MIN_TRAIN_ACCURACY)
+    refresh_features(Tables(spark, data_dir), workspace)
+    scores = _train(workspace, [KEY], forest, min_accuracy)
+    _refuse_if_rejected(workspace)
+    return scores
 
 
 def training_run(
@@ -52,16 +82,20 @@ def training_run(
     output_dir: str | None = None,
     run_id: str | None = None,
     forest: RandomForest = PRODUCTION_FOREST,
+    test_share: float = TEST_SHARE,
+    min_accuracy: float = MIN_TRAIN_ACCURACY,
+    export: str | None = None,
 ) -> DataFrame:
     """Train from the document collection in one run: ingest, validate, transform, train, gate and save.
 
-    Every stage writes to the run's own folder. Called again with the same ``run_id``, the run goes on
-    after its last finished stage. Returns the scores of the labelled test documents.
+    The documents are ``curated_documents``, or those of ``export``, a file or folder of JSON lines in ``data_dir``.
+    Every stage writes to the run's own folder. Called again with the same ``run_id``, the run goes on after its
+    last finished stage. Returns the scores of the labelled test documents.
     """
     run = Workspace.open(spark, output_dir).for_run(run_id)
-    sets = ingest(run, Tables(spark, data_dir).documents())
-    whole_label = f"IF({LABEL} > -1 AND {LABEL} < 2, CAST({LABEL} AS INT), NULL)"
-    return _finish_run(run, derive(sets, **{LABEL: whole_label}), KEY, STANDARD, forest, MIN_TRAIN_ACCURACY)
+    documents = read_collection_export(spark, f"{data_dir}/{export}") if export else Tables(spark, data_dir).documents()
+    sets = derive(ingest(run, documents, test_share), **{LABEL: _binary_label(LABEL)})
+    return _finish_run(run, sets, RECORD_TABLE, STANDARD, forest, min_accuracy)
 
 
 def source_to_model_run(
@@ -70,65 +104,146 @@ def source_to_model_run(
     output_dir: str | None = None,
     run_id: str | None = None,
     forest: RandomForest = PRODUCTION_FOREST,
+    test_share: float = TEST_SHARE,
+    min_accuracy: float = 0.0,
 ) -> DataFrame:
     """Go from the raw hospital tables to a tested forest: cohort, split, preparation and training.
 
-    No patient is trimmed and all statistics come from train. The run resumes like ``training_run``, so a
-    finished cohort is never rebuilt. Returns the scores of the test patients.
+    No patient is trimmed and all statistics come from train. The ``validation_report`` names the measures that
+    no train patient has, and the run stops if that is all of them or if the stored sets lack a column. The run
+    resumes like ``training_run``, so a finished cohort is never rebuilt. Returns the scores of the test patients.
     """
     run = Workspace.open(spark, output_dir).for_run(run_id)
     cohort = run.table_once("cohort", lambda: balanced_cohort(Tables(spark, data_dir)))
-    sets = run.table_once("sets", lambda: split_cohort(cohort), partition_by=SPLIT)
-    return _finish_run(run, sets, "subject_id", LEAK_FREE, forest, min_accuracy=0.0)
+    sets = run.table_once("sets", lambda: split_cohort(cohort, test_share), partition_by=SPLIT)
+    return _finish_run(run, sets, COHORT_TABLE, LEAK_FREE, forest, min_accuracy)
 
 
-def retrain_and_promote(
+def train_from_csv_folder(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str | None = None,
+    forest: RandomForest = PRODUCTION_FOREST,
+    min_accuracy: float = MIN_TRAIN_ACCURACY,
+) -> DataFrame:
+    """Train on delivered CSV files: ``data_dir`` has a folder with a train.csv and a test.csv per delivery.
+
+    Every delivery is validated, and those that pass are pooled, transformed as in ``transform_features`` and
+    trained on. Writes ``delivery_validation``, unreadable lines to ``quarantine``, the pooled ``snapshot`` and its
+    ``sets`` as CSV, ``metrics``, and the ``model`` if it passes the gate. Returns the score of each line that was
+    used, with whether the model was ``accepted``.
+    """
+    workspace, lines = Workspace.open(spark, output_dir), read_deliveries(spark, data_dir)
+    report = workspace.write("delivery_validation", validate_deliveries(lines), "json")
+    typed = materialize(derive(accepted_lines(lines, report), line_text="IF(is_loadable, NULL, line_text)"))
+    pooled = project(typed.where("is_loadable"), *LINE, KEY, LABEL, *FEATURES, SPLIT)
+    concurrently(
+        spark,
+        lambda: workspace.write("quarantine", project(typed.where("NOT is_loadable"), *LINE, "line_text")),
+        lambda: workspace.write("snapshot", pooled, "csv"),
+        lambda: workspace.write("sets", pooled, "csv", partition_by=SPLIT),
+        lambda: write_features(workspace, derive(pooled, **{LABEL: _binary_label(LABEL)}), [*LINE, KEY]),
+    )
+    scores = _train(workspace, [*LINE, KEY], forest, min_accuracy)
+    return project(scores.drop(SPLIT), "*", accepted=str(workspace.read_json("metrics")["accepted"]))
+
+
+def train_by_schema(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str | None = None,
+    spec: TableSpec = PATIENT_TABLE,
+    settings: RunSettings = RunSettings(),
     forest: RandomForest = PRODUCTION_FOREST,
 ) -> DataFrame:
-    """Train a new forest on the curated records, and let it challenge the live model.
+    """Validate, transform and train on any wide table, with the caller's column roles and run settings.
 
-    The champion is the live model of the output folder's ``registry``, or the newest saved model while
-    that is empty. The rule and the report are those of ``evaluate_and_promote``.
+    ``table`` names a table in ``data_dir``; by default the 17-measure table of ``patient_feature_table`` is built.
+    See :func:`train_on_table` for the steps and outputs.
     """
-    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, output_dir)
-    run, registry = workspace.for_run(run_id), Registry(workspace)
-    train_forest(spark, data_dir, run.root, forest)
-    trees = RiskModel.from_dict(run.read_json("model")).classifier
+    tables = Tables(spark, data_dir)
+    rows = tables.as_stored(table) if table else materialize(all_patient_features(tables))
+    return train_on_table(rows, spec, settings, Workspace.open(spark, output_dir), forest)
 
-    known = registry.models() if registry.published_ids() else tables["saved_models"]
-    champion_id, now = newest_model_id(known), datetime.now(UTC).replace(tzinfo=None)
-    challenger = model_row(spark, champion_id + 1, now, load_features(run)[0], trees)
-    contestants = run.write("contestants", known.where(f"model_id = {champion_id}L").union(challenger))
-    return promote(workspace, contestants, split_records(tables).where(IS_TEST))
+
+def train_on_table(
+    rows: DataFrame, spec: TableSpec, settings: RunSettings, workspace: Workspace, forest: RandomForest
+) -> DataFrame:
+    """Split, validate, prepare and train. Every statistic comes from the train rows.
+
+    Writes ``run_settings``, ``sets``, ``validation_report``, the features, ``metrics`` and ``model``. It stops if
+    the stored sets do not fit the spec, and fails without a model below the gate. Returns the features and the
+    score that the reloaded model gives each raw row.
+    """
+    recipe = replace(
+        LEAK_FREE,
+        numeric=spec.numeric,
+        categorical=spec.categorical,
+        scaled=spec.scaled,
+        trimmed=settings.trimmed,
+        correct_skew=settings.correct_skew,
+        scaling=settings.scaling,
+    )
+    require_columns(rows, [spec.key], "the table")
+    workspace.write_json("run_settings", {"schema": asdict(spec), **asdict(settings), "forest": asdict(forest)})
+    stored = workspace.write("sets", with_split(rows, spec.key, settings.test_share, SPLIT_SALT), partition_by=SPLIT)
+    report = validate_sets(workspace.as_stored("sets"), spec, settings.trimmed)
+    workspace.write_json("validation_report", report)
+    refuse_if_failed(report)
+
+    as_text = {column: f"string({column})" for column in spec.categorical}
+    sets = project(stored, spec.key, SPLIT, *spec.numeric, **as_text, **{LABEL: _binary_label(spec.label)})
+    write_features(workspace, sets, [spec.key], recipe)
+    _train(workspace, [spec.key], forest, settings.min_accuracy)
+    _refuse_if_rejected(workspace)
+
+    model = RiskModel.from_dict(workspace.read_json("model"))
+    prepared = project(model.prepare(on_all_cores(sets)), spec.key, SPLIT, *model.preparation, **{spec.label: LABEL})
+    scored = model.score_prepared(project(prepared, "*", prepared_row="struct(*)"), "prepared_row")
+    return project(scored, "prepared_row.*", "risk_score", "prediction")
+
+
+def _binary_label(column: str) -> str:
+    """A label cut toward zero; null unless that gives 0 or 1."""
+    value = f"try_cast({column} AS DOUBLE)"
+    return f"IF({value} > -1 AND {value} < 2, int({value}), NULL)"
 
 
 def _finish_run(
-    run: Workspace, sets: DataFrame, key: str, recipe: Recipe, forest: RandomForest, min_accuracy: float
+    run: Workspace, sets: DataFrame, spec: TableSpec, recipe: Recipe, forest: RandomForest, min_accuracy: float
 ) -> DataFrame:
     """Validate, transform and train, skipping the stages that are finished."""
-    refuse_if_failed(run.json_once("validation_report", lambda: validate_sets(sets, recipe.trimmed)))
+    report = run.json_once("validation_report", lambda: validate_sets(run.as_stored("sets"), spec, recipe.trimmed))
+    refuse_if_failed(report)
     if not run.has("transformation_report"):
-        write_features(run, sets, [key], recipe)
-    scores = run.read("scores") if run.has("model") else _train_and_save(run, key, forest, min_accuracy)
+        write_features(run, sets, [spec.key], recipe)
+    scores = run.read("scores") if run.has("model") else _train(run, [spec.key], forest, min_accuracy)
+    _refuse_if_rejected(run)
     return scores.where(IS_TEST).drop(SPLIT)
 
 
-def _train_and_save(workspace: Workspace, key: str, forest: RandomForest, min_accuracy: float) -> DataFrame:
-    """The training stage. The model is written last and marks the stage as finished."""
+def _train(workspace: Workspace, keys: Sequence[str], forest: RandomForest, min_accuracy: float) -> DataFrame:
+    """The training stage. The model is written last, and only if it passes the gate, to mark the stage as finished."""
     preprocessor, features = load_features(workspace)
-    features, inputs = features.where(HAS_BINARY_LABEL), forest_inputs(preprocessor)
-    trees = forest.fit(Examples.of(features.where(IS_TRAIN), key, inputs))
-    model = RiskModel(preprocessor.expressions(), inputs, trees, vars(forest))
-
-    scores = workspace.write("scores", model.score_prepared(on_all_cores(features), key, SPLIT, LABEL))
-    accuracy = measure(scores.where(IS_TRAIN), accuracy=f"avg(int(prediction = {LABEL}))").accuracy
-    if accuracy < min_accuracy:
-        raise ModelRejected(f"Train accuracy {accuracy:.4f} is below the required {min_accuracy}.")
-    test_metrics = metrics_report(project(scores.where(IS_TEST), LABEL, "prediction", score="risk_score"))
-    workspace.write_json("metrics", {"train_accuracy": accuracy, "test": test_metrics})
-    workspace.write_json("model", model.to_dict())
+    features, (inputs, widths) = features.where(HAS_BINARY_LABEL), preprocessor.all_inputs()
+    trees = forest.fit(Examples.of(features.where(IS_TRAIN), f"struct({', '.join(keys)})", inputs))
+    model = RiskModel(preprocessor.expressions(), inputs, trees, vars(forest), preprocessor.joins(), widths)
+
+    scores = workspace.write("scores", model.score_prepared(on_all_cores(features), *keys, SPLIT, LABEL))
+    accuracy, test_metrics = concurrently(
+        workspace.spark,
+        lambda: measure(scores.where(IS_TRAIN), accuracy=f"avg(int(prediction = {LABEL}))").accuracy,
+        lambda: metrics_report(project(scores.where(IS_TEST), LABEL, "prediction", score="risk_score")),
+    )
+    gate = {"train_accuracy": accuracy, "min_accuracy": min_accuracy, "accepted": accuracy >= min_accuracy}
+    workspace.write_json("metrics", gate | {"test": test_metrics})
+    if gate["accepted"]:
+        workspace.write_json("model", model.to_dict())
     return scores
+
+
+def _refuse_if_rejected(workspace: Workspace) -> None:
+    gate = workspace.read_json("metrics")
+    if not gate["accepted"]:
+        raise ModelRejected("Train accuracy {train_accuracy:.4f} is below the required {min_accuracy}.".format(**gate))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -12,51 +12,63 @@ from riskprep.functions.literals import text
 from riskprep.learners.base import SEED, Examples, Learner
 from riskprep.learners.model import RiskModel
 from riskprep.operators.compact import CompactPreparation
+from riskprep.operators.level_tables import LevelJoin, with_levels
 from riskprep.operators.metrics import metrics_report
-from riskprep.operators.preprocessing import Preprocessor, prepare_sets
+from riskprep.operators.preprocessing import NUMERICS_ONLY, STANDARD, Preprocessor, Recipe, prepare_sets
 from riskprep.schema import HAS_BINARY_LABEL, IS_TEST, IS_TRAIN, KEY, LABEL, NUMERICS, SPLIT
 from riskprep.sources.workspace import Workspace
 
 
-def standard_features(sets: DataFrame) -> tuple[Preprocessor, DataFrame]:
-    """The preprocessor of ``transform_features``, and its rows that are labelled 0 or 1."""
-    preprocessor, features = prepare_sets(sets.where(IS_TRAIN), sets.where(IS_TEST), [KEY, SPLIT])
+def labelled_features(sets: DataFrame, recipe: Recipe, workspace: Workspace) -> tuple[Preprocessor, DataFrame]:
+    """The preprocessor of a recipe, and its rows that are labelled 0 or 1."""
+    preprocessor, features = prepare_sets(sets.where(IS_TRAIN), sets.where(IS_TEST), [KEY, SPLIT], recipe, workspace)
     return preprocessor, features.where(HAS_BINARY_LABEL)
 
 
 @dataclass(frozen=True)
 class Trial:
-    """Train examples and held-out rows, both prepared the way that the trial's models expect."""
+    """Train examples and held-out rows, both prepared the way that the trial's models expect.
+
+    The workspace given to a constructor is the one in which the models will be saved.
+    """
 
     preparation: Mapping[str, str]
     inputs: str
     examples: Examples
     held_out: DataFrame
     key: str = KEY
+    joins: Sequence[LevelJoin] = ()
+    input_widths: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
-    def standard(cls, sets: DataFrame, with_categories: bool) -> Trial:
+    def standard(cls, sets: DataFrame, workspace: Workspace, with_categories: bool) -> Trial:
         """The scaled numerics of ``transform_features``, and if asked its gender code and dummies."""
-        preprocessor, features = standard_features(sets)
+        preprocessor, features = labelled_features(sets, STANDARD if with_categories else NUMERICS_ONLY, workspace)
         inputs = f"array({', '.join(preprocessor.usable_numerics())})"
         inputs = f"concat({inputs}, array(gender), dummies)" if with_categories else inputs
         examples = Examples.of(features.where(IS_TRAIN), KEY, inputs)
-        return cls(preprocessor.expressions(), inputs, examples, features.where(IS_TEST))
+        return cls(preprocessor.expressions(), inputs, examples, features.where(IS_TEST), KEY, preprocessor.joins())
 
     @classmethod
     def compact(
-        cls, sets: DataFrame, key: str = KEY, numerics: Sequence[str] = NUMERICS, ordered: bool = False
+        cls,
+        sets: DataFrame,
+        workspace: Workspace,
+        key: str = KEY,
+        numerics: Sequence[str] = NUMERICS,
+        ordered: bool = False,
     ) -> Trial:
         """One input per feature and no row trimmed; ``ordered`` asks for ordered label statistics."""
         sets = sets.where(HAS_BINARY_LABEL)
-        fitted = CompactPreparation.fit(sets.where(IS_TRAIN), numerics)
-        prepared = derive(sets, **fitted.expressions())
+        fitted = CompactPreparation.fit(sets.where(IS_TRAIN), numerics, workspace)
+        prepared = derive(with_levels(sets, fitted.joins), **fitted.expressions())
         train = fitted.ordered_rows(sets.where(IS_TRAIN), key, SEED) if ordered else prepared.where(IS_TRAIN)
-        examples = Examples.of(train, key, fitted.inputs())
-        return cls(fitted.expressions(), fitted.inputs(), examples, prepared.where(IS_TEST), key)
+        examples, widths = Examples.of(train, key, fitted.inputs()), dict.fromkeys(fitted.expressions(), 1)
+        return cls(fitted.expressions(), fitted.inputs(), examples, prepared.where(IS_TEST), key, fitted.joins, widths)
 
     def fit(self, learner: Learner) -> RiskModel:
-        return RiskModel(self.preparation, self.inputs, learner.fit(self.examples), vars(learner))
+        classifier = learner.fit(self.examples)
+        return RiskModel(self.preparation, self.inputs, classifier, vars(learner), self.joins, self.input_widths)
 
     def score(self, model: RiskModel, name: str = "score") -> DataFrame:
         """The key, label, score and prediction of every held-out row."""

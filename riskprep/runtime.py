@@ -28,6 +28,7 @@ ROWS_PER_TASK = Limit("spark.riskprep.rowsPerTask", 500_000)
 COLLECTED_ROWS = Limit("spark.riskprep.maxCollectedRows", 100_000)
 BROADCAST_BYTES = Limit("spark.riskprep.maxBroadcastBytes", 64 << 20)
 INLINED_ITEMS = Limit("spark.riskprep.maxInlinedItems", 256)
+MERGE_BUCKETS = Limit("spark.riskprep.mergeBuckets", 16)
 
 
 def shared_folder(spark: SparkSession) -> str:

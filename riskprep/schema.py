@@ -1,5 +1,12 @@
 """The columns of a patient record and the role that each plays."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from riskprep.errors import ValidationError
+
 KEY = "record_id"
 LABEL = "heart_flag"
 SPLIT = "data_split"
@@ -30,9 +37,10 @@ def max_column(measure: str) -> str:
 
 MEASURE_COLUMNS = tuple(map(max_column, MEASURES))
 NUMERICS = (*MEASURE_COLUMNS, "anchor_age")
-DEMOGRAPHICS = ("gender", "anchor_age", "anchor_year_group")
+GENDER, PERIOD = "gender", "anchor_year_group"
+DEMOGRAPHICS = (GENDER, "anchor_age", PERIOD)
 ADMISSION_CATEGORIES = ("race", "marital_status", "admission_type", "insurance")
-CATEGORIES = ("gender", "anchor_year_group", *ADMISSION_CATEGORIES)
+CATEGORIES = (GENDER, PERIOD, *ADMISSION_CATEGORIES)
 FEATURES = (*MEASURE_COLUMNS, *DEMOGRAPHICS, *ADMISSION_CATEGORIES)
 RECORD_COLUMNS = (KEY, LABEL, *FEATURES)
 
@@ -62,3 +70,36 @@ LABEL_WORDS = {"yes": 0, "no": 1}
 IS_TRAIN = f"{SPLIT} = 'train'"
 IS_TEST = f"{SPLIT} = 'test'"
 HAS_BINARY_LABEL = f"{LABEL} IN (0, 1)"
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """The role of every column of a table to train on. ``scaled`` is a part of ``numeric``."""
+
+    key: str
+    label: str
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+    scaled: Sequence[str]
+    dropped: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if len(set(self.columns)) < len(self.columns):
+            raise ValidationError("A column can have only one role.")
+        if not all(name.isascii() and name.isidentifier() for name in (self.key, self.label, *self.features)):
+            raise ValidationError("The names of key, label and features may hold only letters, digits and underscores.")
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return (*self.numeric, *self.categorical)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.key, self.label, *self.features, *self.dropped)
+
+
+ALL_MEASURE_COLUMNS = tuple(map(max_column, MEASURES + EXTRA_MEASURES))
+
+RECORD_TABLE = TableSpec(KEY, LABEL, NUMERICS, CATEGORIES, scaled=NUMERICS)
+COHORT_TABLE = replace(RECORD_TABLE, key="subject_id")
+PATIENT_TABLE = replace(COHORT_TABLE, numeric=(*ALL_MEASURE_COLUMNS, "anchor_age"), scaled=ALL_MEASURE_COLUMNS)

@@ -1,13 +1,16 @@
-"""Raw exports, read into the layout of the input tables. Write the result as Parquet to use it as one."""
+"""Raw files, read into the layout of the input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskprep.frames import derive, project
+from riskprep.frames import aggregate, derive, project
 from riskprep.functions.csv_text import without_na_words
 from riskprep.functions.numbers import truncate_to_int
+from riskprep.operators.deliveries import FILE
 from riskprep.operators.documents import with_numbers
+from riskprep.operators.joins import lookup
+from riskprep.runtime import materialize
 from riskprep.schema import DECLARED_NAMES, KEY, LABEL
 from riskprep.sources.tables import require_columns
 
@@ -23,6 +26,29 @@ def read_record_csv(spark: SparkSession, path: str) -> DataFrame:
     return derive(typed, **{column: truncate_to_int(column) for column in (LABEL, "anchor_age")})
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<folder>/<delivery>/<file>`` in the layout of ``csv_lines``, with folder names as delivery ids.
+
+    A large file is read in many splits at once. Lines are numbered within their split, and the splits' line counts
+    give each its start, so no task ever holds a whole file. Lines may end in LF or CRLF.
+    """
+    numbered = materialize(
+        project(
+            spark.read.text(f"{folder}/*/*", lineSep="\n"),
+            delivery_id=_path_part(-2),
+            file_name=_path_part(-1),
+            split_start="_metadata.file_block_start",
+            place="monotonically_increasing_id()",
+            line_text=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
+        )
+    )
+    split = [*FILE, "split_start"]
+    sizes = aggregate(numbered, split, last_place="max(place)", n_lines="count(*)")
+    last_line_no = f"sum(n_lines) OVER (PARTITION BY {', '.join(FILE)} ORDER BY split_start)"
+    shifts = project(sizes, *split, shift=f"{last_line_no} - last_place")
+    return project(lookup(numbered, shifts, split), *FILE, line_no="place + shift", line_text="line_text")
+
+
 def read_collection_export(spark: SparkSession, path: str) -> DataFrame:
     """A document collection exported as one JSON object per line, as ``curated_documents``.
 
@@ -35,3 +61,8 @@ def read_collection_export(spark: SparkSession, path: str) -> DataFrame:
         loaded_at="CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)",
         doc_json="value",
     )
+
+
+def _path_part(place: int) -> str:
+    """One name of the path of a row's file. Paths are escaped like URLs, except that a plus is a plus."""
+    return f"url_decode(replace(split_part(_metadata.file_path, '/', {place}), '+', '%2B'))"

@@ -4,64 +4,77 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from riskprep.frames import aggregate
+from riskprep.frames import aggregate, project
+from riskprep.runtime import MERGE_BUCKETS, materialize
 from riskprep.sources.workspace import Workspace
 
+# New rows are folded into a stored part unless that took in more than this many times as many.
+_FOLD_RATIO = 2
+
 
 @dataclass(frozen=True)
 class MergeTable:
     """One row per key; an increment inserts new keys and updates known ones.
 
-    ``rules`` gives, for each other column, the SQL aggregate that combines a key's rows, such as
-    ``max(x)`` or ``sum(n)``. Most merges write only their own rows, which readers combine with the
-    stored ones, so a merge costs what its increment does. Every ``fold_every``-th merge writes the
-    whole table, which bounds the work of reading. The increment's number is published in one step with
-    its rows: an increment is either merged and recorded, or neither.
+    ``rules`` gives, for each other column, the SQL aggregate that combines a key's rows, such as ``max(x)`` or
+    ``sum(n)``. Rows are partitioned into buckets by a hash of the first key, and a merge reads and writes only the
+    buckets that it touches. There it folds in only stored parts of about its own size, so a bucket has few parts and
+    a row is rewritten few times, both logarithmic in the history. The increment's number and the live parts are
+    published in one step with its rows: an increment is either merged and recorded, or neither.
     """
 
     workspace: Workspace
     name: str
     keys: Sequence[str]
     rules: Mapping[str, str]
-    fold_every: int = 16
 
     def exists(self) -> bool:
         return self.workspace.has(self.name)
 
-    def last_merged(self) -> int | None:
-        """The number of the newest increment in the table. Increments are merged in rising order."""
-        return self.workspace.notes(self.name)["increment_no"] if self.exists() else None
-
     def has_merged(self, increment_no: int) -> bool:
-        return (last := self.last_merged()) is not None and increment_no <= last
+        """Increments are merged in rising order."""
+        return self.exists() and increment_no <= self._notes()["increment_no"]
 
     def merge(self, increment_no: int, rows: DataFrame) -> None:
         """Merge rows that hold each key once, unless that increment is merged already."""
         if self.has_merged(increment_no):
             return
-        stored = self._live_versions()
-        is_whole = not stored or len(stored) >= self.fold_every
-        if stored and is_whole:
-            rows = self._combine(self.workspace.read(self.name, stored).unionByName(rows))
-        self.workspace.write(self.name, rows, notes={"increment_no": increment_no, "is_whole": is_whole})
-
-    def read(self) -> DataFrame:
-        """The table as of the last complete merge."""
-        stored = self._live_versions()
-        rows = self.workspace.read(self.name, stored)
-        return rows if len(stored) == 1 else self._combine(rows)
+        rows, notes, new_version = materialize(rows), self._notes(), self.workspace.next_version(self.name)
+        folded = []
+        for bucket, n_rows in self._bucket_sizes(rows, notes).items():
+            parts = notes["parts"][bucket]
+            while parts and parts[-1]["n_rows"] <= _FOLD_RATIO * n_rows:
+                folded.append((parts[-1]["version"], bucket))
+                n_rows += parts.pop()["n_rows"]
+            parts.append({"version": new_version, "n_rows": n_rows})
+        if folded:
+            rows = self._combine(self.workspace.read_partitions(self.name, "bucket", folded).unionByName(rows))
+        bucketed = self._with_bucket(rows, notes).hint("rebalance", "bucket")
+        self.workspace.write(self.name, bucketed, partition_by="bucket", notes=notes | {"increment_no": increment_no})
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of the last complete merge, or only the buckets into which the rows ``near`` fall."""
+        notes = self._notes()
+        buckets = range(len(notes["parts"])) if near is None else self._bucket_sizes(near, notes)
+        wanted = [(part["version"], bucket) for bucket in buckets for part in notes["parts"][bucket]]
+        rows = self.workspace.read_partitions(self.name, "bucket", wanted)
+        return self._combine(rows) if any(len(notes["parts"][bucket]) > 1 for bucket in buckets) else rows
+
+    def _notes(self) -> dict[str, Any]:
+        """``parts`` lists, for each bucket, the versions that hold its rows and how many rows went into each."""
+        if self.exists():
+            return self.workspace.notes(self.name)
+        return {"parts": [[] for _ in range(MERGE_BUCKETS.of(self.workspace.spark))]}
+
+    def _with_bucket(self, rows: DataFrame, notes: Mapping[str, Any]) -> DataFrame:
+        return project(rows, "*", bucket=f"int(pmod(xxhash64({self.keys[0]}), {len(notes['parts'])}))")
+
+    def _bucket_sizes(self, rows: DataFrame, notes: Mapping[str, Any]) -> dict[int, int]:
+        return dict(aggregate(self._with_bucket(rows, notes), ["bucket"], n_rows="count(*)").collect())
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return aggregate(rows, self.keys, **self.rules)
-
-    def _live_versions(self) -> list[int]:
-        """The last whole version and the increments after it."""
-        live: list[int] = []
-        for version in reversed(self.workspace.versions(self.name)):
-            live.insert(0, version)
-            if self.workspace.notes(self.name, version)["is_whole"]:
-                break
-        return live

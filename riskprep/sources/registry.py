@@ -1,29 +1,30 @@
-"""Forests in the layout of the ``saved_models`` table: one row per model, a greater id being newer.
+"""Tables of models: one row per model, a greater id being newer.
 
-A row lists how each input is made from a raw feature, and every node of every tree. Models are
-fetched one at a time, so memory is bounded by the largest model and not by the registry.
+A row of ``saved_models`` is a forest: it lists how each input is made from a raw feature, and every node of every
+tree. A registry holds such rows too, and models of any other kind as their JSON ``definition``. Models are fetched
+one at a time, so memory is bounded by the largest model and not by the registry.
 """
 
 from __future__ import annotations
 
-import re
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskprep.errors import ValidationError
-from riskprep.frames import project, small_table
+from riskprep.frames import measure, project, small_table
 from riskprep.functions.categories import gender_code, start_year
 from riskprep.functions.literals import number, text
 from riskprep.functions.numbers import finite, rescale
 from riskprep.learners.model import RiskModel
 from riskprep.learners.trees import Forest
-from riskprep.operators.encoding import dummy_levels
-from riskprep.operators.preprocessing import Preprocessor
 from riskprep.schema import FEATURES
 from riskprep.sources.tables import SCHEMAS, Tables
 from riskprep.sources.workspace import Workspace
@@ -35,53 +36,32 @@ def model_ids(models: DataFrame) -> list[int]:
 
 
 def newest_model_id(models: DataFrame) -> int:
-    if not (ids := model_ids(models)):
+    if (newest := measure(models, newest="max(model_id)").newest) is None:
         raise ValidationError("The registry holds no model.")
-    return ids[-1]
+    return newest
 
 
 def load_model(models: DataFrame, model_id: int | None = None) -> RiskModel:
     """The model with this id, by default the newest."""
     model_id = newest_model_id(models) if model_id is None else model_id
-    found = project(models.where(f"model_id = {model_id:d}L"), "model_inputs", "tree_nodes").toArrow()
+    found = _with_definition(models).where(f"model_id = {model_id:d}L").toArrow()
     if not len(found):
         raise ValidationError(f"The registry holds no model {model_id}.")
-    inputs = found["model_inputs"][0].as_py()
+    if definition := found["definition"][0].as_py():
+        return RiskModel.from_dict(json.loads(definition))
+
+    specs = sorted(found["model_inputs"][0].as_py(), key=itemgetter("column_name"))
     nodes = pa.Table.from_struct_array(found["tree_nodes"][0].values).to_pandas()
-    nodes["input_no"] = nodes["input_no"].map({spec["input_no"]: place for place, spec in enumerate(inputs)})
+    nodes["input_no"] = nodes["input_no"].map({spec["input_no"]: place for place, spec in enumerate(specs)})
     forest = Forest.from_nodes(nodes.rename(columns={"leaf_share": "value"}))
-    return RiskModel({}, f"CAST(array({', '.join(map(_input_expression, inputs))}) AS ARRAY<DOUBLE>)", forest)
-
-
-def forest_inputs(preprocessor: Preprocessor) -> str:
-    """The input array, over prepared features, of a forest that :func:`model_row` can store."""
-    year = f"coalesce(anchor_year, {number(_usual_year(preprocessor))})"
-    return f"concat(array({', '.join([*preprocessor.usable_numerics(), 'gender', year])}), dummies)"
-
-
-def model_row(
-    spark: SparkSession, model_id: int, saved_at: datetime, preprocessor: Preprocessor, forest: Forest
-) -> DataFrame:
-    """A forest that was fitted on :func:`forest_inputs`, as a row of the registry."""
-    medians, modes = preprocessor.fills.medians, preprocessor.fills.modes
-
-    def spec(column: str, kind: str, **details: Any) -> dict[str, Any]:
-        return {"column_name": column, "input_kind": kind, "fill_text": modes.get(column), **details}
+    inputs = f"CAST(array({', '.join(map(_input_expression, specs))}) AS ARRAY<DOUBLE>)"
+    return RiskModel({}, inputs, forest, input_widths=dict(Counter(spec["column_name"] for spec in specs)))
 
-    def scaled(column: str) -> dict[str, Any]:
-        fitted = preprocessor.ranges[column]
-        high = fitted.high if fitted.width else fitted.low + 1
-        return spec(column, "scaled", fill_number=medians[column], scale_min=fitted.low, scale_max=high)
 
-    specs = [
-        *map(scaled, preprocessor.usable_numerics()),
-        spec("gender", "gender"),
-        spec("anchor_year_group", "year", fill_number=_usual_year(preprocessor)),
-        *(spec(column, "dummy", category=level) for column, level in dummy_levels(preprocessor.levels)),
-    ]
-    inputs = [{"input_no": place, **details} for place, details in enumerate(specs)]
-    nodes = pa.Table.from_pandas(forest.to_nodes().rename(columns={"value": "leaf_share"})).to_pylist()
-    return small_table(spark, [(model_id, saved_at, inputs, nodes)], SCHEMAS["saved_models"])
+def model_row(spark: SparkSession, model_id: int, model: RiskModel) -> DataFrame:
+    """A model of any kind, with its preparation, as a row of a registry."""
+    row = (model_id, datetime.now(UTC).replace(tzinfo=None), None, None, json.dumps(model.to_dict()))
+    return small_table(spark, [row], f"{SCHEMAS['saved_models']}, definition string")
 
 
 @dataclass(frozen=True)
@@ -91,21 +71,31 @@ class Registry:
     workspace: Workspace
     name: str = "registry"
 
+    def exists(self) -> bool:
+        return self.workspace.has(self.name)
+
     def published_ids(self) -> list[int]:
-        return model_ids(self.models()) if self.workspace.has(self.name) else []
+        return model_ids(self.models()) if self.exists() else []
 
     def models(self) -> DataFrame:
         return self.workspace.read_appended(self.name)
 
     def publish(self, models: DataFrame, ids: Sequence[int]) -> None:
-        """Add those of the given models that are not published yet, all in one step."""
-        if new_ids := sorted(set(ids) - set(self.published_ids())):
-            self.workspace.write(self.name, models.where(f"model_id IN ({', '.join(map(str, new_ids))})"))
+        """Add those of the given models that are newer than the live one, all in one step."""
+        live_id = newest_model_id(self.models()) if self.exists() else None
+        if new_ids := [str(model_id) for model_id in ids if live_id is None or model_id > live_id]:
+            self.workspace.write(self.name, _with_definition(models).where(f"model_id IN ({', '.join(new_ids)})"))
+
+
+def live_model(tables: Tables, registry_dir: str | None) -> tuple[int, RiskModel]:
+    """The live model of the registry in this output folder and its id, or without one the newest saved model."""
+    models = Registry(Workspace.open(tables.spark, registry_dir)).models() if registry_dir else tables["saved_models"]
+    model_id = newest_model_id(models)
+    return model_id, load_model(models, model_id)
 
 
-def serving_models(tables: Tables, registry_dir: str | None) -> DataFrame:
-    """The models that were published to this output folder, or without one the ``saved_models``."""
-    return Registry(Workspace.open(tables.spark, registry_dir)).models() if registry_dir else tables["saved_models"]
+def _with_definition(models: DataFrame) -> DataFrame:
+    return models if "definition" in models.columns else project(models, "*", definition=text(None))
 
 
 def _input_expression(spec: Mapping[str, Any]) -> str:
@@ -124,9 +114,3 @@ def _input_expression(spec: Mapping[str, Any]) -> str:
             return f"IF({filled_text} = {text(spec['category'])}, 1, 0)"
         case kind:
             raise ValidationError(f"A saved model has an input of the unknown kind {kind!r}.")
-
-
-def _usual_year(preprocessor: Preprocessor) -> float:
-    """The year that stands in where a period names none: that of the commonest period, else 0."""
-    found = re.search("[0-9]{4}", preprocessor.fills.modes["anchor_year_group"])
-    return float(found.group()) if found else 0.0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -69,6 +69,16 @@ class Tables:
         """A table with the columns that its files really have."""
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
+    def files(self, name: str) -> dict[str, str]:
+        """The path of each of a table's files, with a stamp that changes when the file does. No file is opened."""
+        listing = self.spark.read.format("binaryFile").load(f"{self.data_dir}/{name}.parquet")
+        return dict(listing.selectExpr("path", "concat(length, '@', unix_millis(modificationTime))").collect())
+
+    def from_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows that some of a table's files hold."""
+        reader = self.spark.read.schema(SCHEMAS[name]).option("basePath", self.data_dir)
+        return reader.parquet(*paths) if paths else self[name].limit(0)
+
     def verify(self, *names: str) -> None:
         """Raise if the files of one of these tables lack a declared column. Reads footers only."""
 

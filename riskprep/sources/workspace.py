@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskprep.frames import small_table
 from riskprep.runtime import new_shared_path
 from riskprep.sources.folder import Folder
 
@@ -58,6 +59,10 @@ class Workspace:
         """The complete versions of an output, oldest first."""
         return sorted(int(entry[1]) for entry in self._entries(name) if entry[2])
 
+    def next_version(self, name: str) -> int:
+        """The first number after all attempts, unfinished ones included."""
+        return 1 + max((int(entry[1]) for entry in self._entries(name)), default=0)
+
     def has(self, name: str) -> bool:
         return bool(self.versions(name))
 
@@ -70,7 +75,7 @@ class Workspace:
         notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Publish rows as the newest version of a table, and return them as read from there."""
-        version = self._next_version(name)
+        version = self.next_version(name)
         options = _WRITE_OPTIONS.get(file_format, {})
         rows.write.save(self.path(name, version), file_format, partitionBy=partition_by, **options)
         manifest = {"format": file_format, "schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
@@ -82,6 +87,18 @@ class Workspace:
         versions = versions or [self._newest(name)]
         return self._load(name, versions, self.read_json(name, versions[-1]))
 
+    def read_partitions(self, name: str, column: str, wanted: Sequence[tuple[int, Any]]) -> DataFrame:
+        """Some folders, each a version and a value, of a Parquet table that is partitioned by the column."""
+        declared = StructType.fromJson(self.read_json(name)["schema"])
+        schema = StructType([field for field in declared if field.name != column])
+        paths = [f"{self.path(name, version)}/{column}={value}" for version, value in wanted]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema.toDDL())
+
+    def as_stored(self, name: str) -> DataFrame:
+        """The newest version of a Parquet table with the columns that its files really have, if it has any."""
+        declared = self.read(name)
+        return self.spark.read.parquet(self.path(name, self._newest(name))) if declared.inputFiles() else declared
+
     def read_appended(self, name: str) -> DataFrame:
         """All versions together, for a table where each write adds rows instead of replacing them."""
         return self.read(name, self.versions(name))
@@ -96,7 +113,7 @@ class Workspace:
 
     def write_json(self, name: str, document: Any) -> None:
         """Publish a small document, such as a report, fitted statistics or a model."""
-        self._complete(name, self._next_version(name), document)
+        self._complete(name, self.next_version(name), document)
 
     def read_json(self, name: str, version: int | None = None) -> Any:
         return json.loads(self._folder(name).read_text(f"version={version or self._newest(name)}.json"))
@@ -118,10 +135,6 @@ class Workspace:
             raise FileNotFoundError(f"{self.path(name)} has no complete version")
         return versions[-1]
 
-    def _next_version(self, name: str) -> int:
-        """The first number after all attempts, unfinished ones included."""
-        return 1 + max((int(entry[1]) for entry in self._entries(name)), default=0)
-
     def _complete(self, name: str, version: int, document: Any) -> None:
         self._folder(name).add_text(f"version={version}.json", json.dumps(document))
 

@@ -1,11 +1,13 @@
-"""What streams compare arriving values with."""
+"""What streams judge arriving values by. It is fixed at a stream's first start, so restarts change no result."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
 
+from riskprep.learners.model import RiskModel
 from riskprep.operators.outliers import Fence, independent_fences
+from riskprep.sources.registry import live_model
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
 
@@ -15,3 +17,14 @@ def frozen_fences(workspace: Workspace, name: str, tables: Tables, columns: Sequ
     records = tables["curated_records"]
     saved = workspace.json_once(name, lambda: list(map(asdict, independent_fences(records, columns))))
     return {fields["column"]: Fence(**fields) for fields in saved}
+
+
+def frozen_model(
+    workspace: Workspace, name: str, tables: Tables, registry_dir: str | None, upgrade: bool = False
+) -> tuple[int, RiskModel]:
+    """The model that was live at a stream's first start or at its last ``upgrade``, with its id."""
+    if upgrade or not workspace.has(name):
+        model_id, model = live_model(tables, registry_dir)
+        workspace.write_json(name, {"model_id": model_id, "model": model.to_dict()})
+    saved = workspace.read_json(name)
+    return saved["model_id"], RiskModel.from_dict(saved["model"])

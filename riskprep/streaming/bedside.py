@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskprep.frames import aggregate, project, union_all
 from riskprep.functions.literals import number
-from riskprep.operators.joins import LookupTable
+from riskprep.operators.joins import lookup
 from riskprep.operators.readings import maxima, to_readings
-from riskprep.operators.timelines import stay_starts, turning_point_features, turning_points
+from riskprep.operators.timelines import STAY, turning_point_features, turning_points
 from riskprep.runtime import materialize
-from riskprep.schema import MEASURE_COLUMNS, MEASURES, max_column
+from riskprep.schema import DEMOGRAPHICS, MEASURE_COLUMNS, MEASURES, max_column
 from riskprep.sources.merge_table import MergeTable
-from riskprep.sources.registry import load_model, newest_model_id
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
-from riskprep.streaming.baselines import frozen_fences
+from riskprep.streaming.baselines import frozen_fences, frozen_model
 from riskprep.streaming.runner import CATCH_UP, Pace, append_to_table, first_arrivals, merge_into_table
 
 _KEEP_HIGHEST = {column: f"max({column})" for column in MEASURE_COLUMNS}
@@ -85,29 +84,33 @@ def stream_high_readings(
 
 
 def stream_early_warning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Warn when a patient's risk, rescored at each of their readings, first passes one half.
 
-    A late reading changes the patient's whole later history, so it can move or withdraw a warning. To
-    replay histories cheaply, the job stores only the ``turning_points`` at which features changed, and
-    each batch rescores those of the patients that it touches. The newest saved model at the first start
-    stays in use. A stay must be in ``admissions`` before its readings arrive. Keeps ``warnings``.
+    A late reading changes the patient's whole later history, so it can move or withdraw a warning, and so can a
+    stay or a patient that is recorded late. All four tables are therefore streamed into the stored ``timelines``,
+    and each batch replays those of the patients that it touches. The model is chosen as in ``predict_batch`` at the
+    first start and stays in use. Keeps ``warnings``.
     """
     tables, workspace = Tables(spark, data_dir), Workspace.open(spark, output_dir)
-    models = tables["saved_models"]
-    model = load_model(models, workspace.json_once("warning_model_id", lambda: newest_model_id(models)))
-    history = MergeTable(workspace, "turning_points", ["subject_id", "charttime"], _KEEP_HIGHEST)
-
-    def reassess(readings: DataFrame, batch_no: int) -> DataFrame:
-        arrived = materialize(maxima(readings, history.keys))
-        touched = LookupTable(project(arrived, "subject_id").distinct(), ["subject_id"])
-        patients, admissions = (touched.join(tables[name], "semi") for name in ("patients", "admissions"))
-        earlier = [touched.join(history.read(), "semi")] if history.exists() else []
-        points = materialize(turning_points(union_all([arrived, stay_starts(admissions), *earlier])))
-        history.merge(batch_no, points.drop("admittime"))
-
-        scored = model.score(turning_point_features(points, patients, admissions), *history.keys)
+    _, model = frozen_model(workspace, "warning_model", tables, registry_dir)
+    facts = {"stay": "max(stay)", "patient": "max(patient)"}
+    timelines = MergeTable(workspace, "timelines", ["subject_id", "charttime"], _KEEP_HIGHEST | facts)
+
+    def reassess(entries: DataFrame, batch_no: int) -> DataFrame:
+        arrived = materialize(maxima(entries, timelines.keys, **facts))
+        timelines.merge(batch_no, arrived)
+        touched = project(arrived, "subject_id").distinct()
+        known = materialize(lookup(timelines.read(near=arrived), touched, ["subject_id"], "semi"))
+        admissions, patients = (project(known.dropna(subset=fact), "subject_id", f"{fact}.*") for fact in facts)
+        points = materialize(turning_points(project(known.dropna(subset="charttime"), "*", "stay.admittime")))
+
+        scored = model.score(turning_point_features(points, patients, admissions), *timelines.keys)
         return aggregate(
             project(scored, "*", alert_time="IF(prediction = 1, charttime, NULL)"),
             ["subject_id"],
@@ -118,10 +121,22 @@ def stream_early_warning(
 
     latest = {name: f"max_by({name}, batch_no)" for name in ("alert_time", "risk_score", "batch_no")}
     table = MergeTable(workspace, "warnings", ["subject_id"], latest)
-    assessed = merge_into_table(_arriving_readings(tables, pace), table, reassess, pace)
+    assessed = merge_into_table(_arriving_entries(tables, pace), table, reassess, pace)
     return assessed.where("alert_time IS NOT NULL").drop("batch_no")
 
 
+def _arriving_entries(tables: Tables, pace: Pace) -> DataFrame:
+    """Readings, each ``stay`` at its start, and each ``patient`` without a time."""
+    admissions, patients = (tables.stream(name, pace.files_per_batch) for name in ("admissions", "patients"))
+    return union_all(
+        [
+            _arriving_readings(tables, pace),
+            project(admissions, "subject_id", charttime="admittime", stay=STAY),
+            project(patients, "subject_id", patient=f"struct({', '.join(DEMOGRAPHICS)})"),
+        ]
+    )
+
+
 def _arriving_readings(tables: Tables, pace: Pace) -> DataFrame:
     return _comparable(to_readings(tables.event_stream(pace.files_per_batch), tables["d_items"], MEASURES))
 

@@ -10,10 +10,9 @@ from riskprep.plans.ingestion import sorted_documents
 from riskprep.runtime import concurrently
 from riskprep.schema import CATEGORIES, FEATURES, KEY, LABEL, NUMERICS
 from riskprep.sources.merge_table import MergeTable
-from riskprep.sources.registry import load_model, newest_model_id, serving_models
 from riskprep.sources.tables import Tables
 from riskprep.sources.workspace import Workspace
-from riskprep.streaming.baselines import frozen_fences
+from riskprep.streaming.baselines import frozen_fences, frozen_model
 from riskprep.streaming.runner import CATCH_UP, Pace, append_to_table, first_arrivals, merge_into_table
 
 
@@ -37,17 +36,17 @@ def stream_score_requests(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     registry_dir: str | None = None,
+    upgrade_model: bool = False,
 ) -> DataFrame:
     """Score requests as they arrive, answering each once however far apart its retries are.
 
-    The model is chosen as in ``predict_batch`` and loaded once, at the start. Appends to ``request_scores``.
+    The model is chosen as in ``predict_batch`` at the first start, and restarts keep it. Only a start with
+    ``upgrade_model`` switches, for the requests still to come. Appends to ``request_scores``.
     """
-    tables = Tables(spark, data_dir)
-    models = serving_models(tables, registry_dir)
-    model_id, requests = newest_model_id(models), tables.stream("score_requests", pace.files_per_batch)
-    scored = load_model(models, model_id).score(requests, "request_id", "sent_at")
+    tables, workspace = Tables(spark, data_dir), Workspace.open(spark, output_dir)
+    model_id, model = frozen_model(workspace, "request_model", tables, registry_dir, upgrade_model)
+    scored = model.score(tables.stream("score_requests", pace.files_per_batch), "request_id", "sent_at")
     answers = project(scored, "request_id", "sent_at", f"{model_id}L AS model_id", "risk_score", "prediction")
-    workspace = Workspace.open(spark, output_dir)
     return append_to_table(first_arrivals(answers, ["request_id"]), workspace, "request_scores", pace)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskprep.frames import small_table
@@ -44,13 +46,16 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Unlike a table, a stream is not deduplicated before the shuffle. Thinning out copies in each Arrow
     batch first keeps a flood of them, as from a stuck monitor, from piling up in one task.
     """
-    keys = list(keys)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(keys).to_pandas().duplicated()))
+    def is_first_in_batch(key: pa.Array) -> pa.Array:
+        places = np.arange(len(key))
+        numbered = pa.Table.from_struct_array(key).append_column("place", pa.array(places))
+        firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("place", "min")])
+        return pa.array(np.isin(places, firsts["place_min"]))
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+    # Only the keys go to Python, in the same call as any model that scores the rows.
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(F.struct(*keys))
+    return rows.withColumn("is_first", is_first).where("is_first").drop("is_first").dropDuplicates(list(keys))
 
 
 def append_to_table(
