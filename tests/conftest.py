@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from riskprep.runtime import BROADCAST_BYTES, COLLECTED_ROWS, INLINED_ITEMS, ROWS_PER_TASK
+from riskprep.runtime import BROADCAST_BYTES, COLLECTED_ROWS, INLINED_ITEMS, MERGE_BUCKETS, ROWS_PER_TASK
 from riskprep.session import local_session
 from riskprep.sources.tables import SCHEMAS
 from riskprep.sources.workspace import Workspace
@@ -15,6 +15,7 @@ from tests.support import add_rows, settings
 def spark():
     session = local_session(cores=4)
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set(MERGE_BUCKETS.setting, 4)
     return session
 
 
@@ -29,6 +30,12 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """Large enough for rare classes and small differences in quality to show."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskprep.sources.folder import Folder
-from riskprep.sources.tables import SCHEMAS
+from riskprep.sources.tables import SCHEMAS, Tables
 
 
 class Stopped(Exception):
@@ -60,6 +61,23 @@ def settings(spark: SparkSession, values: dict):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_rows_read(spark: SparkSession, table: str):
+    """Yield an accumulator of the rows that jobs read from an input table within the block."""
+    n_read, read = spark.sparkContext.accumulator(0), Tables.__getitem__
+
+    def count_batch(ones: pa.Array) -> pa.Array:
+        n_read.add(len(ones))
+        return pa.repeat(True, len(ones))
+
+    def read_counted(tables: Tables, name: str) -> DataFrame:
+        is_counted = F.arrow_udf(count_batch, "boolean").asNondeterministic()(F.lit(1))
+        return read(tables, name).where(is_counted) if name == table else read(tables, name)
+
+    with patch.object(Tables, "__getitem__", read_counted):
+        yield n_read
+
+
 def add_rows(data_dir: str | Path, table: str, rows: list[dict]) -> None:
     """Add one Parquet file to a table's folder, all at once. Columns that a row does not name are null."""
     folder = Path(data_dir) / f"{table}.parquet"

@@ -77,6 +77,7 @@ JOBS = {
     evaluation.subgroup_metrics: evaluation_sql.SUBGROUP_METRICS,
     evaluation.evaluate_and_promote: evaluation_sql.PROMOTIONS,
     scoring.predict_batch: scoring_sql.PREDICTIONS,
+    scoring.backtest_early_warning: scoring_sql.WARNING_BACKTEST,
     scoring.daily_patient_risk: scoring_sql.DAILY_RISK,
     scoring.top_risk_patients: scoring_sql.TOP_RISKS,
     scoring.request_drift: scoring_sql.REQUEST_DRIFT,

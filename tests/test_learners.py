@@ -1,13 +1,15 @@
 """Each learner against brute force or the optimum that it should reach, on rows drawn for the test."""
 
 import json
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from riskprep.errors import ValidationError
-from riskprep.frames import small_table
+from riskprep.errors import ModelRejected, ValidationError
+from riskprep.frames import project, small_table
 from riskprep.learners.adaboost import AdaBoost
 from riskprep.learners.base import SEED, Examples
 from riskprep.learners.bayes import NaiveBayes
@@ -19,9 +21,10 @@ from riskprep.learners.model import RiskModel
 from riskprep.learners.trees import Forest
 from riskprep.operators.compact import CompactPreparation
 from riskprep.operators.neighbors import nearest_neighbors
-from riskprep.schema import HAS_BINARY_LABEL
+from riskprep.plans.trial import Trial
+from riskprep.schema import CATEGORIES, HAS_BINARY_LABEL, NUMERICS
 from riskprep.sources.tables import Tables
-from tests.support import auc
+from tests.support import auc, settings
 
 
 def table(spark, inputs: np.ndarray, labels: np.ndarray):
@@ -65,14 +68,30 @@ def test_a_ring_that_no_line_separates_is_learnt(spark, learner):
     assert auc(labels, scores_after_reload(spark, learner.fit(examples(spark, *ring(0))), inputs)) > 0.97
 
 
-def test_both_logistic_solvers_reach_the_penalised_optimum(spark):
+@pytest.mark.parametrize("n_dummies", [0, 600])
+def test_logistic_regression_reaches_the_penalised_optimum_with_few_or_many_inputs(spark, n_dummies):
     inputs, labels = noisy_slope(0)
-    train = examples(spark, inputs, labels)
-    newton, quasi_newton = LogisticRegression().fit(train), LogisticRegression(max_newton_inputs=0).fit(train)
-    chances = scores_after_reload(spark, newton, inputs)
-    assert inputs.T @ (chances - labels) + newton.weights == pytest.approx(0, abs=1e-3)
+    levels = np.random.default_rng(0).integers(0, 602, len(labels))
+    inputs = np.column_stack([levels[:, None] == np.arange(n_dummies), inputs])
+    fitted = LogisticRegression().fit(examples(spark, inputs, labels))
+    chances = scores_after_reload(spark, fitted, inputs)
+    assert inputs.T @ (chances - labels) + fitted.weights == pytest.approx(0, abs=1e-3)
     assert (chances - labels).sum() == pytest.approx(0, abs=1e-3)
-    assert scores_after_reload(spark, quasi_newton, inputs) == pytest.approx(chances, abs=1e-3)
+
+
+def test_a_support_vector_fit_that_has_not_converged_is_refused(spark):
+    with pytest.raises(ModelRejected, match="did not converge"):
+        LinearSvm(max_iterations=2).fit(examples(spark, *noisy_slope(0)))
+
+
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark):
+    forests = []
+    for cores in (2, 13):
+        cluster = {"spark.sql.shuffle.partitions": cores, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with settings(spark, cluster), patch.object(SparkContext, "defaultParallelism", cores):
+            rows = table(spark, *noisy_slope(0, size=2000)).repartition(cores)
+            forests.append(RandomForest(5, 4).fit(Examples.of(rows, "id", "x")))
+    assert forests[0] == forests[1]
 
 
 @pytest.mark.parametrize("learner", [LogisticRegression(), LinearSvm(), NaiveBayes()], ids=repr)
@@ -95,7 +114,6 @@ def test_flat_trees_score_like_the_fitted_model(spark, learner, estimator, setti
     flat = learner.fit(train)
     found = scores_after_reload(spark, flat, np.array([row.features.toArray() for row in own]))
     assert found == pytest.approx([row.probability[1] for row in own])
-    assert type(flat).from_nodes(flat.to_nodes()) == flat
 
 
 def test_the_start_of_a_boosted_model_is_the_shorter_model(spark):
@@ -140,6 +158,17 @@ def test_adaboost_stops_at_a_perfect_or_useless_rule(spark, labels):
     assert not AdaBoost().fit(examples(spark, np.array([[1.0], [1.0], [2.0], [2.0]]), np.array(labels))).rules
 
 
+@pytest.mark.usefixtures("both_plans")
+def test_the_rarest_level_keeps_its_own_statistic_in_a_reloaded_model(spark, workspace):
+    others = {**dict.fromkeys(NUMERICS, "1D"), **dict.fromkeys(CATEGORIES, "'usual'"), "data_split": "'train'"}
+    others["race"] = "CASE id WHEN 0 THEN NULL WHEN 1 THEN 'rare' ELSE 'usual' END"
+    sets = project(spark.range(10_000), record_id="id", heart_flag="int(id % 2)", **others)
+    workspace.write_json("model", Trial.compact(sets, workspace).fit(NaiveBayes()).to_dict())
+
+    prepared = RiskModel.from_dict(workspace.read_json("model")).prepare(sets.where("record_id < 3"))
+    assert dict(prepared.select("record_id", "race").collect()) == pytest.approx({0: -0.5 / 21, 1: 0.5 / 21, 2: 0})
+
+
 @pytest.mark.usefixtures("both_plans")
 def test_ordered_statistics_see_only_earlier_rows(spark, awkward_data):
     train = Tables(spark, awkward_data)["curated_records"].where(HAS_BINARY_LABEL)

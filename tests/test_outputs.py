@@ -1,9 +1,8 @@
 """What jobs write, and how they behave when stopped, rerun or given bad input."""
 
 import csv
-from datetime import timedelta
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,17 @@ from riskprep import cli
 from riskprep.errors import ValidationError
 from riskprep.frames import small_table
 from riskprep.operators.preprocessing import Recipe
-from riskprep.plans import cohort, evaluation, exploration, ingestion, ingestion_sql, preparation, scoring, source
+from riskprep.plans import (
+    cohort,
+    evaluation,
+    exploration,
+    exploration_sql,
+    ingestion,
+    ingestion_sql,
+    preparation,
+    scoring,
+    source,
+)
 from riskprep.plans.source_sql import MERGED_PATIENT_MAXIMA
 from riskprep.runtime import shared_folder
 from riskprep.sources.files import read_collection_export, read_record_csv
@@ -64,11 +73,28 @@ def test_a_cluster_uses_the_folder_that_it_names_and_no_other():
 
 
 def test_merges_count_once_across_folds(spark, workspace):
-    table = MergeTable(workspace, "totals", ["k"], {"n": "sum(n)"}, fold_every=2)
+    table = MergeTable(workspace, "totals", ["k"], {"n": "sum(n)"})
     for increment_no in (0, 1, 1, 2, 0, 3):
         table.merge(increment_no, small_table(spark, [(-1, 1), (increment_no, 10)], "k int, n bigint"))
     assert dict(table.read().collect()) == {-1: 4, 0: 10, 1: 10, 2: 10, 3: 10}
-    assert [workspace.notes("totals", version)["is_whole"] for version in (1, 2, 3, 4)] == [True, False, True, False]
+    assert workspace.versions("totals") == [1, 2, 3, 4]
+
+
+def test_a_merge_for_one_key_touches_only_its_bucket_and_never_the_large_history(spark, workspace):
+    table = MergeTable(workspace, "totals", ["k"], {"n": "sum(n)"})
+    table.merge(0, spark.range(1000).selectExpr("id AS k", "1L AS n"))
+    one_key = small_table(spark, [(7, 1)], "k bigint, n bigint")
+    with patch.object(Workspace, "read_partitions", autospec=True, side_effect=Workspace.read_partitions) as reads:
+        for increment_no in range(1, 7):
+            table.merge(increment_no, one_key)
+            assert workspace.read("totals").count() == 1
+
+    bucket = workspace.read("totals").first().bucket
+    folded = [part for call in reads.call_args_list for part in call.args[-1]]
+    assert folded and all(version > 1 and where == bucket for version, where in folded)
+    files = table.read(near=one_key).inputFiles()
+    assert len(files) <= 3 and all(f"/bucket={bucket}/" in path for path in files)
+    assert dict(table.read().collect()) == dict.fromkeys(range(1000), 1) | {7: 7}
 
 
 @pytest.mark.parametrize(
@@ -120,6 +146,28 @@ def test_exported_csv_keeps_text_unchanged(spark, awkward_data, workspace):
     assert max(workspace.read("profile/rows_removed").collect()).rows_after == len(cleaned)
 
 
+@pytest.mark.parametrize("data", ["awkward_data", "degenerate_data"])
+def test_the_profile_agrees_with_the_sql_of_each_single_report(spark, workspace, request, data):
+    data = request.getfixturevalue(data)
+    cleaned = exploration.profile_and_clean(spark, data, workspace.root).toPandas()
+    reports = {
+        "columns": exploration_sql.COLUMN_PROFILE,
+        "classes": exploration_sql.CLASS_DISTRIBUTION,
+        "numeric_summary_before": exploration_sql.NUMERIC_SUMMARY,
+        "boxes": exploration_sql.BOXES,
+        "boxes_by_class": exploration_sql.BOXES_BY_CLASS,
+        "histograms": exploration_sql.HISTOGRAMS,
+        "correlations": exploration_sql.CORRELATION_MATRIX,
+        "categories": exploration_sql.CATEGORY_COUNTS,
+    }
+    for name, sql in reports.items():
+        assert_matches_sql(workspace.read(f"profile/{name}"), sql, data)
+    shape = workspace.read("profile/shape").first()
+    assert (shape.n_rows, shape.n_columns, shape.column_types["anchor_age"]) == (240, 17, "int")
+    after = workspace.read("profile/numeric_summary_after").where("column_name = 'hr_max'").first()
+    assert (after.n_values, after.median_value) == pytest.approx(cleaned["hr_max"].agg(["count", "median"]).tolist())
+
+
 def test_loading_again_adds_only_new_lines(spark, awkward_data, data_dir, workspace):
     lines = table_rows(awkward_data, "csv_lines")
     add_rows(data_dir, "csv_lines", [line for line in lines if line["line_no"] < 8])
@@ -153,7 +201,7 @@ def test_dropped_labels_are_counted_by_reason(spark, data_dir, workspace):
     assert workspace.read_json("label_report") == {"n_usable": 2, "n_missing": 3, "n_unreadable": 3, "n_no_document": 1}
 
 
-def test_merging_resumes_after_a_stop_and_takes_in_new_events(spark, awkward_data, data_dir, workspace):
+def test_merging_resumes_after_a_stop_and_takes_in_late_events(spark, awkward_data, data_dir, workspace):
     for table in ("d_items", "labevents"):
         add_rows(data_dir, table, table_rows(awkward_data, table))
     add_rows(data_dir, "chartevents", [])
@@ -162,11 +210,14 @@ def test_merging_resumes_after_a_stop_and_takes_in_new_events(spark, awkward_dat
     assert workspace.notes("patient_maxima")["increment_no"] == 0
     assert workspace.read("patient_maxima").count() > 0
 
-    charted = table_rows(awkward_data, "chartevents")
-    add_rows(data_dir, "chartevents", [{**row, "storetime": row["charttime"] + timedelta(30)} for row in charted])
+    # These were stored during the same days as the lab results, but their file comes only now.
+    add_rows(data_dir, "chartevents", table_rows(awkward_data, "chartevents"))
     assert_matches_sql(source.merge_patient_maxima(spark, data_dir, workspace.root), MERGED_PATIENT_MAXIMA, data_dir)
     merged = [workspace.notes("patient_maxima", version) for version in workspace.versions("patient_maxima")]
     assert [notes["increment_no"] for notes in merged] == list(range(6))
+    assert [len(workspace.read_json("increments", version)["files"]) for version in (1, 2)] == [2, 1]
+    source.merge_patient_maxima(spark, data_dir, workspace.root)
+    assert len(workspace.versions("patient_maxima")) == 6
 
 
 def test_only_accepted_models_are_published_and_only_once(spark, small_data, workspace):

@@ -7,9 +7,12 @@ from io import StringIO
 import pytest
 
 from riskprep.operators.joins import lookup
-from riskprep.plans import cohort, evaluation, preparation, scoring, source
+from riskprep.plans import cohort, evaluation, exploration, preparation, scoring, source
+from riskprep.schema import IS_TRAIN
+from riskprep.sources.registry import load_model
 from riskprep.sources.tables import Tables
-from tests.support import settings
+from riskprep.streaming.runner import first_arrivals
+from tests.support import counting_rows_read, settings
 
 
 def plan_of(rows) -> str:
@@ -53,8 +56,45 @@ def test_a_large_stratum_is_ranked_in_slices(spark, awkward_data):
 
 @pytest.mark.usefixtures("large_table_plans")
 def test_a_hot_key_stays_spread_through_a_join_that_cannot_broadcast(spark):
-    rows = spark.range(3000, numPartitions=6).selectExpr("IF(id % 3 = 0, 7, id) AS k")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        joined = lookup(rows, spark.range(3000).selectExpr("id AS k"), ["k"])
-        placed = joined.selectExpr("k", "spark_partition_id() AS task").collect()
+    rows = spark.range(60_000, numPartitions=6).selectExpr("IF(id % 3 = 0, 7, id % 3000) AS k", "md5(string(id)) AS x")
+    # Adaptive execution's sizes are scaled down with the table.
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 20,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with settings(spark, small_cluster):
+        joined = lookup(rows, spark.range(3000).selectExpr("id AS k").distinct(), ["k"])
+        placed = joined.selectExpr("*", "spark_partition_id() AS task").collect()
     assert len({row.task for row in placed if row.k == 7}) == 6
+
+
+@pytest.mark.parametrize(
+    ("job", "max_scans"),
+    [
+        (preparation.transform_features, 3),
+        (preparation.approx_trim_outliers, 4),
+        (exploration.profile_and_clean, 10),
+        (scoring.request_drift, 2),
+    ],
+)
+def test_the_records_are_scanned_few_times(spark, large_data, job, max_scans):
+    with counting_rows_read(spark, "curated_records") as n_read:
+        job(spark, large_data).count()
+    assert 1 <= n_read.value / Tables(spark, large_data)["curated_records"].count() <= max_scans
+
+
+def test_a_pass_over_one_set_reads_only_its_partition(spark, small_data):
+    plan = plan_of(preparation.stored_sets(Tables(spark, small_data)).where(IS_TRAIN))
+    assert re.search(r"PartitionFilters: .*data_split#\d+ = train", plan) and "md5" not in plan
+
+
+def test_dummies_are_built_without_an_interpreted_lambda(spark, small_data):
+    assert "lambda" not in plan_of(preparation.prepare_requests(spark, small_data))
+
+
+def test_scoring_and_thinning_out_copies_share_one_call_to_python(spark, small_data):
+    tables = Tables(spark, small_data)
+    scored = load_model(tables["saved_models"]).score(tables["score_requests"], "request_id")
+    assert len(re.findall(r"\(\d+\) \w*(?:Python|Arrow)", plan_of(first_arrivals(scored, ["request_id"])))) == 1

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from riskprep.sources.tables import SCHEMAS
 from riskprep.streaming import bedside, bedside_sql, intake, intake_sql
 from riskprep.streaming.runner import Pace
-from tests.awkward_tables import START
+from tests.awkward_tables import START, awkward_tables
 from tests.support import add_rows, assert_matches_sql, settings, stopping_at, table_rows
 
 ARRIVING = ("labevents", "chartevents", "score_requests", "curated_documents")
@@ -24,7 +24,7 @@ STREAMS = {
     bedside.stream_patient_maxima: (bedside_sql.PATIENT_MAXIMA, "live_maxima"),
     bedside.stream_hourly_vitals: (bedside_sql.HOURLY_VITALS, "hourly_vitals"),
     bedside.stream_high_readings: (bedside_sql.HIGH_READINGS, None),
-    bedside.stream_early_warning: (bedside_sql.FIRST_WARNINGS, "turning_points"),
+    bedside.stream_early_warning: (bedside_sql.FIRST_WARNINGS, "timelines"),
 }
 
 
@@ -89,6 +89,32 @@ def test_late_readings_withdraw_and_move_a_warning(spark, data_dir, workspace):
     assert warning_days((1, 2, 250.0), (2, 2, 120.0)) == {2: 2, 3: 5}
 
 
+def test_stays_and_patients_recorded_after_their_readings_count_as_in_a_fresh_run(spark, tmp_path):
+    data_dir, output_dir, outcomes = str(tmp_path / "data"), str(tmp_path / "output"), set()
+    rows = awkward_tables()
+    late = {"admissions": rows["admissions"][3:], "patients": rows["patients"][25:]}
+    arrivals = [{table: [row for row in rows[table] if row not in late.get(table, ())] for table in rows}]
+    for arrival in arrivals + [{table: late[table]} for table in late]:
+        for table, new_rows in arrival.items():
+            add_rows(data_dir, table, new_rows)
+        warnings = bedside.stream_early_warning(spark, data_dir, output_dir)
+        assert_matches_sql(warnings, bedside_sql.FIRST_WARNINGS, data_dir)
+        outcomes.add(frozenset(warnings.collect()))
+    assert len(outcomes) == 3
+
+
+def test_requests_keep_their_first_model_until_it_is_upgraded(spark, awkward_data, inbox, workspace):
+    def models_used(request_id: int, **options: bool) -> list[int]:
+        add_rows(inbox, "score_requests", [{"request_id": request_id, "sent_at": START}])
+        answers = intake.stream_score_requests(spark, inbox, workspace.root, **options)
+        return [row.model_id for row in sorted(answers.collect())]
+
+    assert models_used(1) == [40]
+    add_rows(inbox, "saved_models", [{**table_rows(awkward_data, "saved_models")[0], "model_id": 41}])
+    assert models_used(2) == [40, 40]
+    assert models_used(3, upgrade_model=True) == [40, 40, 41]
+
+
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, awkward_data, inbox, workspace):
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(bedside.stream_patient_maxima, spark, inbox, workspace.root, Pace(interval="1 second"))

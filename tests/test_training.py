@@ -7,9 +7,10 @@ import pytest
 from riskprep.errors import ModelRejected, ValidationError
 from riskprep.learners.ensembles import RandomForest
 from riskprep.learners.model import RiskModel
-from riskprep.plans import cohort_sql, experiments, ingestion_sql, preparation, preparation_sql, scoring, training
+from riskprep.operators.preprocessing import Recipe
+from riskprep.plans import cohort_sql, experiments, ingestion_sql, preparation, preparation_sql, training
 from riskprep.schema import NUMERICS
-from riskprep.sources.tables import Tables
+from riskprep.sources.tables import EVENT_TABLES, HOSPITAL_TABLES, Tables
 from tests.support import Stopped, add_rows, assert_same_rows, auc, run_sql, stopping_at, table_rows
 
 SMALL_FOREST = RandomForest(n_trees=10, max_depth=4)
@@ -121,12 +122,25 @@ def test_feature_sets_are_compared_on_the_same_patients(spark, medium_data, work
         assert 0.75 <= row.auc == pytest.approx(auc(*scores[row.feature_set][["heart_flag", "score"]].T.to_numpy()))
 
 
+def test_only_the_extended_features_see_a_further_measure(spark, medium_data, data_dir):
+    for table in ("patients", "admissions", "diagnoses_icd", "d_items", "chartevents"):
+        add_rows(data_dir, table, table_rows(medium_data, table))
+    # These results are made up so that troponin gives the label away.
+    telling = f"""SELECT subject_id, itemid, heart_flag::DOUBLE AS valuenum
+        FROM ({cohort_sql.PATIENT_FEATURE_TABLE}), d_items WHERE measure_name = 'troponin_t'"""
+    add_rows(data_dir, "labevents", run_sql(telling, medium_data).to_pylist())
+    aucs = dict(experiments.compare_feature_sets(spark, data_dir).select("feature_set", "auc").collect())
+    assert aucs["core"] < 0.95 and aucs["extended"] == 1
+
+
 def test_the_first_day_model_is_tested_on_all_stays_of_its_own_patients(spark, medium_data):
     scores = experiments.train_first_day_model(spark, medium_data).toArrow()
     test_stays = f"""SELECT hadm_id, heart_flag FROM ({cohort_sql.FIRST_DAY_FEATURES})
         WHERE subject_id IN (SELECT subject_id FROM patients QUALIFY {IS_TEST_PATIENT})"""
     assert_same_rows(scores.select(["hadm_id", "heart_flag"]), run_sql(test_stays, medium_data))
     assert auc(scores["heart_flag"], scores["risk_score"]) >= 0.7
+    false_alarm_rate, recall = scores.to_pandas().groupby("heart_flag")["prediction"].mean()
+    assert recall >= 0.6 and recall - false_alarm_rate >= 0.25
 
 
 def test_the_forest_does_well_and_scores_the_same_after_reloading(spark, medium_data, workspace):
@@ -143,6 +157,20 @@ def test_the_forest_does_well_and_scores_the_same_after_reloading(spark, medium_
     assert_same_rows(model.score_prepared(features, *scores.columns[:3]).toArrow(), scores.toArrow())
 
 
+def test_unscaled_numerics_reach_the_forest_and_new_records_are_trained_on(spark, small_data, data_dir, workspace):
+    records = table_rows(small_data, "curated_records")
+    add_rows(data_dir, "curated_records", records[::2])
+    preparation.transform_features(spark, data_dir, workspace.root, Recipe(scaled=("anchor_age",)))
+    training.train_forest(spark, data_dir, workspace.root, SMALL_FOREST)
+    assert workspace.versions("features") == [1]
+
+    add_rows(data_dir, "curated_records", records[1::2])
+    scores = training.train_forest(spark, data_dir, workspace.root, SMALL_FOREST).where("data_split = 'test'")
+    assert_scores_these_rows(scores.toPandas(), labelled(preparation_sql.STANDARD_FEATURES, small_data))
+    assert list(workspace.read_json("preprocessor")["ranges"]) == ["anchor_age"]
+    assert all(column in workspace.read_json("model")["inputs"] for column in NUMERICS)
+
+
 def test_a_forest_below_the_gate_is_not_saved(spark, data_dir, workspace):
     alike = dict.fromkeys(NUMERICS, 1)
     add_rows(data_dir, "curated_records", [{"record_id": str(n), "heart_flag": n % 2, **alike} for n in range(400)])
@@ -184,17 +212,26 @@ def test_a_resumed_source_run_does_not_need_the_source(spark, small_data, data_d
     assert_same_rows(scores.select("subject_id", "heart_flag").toArrow(), run_sql(test_patients, small_data))
 
 
-def test_a_promoted_forest_scores_the_same_from_the_registry(spark, small_data, awkward_data, data_dir, workspace):
-    add_rows(data_dir, "curated_records", table_rows(small_data, "curated_records"))
-    add_rows(data_dir, "saved_models", table_rows(awkward_data, "saved_models"))
+def test_the_source_run_does_well_on_held_out_patients(spark, large_data):
+    scores = training.source_to_model_run(spark, large_data).toPandas()
+    assert len(scores) >= 500 and auc(scores["heart_flag"], scores["risk_score"]) >= 0.8
 
-    first = training.retrain_and_promote(spark, data_dir, workspace.root, "first", SMALL_FOREST).collect()
-    second = training.retrain_and_promote(spark, data_dir, workspace.root, "second", SMALL_FOREST).collect()
 
-    assert {row.model_id: row.is_live for row in first} == {40: False, 41: True}
-    assert {row.model_id: row.is_live for row in second} == {41: True, 42: False}
-    trained = RiskModel.from_dict(workspace.for_run("first").read_json("model"))
-    for folder in (small_data, awkward_data):
-        published = scoring.predict_batch(spark, folder, registry_dir=workspace.root).drop("model_id")
-        direct = trained.score(Tables(spark, folder)["score_requests"], "request_id").distinct()
-        assert_same_rows(published.toArrow(), direct.toArrow())
+def test_a_cohort_without_any_reading_fails_validation(spark, small_data, data_dir, workspace):
+    for table in (*HOSPITAL_TABLES, "d_items"):
+        add_rows(data_dir, table, [] if table in EVENT_TABLES else table_rows(small_data, table))
+    with pytest.raises(ValidationError, match="No measure has a value"):
+        training.source_to_model_run(spark, data_dir, workspace.root, "bare", SMALL_FOREST)
+    assert workspace.for_run("bare").read_json("validation_report")["empty_in_train"] == list(NUMERICS[:8])
+    assert not workspace.for_run("bare").has("model")
+
+
+def test_a_source_run_checks_its_stored_sets_and_its_gate(spark, small_data, workspace):
+    with pytest.raises(ModelRejected):
+        training.source_to_model_run(spark, small_data, workspace.root, "strict", SMALL_FOREST, 0.5, min_accuracy=1.01)
+    sets = workspace.for_run("strict").read("sets")
+    assert 2 * sets.where("data_split = 'test'").count() == sets.count()
+
+    workspace.for_run("narrow").write("sets", sets.drop("race"), partition_by="data_split")
+    with pytest.raises(ValidationError, match="Columns are missing"):
+        training.source_to_model_run(spark, small_data, workspace.root, "narrow", SMALL_FOREST)
