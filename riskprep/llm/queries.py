@@ -41,7 +41,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learned without the labels of a held-out quarter."""
-    docs, is_held_out = read_texts(spark, data_dir), _fold(4) == 2
+    docs, is_held_out = read_texts(spark, data_dir), _is_in_fold(2, n_folds=4)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return score_toxicity(docs, model).select(
@@ -63,7 +63,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned without a held-out fifth. Narrow wins are marked ``rejected``."""
-    docs, is_held_out = read_texts(spark, data_dir), _fold(5) == 0
+    docs, is_held_out = read_texts(spark, data_dir), _is_in_fold(0, n_folds=5)
     return identify_languages(docs, fit_language_dictionaries(docs.where(~is_held_out))).select(
         "doc_id",
         is_held_out.alias("held_out"),
@@ -76,7 +76,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, its chance of being better than junk, and whether it is kept for that."""
-    graded = graded_by_labels(read_texts(spark, data_dir), read_table(spark, data_dir, "labels"))
+    graded = graded_by_labels(read_texts(spark, data_dir), data_dir)
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 
 
@@ -99,12 +99,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
 
 
-def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn the three grades from the labelled documents, grade all, and keep those likely to be better than junk."""
+def graded_by_labels(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Learn three grades from the folder's labelled documents, and keep those of ``docs`` likely to be above junk."""
+    rated, labels = read_texts(docs.sparkSession, data_dir), read_table(docs.sparkSession, data_dir, "labels")
     rating = f"CASE WHEN quality = 0 THEN {JUNK} WHEN quality = 1 THEN if(toxic = 1, {READABLE_BUT_TOXIC}, {GOOD}) END"
-    model = fit_quality_model(docs, project(labels, "doc_id", rating=rating))
+    model = fit_quality_model(rated, project(labels, "doc_id", rating=rating))
     return grade_quality(docs, model, min_grade=READABLE_BUT_TOXIC)
 
 
-def _fold(n_folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+def _is_in_fold(fold: int, n_folds: int) -> Column:
+    """A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
