@@ -26,7 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Each row is judged on its own, repeated ones and those without an id too. Without any label, all rows stay.
     """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return graded_by_labels(rows, read_table(spark, sf_dir, "labels")).where("kept").select("row.*")
+    return graded_by_labels(rows, sf_dir).where("kept").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
