@@ -6,6 +6,7 @@ only if enough documents show that it sets them apart. The counts of all others,
 the backoff, so that chance differences between the classes do not add up over a long text.
 
 A bigram counts once per text, in training and in scoring, which keeps a repeated phrase from outweighing the rest.
+The stem and the ending of a long word are two words here, so that rare forms of a word share the counts of their stem.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from riskprep.llm.corpus import staged
 from riskprep.llm.ragged import Ragged, opens_run
 from riskprep.llm.words import HASH_BITS, split_words, tally
 
+STEM_CHARACTERS = 4
+
 # A bigram is one number: the hash of its word, followed by that of the word before, which is 0 at the start of a text.
 _WORD_BITS = HASH_BITS // 2
 _CONTEXT_MASK = (1 << _WORD_BITS) - 1
@@ -94,7 +97,7 @@ class ClassModels:
 
 def distinct_bigrams(texts: pa.Array) -> Ragged:
     """The bigrams of each text of a chunk, ordered by their word."""
-    hashes = split_words(texts).hashes
+    hashes = split_words(texts, STEM_CHARACTERS).hashes
     words, owners = hashes.values >> 64 - _WORD_BITS, hashes.owners
     contexts = np.roll(words, 1) * ~opens_run(owners)
     bigrams, _ = tally(owners, words << _WORD_BITS | contexts, len(texts))

@@ -21,6 +21,8 @@ from riskprep.llm.ragged import Ragged, offsets_of, opens_run, ranges
 HASH_BITS = 64 - (CHUNK_ROWS - 1).bit_length()
 _HASH_MASK = (1 << HASH_BITS) - 1
 _SHINGLE_BASE = 0x9FB21C651E98DF25
+# The length of a UTF-8 character by its first byte.
+_CHARACTER_BYTES = np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(256), "right")
 
 
 class CharacterClasses:
@@ -54,10 +56,17 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, stem_characters: int | None = None) -> Words:
+    """With ``stem_characters``, a longer word counts as two: its first so many characters and its ending."""
     text, in_word = _lower_cased(texts)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[::2].copy(), edges[1::2].copy()
+    if stem_characters:
+        cuts = starts
+        for _ in range(stem_characters):
+            cuts = np.minimum(cuts + _CHARACTER_BYTES[text.values[cuts]], ends)
+        starts, ends = np.column_stack([starts, cuts]).ravel(), np.column_stack([cuts, ends]).ravel()
+        starts, ends = starts[starts < ends], ends[starts < ends]
     hashes = Ragged(span_hashes(text.values, starts, ends - starts), np.searchsorted(starts, text.offsets))
     return Words(text, hashes, starts, ends)
 

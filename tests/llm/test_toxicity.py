@@ -12,9 +12,10 @@ import pytest
 
 from riskprep.frames import small_table
 from riskprep.llm import queries
-from riskprep.llm.kneser_ney import ClassModels, Smoothing
+from riskprep.llm.corpus import read_table
+from riskprep.llm.kneser_ney import STEM_CHARACTERS, ClassModels, Smoothing
 from riskprep.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.corpora import assert_rows_are_only_extended, by_id, documents, odd_table, prose, words_of
+from tests.llm.corpora import SYLLABLES, assert_rows_are_only_extended, by_id, documents, odd_table, prose, words_of
 from tests.support import table_rows
 
 
@@ -23,7 +24,8 @@ def labels(spark, rows):
 
 
 def bigrams_of(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(["", *words_of(text)]))
+    parts = (part for word in words_of(text) for part in (word[:STEM_CHARACTERS], word[STEM_CHARACTERS:]) if part)
+    return set(pairwise(["", *parts]))
 
 
 def plain_kneser_ney(examples: list[tuple[str, int]], label: int, text: str, discount: float = 0.75) -> float:
@@ -37,25 +39,26 @@ def plain_kneser_ney(examples: list[tuple[str, int]], label: int, text: str, dis
     def chance(context: str, word: str) -> float:
         base = interpolated(shared, word, word not in shared)
         unigram = interpolated(Counter(second for _, second in own), word, base)
-        return interpolated(Counter({second: n for (first, second), n in own.items() if first == context}), word, unigram)
+        followers = Counter({second: n for (first, second), n in own.items() if first == context})
+        return interpolated(followers, word, unigram)
 
     return np.mean([math.log(chance(*bigram)) for bigram in bigrams_of(text)])
 
 
 def test_unpruned_models_are_plain_kneser_ney(spark):
     random = Random(0)
-    examples = [(prose(random, 40, "abcd"[number % 2 :][:3]), number % 2) for number in range(30)]
-    texts = [prose(random, 25, "abcde") for _ in range(10)]
+    examples = [(prose(random, 40, SYLLABLES[6 + number % 2 :][:3]), number % 2) for number in range(30)]
+    texts = [prose(random, 25, SYLLABLES[6:11]) for _ in range(10)]
     plain = Smoothing(min_ratio=1, evidence_factor=0)
     models = ClassModels.fit(small_table(spark, examples, "text string, label int"), plain)
     expected = [[plain_kneser_ney(examples, label, text) for text in texts] for label in (0, 1)]
     assert models.mean_log_likelihoods(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_word_and_a_phrase_of_harmless_words_are_learned(spark):
-    # The made-up insults are "grux" and "blue fish". Ordinary texts use both words of the phrase, but apart.
-    random, insertions = Random(0), ["grux", "blue fish", *["fish ka blue"] * 6]
-    texts = [f"{prose(random, 30)} {insertions[number % 8]} {prose(random, 30)}" for number in range(800)]
+def test_unseen_forms_of_a_word_and_a_phrase_of_harmless_words_are_learned(spark):
+    # The made-up insults are "blue fish" and words that start with "grux". Ordinary texts have blue and fish apart.
+    random, insertions = Random(0), ["grux{}", "blue fish", *["fish ka blue"] * 6]
+    texts = [f"{prose(random, 30)} {insertions[n % 8].format(n)} {prose(random, 30)}" for n in range(800)]
     docs = documents(spark, enumerate(texts))
     model = fit_toxicity_model(docs, labels(spark, [(number, int(number % 8 < 2)) for number in range(600)]))
 
@@ -78,9 +81,9 @@ def test_the_query_finds_held_out_toxic_documents(spark, large_data):
 def test_held_out_labels_are_never_learned(spark, small_data, data_dir):
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
     for name, columns in {"documents": ["doc_id", "text"], "labels": ["doc_id", flipped]}.items():
-        spark.read.parquet(f"{small_data}/{name}.parquet").selectExpr(columns).write.parquet(f"{data_dir}/{name}.parquet")
-    scores = [dict(queries.toxicity_scores(spark, each).select("doc_id", "score").collect()) for each in (small_data, data_dir)]
-    assert scores[0] == pytest.approx(scores[1])
+        read_table(spark, small_data, name).selectExpr(columns).write.parquet(f"{data_dir}/{name}.parquet")
+    usual, other = (queries.toxicity_scores(spark, each).select("doc_id", "score") for each in (small_data, data_dir))
+    assert dict(usual.collect()) == pytest.approx(dict(other.collect()))
 
 
 def test_odd_rows_and_labels(spark):
