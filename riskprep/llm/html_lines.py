@@ -27,10 +27,10 @@ _RAW = {"iframe", "noembed", "noframes", "noscript", "script", "style", "textare
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _PROSE = {"blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"}
 _ITEMS = {"dd", "dt", "li", "td", "th", "tr"}
-_CONTAINERS = {"article", "aside", "body", "center", "dialog", "div", "footer", "form", "header", "main", "nav", "section"}
-_OTHER_BLOCKS = {"address", "caption", "details", "dl", "figcaption", "figure", "hr", "menu", "ol", "summary", "table", "ul"}
+_CONTAINERS = set("article aside body center dialog div footer form header main nav section".split())
+_OTHER_BLOCKS = set("address caption details dl figcaption figure hr menu ol summary table ul".split())
 _BLOCKS = _PROSE | _ITEMS | _CONTAINERS | _OTHER_BLOCKS
-_FURNITURE = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "object", "select", "svg", "template", "video"}
+_FURNITURE = set("aside button dialog footer menu nav object select svg template video".split())
 _RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _RAW}
 
 # Words in a class, id or role that declare an element to be furniture. An article's own header holds its headline.
@@ -59,10 +59,15 @@ class Line(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element and where it starts, with what it inherits from those around it.
+
+    Within a furniture element everything is hidden. A form or a telling name hides too, but may be overruled.
+    """
 
     name: str = ""
+    position: int = -1
     block: str = ""
+    in_furniture: bool = False
     is_hidden: bool = False
     in_link: bool = False
     in_article: bool = False
@@ -70,46 +75,61 @@ class _Open(NamedTuple):
 
 
 def page_lines(page: str) -> list[Line]:
-    """The blocks of a page in order, with references decoded and white space reduced to single spaces."""
-    lines, position = _Lines(), 0
-    while tag := _MARKUP.search(page, position):
-        lines.add_text(page[position : tag.start()])
-        name, position = (tag["name"] or "").lower(), tag.end()
-        if tag["closing"]:
-            lines.close(name)
-        elif name in _RAW:
-            position = position if tag[0].endswith("/>") else _RAW_ENDS[name].search(page, position).start()
-        elif name:
-            lines.open(name, tag["attributes"])
-    lines.add_text(page[position:])
-    return lines.finish()
-
-
-class _Lines:
-    def __init__(self) -> None:
-        self._lines: list[Line] = []
-        self._stack, self._n_open = [_Open()], Counter()
+    """The blocks of a page in order, with references decoded and white space reduced to single spaces.
+
+    Some sites wrap their content in a form, or in an element with a name such as "sidebar-layout". If that hides the
+    main element or the headline, the page is read again with the elements around it taken for plain ones.
+    """
+    reader = _Reader(page, wrappers=set())
+    if reader.suspected_wrappers and not any(line.element == "h1" and line.in_article for line in reader.lines):
+        reader = _Reader(page, reader.suspected_wrappers)
+    return reader.lines
+
+
+class _Reader:
+    """Reads a page into ``lines``. Elements are known by their position in the page."""
+
+    def __init__(self, page: str, wrappers: set[int]) -> None:
+        self.lines: list[Line] = []
+        self.suspected_wrappers: set[int] = set()
+        self._wrappers, self._stack, self._n_open = wrappers, [_Open()], Counter()
         self._pieces: list[str] = []
         self._link_length, self._follows_break = 0, False
 
-    def add_text(self, raw: str) -> None:
+        position = 0
+        while tag := _MARKUP.search(page, position):
+            self._add_text(page[position : tag.start()])
+            name, position = (tag["name"] or "").lower(), tag.end()
+            if tag["closing"]:
+                self._close(name)
+            elif name in _RAW:
+                position = position if tag[0].endswith("/>") else _RAW_ENDS[name].search(page, position).start()
+            elif name:
+                self._open(name, tag["attributes"], position)
+        self._add_text(page[position:])
+        self._end_block("")
+
+    def _add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].is_hidden:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._pieces.append(text)
             self._link_length += len(text.strip()) if self._stack[-1].in_link else 0
             self._follows_break &= text.isspace()
 
-    def open(self, name: str, attributes: str) -> None:
+    def _open(self, name: str, attributes: str, position: int) -> None:
         if name == "br":
             self._break_line()
         self._close_implied(name)
         if name in _BLOCKS:
             self._end_block(name)
         if name not in _VOID and not (name in _FURNITURE and attributes.endswith(("'/", '"/', " /"))):
-            self._stack.append(_inside(self._stack[-1], name, attributes))
+            element = _inside(self._stack[-1], name, attributes, position, position in self._wrappers)
+            if element.is_hidden and not self.suspected_wrappers and self._marks_the_content(element):
+                self.suspected_wrappers = {position, *(outer.position for outer in self._stack)}
+            self._stack.append(element)
             self._n_open[name] += 1
 
-    def close(self, name: str) -> None:
+    def _close(self, name: str) -> None:
         if name in _BLOCKS:
             self._end_block(name)
         if self._n_open[name]:
@@ -117,16 +137,16 @@ class _Lines:
                 self._n_open[closed] -= 1
             self._n_open[name] -= 1
 
-    def finish(self) -> list[Line]:
-        self._end_block("")
-        return self._lines
+    def _marks_the_content(self, element: _Open) -> bool:
+        is_headline = element.name == "h1" and (element.in_article or self._n_open["form"] > 0)
+        return not element.in_furniture and (is_headline or (element.in_main and not self._stack[-1].in_main))
 
     def _close_implied(self, name: str) -> None:
         """A paragraph ends where another block starts, and an item or a link where the next one does."""
         if name in _BLOCKS and self._stack[-1].block == "p":
-            self.close("p")
+            self._close("p")
         if name == "a" or (name in _ITEMS and self._stack[-1].block == name):
-            self.close(name)
+            self._close(name)
 
     def _break_line(self) -> None:
         """One line break is white space, and two in a row end the block."""
@@ -138,32 +158,32 @@ class _Lines:
     def _end_block(self, boundary: str) -> None:
         around = self._stack[-1]
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._lines.append(Line(text, self._link_length, around.block, around.in_article, around.in_main))
+            self.lines.append(Line(text, self._link_length, around.block, around.in_article, around.in_main))
         if boundary == "article" or (boundary in _CONTAINERS and not around.in_article):
-            self._lines.append(Line())
+            self.lines.append(Line())
         self._pieces, self._link_length, self._follows_break = [], 0, False
 
 
-def _inside(parent: _Open, name: str, attributes: str) -> _Open:
+def _inside(parent: _Open, name: str, attributes: str, position: int, is_wrapper: bool) -> _Open:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    is_main = name == "main" or values.get("role") == "main"
-    is_furniture = name in _FURNITURE or (name == "header" and not parent.in_article)
-    if values and name not in ("html", "body"):
-        is_furniture |= _declares_furniture(values, parent.in_article)
+    in_furniture = parent.in_furniture or name in _FURNITURE or (name == "header" and not parent.in_article)
+    is_declared = bool(values) and name not in ("html", "body") and _declares_furniture(values, parent.in_article)
     return _Open(
         name,
+        position,
         block=name if name in _BLOCKS else parent.block,
-        # Some sites wrap the whole page in a form or a named frame. The main element inside it still counts.
-        is_hidden=not is_main and (parent.is_hidden or is_furniture),
+        in_furniture=in_furniture,
+        is_hidden=parent.is_hidden or in_furniture or ((is_declared or name == "form") and not is_wrapper),
         in_link=parent.in_link or (name == "a" and "href" in values),
         in_article=parent.in_article or name == "article",
-        in_main=parent.in_main or is_main,
+        in_main=parent.in_main or name == "main" or values.get("role") == "main",
     )
 
 
 def _declares_furniture(attributes: dict[str, str], in_article: bool) -> bool:
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    words = {part.lower() for name in names if not name.startswith(_LAYOUT_PREFIXES) for part in _NAME_PART.findall(name)}
+    own_names = " ".join(name for name in names if not name.startswith(_LAYOUT_PREFIXES))
+    words = set(map(str.lower, _NAME_PART.findall(own_names)))
     return bool(
         words & _FURNITURE_WORDS
         or (words & _PAGE_HEADER_WORDS and not in_article)

@@ -49,7 +49,7 @@ class LineBlocks:
         return feet[humps[0]], dives[humps[-1]]
 
     def _content_lines(self, lines: list[Line]) -> list[str]:
-        """Blank out menus, and whatever lies outside an article or main element with the headline or much of the text."""
+        """Blank out menus, and all outside an article or main element that has the headline or much of the text."""
         lines = [Line() if self._is_menu(line) else line for line in lines]
         for marks in ([line.in_article for line in lines], [line.in_main for line in lines]):
             marked = [line if is_marked else Line() for line, is_marked in zip(lines, marks, strict=True)]

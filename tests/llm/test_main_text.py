@@ -63,6 +63,9 @@ def test_furniture_goes_however_long_it_is_and_wherever_it_stands(furniture, wra
         (f"<div>{NOISE}</div><article><h1>Hi</h1></article>", "Hi"),
         (f"<div>{FIRST}</div><article>Teaser</article>", FIRST),
         ('<form><div class="has-sidebar"><main>Inside</main></div></form>', "Inside"),
+        ('<div id="sidebar-layout"><article class="comments-open"><h1>Hi</h1><p class="ad">Buy<p>Yo', "Hi\n\nYo"),
+        ("<form><h1>Hi</h1><p>Yo</p><button>Send</button></form>", "Hi\n\nYo"),
+        ("<p>News</p><aside><article><h1>Teaser</h1></article></aside>", "News"),
         (f"<title>Only</title><nav>{MENU}</nav><footer>furniture</footer>", ""),
         ("plain text", "plain text"),
         ("before<script>never closed", "before"),
