@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprep.frames import aggregate, measure, project, union_all
+from riskprep.frames import aggregate, measure, project, small_table, union_all
 from riskprep.llm.batches import chunks, map_chunks, whole_text
 from riskprep.llm.corpus import keyed_texts, staged
 from riskprep.llm.hashing import min_hashes
@@ -38,7 +38,7 @@ def benchmark_matches(
     recall: float = 0.9999,
     block_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``containment`` wherever a document holds at least ``threshold`` of an item's shingles.
+    """``doc_id``, ``item_id`` and ``containment`` where a document has at least ``threshold`` of an item's shingles.
 
     The benchmark has ``item_id`` and ``text``. Containments are exact, and a pair right at the threshold is found with
     chance ``recall`` wherever in the document its shingles lie. Documents are never shuffled: the index goes to them,
@@ -49,7 +49,17 @@ def benchmark_matches(
     best match. Documents that share an id are one, with the greatest of their texts, and those without an id are left
     out. Other columns are ignored. If either table is empty, so is the result.
     """
-    return _matches(keyed_texts(docs), benchmark, _Search(threshold, shingle_words, recall), block_bytes)
+    search, texts = _Search(threshold, shingle_words, recall), keyed_texts(docs)
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    items = items.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    index_bytes = measure(items, size=f"sum(2L * octet_length(text) + {_SKETCH_BYTES})").size or 0
+    n_blocks = math.ceil(index_bytes / block_bytes)
+    found = [small_table(docs.sparkSession, [], _MATCHES)]
+    for block in range(n_blocks):
+        rows = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").distinct().toArrow()
+        if len(rows):
+            found.append(staged(map_chunks(texts, _Index(rows, search).matches, _MATCHES), "benchmark-matches"))
+    return aggregate(union_all(found), ["doc_id", "item_id"], containment="max(containment)")
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -58,7 +68,8 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     found = aggregate(
         union_all([ids, matches]), ["doc_id"], best="max(containment)", item_ids="array_sort(collect_list(item_id))"
     )
-    return project(found, "doc_id", contaminated="best IS NOT NULL", containment="coalesce(best, 0)", item_ids="item_ids")
+    verdict = {"contaminated": "best IS NOT NULL", "containment": "coalesce(best, 0)", "item_ids": "item_ids"}
+    return project(found, "doc_id", **verdict)
 
 
 @dataclass(frozen=True)
@@ -77,19 +88,6 @@ class _Search:
         return math.ceil(math.log(1 - self.recall) / math.log(1 - collision_chance))
 
 
-def _matches(texts: DataFrame, benchmark: DataFrame, search: _Search, block_bytes: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    items = items.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    index_bytes = measure(items, size=f"sum(2L * octet_length(text) + {_SKETCH_BYTES})").size or 0
-    n_blocks = math.ceil(index_bytes / block_bytes)
-    found = [project(texts, "doc_id", item_id="0L", containment="0D").limit(0)]
-    for block in range(n_blocks):
-        rows = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").distinct().toArrow()
-        if len(rows):
-            found.append(staged(map_chunks(texts, _Index(rows, search).matches, _MATCHES), "benchmark-matches"))
-    return aggregate(union_all(found), ["doc_id", "item_id"], containment="max(containment)")
-
-
 class _Partition:
     """The MinHash tables of the items of one size class."""
 

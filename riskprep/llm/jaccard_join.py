@@ -110,10 +110,10 @@ class _Verifier:
         dealt = derive(
             members,
             votes=f"doc_id = group OR pmod(xxhash64(doc_id, group), size) < {n_voters}",
-            own_block="pmod(xxhash64(doc_id), n_blocks)",
+            home="pmod(xxhash64(doc_id), n_blocks)",
         )
-        blocks = derive(dealt, block="explode(if(votes, sequence(0L, n_blocks - 1), array(own_block)))")
-        rows = self._with_texts(project(blocks, "group", "block", "doc_id", "n_copies", "votes", own="block = own_block"))
+        blocks = derive(dealt, block="explode(if(votes, sequence(0L, n_blocks - 1), array(home)))")
+        rows = self._with_texts(project(blocks, "group", "block", "doc_id", "n_copies", "votes", own="block = home"))
         return rows.groupBy("group", "block").applyInArrow(self._core_members, "group long, doc_id long, n_copies long")
 
     def _with_texts(self, members: DataFrame) -> DataFrame:

@@ -40,8 +40,8 @@ def fit_language_dictionaries(
     ``max_passages`` bounds all dictionaries together; with very many languages each gets a smaller one. Rows without
     a language or without a letter are ignored, and a passage that was drawn twice enters once.
     """
-    labelled = docs.select("doc_id", F.col(language_column).cast("string").alias("language"), whole_text().alias("text"))
-    labelled = labelled.where("language IS NOT NULL")
+    known = F.col(language_column).cast("string").alias("language")
+    labelled = docs.select("doc_id", known, whole_text().alias("text")).where("language IS NOT NULL")
     n_languages = measure(labelled, n="count(DISTINCT language)").n
     n_passages = max(1, min(passages_per_language, max_passages // max(n_languages, 1)))
 

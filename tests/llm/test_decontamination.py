@@ -40,7 +40,8 @@ def test_whole_edited_scattered_and_partial_items_of_any_size(spark, threshold,
     for item in items.values():
         words, middle = item.split(), len(item.split()) // 2
         front, back = " ".join(words[: middle + 2]), " ".join(words[middle - 2 :])
-        forms = [item.upper().replace(" ", ",\n"), edited(random, item, 1), f"{back} {prose(random, 500)} {front}", front]
+        forms = [item.upper().replace(" ", ",\n"), edited(random, item, 1)]
+        forms += [f"{back} {prose(random, 500)} {front}", front]
         texts += [f"{prose(random, random.randrange(900))} {form} {prose(random, 50)}" for form in forms]
     texts = dict(enumerate(texts))
 

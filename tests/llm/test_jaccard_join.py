@@ -25,7 +25,7 @@ def assert_matches_all_pairs(result, texts: dict[int, str]) -> None:
             n_links.update([a, b])
             if classes[a] is not classes[b]:
                 classes |= dict.fromkeys(united := classes[a] | classes[b], united)
-    expected = {doc_id: (doc_id, min(group), n_links[doc_id], doc_id == min(group)) for doc_id, group in classes.items()}
+    expected = {key: (key, min(group), n_links[key], key == min(group)) for key, group in classes.items()}
     assert by_id(result) == expected
 
 

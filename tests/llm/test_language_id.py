@@ -59,7 +59,8 @@ def test_held_out_languages_are_never_learned(spark, small_data, data_dir):
     docs = spark.read.parquet(f"{small_data}/documents.parquet")
     hidden = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 5 = 0, 'leak', lang) AS lang")
     hidden.write.parquet(f"{data_dir}/documents.parquet")
-    assert by_id(queries.language_predictions(spark, data_dir)) == by_id(queries.language_predictions(spark, small_data))
+    usual, other = (by_id(queries.language_predictions(spark, folder)) for folder in (small_data, data_dir))
+    assert usual == other
 
 
 def test_odd_rows(spark, dictionaries):

@@ -81,7 +81,8 @@ def test_the_query_packs_the_library_s_ids_almost_without_waste(spark, medium_da
 @pytest.mark.usefixtures("scattered")
 def test_sequences_of_many_shards_give_the_documents_back(spark, tokenizer, library_ids):
     random = Random(0)
-    rows = [(number, prose(random, random.randrange(60))) for number in range(200)] + [(200, " a" * 63), (201, " a" * 64)]
+    rows = [(number, prose(random, random.randrange(60))) for number in range(200)]
+    rows += [(200, " a" * 63), (201, " a" * 64)]
     ids = {doc_id: [*library_ids(text), 7] for doc_id, text in rows}
     packed, reordered = (pack_sequences(documents(spark, each), tokenizer, 64, 7, 9000) for each in (rows, rows[::-1]))
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}

@@ -23,13 +23,14 @@ def planted(spark, tmp_path_factory) -> str:
     texts |= {COPY: texts[0], NEAR_COPY: edited(random, texts[1], 1), LONG: LONG_TEXT, WITHOUT_TEXT: None}
     texts[CONTAMINATED] = f"{prose(random, 400)} {item}"
     marks = [(doc_id, int(doc_id in CLEAN), None) for doc_id in range(0, 140, 2)]
+    rows = [*texts.items(), (2, texts[2]), (None, prose(random, 99))]
     tables = {
-        "documents": with_clashing_columns(documents(spark, [*texts.items(), (2, texts[2]), (None, prose(random, 99))])),
+        "documents": with_clashing_columns(documents(spark, rows)),
         "labels": small_table(spark, marks, "doc_id long, quality int, toxic int"),
         "benchmark": small_table(spark, [(1, item)], "item_id long, text string"),
     }
-    for name, rows in tables.items():
-        rows.write.parquet(f"{folder}/{name}.parquet")
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -47,7 +48,7 @@ def test_each_filter_drops_its_own_cases_and_changes_no_row(spark, planted):
 def test_the_run_packs_every_survivor_once(spark, planted, library_ids):
     texts = dict(spark.read.parquet(f"{planted}/documents.parquet").select("doc_id", "text").collect())
     packed = corpus_pipeline.run(spark, planted).groupBy("doc_id").sum("length")
-    assert dict(packed.collect()) == {doc_id: len(library_ids(texts[doc_id])) + 1 for doc_id in [*CLEAN[1:], COPY, LONG]}
+    assert dict(packed.collect()) == {key: len(library_ids(texts[key])) + 1 for key in [*CLEAN[1:], COPY, LONG]}
 
 
 @pytest.mark.parametrize(

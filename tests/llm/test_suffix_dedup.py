@@ -33,7 +33,8 @@ def by_remembering(texts: dict[int, str], window: int) -> dict[int, tuple[list[t
 def assert_is_exact(result, texts: dict[int, str], window: int) -> None:
     found = by_id(result)
     assert {doc_id: (row.removed, row.kept_bytes) for doc_id, row in found.items()} == by_remembering(texts, window)
-    assert all(row.n_bytes == len(texts[key].encode()) == row.n_removed + len(row.kept_bytes) for key, row in found.items())
+    for doc_id, row in found.items():
+        assert row.n_bytes == len(texts[doc_id].encode()) == row.n_removed + len(row.kept_bytes)
 
 
 @pytest.mark.parametrize(("n_strings", "width", "n_letters"), [(0, 5, 2), (1, 8, 2), (900, 3, 256), (900, 21, 2)])
