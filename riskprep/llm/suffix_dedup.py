@@ -35,6 +35,7 @@ _FINDINGS = "doc_id long, start int, end int, boundary_window binary"
 _RESULT = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: int, end: int>>, kept_bytes binary"
 _SAMPLES_PER_BUCKET = 32
 _SMALLEST_BUCKET = 2000
+_SINGLE_WINDOWS_AT_ONCE = 50_000
 
 
 def remove_repeats(
@@ -142,20 +143,27 @@ def _deal(buckets: _Buckets, n_held: int, batches: Iterator[pa.RecordBatch]) ->
             held.append(records)
             n_records += len(records)
             if n_records >= n_held:
-                yield from _send(buckets, *buckets.stretches.sort(np.concatenate(held)), n_held)
-                held, n_records = [], 0
+                yield from _send(buckets, *buckets.stretches.sort(_drain(held)))
+                n_records = 0
     if n_records:
-        yield from _send(buckets, *buckets.stretches.sort(np.concatenate(held)), n_held)
+        yield from _send(buckets, *buckets.stretches.sort(_drain(held)))
 
 
-def _send(buckets: _Buckets, records: np.ndarray, settled: np.ndarray, n_held: int) -> Iterator[tuple]:
+def _drain(held: list[np.ndarray]) -> np.ndarray:
+    """Join the arrays and empty the list, so that the records are not in memory twice."""
+    joined = np.concatenate(held)
+    held.clear()
+    return joined
+
+
+def _send(buckets: _Buckets, records: np.ndarray, settled: np.ndarray) -> Iterator[tuple]:
     stretches = buckets.stretches
     anchors = stretches.leading_bytes(records, stretches.anchor)
     is_hot = buckets.is_hot(anchors)
     yield buckets.parcels(records[~is_hot], anchors[~is_hot])
-    hot, step = records[is_hot], math.ceil(n_held / stretches.mean_windows)
+    hot, step = np.flatnonzero(is_hot), math.ceil(_SINGLE_WINDOWS_AT_ONCE / (stretches.reach + 1))
     for start in range(0, len(hot), step):
-        singles = stretches.single_windows(hot[start : start + step])
+        singles = stretches.single_windows(records[hot[start : start + step]])
         yield buckets.parcels(singles, stretches.spread_keys(singles))
     if len(settled):
         any_bucket = int(mix(settled["doc_id"][:1])[0]) % (len(buckets.splitters) + 1)
