@@ -12,13 +12,15 @@ columns ``first`` to ``last``. Column 0 stands for position ``origin`` of the do
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from riskprep.llm.hashing import mix, octets
 from riskprep.llm.multikey_sort import common_prefixes, multikey_ranks
-from riskprep.llm.ragged import Ragged, opens_run, owners_of, ranges, run_offsets
+from riskprep.llm.ragged import Ragged, offsets_of, opens_run, owners_of, ranges, run_offsets
 
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
@@ -30,12 +32,12 @@ class Stretches:
     """Cuts, sorts and compares the stretches for one window length."""
 
     def __init__(self, window: int) -> None:
-        if not 1 <= window < 1 << 15:
-            raise ValueError("The length of repeated strings must lie between 1 and 32,767.")
+        if not 1 <= window <= 10_000:
+            raise ValueError("The length of repeated strings must lie between 1 and 10,000.")
         self.window, self.anchor = window, min(16, max(1, window // 4))
         self.reach = window - self.anchor
-        self.mean_windows = self.reach // 2 + 1
-        text = ("text", "u1", (self.reach + window,))
+        self.width, self.mean_windows = self.reach + window, self.reach // 2 + 1
+        text = ("text", "u1", (self.width,))
         self.dtype = np.dtype([text, ("first", "<i2"), ("last", "<i2"), ("origin", "<i4"), ("doc_id", "<i8")])
 
     def cut(self, doc_ids: np.ndarray, texts: Ragged) -> Iterator[np.ndarray]:
@@ -54,8 +56,8 @@ class Stretches:
             stretches = np.empty(len(origin), self.dtype)
             stretches["first"], stretches["last"] = first[inside] - origin, last[inside] - origin
             stretches["origin"], stretches["doc_id"] = origin - text_start[inside], doc_ids[rows[inside]]
-            surroundings = sliding_window_view(np.pad(data, self.reach), self.reach + self.window)[anchors[inside]]
-            stretches["text"] = surroundings & self._covered(stretches)
+            surroundings = sliding_window_view(np.pad(data, self.reach), self.width)[anchors[inside]]
+            stretches["text"] = surroundings * self._covered(stretches)
             yield stretches
 
     def single_windows(self, stretches: np.ndarray) -> np.ndarray:
@@ -78,6 +80,26 @@ class Stretches:
         place = mix(mix(singles["doc_id"]) + singles["origin"].astype(np.uint64))
         return _strings(np.hstack([singles["text"][:, self.reach :], place.view(np.uint8).reshape(-1, 8)]))
 
+    def pack(self, records: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """Compress each run of records: their texts without the zeros around them, and apart from that the rest."""
+        compress, texts, places = zstandard.ZstdCompressor().compress, [], []
+        rest = records.view(np.uint8).reshape(-1, self.dtype.itemsize)[:, self.width :]
+        sizes = records["last"].astype(np.int64) - records["first"] + self.window
+        covered, ends = records["text"][self._covered(records)], offsets_of(sizes)
+        for start, end in pairwise(offsets):
+            texts.append(compress(covered[ends[start] : ends[end]]))
+            places.append(compress(rest[start:end].T.tobytes()))
+        return texts, places
+
+    def unpack(self, texts: list[bytes], places: list[bytes]) -> np.ndarray:
+        """All records of the runs that :meth:`pack` compressed."""
+        decompress, n_rest = zstandard.ZstdDecompressor().decompress, self.dtype.itemsize - self.width
+        rest = np.hstack([np.frombuffer(run, np.uint8).reshape(n_rest, -1) for run in (b"", *map(decompress, places))])
+        records = np.zeros(rest.shape[1], self.dtype)
+        records.view(np.uint8).reshape(-1, self.dtype.itemsize)[:, self.width :] = rest.T
+        records["text"][self._covered(records)] = np.frombuffer(b"".join(map(decompress, texts)), np.uint8)
+        return records
+
     def sort(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The earliest of each run of equal records in the order of their suffixes, and the spans of the others."""
         extents = np.column_stack([records["first"], records["last"]]).view(np.uint8)
@@ -130,8 +152,7 @@ class Stretches:
 
     def _covered(self, stretches: np.ndarray) -> np.ndarray:
         """A mask of the columns that each stretch's windows cover."""
-        width = self.reach + self.window
-        masks = sliding_window_view(np.pad(np.full(width, 0xFF, np.uint8), self.reach), width)
+        masks = sliding_window_view(np.pad(np.ones(self.width, bool), self.reach), self.width)
         return masks[self.reach - stretches["first"]] & masks[2 * self.reach - stretches["last"].astype(np.intp)]
 
 

@@ -19,7 +19,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from riskprep.llm.hashing import mix
 from riskprep.llm.ragged import Ragged, offsets_of, owners_of, run_offsets
 from riskprep.llm.stretches import SPAN, Stretches, make_spans, merge_spans
 
-_PARCELS = "bucket long, records binary, spans binary"
+_PARCELS = "bucket int, texts binary, places binary, spans binary"
 _FINDINGS = "doc_id long, start int, end int, boundary_window binary"
 _RESULT = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: int, end: int>>, kept_bytes binary"
 _SAMPLES_PER_BUCKET = 32
@@ -102,9 +101,9 @@ class _Buckets:
         """One row for each bucket that gets records. As single rows they would be several times the text's size."""
         buckets = np.searchsorted(self.splitters, keys, "right")
         order = np.argsort(buckets, kind="stable")
-        by_bucket, compress = Ragged(order, run_offsets(buckets[order])), zstandard.ZstdCompressor(1).compress
-        packed = [compress(records.take(by_bucket.at(run)).tobytes()) for run in range(len(by_bucket.starts))]
-        return buckets[order[by_bucket.starts]], packed, [b""] * len(packed)
+        offsets = run_offsets(buckets[order])
+        texts, places = self.stretches.pack(records.take(order), offsets)
+        return buckets[order[offsets[:-1]]], texts, places, pa.nulls(len(texts))
 
     def at_boundary(self, bucket: int, records: np.ndarray) -> np.ndarray:
         """The single windows that a splitter at either end of the bucket starts with."""
@@ -167,16 +166,15 @@ def _send(buckets: _Buckets, records: np.ndarray, settled: np.ndarray) -> Iterat
         yield buckets.parcels(singles, stretches.spread_keys(singles))
     if len(settled):
         any_bucket = int(mix(settled["doc_id"][:1])[0]) % (len(buckets.splitters) + 1)
-        yield [any_bucket], [zstandard.compress(b"")], [merge_spans(settled).tobytes()]
+        yield [any_bucket], [None], [None], [merge_spans(settled).tobytes()]
 
 
 def _search(buckets: _Buckets, parcels: pa.Table) -> pa.Table:
     """The repeated spans in one bucket, and the windows at its boundaries."""
-    stretches, decompress = buckets.stretches, zstandard.ZstdDecompressor().decompress
-    settled = np.frombuffer(b"".join(parcels["spans"].to_pylist()), SPAN)
-    in_order, copies = stretches.sort(
-        np.frombuffer(b"".join(map(decompress, parcels["records"].to_pylist())), stretches.dtype)
-    )
+    stretches = buckets.stretches
+    texts, places, spans = (parcels[name].drop_null().to_pylist() for name in ("texts", "places", "spans"))
+    settled = np.frombuffer(b"".join(spans), SPAN)
+    in_order, copies = stretches.sort(stretches.unpack(texts, places))
     repeats = np.concatenate([settled, copies, stretches.shared_windows(in_order)])
 
     edge = buckets.at_boundary(parcels["bucket"][0].as_py(), in_order)
