@@ -53,9 +53,10 @@ def remove_repeats(
     table gives an empty result.
     """
     texts = derive(keyed_texts(docs), text="binary(text)")
-    buckets = _Buckets.sample(texts, Stretches(min_bytes), bucket_suffixes, max_buckets)
+    buckets = _choose_buckets(texts, Stretches(min_bytes), bucket_suffixes, max_buckets)
     parcels = map_batches(texts, partial(_deal, buckets, bucket_suffixes), _PARCELS)
-    findings = staged(parcels.groupBy("bucket").applyInArrow(lambda rows: _search(buckets, rows), _FINDINGS), "repeats")
+    by_bucket = parcels.repartitionById(buckets.n_tasks, "bucket").groupBy("bucket")
+    findings = staged(by_bucket.applyInArrow(lambda rows: _search(buckets, rows), _FINDINGS), "repeats")
 
     # A bucket reports only its earliest copy of a window at a boundary, so these groups hold one row per bucket.
     at_boundaries = derive(
@@ -75,24 +76,7 @@ class _Buckets:
     stretches: Stretches
     hot_anchors: np.ndarray
     splitters: np.ndarray
-
-    @classmethod
-    def sample(cls, texts: DataFrame, stretches: Stretches, bucket_suffixes: int, max_buckets: int) -> _Buckets:
-        n_stretches = (measure(texts, size="sum(octet_length(text))").size or 0) / stretches.mean_windows
-        per_task = n_stretches / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bucket_size = max(min(bucket_suffixes, max(per_task, _SMALLEST_BUCKET)), n_stretches / max_buckets)
-        sample = _sample_windows(texts, stretches, spacing=math.ceil(bucket_size / _SAMPLES_PER_BUCKET))
-
-        half_a_bucket = _SAMPLES_PER_BUCKET * stretches.mean_windows / 2
-        hot = staged(aggregate(sample, ["anchor"], n="count(*)").where(f"n > {half_a_bucket}"), "hot-anchors")
-        # A window of a hot anchor becomes a record of its own. The others share one with the rest of their stretch.
-        records = sample.join(F.broadcast(hot), "anchor", "left").where(
-            f"n IS NOT NULL OR pmod(xxhash64(spread_key), {stretches.mean_windows}) = 0"
-        )
-        keys = project(records, key="if(n IS NULL, anchor, spread_key)")
-        step = max(_SAMPLES_PER_BUCKET, math.ceil(keys.count() / max_buckets))
-        splitters = keys.orderBy("key").where(F.monotonically_increasing_id() % step == step // 2)
-        return cls(stretches, _fetch_sorted(hot.select("anchor")), _fetch_sorted(splitters))
+    n_tasks: int
 
     def is_hot(self, anchors: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.hot_anchors, anchors, "right") > np.searchsorted(self.hot_anchors, anchors)
@@ -113,6 +97,25 @@ class _Buckets:
         return singles[np.isin(self.stretches.leading_bytes(singles, window), ends)]
 
 
+def _choose_buckets(texts: DataFrame, stretches: Stretches, bucket_suffixes: int, max_buckets: int) -> _Buckets:
+    n_stretches = (measure(texts, size="sum(octet_length(text))").size or 1) / stretches.mean_windows
+    per_task = n_stretches / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_size = max(min(bucket_suffixes, max(per_task, _SMALLEST_BUCKET)), n_stretches / max_buckets)
+    sample = _sample_windows(texts, stretches, spacing=math.ceil(bucket_size / _SAMPLES_PER_BUCKET))
+
+    half_a_bucket = _SAMPLES_PER_BUCKET * stretches.mean_windows / 2
+    hot = staged(aggregate(sample, ["anchor"], n="count(*)").where(f"n > {half_a_bucket}"), "hot-anchors")
+    # A window of a hot anchor becomes a record of its own. The others share one with the rest of their stretch.
+    records = sample.join(F.broadcast(hot), "anchor", "left").where(
+        f"n IS NOT NULL OR pmod(xxhash64(spread_key), {stretches.mean_windows}) = 0"
+    )
+    keys = project(records, key="if(n IS NULL, anchor, spread_key)")
+    step = max(_SAMPLES_PER_BUCKET, math.ceil(keys.count() / max_buckets))
+    splitters = keys.orderBy("key").where(F.monotonically_increasing_id() % step == step // 2)
+    n_tasks = math.ceil(n_stretches / bucket_size)
+    return _Buckets(stretches, _fetch_sorted(hot.select("anchor")), _fetch_sorted(splitters), n_tasks)
+
+
 def _sample_windows(texts: DataFrame, stretches: Stretches, spacing: int) -> DataFrame:
     """The ``anchor`` and ``spread_key`` of one window, at a hashed place, in every ``spacing`` bytes of each text."""
 
