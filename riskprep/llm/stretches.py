@@ -1,12 +1,13 @@
 """A sparse suffix array that still finds every repeated string of a given length.
 
-Call each string of that length a window. A window's anchor is the short substring of it with the smallest hash, so equal
-windows have equal anchors at equal places. Neighbouring windows mostly choose the same anchor; together they are a
-stretch. Only the suffixes that start at anchors are sorted, each with the bytes of its stretch, which is a few dozen
+Call each string of that length a window. A window's anchor is the short substring of it with the smallest hash, so
+equal windows have equal anchors at equal places. Neighbouring windows mostly choose the same anchor; together they are
+a stretch. Only the suffixes that start at anchors are sorted, each with the bytes of its stretch, which is a few dozen
 times less than all suffixes.
 
 A stretch is a record. Its ``text`` has the anchor at a fixed column and zeros outside its windows, which start at the
-columns ``first`` to ``last``. Column 0 stands for position ``origin`` of the document ``doc_id``.
+columns ``first`` to ``last``. Column 0 stands for position ``origin`` of the document ``doc_id``. ``bucket`` is
+where the record is to be sorted.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ class Stretches:
         self.reach = window - self.anchor
         self.width, self.mean_windows = self.reach + window, self.reach // 2 + 1
         text = ("text", "u1", (self.width,))
-        self.dtype = np.dtype([text, ("first", "<i2"), ("last", "<i2"), ("origin", "<i4"), ("doc_id", "<i8")])
+        place = [("first", "<i2"), ("last", "<i2"), ("origin", "<i4"), ("doc_id", "<i8")]
+        self.dtype = np.dtype([text, *place, ("bucket", "<i4")])
 
     def cut(self, doc_ids: np.ndarray, texts: Ragged) -> Iterator[np.ndarray]:
         """Stretches that hold each window of each text exactly once, from a slice of the texts at a time."""
@@ -53,7 +55,7 @@ class Stretches:
 
             inside = first <= last
             origin = anchors[inside] - self.reach
-            stretches = np.empty(len(origin), self.dtype)
+            stretches = np.zeros(len(origin), self.dtype)
             stretches["first"], stretches["last"] = first[inside] - origin, last[inside] - origin
             stretches["origin"], stretches["doc_id"] = origin - text_start[inside], doc_ids[rows[inside]]
             surroundings = sliding_window_view(np.pad(data, self.reach), self.width)[anchors[inside]]
@@ -106,7 +108,8 @@ class Stretches:
         ranks = multikey_ranks(records["text"][:, self.reach :], records["text"][:, : self.reach], extents)
         is_copy = _comes_later(ranks, records["doc_id"], records["origin"])
         originals, copies = np.flatnonzero(~is_copy), records[is_copy]
-        return records.take(originals[np.argsort(ranks[originals])]), self.spans(copies, copies["first"], copies["last"])
+        in_order = records.take(originals[np.argsort(ranks[originals])])
+        return in_order, self.spans(copies, copies["first"], copies["last"])
 
     def shared_windows(self, in_order: np.ndarray) -> np.ndarray:
         """The spans of the windows that an earlier one equals, among sorted records that all differ.

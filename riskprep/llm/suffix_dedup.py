@@ -38,7 +38,11 @@ _SINGLE_WINDOWS_AT_ONCE = 50_000
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 150_000, max_buckets: int = 500_000
+    docs: DataFrame,
+    min_bytes: int = 100,
+    bucket_suffixes: int = 150_000,
+    max_buckets: int = 500_000,
+    max_fan_out: int = 10_000,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts earlier in the corpus.
 
@@ -46,7 +50,8 @@ def remove_repeats(
     overlap, and are judged on the input. For each document the result has ``doc_id``, ``n_bytes``, ``n_removed``, the
     maximal ``removed`` byte ranges, the ``kept_bytes``, and those as ``text``, where a character that was cut through
     becomes U+FFFD. A bucket holds about ``bucket_suffixes`` records, or more once ``max_buckets`` bounds the number of
-    splitters; neither changes the result.
+    splitters. With more than ``max_fan_out`` buckets, records reach theirs in two shuffles, so that they still travel
+    in bulk. None of these three changes the result.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Rows that share an id are one document,
     with the greatest of their texts, and rows without an id are left out. Other columns are ignored, and an empty
@@ -54,7 +59,7 @@ def remove_repeats(
     """
     texts = derive(keyed_texts(docs), text="binary(text)")
     buckets = _choose_buckets(texts, Stretches(min_bytes), bucket_suffixes, max_buckets)
-    parcels = map_batches(texts, partial(_deal, buckets, bucket_suffixes), _PARCELS)
+    parcels = _distribute(texts, buckets, bucket_suffixes, max_fan_out)
     by_bucket = parcels.repartitionById(buckets.n_tasks, "bucket").groupBy("bucket")
     findings = staged(by_bucket.applyInArrow(lambda rows: _search(buckets, rows), _FINDINGS), "repeats")
 
@@ -81,13 +86,21 @@ class _Buckets:
     def is_hot(self, anchors: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.hot_anchors, anchors, "right") > np.searchsorted(self.hot_anchors, anchors)
 
-    def parcels(self, records: np.ndarray, keys: np.ndarray) -> tuple:
-        """One row for each bucket that gets records. As single rows they would be several times the text's size."""
-        buckets = np.searchsorted(self.splitters, keys, "right")
-        order = np.argsort(buckets, kind="stable")
-        offsets = run_offsets(buckets[order])
+    def addressed(self, records: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The records, with the bucket of each one's key filled in."""
+        records["bucket"] = np.searchsorted(self.splitters, keys, "right")
+        return records
+
+    def parcels(self, records: np.ndarray, buckets_per_parcel: int) -> tuple:
+        """One row for each run of buckets that gets records. As single rows they would be twice the size."""
+        addresses = records["bucket"] // buckets_per_parcel
+        order = np.argsort(addresses, kind="stable")
+        offsets = run_offsets(addresses[order])
         texts, places = self.stretches.pack(records.take(order), offsets)
-        return buckets[order[offsets[:-1]]], texts, places, pa.nulls(len(texts))
+        return addresses[order[offsets[:-1]]], texts, places, pa.nulls(len(texts))
+
+    def records_in(self, parcels: pa.Table) -> np.ndarray:
+        return self.stretches.unpack(*(parcels[name].drop_null().to_pylist() for name in ("texts", "places")))
 
     def at_boundary(self, bucket: int, records: np.ndarray) -> np.ndarray:
         """The single windows that a splitter at either end of the bucket starts with."""
@@ -137,18 +150,38 @@ def _fetch_sorted(keys: DataFrame) -> np.ndarray:
     return np.unique(np.array(keys.toArrow()[0].to_pylist(), "S"))
 
 
-def _deal(buckets: _Buckets, n_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Cut the texts of a task into stretches and send them to their buckets, about ``n_held`` at a time."""
+def _distribute(texts: DataFrame, buckets: _Buckets, n_held: int, max_fan_out: int) -> DataFrame:
+    """Parcels of records by bucket, and of spans that are known to be repeats already.
+
+    What a task sends depends on the order of its texts. They are sorted so that a retried task sends the same again.
+    """
+    n_buckets, in_order = len(buckets.splitters) + 1, texts.sortWithinPartitions("doc_id")
+    width = 1 if n_buckets <= max_fan_out else math.isqrt(n_buckets)
+    parcels = map_batches(in_order, partial(_deal, buckets, width, n_held), _PARCELS)
+    if width == 1:
+        return parcels
+
+    def forward(arrived: pa.Table) -> pa.Table:
+        arrived = arrived.drop_columns("share")
+        repacked = pa.table(list(buckets.parcels(buckets.records_in(arrived), 1)), schema=arrived.schema)
+        return pa.concat_tables([repacked, arrived.filter(arrived["spans"].is_valid())])
+
+    shared_out = derive(parcels, share=f"pmod(xxhash64(places, spans), {width})")
+    return shared_out.groupBy("bucket", "share").applyInArrow(forward, _PARCELS)
+
+
+def _deal(buckets: _Buckets, width: int, n_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Cut a task's texts into stretches and send about ``n_held`` at a time, a parcel to each ``width`` buckets."""
     held, n_records = [], 0
     for batch in batches:
         for records in buckets.stretches.cut(batch["doc_id"].to_numpy(), Ragged.of_bytes(batch["text"])):
             held.append(records)
             n_records += len(records)
             if n_records >= n_held:
-                yield from _send(buckets, *buckets.stretches.sort(_drain(held)))
+                yield from _send(buckets, width, *buckets.stretches.sort(_drain(held)))
                 n_records = 0
     if n_records:
-        yield from _send(buckets, *buckets.stretches.sort(_drain(held)))
+        yield from _send(buckets, width, *buckets.stretches.sort(_drain(held)))
 
 
 def _drain(held: list[np.ndarray]) -> np.ndarray:
@@ -158,15 +191,15 @@ def _drain(held: list[np.ndarray]) -> np.ndarray:
     return joined
 
 
-def _send(buckets: _Buckets, records: np.ndarray, settled: np.ndarray) -> Iterator[tuple]:
+def _send(buckets: _Buckets, width: int, records: np.ndarray, settled: np.ndarray) -> Iterator[tuple]:
     stretches = buckets.stretches
     anchors = stretches.leading_bytes(records, stretches.anchor)
     is_hot = buckets.is_hot(anchors)
-    yield buckets.parcels(records[~is_hot], anchors[~is_hot])
+    yield buckets.parcels(buckets.addressed(records[~is_hot], anchors[~is_hot]), width)
     hot, step = np.flatnonzero(is_hot), math.ceil(_SINGLE_WINDOWS_AT_ONCE / (stretches.reach + 1))
     for start in range(0, len(hot), step):
         singles = stretches.single_windows(records[hot[start : start + step]])
-        yield buckets.parcels(singles, stretches.spread_keys(singles))
+        yield buckets.parcels(buckets.addressed(singles, stretches.spread_keys(singles)), width)
     if len(settled):
         any_bucket = int(mix(settled["doc_id"][:1])[0]) % (len(buckets.splitters) + 1)
         yield [any_bucket], [None], [None], [merge_spans(settled).tobytes()]
@@ -175,9 +208,8 @@ def _send(buckets: _Buckets, records: np.ndarray, settled: np.ndarray) -> Iterat
 def _search(buckets: _Buckets, parcels: pa.Table) -> pa.Table:
     """The repeated spans in one bucket, and the windows at its boundaries."""
     stretches = buckets.stretches
-    texts, places, spans = (parcels[name].drop_null().to_pylist() for name in ("texts", "places", "spans"))
-    settled = np.frombuffer(b"".join(spans), SPAN)
-    in_order, copies = stretches.sort(stretches.unpack(texts, places))
+    settled = np.frombuffer(b"".join(parcels["spans"].drop_null().to_pylist()), SPAN)
+    in_order, copies = stretches.sort(buckets.records_in(parcels))
     repeats = np.concatenate([settled, copies, stretches.shared_windows(in_order)])
 
     edge = buckets.at_boundary(parcels["bucket"][0].as_py(), in_order)

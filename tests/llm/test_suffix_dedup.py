@@ -52,9 +52,9 @@ def test_the_shortest_repeat_that_counts(spark):
     assert {doc_id: row.text for doc_id, row in found.items()} == texts | {9: "<>"}
 
 
-@pytest.mark.parametrize("window", [1, 7, 40, 100])
+@pytest.mark.parametrize(("window", "max_fan_out"), [(1, 99), (7, 99), (40, 3), (100, 99), (100, 3)])
 @pytest.mark.usefixtures("scattered")
-def test_copies_edits_overlaps_and_periodic_texts_over_many_buckets(spark, window):
+def test_copies_edits_overlaps_and_periodic_texts_over_many_buckets(spark, window, max_fan_out):
     random = Random(window)
     original, noise = prose(random, 200), "".join(random.choices("a\0é", k=1500))
     texts = [original] * 5 + [edited(random, original, 4) for _ in range(15)] + ["ab" * 300, "\0" * 250, "abc" * 34]
@@ -63,7 +63,8 @@ def test_copies_edits_overlaps_and_periodic_texts_over_many_buckets(spark, windo
         texts.append(prose(random, random.randrange(9)) + source[start : start + random.randrange(200)])
     random.shuffle(texts)
     texts = dict(enumerate(texts, -9))
-    assert_is_exact(remove_repeats(documents(spark, texts.items()), window, 150, max_buckets=60), texts, window)
+    result = remove_repeats(documents(spark, texts.items()), window, 150, max_buckets=60, max_fan_out=max_fan_out)
+    assert_is_exact(result, texts, window)
 
 
 @pytest.mark.usefixtures("scattered")
