@@ -30,12 +30,12 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Stretches:
-    """Cuts, sorts and compares the stretches for one window length."""
+    """Cuts, sorts and compares the stretches for one length of window and of anchor, the latter at most half."""
 
-    def __init__(self, window: int) -> None:
+    def __init__(self, window: int, anchor: int) -> None:
         if not 1 <= window <= 10_000:
             raise ValueError("The length of repeated strings must lie between 1 and 10,000.")
-        self.window, self.anchor = window, min(16, max(1, window // 4))
+        self.window, self.anchor = window, max(1, min(anchor, window // 2))
         self.reach = window - self.anchor
         self.width, self.mean_windows = self.reach + window, self.reach // 2 + 1
         text = ("text", "u1", (self.width,))
@@ -145,8 +145,8 @@ class Stretches:
         """For each window, where the leftmost of its substrings with the smallest hash starts."""
         eights, n_places = octets(data), len(data) - self.anchor + 1
         keys = eights[:n_places] << 8 * max(8 - self.anchor, 0)
-        if self.anchor > 8:
-            keys ^= mix(eights[self.anchor - 8 :][:n_places])
+        for skipped in range(self.anchor - 8, 0, -8):
+            keys = mix(keys) ^ eights[skipped : skipped + n_places]
         keys = mix(keys) & ~_LOW_HALF | np.arange(n_places, dtype=np.uint64)
         covered = 1
         while step := min(covered, self.reach + 1 - covered):

@@ -32,6 +32,7 @@ from riskprep.llm.stretches import SPAN, Stretches, make_spans, merge_spans
 _PARCELS = "bucket int, texts binary, places binary, spans binary"
 _FINDINGS = "doc_id long, start int, end int, boundary_window binary"
 _RESULT = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: int, end: int>>, kept_bytes binary"
+_SHORTEST_ANCHOR = 16
 _SAMPLES_PER_BUCKET = 32
 _SMALLEST_BUCKET = 2000
 _SINGLE_WINDOWS_AT_ONCE = 50_000
@@ -58,7 +59,7 @@ def remove_repeats(
     table gives an empty result.
     """
     texts = derive(keyed_texts(docs), text="binary(text)")
-    buckets = _choose_buckets(texts, Stretches(min_bytes), bucket_suffixes, max_buckets)
+    buckets = _choose_buckets(texts, min_bytes, bucket_suffixes, max_buckets)
     parcels = _distribute(texts, buckets, bucket_suffixes, max_fan_out)
     by_bucket = parcels.repartitionById(buckets.n_tasks, "bucket").groupBy("bucket")
     findings = staged(by_bucket.applyInArrow(lambda rows: _search(buckets, rows), _FINDINGS), "repeats")
@@ -110,8 +111,13 @@ class _Buckets:
         return singles[np.isin(self.stretches.leading_bytes(singles, window), ends)]
 
 
-def _choose_buckets(texts: DataFrame, stretches: Stretches, bucket_suffixes: int, max_buckets: int) -> _Buckets:
-    n_stretches = (measure(texts, size="sum(octet_length(text))").size or 1) / stretches.mean_windows
+def _choose_buckets(texts: DataFrame, window: int, bucket_suffixes: int, max_buckets: int) -> _Buckets:
+    n_bytes = measure(texts, size="sum(octet_length(text))").size or 1
+    # Short anchors give the fewest records, but a common phrase must stay rarer than one bucket's share of the
+    # corpus. Every two further bytes about halve its frequency.
+    anchor = max(_SHORTEST_ANCHOR, round(2 * math.log2(2 * n_bytes / (window * bucket_suffixes))))
+    stretches = Stretches(window, anchor)
+    n_stretches = n_bytes / stretches.mean_windows
     per_task = n_stretches / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_size = max(min(bucket_suffixes, max(per_task, _SMALLEST_BUCKET)), n_stretches / max_buckets)
     sample = _sample_windows(texts, stretches, spacing=math.ceil(bucket_size / _SAMPLES_PER_BUCKET))

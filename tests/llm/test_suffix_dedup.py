@@ -5,11 +5,14 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskprep.llm import queries, suffix_dedup
 from riskprep.llm.corpus import staged
 from riskprep.llm.multikey_sort import multikey_ranks
+from riskprep.llm.ragged import Ragged
+from riskprep.llm.stretches import Stretches, merge_spans
 from riskprep.llm.suffix_dedup import remove_repeats
 from tests.llm.corpora import ODD_DOCUMENTS, by_id, documents, edited, odd_table, prose
 from tests.support import table_rows
@@ -45,6 +48,18 @@ def test_multikey_quicksort_ranks_like_sorting(n_strings, width, n_letters):
     assert multikey_ranks(strings[:, :2], strings[:, 2:]).tolist() == [in_order.index(bytes(row)) for row in strings]
 
 
+@pytest.mark.parametrize(("window", "anchor"), [(9, 3), (24, 8), (60, 16), (60, 23), (100, 45)])
+def test_anchors_of_any_length_find_every_repeat(window, anchor):
+    random, stretches = Random(anchor), Stretches(window, anchor)
+    source = "".join(random.choices("ab\0", k=3000))
+    texts = [source[start : start + random.randrange(300)] for start in random.choices(range(3000), k=300)]
+    records = np.concatenate(list(stretches.cut(np.arange(len(texts)), Ragged.of_bytes(pa.array(texts)))))
+    in_order, copies = stretches.sort(records)
+    found = merge_spans(np.concatenate([copies, stretches.shared_windows(in_order)]))
+    expected = by_remembering(dict(enumerate(texts)), window)
+    assert found.tolist() == [(doc_id, *span) for doc_id, (spans, _) in expected.items() for span in spans]
+
+
 def test_the_shortest_repeat_that_counts(spark):
     passage = prose(Random(0), 40, "abcdefghijklmnop")[:100]
     texts = {9: f"<{passage}>", 5: f"({passage})", 7: f"[{passage[:99]}]", 10: passage[:50], 11: passage[50:]}
