@@ -220,6 +220,13 @@ def test_merging_resumes_after_a_stop_and_takes_in_late_events(spark, awkward_da
     assert len(workspace.versions("patient_maxima")) == 6
 
 
+def test_the_top_patients_are_the_best_of_the_stored_scores_of_all_controls(spark, small_data, workspace):
+    top = scoring.top_risk_patients(spark, small_data, workspace.root, n_patients=3).collect()
+    stored = dict(workspace.read("patient_scores").select("subject_id", "risk_score").collect())
+    assert stored.keys() == {row.subject_id for row in cohort.control_pool(spark, small_data).collect()}
+    assert sorted(stored[row.subject_id] for row in top) == sorted(stored.values())[-3:]
+
+
 def test_only_accepted_models_are_published_and_only_once(spark, small_data, workspace):
     for _ in range(2):
         report = evaluation.evaluate_and_promote(spark, small_data, workspace.root).collect()
