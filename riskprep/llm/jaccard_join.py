@@ -7,6 +7,7 @@ found, so the pairs themselves are never listed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -33,14 +34,19 @@ _ROUNDING = 1e-12
 
 
 def jaccard_classes(
-    docs: DataFrame, search: ChosenPath = ChosenPath(), shingle_words: int = 5, block_shingles: int = 1_000_000
+    docs: DataFrame,
+    search: ChosenPath = ChosenPath(),
+    shingle_words: int = 5,
+    block_shingles: int = 1_000_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each document: ``doc_id``, ``class_id``, ``n_links`` and ``kept``.
 
     Two documents are linked if the Jaccard similarity of their shingle sets reaches ``search.threshold``, ties
     included. ``n_links`` counts a document's partners, copies among them. A class is a connected group of documents;
     it is named after the smallest id, and that document is kept. No link is false, and ``search`` states how likely
-    one is to be missed. A task compares two blocks of about ``block_shingles`` shingles at most.
+    one is to be missed. A task compares two blocks of about ``block_shingles`` shingles at most. Without
+    ``count_links`` the classes are the same, and a very large one is found with far fewer comparisons.
 
     Texts count whole, and a null text is empty. A text shorter than a shingle is linked only to texts with the same
     words, and one without words only to its copies. Rows that share an id are one document, with the greatest of
@@ -56,7 +62,7 @@ def jaccard_classes(
     members = project(
         sets.join(groups, "doc_id"), "doc_id", "n_copies", group="component", load=f"n_shingles + {_LOAD_OF_A_SET}"
     )
-    verifier = _Verifier(texts, search.threshold, shingle_words, block_shingles)
+    verifier = _Verifier(texts, search.threshold, shingle_words, block_shingles, count_links)
     links = staged(verifier.links(staged(members, "candidates")), "links")
 
     partners = aggregate(links, ["doc_id"], n_partners="sum(n_partners)").join(connected_components(links), "doc_id")
@@ -68,20 +74,22 @@ def jaccard_classes(
     ).where("n_links > 0")
     classed = sketches.join(broadcast_if_small(staged(linked_sets, "linked-sets")), _SET_KEY, "left")
     classed = project(classed, "doc_id", class_id="coalesce(class_id, doc_id)", n_links="coalesce(n_links, 0)")
-    return derive(classed, kept="doc_id = class_id")
+    return derive(classed if count_links else classed.drop("n_links"), kept="doc_id = class_id")
 
 
+@dataclass(frozen=True)
 class _Verifier:
     """Establishes the exact links within groups of candidate sets."""
 
-    def __init__(self, texts: DataFrame, threshold: float, shingle_words: int, block_load: int) -> None:
-        self._texts, self._block_load = texts, block_load
-        self._count_links = partial(_count_links, threshold, shingle_words)
-        self._core_members = lambda block: _core_members(threshold, shingle_words, block)
+    texts: DataFrame
+    threshold: float
+    shingle_words: int
+    block_load: int
+    count_links: bool
 
     def links(self, members: DataFrame) -> DataFrame:
         """Rows that connect a set's ``doc_id`` to an ``other_id`` of its class and add ``n_partners`` to its count."""
-        large = aggregate(members, ["group"], size="count(*)", n_blocks=f"ceil(sum(load) / {self._block_load})")
+        large = aggregate(members, ["group"], size="count(*)", n_blocks=f"ceil(sum(load) / {self.block_load})")
         large = staged(large.where("n_blocks > 1"), "large-groups")
         if large.count() == 0:
             return self._compared(derive(members, settled="false"))
@@ -98,15 +106,24 @@ class _Verifier:
         )
 
     def _compared(self, members: DataFrame) -> DataFrame:
-        tiles = deal_into_tiles(members, self._block_load).drop("load", "settled")
-        return map_tiles(self._with_texts(tiles), self._count_links, "doc_id long, other_id long, n_partners long")
+        tiles = deal_into_tiles(members, self.block_load).drop("load", "settled")
+        kernel = partial(_count_links, self.threshold, self.shingle_words)
+        return map_tiles(self._with_texts(tiles), kernel, "doc_id long, other_id long, n_partners long")
 
     def _cores(self, members: DataFrame, n_voters: int = 9) -> DataFrame:
-        """The members so close to their group's centre that any two of them are linked, whatever else they hold.
+        """The members of each large group that need no comparing with each other, found block by block.
 
-        A group of close copies is thus settled in linear time. The centre is the shingles that most of a few
-        members hold; these voters go to every block of the group.
+        A few members, the voters, go to every block and give all blocks the same centre. Where links are counted, the
+        core is the members so close to it that any two are linked; otherwise it is all that their block connects to it.
         """
+        threshold, shingle_words = self.threshold, self.shingle_words
+        is_core = _is_near_centre if self.count_links else _is_connected_to_centre
+
+        def core_of(block: pa.Table) -> pa.Table:
+            sets, voters = _sets_of(block["text"].combine_chunks(), shingle_words), np.flatnonzero(block["votes"])
+            found = is_core(sets, voters[np.argsort(block["doc_id"].to_numpy()[voters])], threshold)
+            return block.select(["group", "doc_id", "n_copies"]).filter(found & block["own"].to_numpy())
+
         dealt = derive(
             members,
             votes=f"doc_id = group OR pmod(xxhash64(doc_id, group), size) < {n_voters}",
@@ -114,10 +131,10 @@ class _Verifier:
         )
         blocks = derive(dealt, block="explode(if(votes, sequence(0L, n_blocks - 1), array(home)))")
         rows = self._with_texts(project(blocks, "group", "block", "doc_id", "n_copies", "votes", own="block = home"))
-        return rows.groupBy("group", "block").applyInArrow(self._core_members, "group long, doc_id long, n_copies long")
+        return rows.groupBy("group", "block").applyInArrow(core_of, "group long, doc_id long, n_copies long")
 
     def _with_texts(self, members: DataFrame) -> DataFrame:
-        return self._texts.join(broadcast_if_small(staged(members, "wanted-texts")), "doc_id")
+        return self.texts.join(broadcast_if_small(staged(members, "wanted-texts")), "doc_id")
 
 
 def _sketch(shingle_words: int, rows: pa.RecordBatch) -> tuple:
@@ -130,39 +147,54 @@ def _sets_of(texts: pa.Array, shingle_words: int) -> Ragged:
     return Ragged.concatenate([shingle_sets(split_words(texts[part]), shingle_words) for part in chunks(texts)])
 
 
-def _core_members(threshold: float, shingle_words: int, block: pa.Table) -> pa.Table:
-    """Two sets share at least the centre less what either lacks, and hold at most the centre plus what either adds."""
-    sets = _sets_of(block["text"].combine_chunks(), shingle_words)
-    voters = np.flatnonzero(block["votes"].to_numpy())
+def _is_near_centre(sets: Ragged, voters: np.ndarray, threshold: float) -> np.ndarray:
+    """The centre is the shingles that most voters hold.
+
+    Two sets share at least the centre less what either lacks, and hold at most the centre plus what either adds.
+    """
     shingles, n_votes = np.unique(sets.take(voters).values, return_counts=True)
     centre = shingles[2 * n_votes > len(voters)]
     n_central = Ragged(np.isin(sets.values, centre), sets.offsets).sums()
     distance = len(centre) - n_central + threshold * (sets.sizes - n_central)
-    is_core = 2 * distance <= (1 - threshold) * len(centre)
-    return block.select(["group", "doc_id", "n_copies"]).filter(is_core & block["own"].to_numpy())
+    return 2 * distance <= (1 - threshold) * len(centre)
+
+
+def _is_connected_to_centre(sets: Ragged, voters: np.ndarray, threshold: float) -> np.ndarray:
+    """The centre is the first of the voters that share the most with the others."""
+    centre = voters[_intersection_sizes(sets.take(voters)).sum(axis=1).argmax()]
+    roots = _component_roots(_link_matrix(sets, threshold))
+    return roots == roots[centre]
 
 
 def _count_links(threshold: float, shingle_words: int, rows: pa.RecordBatch, offsets: np.ndarray) -> tuple:
-    """Each set's partners within its tile, and the root of the component that the tile's links put it in."""
+    """Each set's partners within its tile, and the root of the component that the tiles' links put it in."""
     ids, n_copies, sides = (rows[name].to_numpy() for name in ("doc_id", "n_copies", "side"))
-    all_sets = _sets_of(rows["text"], shingle_words)
-    distinct_ids, node = np.unique(ids, return_inverse=True)
-    roots, n_partners, pairs = np.arange(len(distinct_ids)), np.zeros(len(rows), np.int64), []
+    sets = _sets_of(rows["text"], shingle_words)
+    n_partners, root_row = np.empty((2, len(rows)), np.int64)
     for start, end in pairwise(offsets):
-        sets, side = all_sets.take(np.arange(start, end)), sides[start:end]
-        common = _intersection_sizes(sets)
-        is_linked = common >= (threshold - _ROUNDING) * (np.add.outer(sets.sizes, sets.sizes) - common)
-        is_linked &= np.multiply.outer(side, side) <= 0
-        np.fill_diagonal(is_linked, False)
-        n_partners[start:end] = is_linked @ n_copies[start:end]
-        tile_roots = np.arange(end - start)
-        unite(tile_roots, *np.nonzero(np.triu(is_linked)))
-        pairs.append(start + tile_roots)
-    unite(roots, node, node[np.concatenate(pairs)])
-    has_partners = n_partners > 0
+        tile = np.arange(start, end)
+        is_linked = _link_matrix(sets.take(tile), threshold) & (np.outer(sides[tile], sides[tile]) <= 0)
+        n_partners[tile], root_row[tile] = is_linked @ n_copies[tile], tile[_component_roots(is_linked)]
+
+    distinct_ids, node = np.unique(ids, return_inverse=True)
+    roots, has_partners = np.arange(len(distinct_ids)), n_partners > 0
+    unite(roots, node, node[root_row])
     return ids[has_partners], distinct_ids[roots[node[has_partners]]], n_partners[has_partners]
 
 
+def _link_matrix(sets: Ragged, threshold: float) -> np.ndarray:
+    common = _intersection_sizes(sets)
+    is_linked = common >= (threshold - _ROUNDING) * (np.add.outer(sets.sizes, sets.sizes) - common)
+    np.fill_diagonal(is_linked, False)
+    return is_linked
+
+
+def _component_roots(is_linked: np.ndarray) -> np.ndarray:
+    roots = np.arange(len(is_linked))
+    unite(roots, *np.nonzero(np.triu(is_linked)))
+    return roots
+
+
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
     """How many shingles each two different sets share, from the incidence matrix of the shingles held repeatedly."""
     order, n_sets = np.argsort(sets.values), len(sets.starts)

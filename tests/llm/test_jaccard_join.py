@@ -60,18 +60,31 @@ def test_groups_too_large_for_one_bucket_or_block(spark):
     assert_matches_all_pairs(result, texts)
 
 
-def test_a_large_group_of_close_copies_is_settled_without_comparing_pairs(spark, monkeypatch):
-    random, n_compared = Random(0), []
+@pytest.fixture
+def n_compared(monkeypatch) -> list[int]:
+    """Gets the number of texts that go into tiles to be compared in pairs."""
+    counts = []
+    monkeypatch.setattr(jaccard_join, "map_tiles", lambda *given: counts.append(given[0].count()) or map_tiles(*given))
+    return counts
+
+
+def test_a_large_group_of_close_copies_is_settled_without_comparing_pairs(spark, n_compared):
+    random = Random(0)
     original = prose(random, 300)
-    texts = {number: edited(random, original, 1) for number in range(3000)}
-    monkeypatch.setattr(
-        jaccard_join, "map_tiles", lambda rows, *rest: n_compared.append(rows.count()) or map_tiles(rows, *rest)
-    )
-    found = jaccard_classes(documents(spark, texts.items())).collect()
+    found = jaccard_classes(documents(spark, [(n, edited(random, original, 1)) for n in range(3000)])).collect()
     assert Counter((row.class_id, row.n_links) for row in found) == {(0, 2999): 3000}
     assert n_compared == [0]
 
 
+def test_classes_alone_need_few_comparisons_even_for_loose_copies(spark, n_compared):
+    random = Random(0)
+    original = prose(random, 150)
+    texts = {number: edited(random, original, random.choice([1, 2, 2])) for number in range(400)}
+    classes = jaccard_classes(documents(spark, texts.items()), block_shingles=60_000, count_links=False)
+    assert by_id(classes) == {doc_id: (doc_id, 0, doc_id == 0) for doc_id in texts}
+    assert n_compared == [0]
+
+
 def test_odd_rows(spark):
     assert_matches_all_pairs(jaccard_classes(odd_table(spark)), ODD_DOCUMENTS)
 
