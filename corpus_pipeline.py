@@ -41,7 +41,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group connected by a Jaccard similarity of 0.8 on five-word shingles, keep the smallest id."""
     docs = one_row_per_id(docs)
-    return without_ids(docs, jaccard_classes(docs).where("NOT kept"))
+    return without_ids(docs, jaccard_classes(docs, count_links=False).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
