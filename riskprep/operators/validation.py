@@ -16,16 +16,7 @@ from riskprep.frames import aggregate, measure, project
 from riskprep.functions.literals import text, text_array
 from riskprep.operators.deliveries import FILE, file_summaries
 from riskprep.operators.profiling import numeric_columns
-from riskprep.schema import (
-    ALL_MEASURE_COLUMNS,
-    DECLARED_NAMES,
-    FEATURES,
-    IS_TRAIN,
-    RECORD_TABLE,
-    ROLES,
-    SPLIT,
-    TableSpec,
-)
+from riskprep.schema import DECLARED_NAMES, FEATURES, IS_TRAIN, RECORD_TABLE, ROLES, SPLIT, TableSpec
 
 # What a failed check of each set adds to the report's message.
 MESSAGES = {
@@ -44,12 +35,14 @@ def validate_columns(train: Sequence[str], test: Sequence[str], spec: TableSpec
     return {"validation_status": not failed, "message": message, "missing_features": missing}
 
 
-def validate_sets(sets: DataFrame, spec: TableSpec, essential: Sequence[str]) -> dict[str, Any]:
+def validate_sets(
+    sets: DataFrame, spec: TableSpec, essential: Sequence[str], measures: Sequence[str] = ()
+) -> dict[str, Any]:
     """The report for stored rows with a ``data_split``, with how many train rows have each feature.
 
     Typed rows have a column even for a key that no document had, so an ``essential`` column also counts as missing
-    if train has no value in it. The sets also fail if a numeric feature is stored as something else, or if the spec
-    has measures and train has a value for none of them.
+    if train has no value in it. The sets also fail if a numeric feature is stored as something else, or if there are
+    ``measures`` and train has a value for none of them.
     """
     columns = sets.drop(SPLIT).columns
     present = [column for column in (spec.key, spec.label, *spec.features) if column in columns]
@@ -60,7 +53,7 @@ def validate_sets(sets: DataFrame, spec: TableSpec, essential: Sequence[str]) ->
     complaints = [report["message"]] if report["message"] else []
     if mistyped := [name for name in spec.numeric if name in present and name not in numeric_columns(sets)]:
         complaints.append(f"Columns are not numeric: {', '.join(mistyped)}.")
-    if (measures := set(spec.numeric) & set(ALL_MEASURE_COLUMNS)) and measures <= set(empty):
+    if measures and set(measures) <= set(empty):
         complaints.append("No measure has a value in the train set.")
     verdict = {"validation_status": not complaints, "message": " ".join(complaints)}
     return report | verdict | {"n_filled_in_train": n_filled, "empty_in_train": empty}

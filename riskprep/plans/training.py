@@ -29,6 +29,7 @@ from riskprep.schema import (
     IS_TRAIN,
     KEY,
     LABEL,
+    MEASURE_COLUMNS,
     PATIENT_TABLE,
     RECORD_TABLE,
     SPLIT,
@@ -214,7 +215,9 @@ def _finish_run(
     run: Workspace, sets: DataFrame, spec: TableSpec, recipe: Recipe, forest: RandomForest, min_accuracy: float
 ) -> DataFrame:
     """Validate, transform and train, skipping the stages that are finished."""
-    report = run.json_once("validation_report", lambda: validate_sets(run.as_stored("sets"), spec, recipe.trimmed))
+    report = run.json_once(
+        "validation_report", lambda: validate_sets(run.as_stored("sets"), spec, recipe.trimmed, MEASURE_COLUMNS)
+    )
     refuse_if_failed(report)
     if not run.has("transformation_report"):
         write_features(run, sets, [spec.key], recipe)

@@ -6,11 +6,12 @@ import math
 import pytest
 
 from riskprep.frames import small_table
-from riskprep.functions.categories import gender_code, one_hot, start_year
+from riskprep.functions.categories import gender_code, start_year
 from riskprep.functions.csv_text import split_cells
 from riskprep.functions.literals import number, text
 from riskprep.functions.numbers import finite, parse_decimal, truncate_to_int
 from riskprep.operators.documents import key_census, typed_records
+from riskprep.operators.encoding import Levels
 
 
 def evaluate(spark, expression: str, cases: dict, kind: str = "string") -> dict:
@@ -53,8 +54,8 @@ def test_category_codes(spark):
     entries = {"b": [1, 0], "c": [0, 1], "B": [0, 0], None: [0, 0]}
     assert evaluate(spark, gender_code("x"), genders) == genders
     assert evaluate(spark, start_year("x"), years) == years
-    assert evaluate(spark, one_hot("x", ["b", "c"]), entries) == entries
-    assert evaluate(spark, one_hot("x", []), {"b": []}) == {"b": []}
+    assert evaluate(spark, Levels({"x": 3}, {"x": ["a", "b", "c"]}).dummies({"x": "x"}), entries) == entries
+    assert evaluate(spark, Levels({"x": 1}, {"x": ["a"]}).dummies({"x": "x"}), {"b": []}) == {"b": []}
 
 
 @pytest.mark.parametrize("key", ["race", "glucose_max", "undeclared"])
