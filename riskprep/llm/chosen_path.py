@@ -72,13 +72,12 @@ class ChosenPath:
         p = self.threshold
         return np.array([math.comb(_N_TOKENS, k) * p**k * (1 - p) ** (_N_TOKENS - k) for k in range(_N_TOKENS + 1)])
 
-    def descend(self, buckets: np.ndarray, tokens: np.ndarray, n_runs: int) -> tuple[np.ndarray, np.ndarray]:
-        """Follow each set some levels down from its bucket. Returns the row and bucket of every arrival.
+    def descend(self, buckets: Ragged, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow each set some levels down from its buckets. Returns the row and bucket of every arrival.
 
         A bucket is named by a hash of its path and draws its sample from that name, so its sets need not meet.
         """
-        rows = np.repeat(np.arange(len(buckets)), n_runs)
-        paths = mix(buckets[rows] + np.tile(np.arange(n_runs), len(buckets)))
+        rows, paths = buckets.owners, mix(buckets.values)
         for _ in range(self.levels_per_shuffle):
             n_children = (1 / self.threshold + (paths >> 40) / 2**24).astype(np.int64)
             parent = owners_of(n_children)
@@ -101,22 +100,26 @@ def candidate_links(sets: DataFrame, search: ChosenPath) -> DataFrame:
     already: its members are not compared with each other, and a bucket that holds only one party is finished.
     """
     tokens = sets.select("doc_id", "tokens")
-    members, n_runs = project(tokens, "doc_id", "tokens", party="doc_id", bucket="0L"), search.n_runs
-    links, leaves = [], []
-    for _ in range(search.max_shuffles):
-        children = map_batches(members, partial(_split, search, n_runs), "bucket long, doc_id long, party long")
+    members = project(tokens, "doc_id", "tokens", party="doc_id", buckets=f"sequence(1L, {search.n_runs}L)")
+    is_large, links, leaves = f"size > {search.bucket_limit}", [], []
+    for shuffles_left in reversed(range(search.max_shuffles)):
+        children = map_batches(members, partial(_split, search), "bucket long, doc_id long, party long")
         placed = _in_mixed_buckets(children)
-        small, large = (placed.where(f"size {relation} {search.bucket_limit}") for relation in ("<=", ">"))
-        leaves.append(project(small, "doc_id", group="bucket", load="1", settled="false"))
-        if large.count() == 0:
+        large = placed.where(is_large)
+        if not shuffles_left or large.count() == 0:
+            leaves.append(placed)
             break
-        led = _follow_leaders(large, tokens, search)
-        links.append(project(led, "doc_id", other_id="party"))
-        members, n_runs = tokens.join(broadcast_if_small(led.select("doc_id", "bucket", "party")), "doc_id"), 1
-    else:
-        leaves.append(project(led, "doc_id", group="bucket", load="1", settled="party = leader"))
-
-    tiles = deal_into_tiles(union_all(leaves), search.bucket_limit).select("group", "tile", "doc_id")
+        if not leaves:
+            # Most sets are alone by now, and their tokens need not take part in the joins that follow.
+            tokens = staged(tokens.join(placed.select("doc_id").distinct(), "doc_id"), "tokens")
+        leaves.append(placed.where(f"NOT {is_large}"))
+        links.append(_links_to_leaders(large, tokens, search))
+        offers = union_all([large, project(links[-1], "doc_id", party="other_id")])
+        going_on = aggregate(offers, ["doc_id"], party="min(party)", buckets="collect_list(bucket)")
+        members = going_on.join(tokens, "doc_id")
+
+    searched = project(union_all(leaves), "doc_id", group="bucket", load="1", settled=f"{is_large} AND party = leader")
+    tiles = deal_into_tiles(searched, search.bucket_limit).select("group", "tile", "doc_id")
     found = map_tiles(tiles.join(tokens, "doc_id"), partial(_brute_force, search), "doc_id long, other_id long")
     return union_all([found, *links])
 
@@ -125,9 +128,9 @@ def _token_matrix(column: pa.Array) -> np.ndarray:
     return Ragged.of_bytes(column).values.view("<u2").reshape(-1, _N_TOKENS)
 
 
-def _split(search: ChosenPath, n_runs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _split(search: ChosenPath, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        rows, buckets = search.descend(batch["bucket"].to_numpy(), _token_matrix(batch["tokens"]), n_runs)
+        rows, buckets = search.descend(Ragged.of_lists(batch["buckets"]), _token_matrix(batch["tokens"]))
         yield buckets, batch["doc_id"].take(rows), batch["party"].take(rows)
 
 
@@ -138,17 +141,17 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return staged(members.join(broadcast_if_small(mixed), "bucket"), "bucket-members")
 
 
-def _follow_leaders(members: DataFrame, tokens: DataFrame, search: ChosenPath) -> DataFrame:
-    """Move the members that resemble their bucket's leader into its party."""
+def _links_to_leaders(members: DataFrame, tokens: DataFrame, search: ChosenPath) -> DataFrame:
+    """Links from sets to those leaders of their buckets that they resemble. Each such pair is compared once."""
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def keep_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         for batch in batches:
             n_shared = (_token_matrix(batch["tokens"]) == _token_matrix(batch["leader_tokens"])).sum(axis=1)
-            party = np.where(n_shared >= search.min_shared_tokens, batch["leader"], batch["party"])
-            yield batch["bucket"], batch["doc_id"], batch["leader"], party
+            yield batch.select(["doc_id", "leader"]).filter(n_shared >= search.min_shared_tokens).columns
 
-    paired = members.join(tokens, "doc_id").join(project(tokens, leader="doc_id", leader_tokens="tokens"), "leader")
-    return staged(map_batches(paired, follow, "bucket long, doc_id long, leader long, party long"), "parties")
+    pairs = members.where("party != leader").select("doc_id", "leader").distinct()
+    paired = pairs.join(tokens, "doc_id").join(project(tokens, leader="doc_id", leader_tokens="tokens"), "leader")
+    return staged(map_batches(paired, keep_alike, "doc_id long, other_id long"), "leader-links")
 
 
 def _brute_force(search: ChosenPath, rows: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

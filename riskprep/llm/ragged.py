@@ -22,6 +22,11 @@ class Ragged(NamedTuple):
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def of_lists(cls, lists: pa.Array) -> Ragged:
+        """An Arrow array of lists of numbers, without nulls."""
+        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+
     @classmethod
     def concatenate(cls, parts: list[Ragged]) -> Ragged:
         sizes = np.concatenate([part.sizes for part in parts])

@@ -12,6 +12,7 @@ from riskprep.llm import jaccard_join, queries
 from riskprep.llm.chosen_path import ChosenPath
 from riskprep.llm.components import connected_components
 from riskprep.llm.jaccard_join import jaccard_classes
+from riskprep.llm.ragged import Ragged
 from riskprep.llm.tiles import deal_into_tiles, map_tiles
 from tests.llm.corpora import ODD_DOCUMENTS, by_id, documents, edited, odd_table, prose, shingles_of
 from tests.support import table_rows
@@ -98,9 +99,8 @@ def test_the_runs_reach_the_recall_for_pairs_at_the_threshold_on_the_deepest_lev
     search, random, n_pairs = ChosenPath(threshold, recall, 250, 12, 1), np.random.default_rng(0), 2000
     tokens = random.integers(0, 2**16 - 1, (n_pairs, 128), np.uint16)
     twins = tokens + (random.random(tokens.shape) >= threshold)
-    (rows, buckets), (_, twin_buckets) = (
-        search.descend(1000 * np.arange(n_pairs), each, search.n_runs) for each in (tokens, twins)
-    )
+    roots = Ragged(np.arange(n_pairs * search.n_runs), np.arange(n_pairs + 1) * search.n_runs)
+    (rows, buckets), (_, twin_buckets) = search.descend(roots, tokens), search.descend(roots, twins)
     found = len(set(rows[np.isin(buckets, twin_buckets)])) / n_pairs
     assert found >= recall - 3 * np.sqrt(recall * (1 - recall) / n_pairs)
 
