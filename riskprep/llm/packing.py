@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprep.frames import measure
+from riskprep.frames import derive, measure
 from riskprep.llm import bin_completion
 from riskprep.llm.batches import chunks
 from riskprep.llm.byte_bpe import TOKENIZER_CHUNK_BYTES, ByteBpe
@@ -47,7 +47,8 @@ def pack_sequences(
     """
     texts = keyed_texts(docs)
     weight = measure(texts, weight=f"sum(octet_length(text) + {_DOCUMENT_BYTES}L)").weight or 1
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(weight / shard_bytes)))
+    n_shards = math.ceil(weight / shard_bytes)
+    dealt = derive(texts, shard=f"int(pmod(xxhash64(doc_id), {n_shards}))").repartitionById(n_shards, "shard")
 
     def pack_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         pieces = pa.Table.from_batches(_pieces(rows, tokenizer, sequence_length, end_id))
@@ -55,7 +56,7 @@ def pack_sequences(
         sequence_ids = pa.array((key[0].as_py() << 32) + sequence)
         return pieces.append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offset))
 
-    return texts.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
