@@ -101,8 +101,8 @@ def test_the_command_line_trains_on_any_table(spark, tmp_path, workspace):
     visits(spark).write.parquet(str(tmp_path / "visits.parquet"))
     (tmp_path / "spec").write_text(json.dumps(ROLES | {"dropped": ["note"]}))
     (tmp_path / "settings").write_text(json.dumps({"test_share": 0.1, "scaling": "min_max", "trimmed": ["dose"]}))
-    options = [f"--{name}={tmp_path / name}" for name in ("spec", "settings")]
-    cli.main(["train_by_schema", f"--data-dir={tmp_path}", f"--output-dir={workspace.root}", "--table=visits", *options])
+    options = [f"--{name}={tmp_path / name}" for name in ("spec", "settings")] + ["--table=visits"]
+    cli.main(["train_by_schema", f"--data-dir={tmp_path}", f"--output-dir={workspace.root}", *options])
 
     features = {row.id: (row.dose, row.age, row.dummies) for row in workspace.read("features").collect()}
     assert (features[99], features[200]) == ((1, 1, [0, 0]), (0, 4, [0, 1]))

@@ -87,7 +87,7 @@ def test_a_backtest_counts_only_readings_within_each_stay(spark, data_dir):
     tables = {
         "saved_models": [{"model_id": 1, "model_inputs": [{"input_no": 0, **rate}], "tree_nodes": tree}],
         "d_items": [{"itemid": 1, "measure_name": "hr"}],
-        "admissions": [{"hadm_id": n, "admittime": hours[start], "dischtime": end} for n, (start, end) in stays.items()],
+        "admissions": [{"hadm_id": n, "admittime": hours[at], "dischtime": end} for n, (at, end) in stays.items()],
         "chartevents": [{"itemid": 1, "charttime": hours[hour], "valuenum": value} for hour, value in rates.items()],
         **dict.fromkeys(["patients", "diagnoses_icd", "labevents"], ()),
     }
