@@ -1,7 +1,7 @@
 """Stripping the markup from a web page, leaving one line for each block of text.
 
-Layout containers leave blank lines, and so does whatever the markup itself declares to be page furniture. Broken markup
-is read leniently, in time proportional to the page's length.
+Layout containers leave blank lines. What the markup itself declares to be page furniture leaves nothing, so an advert
+between two paragraphs does not part them. Broken markup is read leniently, in time proportional to the page's length.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ class _Reader:
             elif name:
                 self._open(name, tag["attributes"], position)
         self._add_text(page[position:])
-        self._end_block("")
+        self._end_block()
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].is_hidden:
@@ -120,10 +120,10 @@ class _Reader:
         if name == "br":
             self._break_line()
         self._close_implied(name)
+        element = _inside(self._stack[-1], name, attributes, position, position in self._wrappers)
         if name in _BLOCKS:
-            self._end_block(name)
+            self._end_block(None if element.is_hidden else name)
         if name not in _VOID and not (name in _FURNITURE and attributes.endswith(("'/", '"/', " /"))):
-            element = _inside(self._stack[-1], name, attributes, position, position in self._wrappers)
             if element.is_hidden and not self.suspected_wrappers and self._marks_the_content(element):
                 self.suspected_wrappers = {position, *(outer.position for outer in self._stack)}
             self._stack.append(element)
@@ -131,7 +131,7 @@ class _Reader:
 
     def _close(self, name: str) -> None:
         if name in _BLOCKS:
-            self._end_block(name)
+            self._end_block(None if self._stack[-1].is_hidden else name)
         if self._n_open[name]:
             while (closed := self._stack.pop().name) != name:
                 self._n_open[closed] -= 1
@@ -151,11 +151,11 @@ class _Reader:
     def _break_line(self) -> None:
         """One line break is white space, and two in a row end the block."""
         if self._follows_break:
-            self._end_block("br")
+            self._end_block()
         self._pieces.append(" ")
         self._follows_break = True
 
-    def _end_block(self, boundary: str) -> None:
+    def _end_block(self, boundary: str | None = None) -> None:
         around = self._stack[-1]
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.lines.append(Line(text, self._link_length, around.block, around.in_article, around.in_main))

@@ -31,13 +31,14 @@ class LineBlocks:
     max_link_share: float = 0.6
 
     def main_text(self, page: str) -> str:
-        """The blocks from the foot of the first surge to the dive after the last, joined by blank lines."""
+        """The blocks from the first surge to the last dive, with a headline just before, joined by blank lines."""
         lines = self._content_lines(page_lines(page))
-        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        lengths = np.array([len(line.text) for line in lines], np.int64)
         if not lengths.any():
             return ""
         start, end = self._surge_to_dive(lengths)
-        return "\n\n".join(filter(None, lines[start:end]))
+        headline = [lines[place] for place in np.flatnonzero(lengths[:start])[-1:] if lines[place].element == "h1"]
+        return "\n\n".join(line.text for line in headline + lines[start:end] if line.text)
 
     def _surge_to_dive(self, lengths: np.ndarray) -> tuple[int, int]:
         windows = np.convolve(lengths, np.ones(self.window_lines, np.int64))
@@ -48,14 +49,14 @@ class LineBlocks:
         humps = np.flatnonzero(surges & (masses >= self.min_share * masses.max()))
         return feet[humps[0]], dives[humps[-1]]
 
-    def _content_lines(self, lines: list[Line]) -> list[str]:
+    def _content_lines(self, lines: list[Line]) -> list[Line]:
         """Blank out menus, and all outside an article or main element that has the headline or much of the text."""
         lines = [Line() if self._is_menu(line) else line for line in lines]
         for marks in ([line.in_article for line in lines], [line.in_main for line in lines]):
             marked = [line if is_marked else Line() for line, is_marked in zip(lines, marks, strict=True)]
             if _length(marked) > self.min_share * _length(lines) or any(line.element == "h1" for line in marked):
-                return [line.text for line in marked]
-        return [line.text for line in lines]
+                return marked
+        return lines
 
     def _is_menu(self, line: Line) -> bool:
         may_be_a_link = line.element == "h1" or (line.in_article and line.is_prose)

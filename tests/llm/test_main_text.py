@@ -27,6 +27,11 @@ def test_the_distribution_alone_finds_an_article_among_plain_divisions():
     assert main_text(f"<body>{before}<div>{BODY}</div>{after}</body>") == ARTICLE
 
 
+def test_a_headline_in_a_division_of_its_own_and_a_short_ending_after_an_advert_stay():
+    page = f'<div><h1>Title</h1></div><div><p>{FIRST}<div class="ad"><div>Buy</div></div><p>End.</div><div>Imprint'
+    assert main_text(page) == f"Title\n\n{FIRST}\n\nEnd."
+
+
 def test_text_between_two_surges_stays():
     blocks = ["Advert", FIRST, "Heading", SECOND, "Imprint"]
     assert main_text("".join(f"<div>{block}</div>" for block in blocks)) == "\n\n".join(blocks[1:4])
