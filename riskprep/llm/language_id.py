@@ -16,10 +16,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprep.frames import derive, measure, project
+from riskprep.frames import aggregate, derive, project
 from riskprep.llm.batches import annotate, whole_text
+from riskprep.llm.corpus import staged
 from riskprep.llm.ragged import Ragged, offsets_of, ranges
 from riskprep.llm.words import plain_words
+from riskprep.operators.joins import lookup
 
 UNDETERMINED = "und"
 
@@ -42,18 +44,15 @@ def fit_language_dictionaries(
     """
     known = F.col(language_column).cast("string").alias("language")
     labelled = docs.select("doc_id", known, whole_text().alias("text")).where("language IS NOT NULL")
-    n_languages = measure(labelled, n="count(DISTINCT language)").n
-    n_passages = max(1, min(passages_per_language, max_passages // max(n_languages, 1)))
+    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
+    sizes = staged(aggregate(usable, ["language"], n_documents="count(*)"), "language-sizes")
+    n_passages = max(1, min(passages_per_language, max_passages // max(sizes.count(), 1)))
 
+    # Each language is thinned out to a few times what it needs before any passage is cut or shuffled.
+    thinned = lookup(usable, sizes, ["language"]).where(f"pmod(xxhash64(doc_id, text), n_documents) < {4 * n_passages}")
     start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {_PASSAGE_CHARACTERS}, 1)))"
-    passages = project(
-        labelled.where(F.col("text").rlike(r"\p{L}")),
-        "language",
-        draw="xxhash64(doc_id)",
-        passage=f"substring(text, {start}, {_PASSAGE_CHARACTERS})",
-    )
-    # Spark applies this limit within each task before the shuffle, so no language's passages all meet in one.
-    ranked = derive(passages, place="row_number() OVER (PARTITION BY language ORDER BY draw, passage)")
+    passages = project(thinned, "language", "doc_id", passage=f"substring(text, {start}, {_PASSAGE_CHARACTERS})")
+    ranked = derive(passages, place="row_number() OVER (PARTITION BY language ORDER BY xxhash64(doc_id), passage)")
     drawn = ranked.where(f"place <= {n_passages}").toArrow().sort_by("place")
 
     contents: dict[str, dict[bytes, None]] = {}
