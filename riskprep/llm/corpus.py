@@ -62,12 +62,13 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label_column: str, max_examples: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` documents, drawn by a hash of their ids.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_column: str, max_examples: int | None = None) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of all labelled documents, or of ``max_examples`` drawn by a hash of the ids.
 
     Null labels and labels of absent documents are ignored. A document with several labels takes the highest.
     """
     known = labels.groupBy("doc_id").agg(F.max(label_column).cast("int").alias("label")).dropna()
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = staged(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "drawn-labels")
-    return keyed_texts(docs).join(broadcast_if_small(drawn), "doc_id")
+    if max_examples is not None:
+        present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+        known = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    return keyed_texts(docs).join(broadcast_if_small(staged(known, "labels")), "doc_id")

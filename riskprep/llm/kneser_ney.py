@@ -7,12 +7,14 @@ the backoff, so that chance differences between the classes do not add up over a
 
 A bigram counts once per text, in training and in scoring, which keeps a repeated phrase from outweighing the rest.
 The stem and the ending of a long word are two words here, so that rare forms of a word share the counts of their stem.
+Where a stem ends is learned as well: after the beginning of the word that sets the classes apart most clearly.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,9 +26,8 @@ from riskprep.frames import aggregate, derive, measure, project, union_all
 from riskprep.llm.batches import map_chunks
 from riskprep.llm.corpus import staged
 from riskprep.llm.ragged import Ragged, opens_run
-from riskprep.llm.words import HASH_BITS, split_words, tally
-
-STEM_CHARACTERS = 4
+from riskprep.llm.stems import Stems, possible_stems
+from riskprep.llm.words import HASH_BITS, tally
 
 # A bigram is one number: the hash of its word, followed by that of the word before, which is 0 at the start of a text.
 _WORD_BITS = HASH_BITS // 2
@@ -41,7 +42,7 @@ class Smoothing:
     Such an n-gram is at least ``min_ratio`` times as common in one class as in the other, and the G statistic of that
     difference is at least ``evidence_factor`` times the logarithm of the number of observations (at 1, the Bayesian
     information criterion). A ratio of 1 and a factor of 0 give plain Kneser-Ney. The models hold at most
-    ``max_entries`` words and as many bigrams, which bounds what is fetched and sent to the executors.
+    ``max_entries`` stems, words and bigrams each, which bounds what is fetched and sent to the executors.
     """
 
     discount: float = 0.75
@@ -54,6 +55,7 @@ class Smoothing:
 class ClassModels:
     """The tables have a column per class, and a last row for whatever their index does not hold."""
 
+    stems: Stems
     words: pd.Index
     unigram_chances: np.ndarray
     backoff_weights: np.ndarray
@@ -61,9 +63,9 @@ class ClassModels:
     discounted_shares: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
+    def fit(cls, examples: DataFrame, smoothing: Smoothing = Smoothing(), stems: Stems = Stems()) -> ClassModels:
         """Count all bigrams of the examples (``text``, and ``label`` 0 or 1) and estimate both models."""
-        word_counts, bigram_counts, n_types = _telling_counts(examples, smoothing)
+        word_counts, bigram_counts, n_types = _telling_counts(examples, smoothing, stems)
         words = pd.Index(word_counts["word"].to_numpy())
 
         def discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -80,7 +82,7 @@ class ClassModels:
         shares = discounted(_by_class(bigram_counts, "texts")[known], _by_class(word_counts, "leads")[contexts[known]])
         backoff_weights = np.ones_like(own)
         np.subtract.at(backoff_weights, contexts[known], shares[:-1])
-        return cls(words, own + (1 - own.sum(axis=0)) * shared, backoff_weights, pd.Index(keys[known]), shares)
+        return cls(stems, words, own + (1 - own.sum(axis=0)) * shared, backoff_weights, pd.Index(keys[known]), shares)
 
     def chances(self, bigrams: np.ndarray) -> np.ndarray:
         """For each bigram and class, the chance of its word after its context."""
@@ -90,28 +92,44 @@ class ClassModels:
 
     def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """One row per class, with each text's log-likelihood per bigram; NaN for a text without words."""
-        bigrams = distinct_bigrams(texts)
+        bigrams = distinct_bigrams(texts, self.stems)
         totals = [Ragged(logs, bigrams.offsets).sums() for logs in np.log(self.chances(bigrams.values)).T]
         return totals / np.where(bigrams.sizes > 0, bigrams.sizes, np.nan)
 
 
-def distinct_bigrams(texts: pa.Array) -> Ragged:
+def telling_stems(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Stems:
+    """The beginnings of words that set the classes of the examples apart, those with the most evidence first."""
+
+    def count_texts(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        held = possible_stems(chunk["text"])
+        which, stems = pd.factorize(held.values)
+        labels = chunk["label"].to_numpy()[held.owners]
+        return stems, *(np.bincount(which[labels == c], minlength=len(stems)) for c in _CLASSES)
+
+    by_class = {f"texts_{c}": f"coalesce(sum(texts_{c}), 0)" for c in _CLASSES}
+    per_chunk = map_chunks(examples.select("text", "label"), count_texts, "stem long, texts_0 long, texts_1 long")
+    counts = staged(aggregate(per_chunk, ["stem"], **by_class), "stem-counts")
+    telling = _with_evidence(counts, *measure(counts, **by_class), smoothing).where("is_telling")
+    return Stems(telling.orderBy(F.desc("evidence"), "stem").limit(smoothing.max_entries).toArrow()["stem"].to_numpy())
+
+
+def distinct_bigrams(texts: pa.Array, stems: Stems) -> Ragged:
     """The bigrams of each text of a chunk, ordered by their word."""
-    hashes = split_words(texts, STEM_CHARACTERS).hashes
+    hashes = stems.split(texts)
     words, owners = hashes.values >> 64 - _WORD_BITS, hashes.owners
     contexts = np.roll(words, 1) * ~opens_run(owners)
     bigrams, _ = tally(owners, words << _WORD_BITS | contexts, len(texts))
     return Ragged(bigrams.values.view(np.int64), bigrams.offsets)
 
 
-def _occurrences(examples: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+def _occurrences(stems: Stems, examples: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Each bigram of each text. One of those that end in the same word is marked, so that words count once too."""
-    bigrams = distinct_bigrams(examples["text"])
+    bigrams = distinct_bigrams(examples["text"], stems)
     owners = bigrams.owners
     return bigrams.values, examples["label"].to_numpy()[owners], opens_run(owners, bigrams.values >> _WORD_BITS)
 
 
-def _count(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _count(examples: DataFrame, stems: Stems) -> tuple[DataFrame, DataFrame]:
     """Tables of all words and all bigrams, with the number of ``texts`` of each class that hold them.
 
     A word also has the number of different words that it ``follows``, and of the bigram occurrences that it ``leads``.
@@ -120,7 +138,8 @@ def _count(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     def per_class(**expressions: str) -> dict[str, str]:
         return {f"{name}_{c}": sql.format(c=c) for name, sql in expressions.items() for c in _CLASSES}
 
-    occurrences = map_chunks(examples.select("text", "label"), _occurrences, "bigram long, label int, marked boolean")
+    columns = "bigram long, label int, marked boolean"
+    occurrences = map_chunks(examples.select("text", "label"), partial(_occurrences, stems), columns)
     counts = per_class(texts="count_if(label = {c})", marked="count_if(marked AND label = {c})")
     bigrams = staged(aggregate(occurrences, ["bigram"], **counts), "bigram-counts")
 
@@ -135,9 +154,9 @@ def _count(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged(aggregate(roles, ["word"], **totals), "word-counts"), bigrams.select("bigram", "texts_0", "texts_1")
 
 
-def _telling_counts(examples: DataFrame, smoothing: Smoothing) -> tuple[pa.Table, pa.Table, np.ndarray]:
+def _telling_counts(examples: DataFrame, smoothing: Smoothing, stems: Stems) -> tuple[pa.Table, pa.Table, np.ndarray]:
     """The counts that enter the models, and the number of different bigrams in each class and in both."""
-    words, bigrams = _count(examples)
+    words, bigrams = _count(examples, stems)
     totals = measure(words, **{name: f"coalesce(sum({name}), 0)" for name in words.columns if name != "word"})
     words = _with_evidence(words, totals.texts_0, totals.texts_1, smoothing)
     bigrams = _with_evidence(bigrams, totals.leads_0, totals.leads_1, smoothing).where("is_telling")

@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprep.frames import aggregate
+from riskprep.frames import aggregate, project
 from riskprep.llm.batches import annotate
 from riskprep.llm.corpus import labelled_texts, staged
-from riskprep.llm.kneser_ney import ClassModels, Smoothing
+from riskprep.llm.kneser_ney import ClassModels, Smoothing, telling_stems
 from riskprep.llm.ordinal import OrdinalModel, SparseRows
 from riskprep.llm.ragged import Ragged
 
@@ -33,19 +33,21 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label_column: str = "toxic",
-    max_examples: int = 40_000,
     smoothing: Smoothing = Smoothing(),
+    calibration_examples: int = 40_000,
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_examples`` labelled documents, drawn by a hash of their ids.
+    """Count the whole texts of all labelled documents into the two models, and calibrate their difference.
 
+    Only the calibration's slope and offset are fitted on a sample, of at most ``calibration_examples`` drawn by hash.
     Labels other than 0 and 1 are ignored. Copies of a text count once, and as toxic if any of them is labelled so.
     """
-    drawn = labelled_texts(docs, labels.where(F.col(label_column).cast("int").isin(0, 1)), label_column, max_examples)
-    examples = staged(aggregate(drawn, ["text"], label="max(label)"), "toxicity-examples")
-    languages = ClassModels.fit(examples, smoothing)
+    labelled = labelled_texts(docs, labels.where(F.col(label_column).cast("int").isin(0, 1)), label_column)
+    examples = staged(aggregate(labelled, ["text"], label="max(label)"), "toxicity-examples")
+    languages = ClassModels.fit(examples, smoothing, telling_stems(examples, smoothing))
 
     scored = annotate(examples, "text", languages.mean_log_likelihoods, "ordinary double, toxic double")
-    sample = scored.selectExpr("toxic - ordinary AS difference", "label").dropna().toArrow().sort_by("difference")
+    differences = project(scored, "label", difference="toxic - ordinary", draw="xxhash64(text)").dropna()
+    sample = differences.orderBy("draw").limit(calibration_examples).toArrow().sort_by("difference")
     rows = _calibration_rows(sample["difference"].to_numpy())
     return ToxicityModel(languages, OrdinalModel.fit(rows, sample["label"].to_numpy(), 1, _CALIBRATION_PENALTY))
 

@@ -13,8 +13,10 @@ import pytest
 from riskprep.frames import small_table
 from riskprep.llm import queries
 from riskprep.llm.corpus import read_table
-from riskprep.llm.kneser_ney import STEM_CHARACTERS, ClassModels, Smoothing
+from riskprep.llm.kneser_ney import ClassModels, Smoothing, telling_stems
+from riskprep.llm.stems import USUAL_STEM
 from riskprep.llm.toxicity import fit_toxicity_model, score_toxicity
+from riskprep.llm.words import split_words
 from tests.llm.corpora import SYLLABLES, assert_rows_are_only_extended, by_id, documents, odd_table, prose, words_of
 from tests.support import table_rows
 
@@ -24,7 +26,7 @@ def labels(spark, rows):
 
 
 def bigrams_of(text: str) -> set[tuple[str, str]]:
-    parts = (part for word in words_of(text) for part in (word[:STEM_CHARACTERS], word[STEM_CHARACTERS:]) if part)
+    parts = (part for word in words_of(text) for part in (word[:USUAL_STEM], word[USUAL_STEM:]) if part)
     return set(pairwise(["", *parts]))
 
 
@@ -67,6 +69,22 @@ def test_unseen_forms_of_a_word_and_a_phrase_of_harmless_words_are_learned(spark
     assert np.mean([(row.score >= 0.5) == (row.doc_id % 8 < 2) for row in held_out]) >= 0.98
 
 
+def test_a_word_is_cut_after_its_most_telling_beginning(spark):
+    # The made-up insults start with "grüxon" or "zyq". Harmless words share the first five letters of the former.
+    examples = [(f"grüxon{n} zyq{n} plainword" if n % 2 else f"grüxo{n} plainword", n % 2) for n in range(200)]
+    stems = telling_stems(small_table(spark, examples, "text string, label int"))
+    found = stems.split(pa.array(["Grüxonly zyqish", "", "zyq grüxoly plainword at"]))
+    expected = split_words(pa.array(["grüxon ly zyq ish", "", "zyq grüx oly plai nword at"])).hashes
+    assert [part.tolist() for part in found] == [part.tolist() for part in expected]
+
+
+def test_all_labelled_texts_are_counted_however_small_the_calibration_sample(spark):
+    docs = documents(spark, [(number, f"w{number}") for number in range(300)])
+    model = fit_toxicity_model(docs, labels(spark, [(n, n % 2) for n in range(300)]), calibration_examples=10)
+    n_start_marks = 1
+    assert len(model.languages.words) == 300 + n_start_marks
+
+
 def test_the_query_finds_held_out_toxic_documents(spark, large_data):
     found, outcomes = by_id(queries.toxicity_scores(spark, large_data)), Counter()
     assert found.keys() == {row["doc_id"] for row in table_rows(large_data, "documents")}
