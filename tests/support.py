@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from itertools import count
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -133,3 +134,9 @@ def _is_same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return type(got) is type(wanted) and got == wanted
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -1,8 +1,6 @@
 """The plan shapes that keep jobs cheap on large tables."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
@@ -12,13 +10,7 @@ from riskprep.schema import IS_TRAIN
 from riskprep.sources.registry import load_model
 from riskprep.sources.tables import Tables
 from riskprep.streaming.runner import first_arrivals
-from tests.support import counting_rows_read, settings
-
-
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from tests.support import counting_rows_read, plan_of, settings
 
 
 def test_readings_are_filtered_in_the_scan_without_a_join_or_their_notes(spark, small_data):
