@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskprep.frames import aggregate, project, union_all
 from riskprep.llm.batches import whole_text
 from riskprep.runtime import BROADCAST_BYTES, new_shared_path, on_all_cores
 
@@ -32,8 +35,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table of numbers for broadcasting if its row count proves it small; else it is shuffled."""
-    size = table.count() * len(table.columns) * _HASHED_BYTES_PER_VALUE
-    return F.broadcast(table) if size <= BROADCAST_BYTES.of(table.sparkSession) else table
+    return F.broadcast(table) if _is_small(table) else table
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -58,8 +60,25 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the unwanted ones, with their columns as they were."""
-    ids = broadcast_if_small(staged(unwanted.select("doc_id"), "unwanted-ids"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return _sifted(docs, broadcast_if_small(_id_masks(unwanted)), "left_anti")
+
+
+def join_by_id(docs: DataFrame, table: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+    """Join documents to a table of any size that names only some of them by ``doc_id``.
+
+    As long as the masks of its ids can be broadcast, only the texts that it names are shuffled.
+    """
+    masks = _id_masks(table)
+    if not _is_small(masks):
+        return docs.join(table, "doc_id", how)
+    named = _sifted(docs, F.broadcast(masks), "left_semi").join(table, "doc_id")
+    return named if how == "inner" else union_all([named, _sifted(docs, F.broadcast(masks), "left_anti")])
+
+
+def with_texts(numbers: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each row of a table of numbers its document's text. A small table goes to the texts instead."""
+    numbers = staged(numbers, "wanted-texts")
+    return texts.join(F.broadcast(numbers), "doc_id") if _is_small(numbers) else join_by_id(texts, numbers)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_column: str, max_examples: int | None = None) -> DataFrame:
@@ -71,4 +90,20 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_column: str, max_ex
     if max_examples is not None:
         present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         known = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return keyed_texts(docs).join(broadcast_if_small(staged(known, "labels")), "doc_id")
+    return with_texts(known, keyed_texts(docs))
+
+
+def _is_small(numbers: DataFrame) -> bool:
+    return numbers.count() * len(numbers.columns) * _HASHED_BYTES_PER_VALUE <= BROADCAST_BYTES.of(numbers.sparkSession)
+
+
+def _id_masks(table: DataFrame) -> DataFrame:
+    """A table's ids as a bitmap, with one row for each block of 64 consecutive ids that holds any."""
+    bits = project(table, id_block="shiftright(bigint(doc_id), 6)", bit="shiftleft(1L, int(bigint(doc_id) & 63))")
+    return staged(aggregate(bits, ["id_block"], id_mask="bit_or(bit)"), "id-masks")
+
+
+def _sifted(docs: DataFrame, masks: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    doc_id = docs["doc_id"].cast("long")
+    is_marked = F.bit_get(masks["id_mask"], doc_id.bitwiseAND(63).cast("int")) == 1
+    return docs.join(masks, (F.shiftright(doc_id, 6) == masks["id_block"]) & is_marked, how)

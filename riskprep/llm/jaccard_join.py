@@ -19,7 +19,7 @@ from riskprep.frames import aggregate, derive, project, union_all
 from riskprep.llm.batches import chunks, map_chunks
 from riskprep.llm.chosen_path import ChosenPath, candidate_links, embed
 from riskprep.llm.components import connected_components, unite
-from riskprep.llm.corpus import broadcast_if_small, keyed_texts, staged
+from riskprep.llm.corpus import broadcast_if_small, keyed_texts, staged, with_texts
 from riskprep.llm.hashing import mix
 from riskprep.llm.ragged import Ragged, run_offsets
 from riskprep.llm.tiles import deal_into_tiles, map_tiles
@@ -108,7 +108,7 @@ class _Verifier:
     def _compared(self, members: DataFrame) -> DataFrame:
         tiles = deal_into_tiles(members, self.block_load).drop("load", "settled")
         kernel = partial(_count_links, self.threshold, self.shingle_words)
-        return map_tiles(self._with_texts(tiles), kernel, "doc_id long, other_id long, n_partners long")
+        return map_tiles(with_texts(tiles, self.texts), kernel, "doc_id long, other_id long, n_partners long")
 
     def _cores(self, members: DataFrame, n_voters: int = 9) -> DataFrame:
         """The members of each large group that need no comparing with each other, found block by block.
@@ -130,12 +130,10 @@ class _Verifier:
             home="pmod(xxhash64(doc_id), n_blocks)",
         )
         blocks = derive(dealt, block="explode(if(votes, sequence(0L, n_blocks - 1), array(home)))")
-        rows = self._with_texts(project(blocks, "group", "block", "doc_id", "n_copies", "votes", own="block = home"))
+        blocks = project(blocks, "group", "block", "doc_id", "n_copies", "votes", own="block = home")
+        rows = with_texts(blocks, self.texts)
         return rows.groupBy("group", "block").applyInArrow(core_of, "group long, doc_id long, n_copies long")
 
-    def _with_texts(self, members: DataFrame) -> DataFrame:
-        return self.texts.join(broadcast_if_small(staged(members, "wanted-texts")), "doc_id")
-
 
 def _sketch(shingle_words: int, rows: pa.RecordBatch) -> tuple:
     sets = shingle_sets(split_words(rows["text"]), shingle_words)

@@ -14,8 +14,8 @@ from riskprep.frames import small_table
 SYLLABLES = ("ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "zé", "bu", "da", "fe")
 
 # Names that the operators use for results or along the way.
-CLASHING_NAMES = """bucket content count group kept label language margin n_bytes n_tokens piece rating row score shard
-    size start tokens""".split()
+CLASHING_NAMES = """bucket content count group id_block id_mask kept label language margin n_bytes n_tokens piece rating
+    row score shard size start tokens""".split()
 
 
 def prose(random: Random, n_words: int, syllables: Sequence[str] = SYLLABLES) -> str:
