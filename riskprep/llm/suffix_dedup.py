@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskprep.frames import aggregate, derive, measure, project
 from riskprep.llm.batches import map_batches, map_chunks
-from riskprep.llm.corpus import keyed_texts, staged
+from riskprep.llm.corpus import join_by_id, keyed_texts, staged
 from riskprep.llm.hashing import mix
 from riskprep.llm.ragged import Ragged, offsets_of, owners_of, run_offsets
 from riskprep.llm.stretches import SPAN, Stretches, make_spans, merge_spans
@@ -71,7 +71,7 @@ def remove_repeats(
     )
     repeats = findings.where("boundary_window IS NULL").unionByName(at_boundaries.where("place > 1").drop("place"))
     spans = aggregate(repeats, ["doc_id"], spans="collect_list(struct(start, end))")
-    result = map_chunks(texts.join(spans, "doc_id", "left"), _cut_out, _RESULT)
+    result = map_chunks(join_by_id(texts, spans, "left"), _cut_out, _RESULT)
     return derive(result, text="make_valid_utf8(string(kept_bytes))")
 
 
