@@ -35,7 +35,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table of numbers for broadcasting if its row count proves it small; else it is shuffled."""
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def join_by_id(docs: DataFrame, table: DataFrame, how: Literal["inner", "left"]
     As long as the masks of its ids can be broadcast, only the texts that it names are shuffled.
     """
     masks = _id_masks(table)
-    if not _is_small(masks):
+    if not is_small(masks):
         return docs.join(table, "doc_id", how)
     named = _sifted(docs, F.broadcast(masks), "left_semi").join(table, "doc_id")
     return named if how == "inner" else union_all([named, _sifted(docs, F.broadcast(masks), "left_anti")])
@@ -78,7 +78,7 @@ def join_by_id(docs: DataFrame, table: DataFrame, how: Literal["inner", "left"]
 def with_texts(numbers: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each row of a table of numbers its document's text. A small table goes to the texts instead."""
     numbers = staged(numbers, "wanted-texts")
-    return texts.join(F.broadcast(numbers), "doc_id") if _is_small(numbers) else join_by_id(texts, numbers)
+    return texts.join(F.broadcast(numbers), "doc_id") if is_small(numbers) else join_by_id(texts, numbers)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_column: str, max_examples: int | None = None) -> DataFrame:
@@ -93,7 +93,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_column: str, max_ex
     return with_texts(known, keyed_texts(docs))
 
 
-def _is_small(numbers: DataFrame) -> bool:
+def is_small(numbers: DataFrame) -> bool:
+    """Whether the row count of a stored table of numbers proves that every executor can be sent all of it."""
     return numbers.count() * len(numbers.columns) * _HASHED_BYTES_PER_VALUE <= BROADCAST_BYTES.of(numbers.sparkSession)
 
 

@@ -8,23 +8,30 @@ the backoff, so that chance differences between the classes do not add up over a
 A bigram counts once per text, in training and in scoring, which keeps a repeated phrase from outweighing the rest.
 The stem and the ending of a long word are two words here, so that rare forms of a word share the counts of their stem.
 Where a stem ends is learned as well: after the beginning of the word that sets the classes apart most clearly.
+
+The models may have any size. They are estimated as stored tables, which are sent to the executors while their row
+counts prove them small, and joined to the texts otherwise.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskprep.frames import aggregate, derive, measure, project, union_all
-from riskprep.llm.batches import map_chunks
-from riskprep.llm.corpus import staged
+from riskprep.llm.batches import annotate, map_chunks, whole_text
+from riskprep.llm.corpus import broadcast_if_small, is_small, staged
+from riskprep.llm.lookups import Chunks, Entries
 from riskprep.llm.ragged import Ragged, opens_run
 from riskprep.llm.stems import Stems, possible_stems
 from riskprep.llm.words import HASH_BITS, tally
@@ -32,8 +39,12 @@ from riskprep.llm.words import HASH_BITS, tally
 # A bigram is one number: the hash of its word, followed by that of the word before, which is 0 at the start of a text.
 _WORD_BITS = HASH_BITS // 2
 _CONTEXT_MASK = (1 << _WORD_BITS) - 1
+_WORD_SQL, _CONTEXT_SQL = f"shiftright(bigram, {_WORD_BITS})", f"bigram & {_CONTEXT_MASK}"
 _CLASSES = (0, 1)
 
+# Makes columns of the mean log-likelihoods of a chunk's texts.
+Comparison = Callable[[np.ndarray], Sequence[Any]]
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -41,14 +52,12 @@ class Smoothing:
 
     Such an n-gram is at least ``min_ratio`` times as common in one class as in the other, and the G statistic of that
     difference is at least ``evidence_factor`` times the logarithm of the number of observations (at 1, the Bayesian
-    information criterion). A ratio of 1 and a factor of 0 give plain Kneser-Ney. The models hold at most
-    ``max_entries`` stems, words and bigrams each, which bounds what is fetched and sent to the executors.
+    information criterion). A ratio of 1 and a factor of 0 give plain Kneser-Ney.
     """
 
     discount: float = 0.75
     min_ratio: float = 5.0
     evidence_factor: float = 1.0
-    max_entries: int = 200_000
 
 
 @dataclass(frozen=True)
@@ -63,26 +72,27 @@ class ClassModels:
     discounted_shares: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, smoothing: Smoothing = Smoothing(), stems: Stems = Stems()) -> ClassModels:
-        """Count all bigrams of the examples (``text``, and ``label`` 0 or 1) and estimate both models."""
-        word_counts, bigram_counts, n_types = _telling_counts(examples, smoothing, stems)
-        words = pd.Index(word_counts["word"].to_numpy())
-
-        def discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-            shares = np.maximum(counts - smoothing.discount, 0) / np.maximum(totals, 1)
-            return np.vstack([shares, np.zeros(shares.shape[1])])
-
-        shared = discounted(word_counts["follows"].to_numpy()[:, None], n_types[2])
-        shared[-1] = 1 - shared.sum()
-        own = discounted(_by_class(word_counts, "follows") * word_counts["is_telling"].to_numpy()[:, None], n_types[:2])
-
-        keys = bigram_counts["bigram"].to_numpy()
-        contexts = words.get_indexer(keys & _CONTEXT_MASK)
-        known = (contexts >= 0) & (words.get_indexer(keys >> _WORD_BITS) >= 0)
-        shares = discounted(_by_class(bigram_counts, "texts")[known], _by_class(word_counts, "leads")[contexts[known]])
-        backoff_weights = np.ones_like(own)
-        np.subtract.at(backoff_weights, contexts[known], shares[:-1])
-        return cls(stems, words, own + (1 - own.sum(axis=0)) * shared, backoff_weights, pd.Index(keys[known]), shares)
+    def fit(
+        cls, examples: DataFrame, smoothing: Smoothing = Smoothing(), stems: Stems | DataFrame = Stems()
+    ) -> ClassModels | StoredModels:
+        """Count all bigrams of the examples (``text``, and ``label`` 0 or 1) and estimate both models.
+
+        They stay stored unless all their tables are small.
+        """
+        stored = _estimate(examples, smoothing, stems)
+        if isinstance(stems, Stems) and is_small(stored.words) and is_small(stored.bigrams):
+            return cls.of(stems, stored.words.toArrow(), stored.bigrams.toArrow(), stored.other_chances)
+        return stored
+
+    @classmethod
+    def of(cls, stems: Stems, words: pa.Table, bigrams: pa.Table, other_chances: np.ndarray) -> ClassModels:
+        """Load rows of the tables of :class:`StoredModels`. The words must include the contexts of the bigrams."""
+        index, keys = pd.Index(words["word"].to_numpy()), bigrams["bigram"].to_numpy()
+        leads = _by_class(words, "leads")[index.get_indexer(keys & _CONTEXT_MASK)]
+        shares = np.vstack([_by_class(bigrams, "kept") / np.maximum(leads, 1), np.zeros(len(_CLASSES))])
+        unigram_chances = np.vstack([_by_class(words, "chance"), other_chances])
+        backoff_weights = np.vstack([_by_class(words, "backoff"), np.ones(len(_CLASSES))])
+        return cls(stems, index, unigram_chances, backoff_weights, pd.Index(keys), shares)
 
     def chances(self, bigrams: np.ndarray) -> np.ndarray:
         """For each bigram and class, the chance of its word after its context."""
@@ -96,9 +106,53 @@ class ClassModels:
         totals = [Ragged(logs, bigrams.offsets).sums() for logs in np.log(self.chances(bigrams.values)).T]
         return totals / np.where(bigrams.sizes > 0, bigrams.sizes, np.nan)
 
+    def compare(self, rows: DataFrame, text_column: str, comparison: Comparison, schema: str) -> DataFrame:
+        """Add the columns that a comparison makes for each text, replacing input columns of the same names."""
+        return annotate(rows, text_column, lambda texts: comparison(self.mean_log_likelihoods(texts)), schema)
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """Both models as tables in the shared folder, with a column per class for each number.
+
+    A ``word`` has its unigram ``chance``, its ``backoff`` weight and the number of bigram occurrences that it
+    ``leads``. A ``bigram`` has the count that it ``kept`` after the discount. Absent words have ``other_chances``.
+    """
+
+    stems: Stems | DataFrame
+    words: DataFrame
+    bigrams: DataFrame
+    other_chances: np.ndarray
+
+    def compare(self, rows: DataFrame, text_column: str, comparison: Comparison, schema: str) -> DataFrame:
+        """Like :meth:`ClassModels.compare`, with each chunk of texts joined to the part of the models that it uses."""
+        text, key, other_chances = whole_text(text_column), f"digest_{uuid.uuid4().hex}", self.other_chances
+        digest = F.unhex(F.sha2(text, 256))
+        chunks, stems_of = _with_stems(rows.select(digest.alias(key), text.alias("text")), self.stems)
+
+        def bigrams_of(chunk: pa.RecordBatch, found: Entries) -> np.ndarray:
+            return distinct_bigrams(chunk["text"], stems_of(found)).values
+
+        def words_of(chunk: pa.RecordBatch, found: Entries) -> np.ndarray:
+            bigrams = bigrams_of(chunk, found)
+            return np.concatenate([bigrams >> _WORD_BITS, bigrams & _CONTEXT_MASK])
+
+        def compute(chunk: pa.RecordBatch, found: Entries) -> Sequence[Any]:
+            models = ClassModels.of(stems_of(found), found["word"], found["bigram"], other_chances)
+            return chunk[key], *comparison(models.mean_log_likelihoods(chunk["text"]))
+
+        chunks = chunks.joined(word=(self.words, words_of), bigram=(self.bigrams, bigrams_of))
+        results = staged(chunks.map(compute, f"{key} binary, {schema}").dropDuplicates([key]), "comparisons")
+        names, result = results.columns[1:], f"result_{uuid.uuid4().hex}"
+        joined = rows.withColumn(key, digest).join(results.select(key, F.struct(*names).alias(result)), key, "left")
+        return joined.withColumns({name: F.col(result)[name] for name in names}).drop(key, result)
+
 
-def telling_stems(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Stems:
-    """The beginnings of words that set the classes of the examples apart, those with the most evidence first."""
+def telling_stems(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Stems | DataFrame:
+    """All beginnings of words that set the classes of the examples apart, those with the most evidence first.
+
+    If they are too many to fetch, they stay a stored table of ``stem`` and ``evidence``.
+    """
 
     def count_texts(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         held = possible_stems(chunk["text"])
@@ -110,7 +164,8 @@ def telling_stems(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> St
     per_chunk = map_chunks(examples.select("text", "label"), count_texts, "stem long, texts_0 long, texts_1 long")
     counts = staged(aggregate(per_chunk, ["stem"], **by_class), "stem-counts")
     telling = _with_evidence(counts, *measure(counts, **by_class), smoothing).where("is_telling")
-    return Stems(telling.orderBy(F.desc("evidence"), "stem").limit(smoothing.max_entries).toArrow()["stem"].to_numpy())
+    stems = staged(telling.select("stem", "evidence"), "telling-stems")
+    return _ranked(stems.toArrow()) if is_small(stems) else stems
 
 
 def distinct_bigrams(texts: pa.Array, stems: Stems) -> Ragged:
@@ -122,6 +177,18 @@ def distinct_bigrams(texts: pa.Array, stems: Stems) -> Ragged:
     return Ragged(bigrams.values.view(np.int64), bigrams.offsets)
 
 
+def _ranked(stems: pa.Table) -> Stems:
+    return Stems(stems.sort_by([("evidence", "descending"), ("stem", "ascending")])["stem"].to_numpy())
+
+
+def _with_stems(rows: DataFrame, stems: Stems | DataFrame) -> tuple[Chunks, Callable[[Entries], Stems]]:
+    """The rows in chunks, and what gives a chunk the stems that its words may start with."""
+    if isinstance(stems, Stems):
+        return Chunks.of(rows), lambda _: stems
+    chunks = Chunks.of(rows).joined(stem=(stems, lambda chunk, _: possible_stems(chunk["text"]).values))
+    return chunks, lambda found: _ranked(found["stem"])
+
+
 def _occurrences(stems: Stems, examples: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Each bigram of each text. One of those that end in the same word is marked, so that words count once too."""
     bigrams = distinct_bigrams(examples["text"], stems)
@@ -129,43 +196,64 @@ def _occurrences(stems: Stems, examples: pa.RecordBatch) -> tuple[np.ndarray, ..
     return bigrams.values, examples["label"].to_numpy()[owners], opens_run(owners, bigrams.values >> _WORD_BITS)
 
 
-def _count(examples: DataFrame, stems: Stems) -> tuple[DataFrame, DataFrame]:
+def _count(examples: DataFrame, stems: Stems | DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tables of all words and all bigrams, with the number of ``texts`` of each class that hold them.
 
     A word also has the number of different words that it ``follows``, and of the bigram occurrences that it ``leads``.
     """
-
-    def per_class(**expressions: str) -> dict[str, str]:
-        return {f"{name}_{c}": sql.format(c=c) for name, sql in expressions.items() for c in _CLASSES}
-
-    columns = "bigram long, label int, marked boolean"
-    occurrences = map_chunks(examples.select("text", "label"), partial(_occurrences, stems), columns)
-    counts = per_class(texts="count_if(label = {c})", marked="count_if(marked AND label = {c})")
+    examples, columns = examples.select("text", "label"), "bigram long, label int, marked boolean"
+    if isinstance(stems, Stems):
+        occurrences = map_chunks(examples, partial(_occurrences, stems), columns)
+    else:
+        chunks, stems_of = _with_stems(examples, stems)
+        occurrences = chunks.map(lambda chunk, found: _occurrences(stems_of(found), chunk), columns)
+    counts = _per_class(texts="count_if(label = {c})", marked="count_if(marked AND label = {c})")
     bigrams = staged(aggregate(occurrences, ["bigram"], **counts), "bigram-counts")
 
-    as_word = per_class(texts="marked_{c}", follows="int(texts_{c} > 0)")
+    as_word = _per_class(texts="marked_{c}", follows="int(texts_{c} > 0)")
     roles = union_all(
         [
-            project(bigrams, word=f"shiftright(bigram, {_WORD_BITS})", follows="1", **as_word),
-            project(bigrams, word=f"bigram & {_CONTEXT_MASK}", **per_class(leads="texts_{c}")),
+            project(bigrams, word=_WORD_SQL, follows="1", **as_word),
+            project(bigrams, word=_CONTEXT_SQL, **_per_class(leads="texts_{c}")),
         ]
     )
     totals = {name: f"sum(coalesce({name}, 0))" for name in roles.columns if name != "word"}
     return staged(aggregate(roles, ["word"], **totals), "word-counts"), bigrams.select("bigram", "texts_0", "texts_1")
 
 
-def _telling_counts(examples: DataFrame, smoothing: Smoothing, stems: Stems) -> tuple[pa.Table, pa.Table, np.ndarray]:
-    """The counts that enter the models, and the number of different bigrams in each class and in both."""
-    words, bigrams = _count(examples, stems)
-    totals = measure(words, **{name: f"coalesce(sum({name}), 0)" for name in words.columns if name != "word"})
-    words = _with_evidence(words, totals.texts_0, totals.texts_1, smoothing)
-    bigrams = _with_evidence(bigrams, totals.leads_0, totals.leads_1, smoothing).where("is_telling")
-    by_use = F.expr("texts_0 + texts_1 + leads_0 + leads_1").desc()
-    return (
-        words.orderBy(F.desc("is_telling"), by_use, "word").limit(smoothing.max_entries).toArrow(),
-        bigrams.orderBy(F.desc("evidence"), "bigram").limit(smoothing.max_entries).toArrow(),
-        np.array([totals.follows_0, totals.follows_1, totals.follows]),
+def _estimate(examples: DataFrame, smoothing: Smoothing, stems: Stems | DataFrame) -> StoredModels:
+    """Estimate both models, with every telling word, every telling bigram and both words of each such bigram.
+
+    The chance of any other word is its shared chance times what a class leaves to the backoff, and the shared chance
+    cancels when the classes are compared. A large vocabulary therefore pools those words with the unseen ones, which
+    moves both log-likelihoods of a text by the same amount and leaves their difference as it is.
+    """
+
+    def discounted(count: str) -> str:
+        return f"greatest({count} - {smoothing.discount}D, 0)"
+
+    word_counts, bigram_counts = _count(examples, stems)
+    totals = _sums(word_counts.drop("word"))
+    bigrams = _with_evidence(bigram_counts, totals.leads_0, totals.leads_1, smoothing).where("is_telling")
+    bigrams = staged(project(bigrams, "bigram", **_per_class(kept=discounted("texts_{c}"))), "model-bigrams")
+
+    roles = union_all([derive(bigrams, word=_CONTEXT_SQL), project(bigrams, word=_WORD_SQL)])
+    in_bigrams = staged(aggregate(roles, ["word"], **_per_class(kept="sum(coalesce(kept_{c}, 0))")), "bigram-words")
+    words = _with_evidence(word_counts, totals.texts_0, totals.texts_1, smoothing)
+    words = words.join(broadcast_if_small(in_bigrams), "word", "left")
+    if not is_small(word_counts):
+        words = words.where("is_telling OR kept_0 IS NOT NULL")
+    by_class = _per_class(
+        own=discounted("if(is_telling, follows_{c}, 0)"), backoff="1 - coalesce(kept_{c}, 0) / greatest(leads_{c}, 1)"
     )
+    words = project(words, "word", "leads_0", "leads_1", shared=discounted("follows"), **by_class)
+    words = staged(words, "model-words")
+
+    levels = ["own_0", "own_1", "shared"]
+    n_types = np.maximum([totals.follows_0, totals.follows_1, totals.follows], 1)
+    left_over = 1 - np.array(_sums(words.select(levels))) / n_types
+    chances = {f"chance_{c}": f"own_{c} / {n_types[c]} + {left_over[c]}D * (shared / {n_types[2]})" for c in _CLASSES}
+    return StoredModels(stems, derive(words, **chances).drop(*levels), bigrams, left_over[:2] * left_over[2])
 
 
 def _with_evidence(counts: DataFrame, total_0: int, total_1: int, smoothing: Smoothing) -> DataFrame:
@@ -180,5 +268,13 @@ def _with_evidence(counts: DataFrame, total_0: int, total_1: int, smoothing: Smo
     return derive(counts, is_telling=f"{is_lopsided} AND evidence >= {needed}D")
 
 
+def _sums(counts: DataFrame) -> Row:
+    return measure(counts, **{name: f"coalesce(sum({name}), 0)" for name in counts.columns})
+
+
+def _per_class(**expressions: str) -> dict[str, str]:
+    return {f"{name}_{c}": sql.format(c=c) for name, sql in expressions.items() for c in _CLASSES}
+
+
 def _by_class(counts: pa.Table, name: str) -> np.ndarray:
     return np.column_stack([counts[f"{name}_{c}"].to_numpy() for c in _CLASSES])

@@ -5,14 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskprep.frames import aggregate, project
-from riskprep.llm.batches import annotate
 from riskprep.llm.corpus import labelled_texts, staged
-from riskprep.llm.kneser_ney import ClassModels, Smoothing, telling_stems
+from riskprep.llm.kneser_ney import ClassModels, Smoothing, StoredModels, telling_stems
 from riskprep.llm.ordinal import OrdinalModel, SparseRows
 from riskprep.llm.ragged import Ragged
 
@@ -25,7 +23,7 @@ _CALIBRATION_PENALTY = 0.1
 class ToxicityModel:
     """The two language models, and the logistic curve that turns their difference into a chance."""
 
-    languages: ClassModels
+    languages: ClassModels | StoredModels
     calibration: OrdinalModel
 
 
@@ -45,7 +43,7 @@ def fit_toxicity_model(
     examples = staged(aggregate(labelled, ["text"], label="max(label)"), "toxicity-examples")
     languages = ClassModels.fit(examples, smoothing, telling_stems(examples, smoothing))
 
-    scored = annotate(examples, "text", languages.mean_log_likelihoods, "ordinary double, toxic double")
+    scored = languages.compare(examples, "text", list, "ordinary double, toxic double")
     differences = project(scored, "label", difference="toxic - ordinary", draw="xxhash64(text)").dropna()
     sample = differences.orderBy("draw").limit(calibration_examples).toArrow().sort_by("difference")
     rows = _calibration_rows(sample["difference"].to_numpy())
@@ -53,20 +51,22 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add ``log_likelihood_ratio`` per word and the ``score`` from 0 to 1 that follows from it, without a shuffle.
+    """Add ``log_likelihood_ratio`` per word and the ``score`` from 0 to 1 that follows from it.
 
     Texts count whole, and equal texts get equal scores. A text without words, such as a null or empty one, has ratio
     and score 0. A model that saw no toxic example scores everything 0. Every row stays, repeated ones too, and so does
-    every column but those of the two new names. An empty table gives an empty result.
+    every column but those of the two new names. An empty table gives an empty result. Nothing is shuffled unless the
+    model is too large to send to the executors; it is then joined to the texts, with the same scores.
     """
+    calibration = model.calibration
 
-    def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ordinary, toxic = model.languages.mean_log_likelihoods(texts)
+    def score(mean_log_likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ordinary, toxic = mean_log_likelihoods
         difference = np.nan_to_num(toxic - ordinary)
-        chance = model.calibration.grade_chances(_calibration_rows(difference)) @ model.calibration.grades
+        chance = calibration.grade_chances(_calibration_rows(difference)) @ calibration.grades
         return difference, np.where(np.isnan(toxic), 0, chance)
 
-    return annotate(docs, text_column, score, "log_likelihood_ratio double, score double")
+    return model.languages.compare(docs, text_column, score, "log_likelihood_ratio double, score double")
 
 
 def _calibration_rows(differences: np.ndarray) -> SparseRows:

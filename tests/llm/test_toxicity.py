@@ -3,7 +3,7 @@
 import math
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
@@ -13,12 +13,13 @@ import pytest
 from riskprep.frames import small_table
 from riskprep.llm import queries
 from riskprep.llm.corpus import read_table
-from riskprep.llm.kneser_ney import ClassModels, Smoothing, telling_stems
-from riskprep.llm.stems import USUAL_STEM
+from riskprep.llm.kneser_ney import ClassModels, Smoothing, distinct_bigrams, telling_stems
+from riskprep.llm.stems import USUAL_STEM, Stems
 from riskprep.llm.toxicity import fit_toxicity_model, score_toxicity
 from riskprep.llm.words import split_words
+from riskprep.runtime import BROADCAST_BYTES
 from tests.llm.corpora import SYLLABLES, assert_rows_are_only_extended, by_id, documents, odd_table, prose, words_of
-from tests.support import table_rows
+from tests.support import settings, table_rows
 
 
 def labels(spark, rows):
@@ -85,6 +86,70 @@ def test_all_labelled_texts_are_counted_however_small_the_calibration_sample(spa
     assert len(model.languages.words) == 300 + n_start_marks
 
 
+def test_no_telling_stem_word_or_bigram_is_lost_from_a_large_vocabulary(spark):
+    # Each made-up word has three Chinese characters, and so exactly one possible stem.
+    words = ["".join(letters) for letters in product(map(chr, range(0x4E00, 0x4E00 + 60)), repeat=3)]
+    texts = [" ".join(words[start::100]) for start in range(100)]
+    examples = small_table(spark, [(text, n % 2) for n, text in enumerate(texts)], "text string, label int")
+    plain = Smoothing(min_ratio=1, evidence_factor=0)
+    models = ClassModels.fit(examples, plain, telling_stems(examples, plain))
+
+    bigrams = distinct_bigrams(pa.array(texts), models.stems).values
+    assert np.array_equal(np.sort(models.bigrams), np.unique(bigrams))
+    assert len(models.words) == pytest.approx(len(words), rel=0.005), "only a few words may share a hash"
+    stems = models.stems.split(pa.array([" ".join(f"{word}ish" for word in words)])).values[::2]
+    assert np.array_equal(stems, split_words(pa.array([" ".join(words)])).hashes.values)
+
+
+@pytest.mark.parametrize(
+    ("max_bytes", "fetches_stems", "fetches_models"), [(20_000, True, True), (3_000, True, False), (0, False, False)]
+)
+def test_scores_are_the_same_however_little_may_be_sent_to_the_executors(
+    spark, max_bytes, fetches_stems, fetches_models
+):
+    # The made-up insults are "blue fish" and words that start with "grüxon".
+    random, insertions = Random(0), ["grüxon{}", "blue fish", *["fish grüxo{} blue"] * 6]
+    texts = [f"{prose(random, 30)} {insertions[n % 8].format(n)} {prose(random, 30)}" for n in range(800)]
+    docs, marks = documents(spark, enumerate(texts)), labels(spark, [(n, int(n % 8 < 2)) for n in range(600)])
+
+    def scores(model):
+        return np.array(sorted(score_toxicity(docs, model).drop("text").collect()))
+
+    expected = scores(fit_toxicity_model(docs, marks))
+    with settings(spark, {BROADCAST_BYTES.setting: max_bytes}):
+        model = fit_toxicity_model(docs, marks)
+        assert isinstance(model.languages.stems, Stems) == fetches_stems
+        assert isinstance(model.languages, ClassModels) == fetches_models
+        assert scores(model) == pytest.approx(expected, abs=1e-9)
+
+
+def test_joined_models_are_plain_kneser_ney(spark, scattered):
+    random = Random(0)
+    examples = [(prose(random, 40, SYLLABLES[6 + number % 2 :][:3]), number % 2) for number in range(30)]
+    docs = documents(spark, [(number, prose(random, 25, SYLLABLES[6:11])) for number in range(50)])
+    plain = Smoothing(min_ratio=1, evidence_factor=0)
+    models = ClassModels.fit(small_table(spark, examples, "text string, label int"), plain)
+    found = by_id(models.compare(docs, "text", list, "ordinary double, toxic double"))
+    assert len(found) == 50
+    for _, text, *likelihoods in found.values():
+        assert likelihoods == pytest.approx([plain_kneser_ney(examples, label, text) for label in (0, 1)])
+
+
+def test_joined_models_keep_odd_rows_and_score_texts_that_find_no_entry(spark):
+    marks, plain = labels(spark, [(1, 1), (5, 0), (6, 1)]), Smoothing(min_ratio=1, evidence_factor=0)
+
+    def scores(model):
+        rows = assert_rows_are_only_extended(score_toxicity(odd_table(spark), model), ["log_likelihood_ratio", "score"])
+        return {row.text: row.log_likelihood_ratio for row in rows}
+
+    expected = scores(fit_toxicity_model(odd_table(spark), marks, smoothing=plain))
+    with settings(spark, {BROADCAST_BYTES.setting: 0}):
+        model = fit_toxicity_model(odd_table(spark), marks, smoothing=plain)
+    assert scores(model) == pytest.approx(expected)
+    assert score_toxicity(documents(spark, [(1, None)]), model).collect() == [(1, None, 0, 0)]
+    assert score_toxicity(documents(spark, []), model).collect() == []
+
+
 def test_the_query_finds_held_out_toxic_documents(spark, large_data):
     found, outcomes = by_id(queries.toxicity_scores(spark, large_data)), Counter()
     assert found.keys() == {row["doc_id"] for row in table_rows(large_data, "documents")}
