@@ -45,13 +45,17 @@ _LAYOUT_PREFIXES = ("has-", "with-", "no-")
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is the text of links, its element, and whether an article or main encloses it."""
+    """A block's text, how much of it is the text of links, its element, and whether an article or main encloses it.
+
+    The outermost article around it is known by its position in the page, which is 0 if there is none.
+    """
 
     text: str = ""
     link_length: int = 0
     element: str = ""
     in_article: bool = False
     in_main: bool = False
+    article_position: int = 0
 
     @property
     def is_prose(self) -> bool:
@@ -72,6 +76,7 @@ class _Open(NamedTuple):
     in_link: bool = False
     in_article: bool = False
     in_main: bool = False
+    article_position: int = 0
 
 
 def page_lines(page: str) -> list[Line]:
@@ -158,7 +163,8 @@ class _Reader:
     def _end_block(self, boundary: str | None = None) -> None:
         around = self._stack[-1]
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.lines.append(Line(text, self._link_length, around.block, around.in_article, around.in_main))
+            enclosure = around.block, around.in_article, around.in_main, around.article_position
+            self.lines.append(Line(text, self._link_length, *enclosure))
         if boundary == "article" or (boundary in _CONTAINERS and not around.in_article):
             self.lines.append(Line())
         self._pieces, self._link_length, self._follows_break = [], 0, False
@@ -177,6 +183,7 @@ def _inside(parent: _Open, name: str, attributes: str, position: int, is_wrapper
         in_link=parent.in_link or (name == "a" and "href" in values),
         in_article=parent.in_article or name == "article",
         in_main=parent.in_main or name == "main" or values.get("role") == "main",
+        article_position=parent.article_position or (position if name == "article" else 0),
     )
 
 

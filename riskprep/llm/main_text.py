@@ -22,7 +22,8 @@ class LineBlocks:
 
     A hump is a stretch of lines between two dives. It has a surge if one of its windows of ``window_lines`` holds
     ``surge_length`` characters, or as many as any window of the page, and if it holds at least ``min_share`` of what
-    the largest such hump does. A line that is mostly link text, by ``max_link_share``, is taken for a menu.
+    the largest such hump does. Once the page is narrowed to its article or main elements, one hump of that share
+    vouches for all others in its element. A line that is mostly link text, by ``max_link_share``, is taken for a menu.
     """
 
     window_lines: int = 2
@@ -32,31 +33,35 @@ class LineBlocks:
 
     def main_text(self, page: str) -> str:
         """The blocks from the first surge to the last dive, with a headline just before, joined by blank lines."""
-        lines = self._content_lines(page_lines(page))
+        lines, elements = self._content_lines(page_lines(page))
         lengths = np.array([len(line.text) for line in lines], np.int64)
         if not lengths.any():
             return ""
-        start, end = self._surge_to_dive(lengths)
+        start, end = self._surge_to_dive(lengths, elements)
         headline = [lines[place] for place in np.flatnonzero(lengths[:start])[-1:] if lines[place].element == "h1"]
         return "\n\n".join(line.text for line in headline + lines[start:end] if line.text)
 
-    def _surge_to_dive(self, lengths: np.ndarray) -> tuple[int, int]:
+    def _surge_to_dive(self, lengths: np.ndarray, elements: np.ndarray) -> tuple[int, int]:
         windows = np.convolve(lengths, np.ones(self.window_lines, np.int64))
         edges = np.flatnonzero(np.diff(windows > 0, prepend=False, append=False))
         feet, dives = edges[::2], edges[1::2]
         surges = np.maximum.reduceat(windows, feet) >= min(self.surge_length, windows.max())
         masses = np.add.reduceat(windows, feet) * surges
-        humps = np.flatnonzero(surges & (masses >= self.min_share * masses.max()))
+        is_large = surges & (masses >= self.min_share * masses.max())
+        humps = np.flatnonzero(surges & np.isin(elements[feet], elements[feet[is_large]]))
         return feet[humps[0]], dives[humps[-1]]
 
-    def _content_lines(self, lines: list[Line]) -> list[Line]:
-        """Blank out menus, and all outside an article or main element that has the headline or much of the text."""
+    def _content_lines(self, lines: list[Line]) -> tuple[list[Line], np.ndarray]:
+        """Blank out menus, and all outside an article or main element that has the headline or much of the text.
+
+        Each line comes with a number, which it shares only with the other lines of such an element.
+        """
         lines = [Line() if self._is_menu(line) else line for line in lines]
-        for marks in ([line.in_article for line in lines], [line.in_main for line in lines]):
+        for marks in ([line.article_position for line in lines], [line.in_main for line in lines]):
             marked = [line if is_marked else Line() for line, is_marked in zip(lines, marks, strict=True)]
             if _length(marked) > self.min_share * _length(lines) or any(line.element == "h1" for line in marked):
-                return marked
-        return lines
+                return marked, np.array(marks)
+        return lines, np.arange(len(lines))
 
     def _is_menu(self, line: Line) -> bool:
         may_be_a_link = line.element == "h1" or (line.in_article and line.is_prose)

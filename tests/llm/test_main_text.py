@@ -37,6 +37,24 @@ def test_text_between_two_surges_stays():
     assert main_text("".join(f"<div>{block}</div>" for block in blocks)) == "\n\n".join(blocks[1:4])
 
 
+@pytest.mark.parametrize(
+    ("wrapper", "gap"),
+    [("article", MENU), ("article", "<article></article>"), ("main", MENU), ("main", "</div><div>")],
+    ids=lambda value: value[:12],
+)
+def test_short_parts_of_an_article_stay_however_long_the_rest_is(wrapper, gap):
+    blocks = [FIRST, prose(Random(3), 2000), SECOND]
+    body = gap.join(f"<p>{block}</p>" for block in blocks)
+    page = f"<div>{NOISE}</div><{wrapper}><div><h1>Title</h1>{body}</div></{wrapper}><div>{NOISE}</div>"
+    assert main_text(page).split("\n\n") == ["Title", *blocks]
+
+
+def test_teasers_in_articles_of_their_own_go():
+    teaser, long_part = f"<article><p>{NOISE}</p></article>", prose(Random(3), 2000)
+    page = f"{teaser}<article><p>{long_part}</p>{MENU}<p>{SECOND}</p></article>{teaser}"
+    assert main_text(page).split("\n\n") == [long_part, SECOND]
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
