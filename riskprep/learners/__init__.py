@@ -1,6 +1,6 @@
 """Binary classifiers, trained on the cluster.
 
-Spark ML fits the forests, boosted trees and support vector classifiers. The other learners make passes
-that reduce the rows to sums of bounded size. Either way the result is a small plain object that can be
-saved as JSON and scores rows without a shuffle.
+Spark ML fits boosted trees, support vector classifiers and the forests of small tables. The other learners
+make passes that reduce the rows to sums of bounded size. Either way the result is a small plain object that
+can be saved as JSON and scores rows without a shuffle.
 """

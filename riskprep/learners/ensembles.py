@@ -1,4 +1,4 @@
-"""Random forests and gradient-boosted trees, fitted by Spark ML."""
+"""Random forests and gradient-boosted trees. Spark ML fits them, except for forests on many rows."""
 
 from __future__ import annotations
 
@@ -12,13 +12,21 @@ from pyspark.sql import SparkSession
 
 from riskprep.frames import project
 from riskprep.learners.base import SEED, Examples
+from riskprep.learners.binned_forest import BinnedForest
+from riskprep.learners.bins import BinnedExamples
 from riskprep.learners.trees import BoostedTrees, Forest
 from riskprep.runtime import new_shared_path
 
+# Spark ML caches a weight and a node for every row and tree, which only suits tables up to about this size.
+_MAX_SPARK_ML_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Bootstrapped trees that try the square root of the number of inputs at each node."""
+    """Bootstrapped trees that try the square root of the number of inputs at each node.
+
+    Many rows are fitted by :class:`BinnedForest`, which has Spark ML's rules but its own random draws and bin ends.
+    """
 
     n_trees: int = 200
     max_depth: int = 10
@@ -27,6 +35,8 @@ class RandomForest:
     seed: int = SEED
 
     def fit(self, examples: Examples) -> Forest:
+        if examples.n_rows > _MAX_SPARK_ML_ROWS:
+            return BinnedForest(**vars(self)).fit(BinnedExamples.of(examples))
         fitted = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
