@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -65,6 +66,19 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

@@ -10,7 +10,7 @@ from riskprep.functions.numbers import truncate_to_int
 from riskprep.operators.deliveries import FILE
 from riskprep.operators.documents import with_numbers
 from riskprep.operators.joins import lookup
-from riskprep.runtime import materialize
+from riskprep.runtime import default_settings, materialize
 from riskprep.schema import DECLARED_NAMES, KEY, LABEL
 from riskprep.sources.tables import require_columns
 
@@ -31,17 +31,19 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
     A large file is read in many splits at once. Lines are numbered within their split, and the splits' line counts
     give each its start, so no task ever holds a whole file. Lines may end in LF or CRLF.
+    Small files share tasks, so that the number of partitions follows the bytes more than the files.
     """
-    numbered = materialize(
-        project(
-            spark.read.text(f"{folder}/*/*", lineSep="\n"),
-            delivery_id=_path_part(-2),
-            file_name=_path_part(-1),
-            split_start="_metadata.file_block_start",
-            place="monotonically_increasing_id()",
-            line_text=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
+    with default_settings(spark, _small_file_settings(spark)):
+        numbered = materialize(
+            project(
+                spark.read.text(f"{folder}/*/*", lineSep="\n"),
+                delivery_id=_path_part(-2),
+                file_name=_path_part(-1),
+                split_start="_metadata.file_block_start",
+                place="monotonically_increasing_id()",
+                line_text=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
+            )
         )
-    )
     split = [*FILE, "split_start"]
     sizes = aggregate(numbered, split, last_place="max(place)", n_lines="count(*)")
     last_line_no = f"sum(n_lines) OVER (PARTITION BY {', '.join(FILE)} ORDER BY split_start)"
@@ -63,6 +65,14 @@ def read_collection_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _small_file_settings(spark: SparkSession) -> dict[str, int]:
+    """Left alone, Spark lists each file in a task of its own, and reads at most 32 in a task however small they are."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 128 << 10,
+    }
+
+
 def _path_part(place: int) -> str:
     """One name of the path of a row's file. Paths are escaped like URLs, except that a plus is a plus."""
     return f"url_decode(replace(split_part(_metadata.file_path, '/', {place}), '+', '%2B'))"

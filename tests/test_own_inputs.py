@@ -47,6 +47,21 @@ def test_a_file_that_spans_many_splits_keeps_its_line_numbers(spark, tmp_path):
     assert sorted(read.collect()) == expected
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    for number in range(600):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "train.csv").write_text(f"id\n{number}\n")
+    before = spark.conf.getAll
+    read = read_deliveries(spark, str(tmp_path))
+
+    assert read.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    expected = [(str(n), "train.csv", *line) for n in range(600) for line in enumerate(["id", str(n)], 1)]
+    assert sorted(read.collect()) == sorted(expected)
+    assert spark.conf.getAll == before
+    with settings(spark, {"spark.sql.files.openCostInBytes": 8 << 20}):
+        assert read_deliveries(spark, str(tmp_path)).rdd.getNumPartitions() > 30
+
+
 @pytest.mark.parametrize(("min_accuracy", "accepted"), [("0.6", True), ("1.01", False)])
 def test_the_command_line_trains_from_csv_files(awkward_data, data_dir, workspace, min_accuracy, accepted):
     write_deliveries(awkward_data, data_dir)
