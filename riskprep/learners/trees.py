@@ -64,12 +64,13 @@ class Trees(Classifier):
 
         def walk(inputs: pa.Array) -> pa.Array:
             matrix = to_matrix(inputs)
-            cells, row_start = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+            # Column after column, so that the few inputs that most nodes read stay in the processor's cache.
+            cells, row_no, column_start = matrix.T.ravel(), np.arange(len(matrix)), input_no * len(matrix)
             total = np.zeros(len(matrix))
             for root in roots:
                 node = root
                 for _ in range(depth):
-                    goes_right = cells.take(row_start + input_no.take(node)) > threshold.take(node)
+                    goes_right = cells.take(row_no + column_start.take(node)) > threshold.take(node)
                     node = children.take(2 * node + goes_right)
                 total += value.take(node)
             return pa.array(total)

@@ -1,8 +1,11 @@
 """Training jobs: held-out quality, saved models, the accuracy gate and resumed runs."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from riskprep.errors import ModelRejected, ValidationError
 from riskprep.learners.ensembles import RandomForest
@@ -157,6 +160,23 @@ def test_the_forest_does_well_and_scores_the_same_after_reloading(spark, medium_
     assert_same_rows(model.score_prepared(features, *scores.columns[:3]).toArrow(), scores.toArrow())
 
 
+def test_a_large_table_is_trained_on_and_scored_whole_without_spark_mls_forest(spark, data_dir, workspace):
+    numbers = np.random.default_rng(0).integers(0, 100, (140_000, len(NUMERICS))).tolist()
+    records = [
+        {"record_id": str(n), "heart_flag": int(row[0] + row[1] > 99), "race": str(n % 3), **dict(zip(NUMERICS, row))}
+        for n, row in enumerate(numbers)
+    ]
+    add_rows(data_dir, "curated_records", records)
+    with patch.object(RandomForestClassifier, "fit", side_effect=AssertionError("too many rows for Spark ML")):
+        scores = training.train_forest(spark, data_dir, workspace.root, SMALL_FOREST)
+
+    assert scores.select("record_id").distinct().count() == len(records)
+    assert workspace.read_json("metrics")["test"]["auc"] >= 0.95
+    model, features = RiskModel.from_dict(workspace.read_json("model")), preparation.load_features(workspace)[1]
+    rescored = model.score_prepared(features, *scores.columns[:3])
+    assert scores.exceptAll(rescored).isEmpty()
+
+
 def test_unscaled_numerics_reach_the_forest_and_new_records_are_trained_on(spark, small_data, data_dir, workspace):
     records = table_rows(small_data, "curated_records")
     add_rows(data_dir, "curated_records", records[::2])
