@@ -95,7 +95,7 @@ def table_rows(data_dir: str | Path, table: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with a view for each table in the folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in (*SCHEMAS, "documents"):
             if (path := Path(data_dir) / f"{table}.parquet").exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return pa.table(connection.sql(sql))
