source_integrity_report: shuffle rows by patient, stay and time

Symptom: The report shuffled 233 MB to read 0.06 GB of tables.
Evidence: 217 MB came from grouping by every column to find repeats. That scatters rows that were charted together, so they compress badly, and it sends every distinct row on to the join with admissions.
Fix: Shuffle by patient, stay and time, count the distinct rows there exactly, and join only those counts. A narrow first scan finds keys too large for one task, which are still grouped by every column. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 477 -> 500 s, shuffle 2.85 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.87 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 599 -> 641 MB; at 6 GB of input CPU 2117 -> 1328 s, shuffle 22.10 -> 10.61 GB, spill 5.07 -> 0.00 GB, read 3.90 -> 5.20 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 1311 -> 877 MB; with hot keys, at 1 GB of input CPU 518 -> 427 s, shuffle 2.92 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.91 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 633 -> 582 MB.

@@ -8,27 +8,29 @@ from pyspark.sql import DataFrame
 
 from riskprep.frames import aggregate, derive, project, small_table, union_all
 from riskprep.functions.literals import text
+from riskprep.operators.crowding import crowded
 from riskprep.operators.joins import lookup
 
 _COUNTS = ("n_rows", "n_repeated", "n_unknown_patient", "n_no_admission", "n_wrong_patient", "n_outside_stay")
+_LINK = ("subject_id", "hadm_id", "moment")
 
 
 def integrity_counts(tables: Mapping[str, DataFrame], patients: DataFrame, admissions: DataFrame) -> DataFrame:
     """Per table, count repeated rows and rows whose patient, admission or time does not fit.
 
-    Each table is scanned once. Copies collapse before the first shuffle, a stay that holds a large
-    share of the rows is spread by :func:`lookup`, and patients are joined to per-patient sums only.
+    Whole rows are shuffled once. Only counts per patient, stay and time meet the stays, a stay that holds a large
+    share of them is spread by :func:`lookup`, and patients are joined to per-patient sums only.
     """
     links = union_all(_distinct_links(name, rows) for name, rows in tables.items())
     stays = project(admissions, "hadm_id", "admittime", "dischtime", stay_subject_id="subject_id")
     per_patient = aggregate(
         lookup(links, stays, ["hadm_id"], "left"),
         ["table_name", "subject_id"],
-        n_rows="sum(n_copies)",
-        n_repeated="sum(n_copies - 1)",
-        n_no_admission="sum(IF(stay_subject_id IS NULL, n_copies, 0))",
-        n_wrong_patient="sum(IF(stay_subject_id != subject_id, n_copies, 0))",
-        n_outside_stay="sum(IF(moment < admittime OR moment > dischtime, n_copies, 0))",
+        n_rows="sum(n_rows)",
+        n_repeated="sum(n_rows - n_distinct)",
+        n_no_admission="sum(IF(stay_subject_id IS NULL, n_rows, 0))",
+        n_wrong_patient="sum(IF(stay_subject_id != subject_id, n_rows, 0))",
+        n_outside_stay="sum(IF(moment < admittime OR moment > dischtime, n_rows, 0))",
     )
     known = per_patient.join(project(patients, "subject_id", is_known="true"), "subject_id", "left")
     counted = project(known, "*", n_unknown_patient="IF(is_known, 0, n_rows)")
@@ -38,18 +40,35 @@ def integrity_counts(tables: Mapping[str, DataFrame], patients: DataFrame, admis
 
 
 def _distinct_links(name: str, rows: DataFrame) -> DataFrame:
-    """What each distinct row points to, and when. An admission must itself begin within its stay.
+    """What rows point to, and when, each once with its counts. An admission must itself begin within its stay.
 
     Long notes are compared by their SHA-256 digest, so they are not shuffled.
     """
     notes = [column for column, kind in rows.dtypes if kind == "string"]
     rows = derive(rows, **{note: f"IF(octet_length({note}) < 64, {note}, sha2({note}, 256))" for note in notes})
     times = [column for column in ("charttime", "admittime") if column in rows.columns]
-    return project(
-        aggregate(rows, rows.columns, n_copies="count(*)"),
-        "subject_id",
-        "hadm_id",
-        "n_copies",
-        table_name=text(name),
-        moment=times[0] if times else "CAST(NULL AS TIMESTAMP_NTZ)",
+    linked = project(rows, "*", moment=times[0] if times else "CAST(NULL AS TIMESTAMP_NTZ)").drop(*times[:1])
+    return project(_count_per_link(linked), "*", table_name=text(name))
+
+
+def _count_per_link(rows: DataFrame) -> DataFrame:
+    """``n_rows`` and ``n_distinct`` for each patient, stay and moment.
+
+    Copies share their link, so rows are shuffled by it alone. Those charted together then stay side by side, where
+    what they have in common compresses; for that, their other times come right after the link. A crowded link, as
+    from a stuck monitor, is grouped by all columns instead, which collapses copies early and spreads the rest.
+    """
+    kinds = {column: kind for column, kind in rows.dtypes if column not in _LINK}
+    details = sorted(kinds, key=lambda column: kinds[column] != "timestamp_ntz")
+    is_crowded = crowded(rows, _LINK)
+
+    link = f"OVER (PARTITION BY {', '.join(_LINK)} ORDER BY {', '.join(details or _LINK)})"
+    so_far = {"n_rows": f"row_number() {link}", "n_distinct": f"dense_rank() {link}"}
+    numbered = project(rows.where(f"NOT {is_crowded}"), *_LINK, **so_far, is_last=f"lead(false, 1, true) {link}")
+    collapsed = aggregate(rows.where(is_crowded), rows.columns, n_copies="count(*)")
+    return union_all(
+        [
+            project(numbered.where("is_last"), *_LINK, *so_far),
+            aggregate(collapsed, _LINK, n_rows="sum(n_copies)", n_distinct="count(*)"),
+        ]
     )

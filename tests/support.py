@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from contextlib import contextmanager, redirect_stdout
 from itertools import count
@@ -140,3 +141,9 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffle_keys(rows: DataFrame) -> list[tuple[str, ...]]:
+    """The columns by which each keyed shuffle of the plan deals its rows."""
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan_of(rows))
+    return [tuple(re.findall(r"(\w+)#\d+", keys)) for keys in shuffles]

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from riskprep.frames import small_table
+from riskprep.operators.crowding import crowded
 from riskprep.operators.joins import lookup
 from riskprep.operators.running import running_maxima, running_totals
 from riskprep.operators.sampling import sample, with_balance, with_split
@@ -72,3 +73,12 @@ def test_lookup_equals_a_plain_join_with_hot_known_unknown_and_null_keys(spark,
     rows = spark.range(400).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN -1 WHEN 2 THEN id DIV 4 END AS k", "id")
     table = spark.range(0, 100, 2).selectExpr("id AS k", "-id AS payload")
     assert_same_rows(lookup(rows, table, ["k"], how).toArrow(), rows.join(table, "k", how).toArrow())
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_hot_key_is_crowded_and_takes_few_others_along(spark, hot_key):
+    rows = spark.range(10_000).selectExpr("id", f"IF(id % 5 = 0, {hot_key}, id) AS k")
+    is_crowded = crowded(rows, ["k"])
+    assert rows.where(f"id % 5 = 0 AND {is_crowded}").count() == 2000
+    assert rows.where(f"NOT {is_crowded}").count() > 7500
+    assert crowded(rows, ["id"]) == crowded(rows.limit(0), ["k"]) == "false"
