stream_early_warning: replay a patient's timeline in one shuffle

Symptom: The stream shuffled 179 MB to read 0.06 GB of tables, and broadcast 31 MB that grew with the stays.
Evidence: 116 MB went into the replay. Timelines that already held each time once were regrouped twice, every patient was cut into days and joined up again, and stays and demographics were split off and joined back.
Fix: One window per patient carries the maxima, the latest stay and the demographics forward together. Only patients too large for one task are still sliced by day. turning_points now takes the stored timelines, and turning_point_features only the points.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 799 -> 559 s, shuffle 2.06 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 218 -> 202 MB; at 6 GB of input CPU 2322 -> 1624 s, shuffle 14.34 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 772 -> 504 MB; with hot keys, at 1 GB of input CPU 759 -> 584 s, shuffle 2.06 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 218 -> 202 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from riskprep.frames import aggregate, derive, measure, project
 from riskprep.functions.literals import number_array
+from riskprep.operators.crowding import crowded
 from riskprep.runtime import ROWS_PER_TASK, materialize
 
 # Slices reach their tasks by hash, which evens out only if each task gets several.
@@ -60,18 +61,22 @@ def running_totals(
 def running_maxima(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_before``, the largest value at any earlier time of the same key, else null.
 
-    The rows must hold each key and time once. Slices are calendar days, so even a key with a row for
-    every second puts only 86,400 rows into a window.
+    The rows are read several times, and must hold each key and time once. Rows that lack either are left out, but
+    one without a time still counts as its key's earliest. Only crowded keys are sliced; all others are shuffled once.
     """
+    rows = rows.where(f"{key} IS NOT NULL")
+    is_crowded = crowded(rows, [key])
+    whole = project(rows.where(f"NOT {is_crowded}"), "*", **_maxima_before(key, time, columns))
+    sliced = _maxima_by_day(rows.where(is_crowded), key, time, columns)
+    return whole.unionByName(sliced).where(f"{time} IS NOT NULL")
 
-    def maxima_before(partition: str, order: str, suffix: str) -> dict[str, str]:
-        window = f"PARTITION BY {partition} ORDER BY {order} {_EARLIER_ROWS}"
-        return {f"{column}_{suffix}": f"max({column}) OVER ({window})" for column in columns}
 
+def _maxima_by_day(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
+    """Slices are calendar days, so even a key with a row for every second puts only 86,400 rows into a window."""
     sliced = project(rows, "*", slice_day=f"CAST({time} AS DATE)")
     days = aggregate(sliced, [key, "slice_day"], **{column: f"max({column})" for column in columns})
-    carried = project(days, key, "slice_day", **maxima_before(key, "slice_day", "carried"))
-    within = project(sliced, "*", **maxima_before(f"{key}, slice_day", time, "within"))
+    carried = project(days, key, "slice_day", **_maxima_before(key, "slice_day", columns, suffix="carried"))
+    within = project(sliced, "*", **_maxima_before(f"{key}, slice_day", time, columns, suffix="within"))
     return project(
         within.join(carried, [key, "slice_day"]),
         *rows.columns,
@@ -79,6 +84,11 @@ def running_maxima(rows: DataFrame, key: str, time: str, columns: Sequence[str])
     )
 
 
+def _maxima_before(partition: str, order: str, columns: Sequence[str], suffix: str = "before") -> dict[str, str]:
+    window = f"PARTITION BY {partition} ORDER BY {order} {_EARLIER_ROWS}"
+    return {f"{column}_{suffix}": f"max({column}) OVER ({window})" for column in columns}
+
+
 def _with_slice_no(rows: DataFrame, column: str, n_slices: int) -> DataFrame:
     """Number ranges of a column that hold about equally many rows.
 

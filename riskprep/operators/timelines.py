@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskprep.frames import aggregate, derive, project, union_all
-from riskprep.operators.joins import lookup
 from riskprep.operators.readings import maxima
 from riskprep.operators.running import running_maxima
 from riskprep.runtime import materialize
@@ -62,34 +61,26 @@ def stay_turning_points(admissions: DataFrame, readings: DataFrame) -> DataFrame
     return project(turns, "hadm_id", "charttime", **so_far)
 
 
-def turning_points(entries: DataFrame) -> DataFrame:
-    """The reading times at which a patient's features change, with the maxima and ``admittime`` then.
+def turning_points(timelines: DataFrame) -> DataFrame:
+    """The reading times at which a patient's features change, with the maxima, ``stay`` and ``patient`` then.
 
-    Entries have a ``subject_id`` and a ``charttime``, with the measures read then and, if a stay began then, its
-    ``admittime``. Features change when a reading sets a new maximum or is the first since an admission, so
-    no other reading needs to be scored.
+    Timelines hold each ``subject_id`` and ``charttime`` once, with the measures read then and any ``stay`` that
+    began then. Of the row without a time, only the ``patient`` counts. Features change when a reading sets a new
+    maximum or is the first since an admission, so no other reading needs to be scored. Stay and patient are
+    carried forward together with the maxima, which spares joining them to the points.
     """
-    tracked = (*MEASURE_COLUMNS, "admittime")
-    moments = aggregate(entries, ["subject_id", "charttime"], **{name: f"max({name})" for name in tracked})
+    timed = {name: f"IF(charttime IS NULL, NULL, {name})" for name in (*MEASURE_COLUMNS, "stay")}
+    tracked = (*timed, "patient")
     has_reading = f"coalesce({', '.join(MEASURE_COLUMNS)}) IS NOT NULL"
-    moments = project(moments, "*", reading_time=f"IF({has_reading}, charttime, NULL)")
+    moments = derive(timelines, **timed, reading_time=f"IF({has_reading}, charttime, NULL)")
     history = running_maxima(moments, "subject_id", "charttime", (*tracked, "reading_time"))
     current = derive(history, **{name: f"greatest({name}, {name}_before)" for name in tracked})
     sets_maximum = " OR ".join(f"{name} IS DISTINCT FROM {name}_before" for name in MEASURE_COLUMNS)
-    turns = f"reading_time IS NOT NULL AND ({sets_maximum} OR admittime > reading_time_before)"
+    turns = f"reading_time IS NOT NULL AND ({sets_maximum} OR stay.admittime > reading_time_before)"
     return project(current.where(turns), "subject_id", "charttime", *tracked)
 
 
-def turning_point_features(points: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
+def turning_point_features(points: DataFrame) -> DataFrame:
     """All features at each of the :func:`turning_points` of known patients."""
-    stays = aggregate(admissions, ["subject_id", "admittime"], stay=_LATEST_STAY)
-    # A patient who has not been admitted yet is in a period of their own, with a null admittime.
-    period = "struct(subject_id, admittime)"
-    periods = (
-        project(points, "subject_id", "admittime")
-        .distinct()
-        .join(project(patients, "subject_id", *DEMOGRAPHICS), "subject_id")
-        .join(stays, ["subject_id", "admittime"], "left")
-    )
-    described = project(periods, *DEMOGRAPHICS, *_STAY_CATEGORIES, period=period)
-    return lookup(project(points, "*", period=period), described, ["period"]).drop("period")
+    known = points.where("patient IS NOT NULL")
+    return project(known, "subject_id", "charttime", *MEASURE_COLUMNS, "patient.*", *_STAY_CATEGORIES)

@@ -107,10 +107,7 @@ def stream_early_warning(
         timelines.merge(batch_no, arrived)
         touched = project(arrived, "subject_id").distinct()
         known = materialize(lookup(timelines.read(near=arrived), touched, ["subject_id"], "semi"))
-        admissions, patients = (project(known.dropna(subset=fact), "subject_id", f"{fact}.*") for fact in facts)
-        points = materialize(turning_points(project(known.dropna(subset="charttime"), "*", "stay.admittime")))
-
-        scored = model.score(turning_point_features(points, patients, admissions), *timelines.keys)
+        scored = model.score(turning_point_features(turning_points(known)), *timelines.keys)
         return aggregate(
             project(scored, "*", alert_time="IF(prediction = 1, charttime, NULL)"),
             ["subject_id"],

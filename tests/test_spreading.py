@@ -12,7 +12,7 @@ from riskprep.operators.crowding import crowded
 from riskprep.operators.joins import lookup
 from riskprep.operators.running import running_maxima, running_totals
 from riskprep.operators.sampling import sample, with_balance, with_split
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffle_keys
 
 pytestmark = pytest.mark.usefixtures("both_plans")
 
@@ -68,6 +68,20 @@ def test_running_maxima_carry_over_midnight(spark):
     assert_same_rows(running_maxima(rows, "k", "moment", ["x"]).toArrow(), expected.toArrow())
 
 
+@pytest.mark.parametrize(("key", "is_sliced"), [("id % 1000", False), ("IF(id % 5 = 0, 0, id % 1000)", True)])
+def test_running_maxima_slice_only_a_hot_key_and_leave_out_null_keys_and_times(spark, key, is_sliced):
+    rows = spark.range(5000).selectExpr(
+        f"nullif({key}, 7) AS k",
+        "IF(id < 3, NULL, TIMESTAMP_NTZ '2021-01-01' + make_dt_interval(0, int(id))) AS moment",
+        "nullif((id + 1) * 7919 % 101, 3) AS x",
+    )
+    earlier = "PARTITION BY k ORDER BY moment ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    expected = rows.selectExpr("*", f"max(x) OVER ({earlier}) AS x_before").dropna(subset=["k", "moment"])
+    found = running_maxima(rows, "k", "moment", ["x"])
+    assert ("k", "slice_day") in shuffle_keys(found) if is_sliced else shuffle_keys(found) == [("k",)]
+    assert_same_rows(found.toArrow(), expected.toArrow())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join_with_hot_known_unknown_and_null_keys(spark, how):
     rows = spark.range(400).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN -1 WHEN 2 THEN id DIV 4 END AS k", "id")
