@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskprep.frames import aggregate, project
+from riskprep.frames import aggregate, project, union_all
 
 # So many that an even slot stays well below the quarter of a task's share at which it counts as crowded.
 _SLOTS_PER_TASK = 16
@@ -18,9 +18,20 @@ def crowded(rows: DataFrame, keys: Sequence[str]) -> str:
     Rows are counted by hash slot, so what is shuffled and fetched grows with the number of shuffle partitions and
     not with the data. The condition is never null, and also holds for the other keys of a crowded slot.
     """
+    return _in_crowded_slot(project(rows, *keys), keys, n_rows="count(*)", n_pairs="0")
+
+
+def crowded_in_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> str:
+    """Like :func:`crowded` for both tables together, and also true for a key with more pairs than a task has rows."""
+    sides = union_all([project(left, *keys, is_left="true"), project(right, *keys, is_left="false")])
+    sizes = aggregate(sides, keys, n_left="count_if(is_left)", n_right="count_if(NOT is_left)")
+    return _in_crowded_slot(sizes, keys, n_rows="sum(n_left + n_right)", n_pairs="sum(double(n_left) * n_right)")
+
+
+def _in_crowded_slot(rows: DataFrame, keys: Sequence[str], n_rows: str, n_pairs: str) -> str:
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = f"pmod(xxhash64({', '.join(keys)}), {_SLOTS_PER_TASK * n_tasks})"
-    sizes = aggregate(project(rows, slot=slot), ["slot"], n_rows="count(*)").collect()
+    sizes = aggregate(project(rows, "*", slot=slot), ["slot"], n_rows=n_rows, n_pairs=n_pairs).collect()
     share = sum(size.n_rows for size in sizes) / n_tasks
-    full = sorted(size.slot for size in sizes if size.n_rows > share / 4)
+    full = sorted(size.slot for size in sizes if size.n_rows > share / 4 or size.n_pairs > share)
     return f"({slot} IN ({', '.join(map(str, full))}))" if full else "false"

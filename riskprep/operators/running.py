@@ -58,16 +58,21 @@ def running_totals(
     )
 
 
-def running_maxima(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
+def running_maxima(
+    rows: DataFrame, key: str, time: str, columns: Sequence[str], facts: DataFrame | None = None
+) -> DataFrame:
     """Add ``<column>_before``, the largest value at any earlier time of the same key, else null.
 
     The rows are read several times, and must hold each key and time once. Rows that lack either are left out, but
     one without a time still counts as its key's earliest. Only crowded keys are sliced; all others are shuffled once.
+    Any ``facts`` are joined by the key within that same shuffle.
     """
     rows = rows.where(f"{key} IS NOT NULL")
     is_crowded = crowded(rows, [key])
     whole = project(rows.where(f"NOT {is_crowded}"), "*", **_maxima_before(key, time, columns))
     sliced = _maxima_by_day(rows.where(is_crowded), key, time, columns)
+    if facts is not None:
+        whole, sliced = whole.join(facts, key), sliced.join(facts.where(is_crowded), key)
     return whole.unionByName(sliced).where(f"{time} IS NOT NULL")
 
 

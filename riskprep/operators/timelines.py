@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskprep.frames import aggregate, derive, project, union_all
+from riskprep.operators.crowding import crowded_in_join
 from riskprep.operators.readings import maxima
 from riskprep.operators.running import running_maxima
 from riskprep.runtime import materialize
@@ -15,6 +16,8 @@ STAY = f"struct(admittime, hadm_id, {', '.join(ADMISSION_CATEGORIES)})"
 
 _LATEST_STAY = f"max({STAY})"
 _STAY_CATEGORIES = tuple(f"stay.{column}" for column in ADMISSION_CATEGORIES)
+_SO_FAR = {name: f"greatest({name}, {name}_before)" for name in MEASURE_COLUMNS}
+_RISES = " OR ".join(f"{highest} IS DISTINCT FROM {name}_before" for name, highest in _SO_FAR.items())
 
 
 def daily_features(readings: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
@@ -36,29 +39,42 @@ def daily_features(readings: DataFrame, patients: DataFrame, admissions: DataFra
     return features.join(project(patients, "subject_id", *DEMOGRAPHICS), "subject_id")
 
 
-def stay_turning_points(admissions: DataFrame, readings: DataFrame) -> DataFrame:
+def stay_turning_points(admissions: DataFrame, readings: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """The times at which a stay's own maxima change, by ``hadm_id`` and ``charttime``, with those maxima.
 
-    A stay has its patient's readings from its start to its end, if it has one. Pairing every stay with every reading
-    would be too much for a patient with many of both. So stays meet the maxima of whole days first, and only a day
-    that can raise one of the stay's maxima is opened.
+    A stay has its patient's readings from its start to its end, if it has one. For most patients one join pairs
+    the two; crowded ones are paired by day. Any ``facts`` are joined by ``hadm_id``, as in :func:`running_maxima`.
     """
-    so_far = {name: f"greatest({name}, {name}_before)" for name in MEASURE_COLUMNS}
-    rises = " OR ".join(f"{highest} IS DISTINCT FROM {name}_before" for name, highest in so_far.items())
-    day, stays = ["subject_id", "chart_day"], project(admissions, "subject_id", "hadm_id", "admittime", "dischtime")
-    moments = materialize(project(maxima(readings, ["subject_id", "charttime"]), "*", chart_day="date(charttime)"))
-    days = materialize(aggregate(moments, day, **{name: f"max({name})" for name in so_far})).join(stays, "subject_id")
+    stays = project(admissions, "subject_id", "hadm_id", "admittime", "dischtime")
+    moments = materialize(maxima(readings, ["subject_id", "charttime"]))
+    # Entries that share an id rule out each other's days, so the two ways of pairing agree only if none do.
+    has_unique_ids = aggregate(stays, ["hadm_id"], n_entries="count(*)").where("n_entries > 1").isEmpty()
+    by_day = crowded_in_join(moments, stays, ["subject_id"]) if has_unique_ids else "true"
+    pairs = [
+        moments.where(f"NOT {by_day}").join(stays, "subject_id"),
+        _pair_by_day(moments.where(by_day), stays.where(by_day)),
+    ]
+    inside = union_all(pairs).where("charttime BETWEEN admittime AND coalesce(dischtime, charttime)")
+    inside = materialize(project(inside, "hadm_id", "charttime", *MEASURE_COLUMNS))
+    turns = running_maxima(inside, "hadm_id", "charttime", MEASURE_COLUMNS, facts).where(_RISES)
+    return derive(turns, **_SO_FAR).drop(*(f"{name}_before" for name in MEASURE_COLUMNS))
+
+
+def _pair_by_day(moments: DataFrame, stays: DataFrame) -> DataFrame:
+    """Each stay with its patient's moments of the days that can raise one of its maxima.
+
+    Pairing every stay with every moment would be too much for a patient with many of both. So stays meet the maxima
+    of whole days first, and only those days are opened.
+    """
+    day, moments = ["subject_id", "chart_day"], project(moments, "*", chart_day="date(charttime)")
+    days = materialize(aggregate(moments, day, **{name: f"max({name})" for name in _SO_FAR})).join(stays, "subject_id")
     during = days.where("chart_day BETWEEN date(admittime) AND coalesce(date(dischtime), chart_day)")
 
     # The first day's maxima may come from before the stay, so they rule no later day out.
     earlier = "OVER (PARTITION BY hadm_id ORDER BY chart_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    reached = {f"{name}_before": f"max(IF(chart_day > date(admittime), {name}, NULL)) {earlier}" for name in so_far}
-    opened = project(project(during, "*", **reached).where(rises), *stays.columns, "chart_day")
-
-    inside = moments.join(opened, day).where("charttime BETWEEN admittime AND coalesce(dischtime, charttime)")
-    inside = materialize(project(inside, "hadm_id", "charttime", *MEASURE_COLUMNS))
-    turns = running_maxima(inside, "hadm_id", "charttime", MEASURE_COLUMNS).where(rises)
-    return project(turns, "hadm_id", "charttime", **so_far)
+    reached = {f"{name}_before": f"max(IF(chart_day > date(admittime), {name}, NULL)) {earlier}" for name in _SO_FAR}
+    opened = project(project(during, "*", **reached).where(_RISES), *stays.columns, "chart_day")
+    return moments.join(opened, day)
 
 
 def turning_points(timelines: DataFrame) -> DataFrame:

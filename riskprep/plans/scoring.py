@@ -70,7 +70,7 @@ def backtest_early_warning(spark: SparkSession, data_dir: str, registry_dir: str
     _, model = live_model(tables, registry_dir)
     admissions = project(tables["admissions"], "hadm_id", "subject_id", "admittime", "dischtime", *ADMISSION_CATEGORIES)
     stays = lookup(admissions, project(tables["patients"], "subject_id", *DEMOGRAPHICS), ["subject_id"], "left")
-    points = stay_turning_points(admissions, readings(tables)).join(stays, "hadm_id")
+    points = stay_turning_points(admissions, readings(tables), facts=stays)
     timed = project(points, "*", hours="double(CAST(charttime - admittime AS DECIMAL(24, 6))) / 3600")
     warnings = (f"min(IF(round(risk_score, 9) > {number(percent / 100)}, hours, NULL))" for percent in ALERT_PERCENTS)
     warned = aggregate(model.score(timed, "hadm_id", "hours"), ["hadm_id"], hours=f"array({', '.join(warnings)})")

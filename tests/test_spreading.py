@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from riskprep.frames import small_table
-from riskprep.operators.crowding import crowded
+from riskprep.operators.crowding import crowded, crowded_in_join
 from riskprep.operators.joins import lookup
 from riskprep.operators.running import running_maxima, running_totals
 from riskprep.operators.sampling import sample, with_balance, with_split
@@ -96,3 +96,9 @@ def test_a_hot_key_is_crowded_and_takes_few_others_along(spark, hot_key):
     assert rows.where(f"id % 5 = 0 AND {is_crowded}").count() == 2000
     assert rows.where(f"NOT {is_crowded}").count() > 7500
     assert crowded(rows, ["id"]) == crowded(rows.limit(0), ["k"]) == "false"
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_crowded_in_a_join(spark):
+    rows = spark.range(10_000).selectExpr("IF(id < 100, 0, id) AS k")
+    assert crowded(rows, ["k"]) == crowded_in_join(rows, rows.distinct(), ["k"]) == "false"
+    assert rows.where(f"k = 0 AND {crowded_in_join(rows, rows, ['k'])}").count() == 100

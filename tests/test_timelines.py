@@ -6,9 +6,11 @@ from unittest.mock import patch
 import pytest
 
 from riskprep.learners.model import RiskModel
+from riskprep.plans.scoring import backtest_early_warning
+from riskprep.runtime import materialize
 from riskprep.streaming.bedside import stream_early_warning
 from tests.awkward_tables import START
-from tests.support import add_rows, shuffle_keys
+from tests.support import add_rows, settings, shuffle_keys
 
 # Every patient, stay and reading is made up for these tests. Among many quiet patients, no other one is crowded.
 QUIET = range(1000, 2000)
@@ -83,3 +85,47 @@ def test_warnings_with_missing_keys_and_times_and_repeated_ids(spark, data_dir,
         (2, at(2), pytest.approx(0.53)),
         (3, at(60), pytest.approx(0.55)),
     ]
+
+
+def test_ordinary_stays_are_replayed_with_one_shuffle_by_patient_and_one_by_stay(spark, data_dir):
+    earlier = []
+
+    def note_and_store(rows):
+        earlier.extend(shuffle_keys(rows))
+        return materialize(rows)
+
+    add_hospital(data_dir, QUIET)
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        patch("riskprep.operators.timelines.materialize", note_and_store),
+    ):
+        assert shuffles_before_scoring(backtest_early_warning, spark, data_dir) == [("hadm_id",)] * 2
+    assert earlier == [("subject_id", "charttime"), ("subject_id",), ("subject_id",)]
+
+
+def control_outcomes(spark, data_dir, quiet):
+    """Stays, scored stays, warned stays and median hours by threshold, without the quiet patients."""
+    controls = backtest_early_warning(spark, data_dir).where("heart_flag = 0").collect()
+    return {row[0]: (row.n_stays - len(quiet), row.n_scored - len(quiet), *row[4:]) for row in controls}
+
+
+@among_few_and_many
+def test_a_backtest_with_missing_keys_and_times_and_overlapping_stays(spark, data_dir, quiet):
+    patients = [patient(None, 70), patient(1), patient(2, 50), patient(2, 70)]
+    stays = [stay(1, 1, 0, 30, race="A"), stay(1, 2, 10), stay(2, 3, 0, 30), stay(3, 4, 0, 30)]
+    unscored = [stay(1, 5, None, 30), stay(1, None, 0, 30), stay(None, 6, 0, 30), stay(1, 7, 30, 0)]
+    rates = [rate(1, None, 150), rate(1, 2, 60), rate(1, 30, 150), rate(None, 2, 150), rate(2, 4, 150)]
+    add_hospital(data_dir, quiet, patients, stays + unscored, [*rates, rate(3, 0, 60), rate(3, 31, 150)] * 2)
+    found = control_outcomes(spark, data_dir, quiet)
+    assert (found[20], found[50], found[60]) == ((8, 4, 3, 4), (8, 4, 2, 17), (8, 4, 0, None))
+
+
+def test_stays_that_share_an_id_fare_the_same_among_few_and_many(spark, tmp_path):
+    stays = [stay(1, 1, 0, 25), stay(1, 1, 48), stay(2, 2, 0), stay(2, 2, 0)]
+    rates = [rate(1, 1, 60), rate(1, 26, 200), rate(1, 50, 150), rate(2, 3, 150)]
+    found = []
+    for quiet in ((), QUIET):
+        data_dir = str(tmp_path / f"among_{len(quiet)}")
+        add_hospital(data_dir, quiet, [], stays, rates)
+        found.append(control_outcomes(spark, data_dir, quiet))
+    assert found[0] == found[1] and found[0][20][:2] == (4, 4)
