@@ -74,7 +74,10 @@ def _pair_by_day(moments: DataFrame, stays: DataFrame) -> DataFrame:
     earlier = "OVER (PARTITION BY hadm_id ORDER BY chart_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     reached = {f"{name}_before": f"max(IF(chart_day > date(admittime), {name}, NULL)) {earlier}" for name in _SO_FAR}
     opened = project(project(during, "*", **reached).where(_RISES), *stays.columns, "chart_day")
-    return moments.join(opened, day)
+
+    # Overlapping stays multiply these rows, so both sides stay spread over all tasks however small they are.
+    n_tasks = int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return moments.repartition(n_tasks, *day).join(opened.repartition(n_tasks, *day), day)
 
 
 def turning_points(timelines: DataFrame) -> DataFrame:

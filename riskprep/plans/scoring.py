@@ -72,8 +72,10 @@ def backtest_early_warning(spark: SparkSession, data_dir: str, registry_dir: str
     stays = lookup(admissions, project(tables["patients"], "subject_id", *DEMOGRAPHICS), ["subject_id"], "left")
     points = stay_turning_points(admissions, readings(tables), facts=stays)
     timed = project(points, "*", hours="double(CAST(charttime - admittime AS DECIMAL(24, 6))) / 3600")
+    # Storing the scores keeps their grouping out of the tasks that hold the sorted readings and stays.
+    scored = materialize(model.score(timed, "hadm_id", "hours").drop("prediction"))
     warnings = (f"min(IF(round(risk_score, 9) > {number(percent / 100)}, hours, NULL))" for percent in ALERT_PERCENTS)
-    warned = aggregate(model.score(timed, "hadm_id", "hours"), ["hadm_id"], hours=f"array({', '.join(warnings)})")
+    warned = aggregate(scored, ["hadm_id"], hours=f"array({', '.join(warnings)})")
 
     labelled = with_label(admissions, tables["diagnoses_icd"], ["hadm_id", "subject_id"])
     per_stay = materialize(project(labelled.join(warned, "hadm_id", "left"), LABEL, "hours"))

@@ -10,7 +10,7 @@ from riskprep.plans.scoring import backtest_early_warning
 from riskprep.runtime import materialize
 from riskprep.streaming.bedside import stream_early_warning
 from tests.awkward_tables import START
-from tests.support import add_rows, settings, shuffle_keys
+from tests.support import add_rows, plan_of, settings, shuffle_keys
 
 # Every patient, stay and reading is made up for these tests. Among many quiet patients, no other one is crowded.
 QUIET = range(1000, 2000)
@@ -129,3 +129,19 @@ def test_stays_that_share_an_id_fare_the_same_among_few_and_many(spark, tmp_path
         add_hospital(data_dir, quiet, [], stays, rates)
         found.append(control_outcomes(spark, data_dir, quiet))
     assert found[0] == found[1] and found[0][20][:2] == (4, 4)
+
+
+def test_the_days_of_a_crowded_patient_are_paired_in_all_tasks(spark, data_dir):
+    add_hospital(data_dir, (), [], [stay(1, 1, 0), stay(1, 2, 0)], [rate(1, 24 * day, day) for day in range(50)])
+    with patch("riskprep.operators.timelines.materialize", side_effect=materialize) as stored:
+        backtest_early_warning(spark, data_dir)
+    tasks = stored.call_args.args[0].selectExpr("spark_partition_id()").collect()
+    assert len(set(tasks)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_tasks_that_sort_and_score_stays_do_not_also_group_them(spark, data_dir):
+    add_hospital(data_dir, QUIET)
+    with patch("riskprep.plans.scoring.materialize", side_effect=materialize) as stored:
+        backtest_early_warning(spark, data_dir)
+    plan = plan_of(stored.call_args_list[0].args[0])
+    assert "Window" in plan and "Aggregate" not in plan
